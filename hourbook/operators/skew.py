@@ -57,7 +57,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     sample = rows.select(*keys).sample(share, seed=0).select(F.struct(*keys).alias("_hot_key"))
     # The rollup adds the sample's size, under a null struct, and that row sorts first.
     counts = sample.rollup("_hot_key").count().orderBy(F.desc("count"), "_hot_key")
-    top = counts.limit(MAX_HOT_KEYS + 1).toArrow()
+    # Arrow can hold that null struct only if all its fields are nullable, which the cast sees to.
+    nullable_key = counts["_hot_key"].cast(dict(counts.dtypes)["_hot_key"])
+    top = counts.limit(MAX_HOT_KEYS + 1).select(nullable_key, "count").toArrow()
     if top.num_rows == 0:
         return None
 

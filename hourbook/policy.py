@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 _MONTH_NAMES = (
     "january february march april may june july august september october november december".split()
@@ -46,6 +46,12 @@ class Policy:
         _, days = calendar.monthrange(self.month_start.year, self.month_start.month)
         return self.month_start.replace(day=days)
 
+    @property
+    def last_full_week(self) -> date:
+        """The Monday of the last week that lies wholly in the pay month."""
+        latest_start = self.month_end - timedelta(days=6)
+        return latest_start - timedelta(days=latest_start.weekday())
+
     def for_month(self, year: int, month: int) -> Policy:
         """These rules for another pay month, watching for the two months before and one after."""
         words = tuple(_MONTH_NAMES[(month - 1 + offset) % 12] for offset in (-2, -1, 1))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import leading_day, utc_day, utc_midnight, week_start
+from hourbook.sources.layouts import EXPORT
 from hourbook.sources.tables import AppendTable
 
 
@@ -51,15 +52,19 @@ class ExportStore:
                 added.append(monday.isoformat())
         return added
 
+    def read(self) -> DataFrame:
+        """All stored entries; none before the first delivery."""
+        if self.table.latest():
+            return self.table.read()
+        schema = f"{EXPORT.schema}, delivery string, work_day date"
+        return self.table.spark.createDataFrame([], schema)
+
     def summary(self) -> DataFrame:
         """Per work day: the stored entries, and in how many deliveries and when they came."""
-        return (
-            self.table.read()
-            .groupBy("work_day")
-            .agg(
-                F.count("*").alias("entry_count"),
-                F.count_distinct("delivery").alias("delivery_count"),
-                F.min("received_at").alias("first_received"),
-                F.max("received_at").alias("last_received"),
-            )
+        days = self.read().groupBy("work_day")
+        return days.agg(
+            F.count("*").alias("entry_count"),
+            F.count_distinct("delivery").alias("delivery_count"),
+            F.min("received_at").alias("first_received"),
+            F.max("received_at").alias("last_received"),
         )
