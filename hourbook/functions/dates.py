@@ -30,9 +30,12 @@ def leading_day(text: Column | str) -> Column:
 
 def is_date_like(text: Column | str) -> Column:
     """Whether the text is only a date, a time, `now` or a day number."""
-    number = F.when(matches_whole(text, f" *{DECIMAL} *"), F.trim(text).try_cast("double"))
+    is_number = matches_whole(text, f" *{DECIMAL} *")
+    number = F.when(is_number, F.trim(text).try_cast("double"))
     is_day_number = F.coalesce((number >= 0) & (number < _DAY_NUMBER_END), F.lit(False))
-    return matches_whole(text, _MOMENT) | is_day_number
+    # Only `now` starts with a letter, so nearly every label is settled without the patterns.
+    may_qualify = (F.ascii(text) <= ord("9")) | (F.octet_length(text) == len("now"))
+    return may_qualify & (matches_whole(text, _MOMENT) | is_day_number)
 
 
 def utc_day(stamp: Column | str) -> Column:

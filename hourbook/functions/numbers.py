@@ -12,7 +12,7 @@ DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 def leading_integer(text: Column | str) -> Column:
     """The integer that the text starts with, after any white space; 0 without one, null for null.
 
-    An integer that does not fit 64 bits counts as unreadable.
+    An integer that does not fit 64 bits counts as none.
     """
     return _leading(text, INTEGER, "bigint")
 
@@ -23,5 +23,5 @@ def leading_decimal(text: Column | str) -> Column:
 
 
 def _leading(text: Column | str, pattern: str, number_type: str) -> Column:
-    number = F.regexp_extract(text, rf"\A\s*({pattern})", 1).try_cast(number_type)
-    return F.when(F.isnotnull(text), F.coalesce(number, F.lit(0)))
+    number = F.regexp_substr(text, F.lit(rf"\A\s*{pattern}")).try_cast(number_type)
+    return F.coalesce(number, F.when(F.isnotnull(text), 0))

@@ -41,9 +41,10 @@ def full_name(first: Column | str, last: Column | str) -> Column:
 def mentions(text: Column | str, words: Sequence[str]) -> Column:
     """Whether the text contains any of the words, in any ASCII case; null for null.
 
-    The text is evaluated once, which makes this the form to use in filters.
+    This is one search however many words there are, which makes it the form to use in filters.
     """
-    return F.rlike(text, F.lit(f"(?i){_any_of(words)}"))
+    is_long_enough = F.octet_length(text) >= min(map(len, words), default=0)
+    return is_long_enough & F.rlike(text, F.lit(f"(?i){_any_of(words)}"))
 
 
 def mentions_whole_word(text: Column | str, words: Sequence[str]) -> Column:
@@ -53,7 +54,8 @@ def mentions_whole_word(text: Column | str, words: Sequence[str]) -> Column:
 
 def reads(text: Column | str, wording: str) -> Column:
     """Whether the whole text is `wording`, in any ASCII case."""
-    return matches_whole(text, f"(?i){re.escape(wording)}")
+    is_as_long = F.octet_length(text) == len(wording.encode())
+    return is_as_long & matches_whole(text, f"(?i){re.escape(wording)}")
 
 
 def matches_whole(text: Column | str, pattern: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hourbook import wording
 from hourbook.models.features import is_held_out, line_terms, tag, with_features
 from hourbook.models.store import ModelStore
+from hourbook.operators.sizes import across_cores
 from hourbook.sources.scratch import scratch_scope, write_out
 
 _ITERATIONS = 20
@@ -25,7 +26,7 @@ def given_category() -> Column:
 
 def train(sheet: DataFrame, store: ModelStore) -> None:
     """Fit a multinomial logistic regression to all labelled lines and save it."""
-    labelled = sheet.select(_terms(), given_category().alias("category")).dropna()
+    labelled = across_cores(sheet.where(given_category().isNotNull())).select(_terms(), "category")
     with scratch_scope(sheet.sparkSession):
         # Labels repeat a lot, so the solver iterates over distinct inputs with weights.
         examples = write_out(labelled.groupBy("terms", "category").count(), "category-examples")
@@ -41,6 +42,8 @@ def train(sheet: DataFrame, store: ModelStore) -> None:
                 maxIter=_ITERATIONS,
                 regParam=_PENALTY_LINES / sum(lines_of.values()),
                 standardization=False,
+                rawPredictionCol="",
+                probabilityCol="",
             )
             fitted = regression.fit(with_features(examples).withColumn("label", label))
         store.save(fitted, sizes, categories=categories)
@@ -51,7 +54,8 @@ def predict(sheet: DataFrame, store: ModelStore) -> DataFrame:
     path = store.fitted_path()
     if path is None:
         return sheet.withColumn("predicted_category", F.lit(None).cast("string"))
-    scored = LogisticRegressionModel.load(path).transform(with_features(sheet.select("*", _terms())))
+    lines = with_features(across_cores(sheet).select("*", _terms()))
+    scored = LogisticRegressionModel.load(path).transform(lines)
     category = F.get(F.lit(store.table.noted("categories")), F.col("prediction").cast("int"))
     return scored.select(*sheet.columns, category.alias("predicted_category"))
 

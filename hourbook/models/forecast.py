@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.entries import work_day
 from hourbook.functions.hours import total
 from hourbook.models.durations import is_plausible
-from hourbook.operators.skew import reusable
+from hourbook.operators.sizes import reusable
 
 _WEEK = range(7)
 # With this many lines of history, a team's own weekly rhythm counts as much as everyone's.

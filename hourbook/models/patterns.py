@@ -29,20 +29,26 @@ def work_patterns(
 
     Each pattern's size and mean shares are written to `summary`.
     """
-    mentors = write_out(_shares(sheet, min_lines), "mentor-shares")
-    if mentors.isEmpty():
-        grouped = mentors.withColumn("pattern", F.lit(0))
-    else:
-        points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(mentors)
-        starts = [KMeans(k=patterns, seed=seed, maxIter=100, predictionCol="pattern") for seed in _SEEDS]
-        fits = side_by_side(sheet.sparkSession, lambda start: start.fit(points), starts)
-        best = min(fits, key=lambda fit: fit.summary.trainingCost)
-        grouped = best.transform(points).drop("features")
+    grouped = _cluster(write_out(_shares(sheet, min_lines), "mentor-shares"), patterns)
     means = (F.avg(name).alias(name) for name in _SHARES)
     summary.write(grouped.groupBy("pattern").agg(F.count("*").alias("mentor_count"), *means))
     return grouped
 
 
+def _cluster(mentors: DataFrame, patterns: int) -> DataFrame:
+    mix = F.array(*_SHARES)
+    mixes = sorted(row[0] for row in mentors.select(mix).distinct().take(patterns + 1))
+    if len(mixes) <= patterns:
+        # There is nothing to cluster: each mix of work is a pattern.
+        return mentors.withColumn("pattern", F.array_position(F.lit(mixes), mix).cast("int") - 1)
+
+    points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(mentors)
+    starts = [KMeans(k=patterns, seed=seed, maxIter=100, predictionCol="pattern") for seed in _SEEDS]
+    fits = side_by_side(mentors.sparkSession, lambda start: start.fit(points), starts)
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    return best.transform(points).drop("features")
+
+
 def _shares(sheet: DataFrame, min_lines: int) -> DataFrame:
     lines = F.count("*")
     shares = (

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.models import absences, categories, durations, forecast, patterns, themes
 from hourbook.models.store import ModelStore
-from hourbook.policy import Policy
 from hourbook.sources.folder import DataFolder
 from hourbook.sources.scratch import new_folder
 from hourbook.sources.tables import Table
@@ -14,19 +13,20 @@ from hourbook.sources.tables import Table
 
 def learn_entry_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed category for every line, tested on the lines from the last full week on."""
-    sheet, store = DataFolder(spark, data_dir).sheet, _new_store(spark)
-    return categories.learn_categories(sheet, Policy().last_full_week, store)
+    data = DataFolder(spark, data_dir)
+    return categories.learn_categories(data.sheet, data.limits.last_full_week, _new_store(spark))
 
 
 def expected_entry_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed duration for every line, tested on the lines from the last full week on."""
-    sheet, store = DataFolder(spark, data_dir).sheet, _new_store(spark)
-    return durations.expected_minutes(sheet, Policy().last_full_week, store)
+    data = DataFolder(spark, data_dir)
+    return durations.expected_minutes(data.sheet, data.limits.last_full_week, _new_store(spark))
 
 
 def no_show_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's risk of missing a meeting in the second half of the month."""
-    return absences.no_show_risk(DataFolder(spark, data_dir).sheet, Policy(), _new_store(spark))
+    data = DataFolder(spark, data_dir)
+    return absences.no_show_risk(data.sheet, data.limits, _new_store(spark))
 
 
 def mentor_work_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def mentor_work_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_daily_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's minutes per day of the last full week, forecast from the three before."""
-    return forecast.daily_minutes(DataFolder(spark, data_dir).sheet, Policy().last_full_week)
+    data = DataFolder(spark, data_dir)
+    return forecast.daily_minutes(data.sheet, data.limits.last_full_week)
 
 
 def discover_label_themes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import lookup, reusable
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 

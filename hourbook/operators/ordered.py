@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import hot_keys, is_hot_key, shuffle_partitions
+from hourbook.operators.sizes import shuffle_partitions
+from hourbook.operators.skew import hot_keys, is_hot_key
 from hourbook.sources.scratch import write_out
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.ordered import along_groups, group_sum, running_sum
-from hourbook.operators.skew import reusable
+from hourbook.operators.sizes import reusable
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str, *others: Column) -> DataFrame:

@@ -19,12 +19,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import reusable
+from hourbook.operators.sizes import core_count, reusable
 from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 
 MAX_DISTANCE = 2
 _PARTS = 6
+_SAMPLED_PER_CROWD = 20
 
 
 class _Cut(NamedTuple):
@@ -54,17 +55,18 @@ _TYPED_CUTS = list(_cuts())
 _KNOWN_CUTS = [cut for cut in _TYPED_CUTS if cut.a_growth == cut.b_growth == 0]
 
 
-def close_pairs(typed: DataFrame, known: DataFrame, crowd: int = 32) -> DataFrame:
+def close_pairs(typed: DataFrame, known: DataFrame, crowd: int = 1_000) -> DataFrame:
     """Every pair of a `typed` and a `known` name with its `distance`, if that is at most 2.
 
-    Both inputs have one column of distinct, non-null names. Signatures that more than `crowd`
-    known names share are refined; that setting changes the work done, never the result.
+    Both inputs have one column of distinct, non-null names. Signatures that more than about
+    `crowd` known names share are refined, which changes the work done but never the result.
+    Refining gives a typed name 120 more signatures, so it pays only for far larger crowds.
     """
     typed, known = _whole_names(typed), _whole_names(known)
     candidates = []
     while True:
-        typed, known = _signatures(typed, _TYPED_CUTS), _signatures(known, _KNOWN_CUTS)
         crowded = write_out(_crowded(known, crowd), "crowded-signatures")
+        typed, known = _signatures(typed, _TYPED_CUTS), _signatures(known, _KNOWN_CUTS)
         if crowded.isEmpty():
             candidates.append(_sharing_a_signature(typed, known))
             break
@@ -94,7 +96,7 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     span_a = "substr(rest, a_start + 1, a_end - a_start)"
     span_b = "substr(rest, b_start + 1, b_end - b_start)"
     return (
-        names.repartition(names.sparkSession.sparkContext.defaultParallelism, "name")
+        names.repartition(core_count(names), "name")
         .selectExpr("*", "length(rest) AS own_length")
         .selectExpr("*", f"inline(array({cut_rows})) AS ({', '.join(_Cut._fields)})")
         .selectExpr("*", "own_length - a_growth - b_growth AS known_length")
@@ -115,9 +117,15 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
 
 
 def _crowded(known: DataFrame, crowd: int) -> DataFrame:
-    can_be_refined = known.where(F.length("rest") > MAX_DISTANCE)
-    sizes = can_be_refined.groupBy("signature").count()
-    return sizes.where(sizes["count"] > crowd).select("signature")
+    """The next level's signatures that can be refined and, by a sample, need to be."""
+    share = min(_SAMPLED_PER_CROWD / crowd, 1.0)
+    signatures = _signatures(known.sample(share, seed=0), _KNOWN_CUTS)
+    sizes = (
+        signatures.where(F.length("rest") > MAX_DISTANCE)
+        .groupBy("signature")
+        .agg(F.count_distinct("name").alias("names"))
+    )
+    return sizes.where(sizes["names"] > crowd * share).select("signature")
 
 
 def _sharing_a_signature(typed: DataFrame, known: DataFrame) -> DataFrame:

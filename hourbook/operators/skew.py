@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.sources.scratch import write_out
+from hourbook.operators.sizes import is_small, shuffle_partitions
 
 # Session settings and their defaults: the share of rows sampled, and the rows a hot key needs.
 SAMPLE_SHARE = ("spark.hourbook.skew.sampleShare", "0.01")
@@ -28,22 +28,6 @@ _HOT_FROM_PARTITIONS = 0.5
 _SLICES_PER_PARTITION = 8
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark sizes the rows within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def reusable(rows: DataFrame, purpose: str) -> DataFrame:
-    """The rows in a form that is cheap to read again: written out unless they are small."""
-    return rows if is_small(rows) else write_out(rows, purpose)
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that a shuffle of the rows has."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would overload a task, or None without any.
 

@@ -14,7 +14,8 @@ from hourbook.sources.scratch import new_folder
 
 def prepare_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The working sheet prepared from the raw export."""
-    return _sheet(DataFolder(spark, data_dir), jobs.PREPARED, Policy())
+    data = DataFolder(spark, data_dir)
+    return _sheet(data, jobs.PREPARED, data.limits)
 
 
 def audit_timesheets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +32,20 @@ def mentor_day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def no_show_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students who missed more meetings than allowed."""
-    return _sheet(DataFolder(spark, data_dir), jobs.NO_SHOWS, Policy())
+    data = DataFolder(spark, data_dir)
+    return _sheet(data, jobs.NO_SHOWS, data.limits)
 
 
 def mentor_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mentor's hours against their allowance."""
-    return _sheet(DataFolder(spark, data_dir), jobs.PAYROLL, Policy())
+    data = DataFolder(spark, data_dir)
+    return _sheet(data, jobs.PAYROLL, data.limits)
 
 
 def student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's country, advising hours and reported meetings."""
-    return _sheet(DataFolder(spark, data_dir), jobs.STUDENT_SUMMARY, Policy())
+    data = DataFolder(spark, data_dir)
+    return _sheet(data, jobs.STUDENT_SUMMARY, data.limits)
 
 
 def prepare_and_audit(spark: SparkSession, data_dir: str) -> DataFrame:

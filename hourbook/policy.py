@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import calendar
+import tomllib
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
@@ -40,6 +41,23 @@ class Policy:
     daily_hours_limit: float = 8
     hours_per_student: float = 2.5
 
+    def __post_init__(self) -> None:
+        if self.month_start.day != 1:
+            raise ValueError(f"a pay month cannot start on {self.month_start}")
+        if not all(word and word == word.lower() for word in self.other_month_words):
+            raise ValueError(f"month words must be in lower case: {self.other_month_words}")
+
+    @classmethod
+    def from_toml(cls, text: str) -> Policy:
+        """A policy from TOML that sets any of the attributes, and the pay month as `month`."""
+        settings = tomllib.loads(text)
+        policy = cls()
+        if "month" in settings:
+            first_day = date.fromisoformat(f"{settings.pop('month')}-01")
+            policy = policy.for_month(first_day.year, first_day.month)
+        lists = {name: tuple(value) for name, value in settings.items() if isinstance(value, list)}
+        return replace(policy, **(settings | lists))
+
     @property
     def month_end(self) -> date:
         """Last day of the pay month."""

@@ -9,7 +9,8 @@ from hourbook.functions.hours import TICKS_PER_HOUR, ticks
 from hourbook.functions.text import match_key
 from hourbook.operators.ordered import along_groups, group_sum, running_sum
 from hourbook.operators.quantiles import quantile, value_ranks
-from hourbook.operators.skew import lookup, reusable
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup
 
 
 def duplicate_entries(sheet: DataFrame) -> DataFrame:

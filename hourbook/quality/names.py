@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hourbook.functions.text import ascii_lower, match_key
 from hourbook.operators.components import component_roots
 from hourbook.operators.similarity import close_pairs
-from hourbook.operators.skew import lookup, reusable
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup
 from hourbook.sheets.preparation import clean_export, is_office_work, mentor_roster, student_roster
 from hourbook.sources.scratch import write_out
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.policy import Policy
 from hourbook.quality import labels, lines, names, uploads
 from hourbook.sources import layouts
 from hourbook.sources.folder import DataFolder
@@ -100,4 +99,5 @@ def date_like_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pay_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's month-word test set against each line's own date."""
-    return labels.pay_month_check(DataFolder(spark, data_dir).sheet, Policy())
+    data = DataFolder(spark, data_dir)
+    return labels.pay_month_check(data.sheet, data.limits)

@@ -8,15 +8,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.concurrency import side_by_side
 from hourbook.functions.dates import leading_day
 from hourbook.functions.numbers import leading_decimal, leading_integer
 from hourbook.functions.text import matches_whole
 from hourbook.sources.files import child
-from hourbook.sources.tables import Table, stack
+from hourbook.sources.tables import Table, stack, write_together
 
 # Characters that pad a cell without being seen: space, tab and no-break space.
-_PADDING = " \t "
+_PADDING = " \t\N{NO-BREAK SPACE}"
 
 
 class ValidatedExport(NamedTuple):
@@ -57,12 +56,16 @@ def validate(export: DataFrame, output: str) -> ValidatedExport:
 
     The accepted table can take the export's place in a close.
     """
-    spark = export.sparkSession
     checked = export.withColumn("reasons", failed_checks())
-    tables = ValidatedExport(*(Table(spark, child(output, name)) for name in ("accepted", "quarantine")))
-    parts = (checked.where("reasons = ''").drop("reasons"), checked.where("reasons != ''"))
-    side_by_side(spark, lambda each: each[0].write(each[1]), list(zip(tables, parts)))
-    return tables
+    accepted = Table(export.sparkSession, child(output, "accepted"))
+    quarantined = Table(export.sparkSession, child(output, "quarantine"))
+    write_together(
+        {
+            accepted: checked.where("reasons = ''").drop("reasons"),
+            quarantined: checked.where("reasons != ''"),
+        }
+    )
+    return ValidatedExport(accepted, quarantined)
 
 
 def coerced_durations(export: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.concurrency import side_by_side
-from hourbook.operators.skew import lookup, reusable
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup
 from hourbook.sources.files import child
 from hourbook.sources.scratch import scratch_scope
 from hourbook.sources.tables import BatchLog, KeyedTable, Table

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.functions.dates import leading_day, utc_day, utc_midnight, week_start
+from hourbook.operators.sizes import by_folder
 from hourbook.sources.layouts import EXPORT
 from hourbook.sources.tables import AppendTable
 
@@ -33,9 +34,7 @@ class ExportStore:
         rows = export.withColumns(
             {"delivery": F.lit(delivery), "work_day": leading_day(F.trim("entry_date"))}
         )
-        # Rebalancing gives a quiet day one file and splits a busy day over many tasks.
-        by_day = rows.hint("rebalance", "work_day")
-        self.table.write(by_day, partition_by=["work_day"], delivery=delivery)
+        self.table.write(by_folder(rows, "work_day"), partition_by=["work_day"], delivery=delivery)
         return True
 
     def load_by_week(self, export: DataFrame) -> list[str]:

@@ -42,7 +42,7 @@ class MonthlyHours(Table):
                 if not re.fullmatch(rf"\d{{4}}-(0[1-9]|1[0-2])|{UNDATED}", month):
                     raise ValueError(f"{month!r} is neither a yyyy-MM month nor {UNDATED!r}")
             rows = rows.where(rows["pay_month"].isin(months))
-        self.write(rows, partition_by=["pay_month"], months=months)
+        self.write(rows, partition_by=["pay_month"], is_partial=months is not None, months=months)
 
     def read(self) -> DataFrame:
         parts, newer = [], []
@@ -54,11 +54,9 @@ class MonthlyHours(Table):
 
     def live_versions(self) -> list[Version]:
         versions, newer = [], set()
-        for version in self.versions():
+        for version in super().live_versions():
             months = version.note["months"]
-            if months is None:
-                return [*versions, version]
-            if not newer.issuperset(months):
+            if months is None or not newer.issuperset(months):
                 versions.append(version)
-                newer.update(months)
+                newer.update(months or [])
         return versions

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.policy import Policy
 from hourbook.records import revisions
 from hourbook.records.corrections import CorrectedSheet
 from hourbook.records.deliveries import ExportStore
@@ -56,7 +55,7 @@ def reaudit_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def payroll_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change in each mentor's payable hours that the corrections bring."""
     data = DataFolder(spark, data_dir)
-    return revisions.payroll_adjustments(data.sheet, data.corrections, data.master, Policy())
+    return revisions.payroll_adjustments(data.sheet, data.corrections, data.master, data.limits)
 
 
 def merge_student_master(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.concurrency import side_by_side
 from hourbook.sources.files import child
-from hourbook.sources.tables import Table
+from hourbook.sources.tables import Table, write_together
 
 _DETAILS = ("student_name", "country", "mentor")
 
@@ -46,7 +45,6 @@ class StudentRegister:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
         self.students = Table(spark, child(folder, "students"))
         self.unidentified = Table(spark, child(folder, "unidentified"))
 
@@ -54,8 +52,9 @@ class StudentRegister:
         """Take in a month's student list. The first list starts the register."""
         listed = one_row_per_student(master)
         known = self.students.read() if self.students.latest() else listed.limit(0)
-        writes = [
-            (self.students, merged_register(known, listed)),
-            (self.unidentified, master.where("student_id IS NULL")),
-        ]
-        side_by_side(self.spark, lambda each: each[0].write(each[1]), writes)
+        write_together(
+            {
+                self.students: merged_register(known, listed),
+                self.unidentified: master.where("student_id IS NULL"),
+            }
+        )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from hourbook.functions.entries import counts_for_pay
 from hourbook.functions.hours import as_hours, capped, ticks, total
 from hourbook.operators.ordered import along_groups, last_known, next_value, running_sum
-from hourbook.operators.skew import reusable
+from hourbook.operators.sizes import across_cores, reusable
 from hourbook.policy import Policy
 from hourbook.records.corrections import CORRECTABLE, net_corrections
 from hourbook.sheets import audit
 from hourbook.sheets.payroll import allowances
+from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 
 
@@ -54,11 +55,9 @@ def reaudit(sheet: DataFrame, corrections: DataFrame, policy: Policy) -> DataFra
     A fix can also change the remarks of the student's other lines, by moving the student's total.
     Lines that no correction touches are assessed once for both audits.
     """
-    assessed = audit.assess(_before_and_after(sheet, corrections), policy)
-    lines = reusable(
-        assessed.select("line_id", "in_before", "in_after", "logged_by", "duration_hours", *audit.ASSESSMENT),
-        "assessed-lines",
-    )
+    assessed = audit.assess(_before_and_after(across_cores(sheet), corrections), policy)
+    needed = ("line_id", "in_before", "in_after", "logged_by", "duration_hours", *audit.ASSESSMENT)
+    lines = write_out(assessed.select(*needed), "assessed-lines")
     remarked = lines
     for side in ("before", "after"):
         totals = audit.student_totals(lines.where(f"in_{side}"))

@@ -16,7 +16,7 @@ from hourbook.functions.entries import (
 from hourbook.functions.hours import in_hours, ticks, total
 from hourbook.operators.chains import follow_to_top, totals_below
 from hourbook.operators.ordered import along_groups, group_sum
-from hourbook.operators.skew import reusable
+from hourbook.operators.sizes import reusable
 from hourbook.sources.tables import stack
 
 # 2**14 registers give a student sketch a standard error of 0.8% in 16 KB at most.

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.policy import Policy
 from hourbook.reports import managers, meetings, pay, students, workload
 from hourbook.sheets.audit import assess, audit
 from hourbook.sources.folder import DataFolder
@@ -21,31 +20,31 @@ def payroll_net_of_disapproved(spark: SparkSession, data_dir: str) -> DataFrame:
 def extra_hours_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mentor's overrun against the extra hours that they requested."""
     data = DataFolder(spark, data_dir)
-    return pay.extra_hours_cover(data.sheet, data.master, data.extra_hours, Policy())
+    return pay.extra_hours_cover(data.sheet, data.master, data.extra_hours, data.limits)
 
 
 def top_overruns_per_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manager's three mentors who are furthest over their allowance."""
     data = DataFolder(spark, data_dir)
-    return pay.top_overruns(data.sheet, data.master, data.mentors, Policy())
+    return pay.top_overruns(data.sheet, data.master, data.mentors, data.limits)
 
 
 def payable_hours_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payable hours charged to the countries where the students study."""
     data = DataFolder(spark, data_dir)
-    return pay.payable_hours_by_country(data.sheet, data.master, Policy())
+    return pay.payable_hours_by_country(data.sheet, data.master, data.limits)
 
 
 def caseload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each mentor's allowance differs from last month's."""
     data = DataFolder(spark, data_dir)
-    return pay.caseload_changes(data.master, data.prior_master, Policy())
+    return pay.caseload_changes(data.master, data.prior_master, data.limits)
 
 
 def idle_mentors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mentors who have students but logged nothing under their name."""
     data = DataFolder(spark, data_dir)
-    return pay.idle_mentors(data.sheet, data.master, data.meetings, Policy())
+    return pay.idle_mentors(data.sheet, data.master, data.meetings, data.limits)
 
 
 def category_minutes_by_mentor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,13 +101,13 @@ def hours_under_each_manager(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_advising_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Countries compared by advising hours and meeting coverage."""
     data = DataFolder(spark, data_dir)
-    return students.country_summary(data.sheet, data.master, data.meetings, Policy())
+    return students.country_summary(data.sheet, data.master, data.meetings, data.limits)
 
 
 def students_without_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students whom nobody reached in the last two weeks of the pay month."""
     data = DataFolder(spark, data_dir)
-    return students.without_contact(data.sheet, data.master, data.meetings, Policy())
+    return students.without_contact(data.sheet, data.master, data.meetings, data.limits)
 
 
 def entries_outside_caseload(spark: SparkSession, data_dir: str) -> DataFrame:

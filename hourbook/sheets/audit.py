@@ -6,12 +6,15 @@ over the limit are joined back, so no task ever holds all lines of a student or
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook import wording
 from hourbook.functions.hours import as_hours, ticks, ticks_in
-from hourbook.operators.skew import lookup, reusable
+from hourbook.operators.sizes import across_cores, reusable
+from hourbook.operators.skew import lookup
 from hourbook.policy import Policy
 from hourbook.sheets import rules
 
@@ -21,8 +24,8 @@ ASSESSMENT = ("counted_student", "label_remark", "entry_remark")
 
 def audit(sheet: DataFrame, policy: Policy) -> DataFrame:
     """The audited sheet: the kept lines in the sheet's own columns, each with one remark at most."""
-    lines = assess(sheet, policy)
-    return conclude(lines, students_over_limit(student_totals(lines), policy)).select(sheet.columns)
+    lines = assess(across_cores(sheet), policy)
+    return conclude(lines, _students_over_limit_in(sheet, policy)).select(sheet.columns)
 
 
 def screen(sheet: DataFrame, policy: Policy) -> DataFrame:
@@ -108,23 +111,29 @@ def line_totals(sheet: DataFrame, policy: Policy) -> DataFrame:
 def findings(sheet: DataFrame, policy: Policy) -> DataFrame:
     """Every rule that a kept line breaks, and which of them gives the line its remark."""
     on_label, on_entry = rules.label_rules(policy), rules.entry_rules(policy)
-    broken = [F.when(rule.is_broken, rule.finding) for rule in on_label + on_entry]
-    kept = _kept_with_facts(sheet, policy)
-    lines = kept.select(
+    tests = {rule.finding: rule.is_broken for rule in on_label + on_entry}
+    tested = _kept_with_facts(across_cores(sheet), policy).withColumns(tests)
+    # From here on the rules read those columns, so that each is tested once.
+    on_label, on_entry = (
+        [rule._replace(is_broken=tested[rule.finding]) for rule in kind]
+        for kind in (on_label, on_entry)
+    )
+    lines = tested.select(
         "line_id",
         "counted_student",
         "logged_by",
-        F.array(*broken).alias("broken"),
+        *tests,
         rules.first_finding(on_label).alias("label_finding"),
         rules.first_finding(on_entry).alias("entry_finding"),
         rules.entry_remark(on_entry).alias("entry_remark"),
     )
-    marked = _mark_over_limit(lines, students_over_limit(student_totals(kept), policy))
+    marked = _mark_over_limit(lines, _students_over_limit_in(sheet, policy))
     on_total = F.when(F.col("over_limit"), rules.STUDENT_TOTAL_FINDING)
     shown = rules.by_priority("label_finding", rules.STUDENT_TOTAL_FINDING, "entry_finding")
-    each_finding = F.explode(F.array_append("broken", on_total))
+    each_finding = F.explode(F.array(*(F.when(F.col(name), name) for name in tests), on_total))
     return (
-        marked.select("line_id", each_finding.alias("finding"), shown.alias("shown"))
+        marked.withColumn("shown", shown)
+        .select("line_id", each_finding.alias("finding"), "shown")
         .where("finding IS NOT NULL")
         .selectExpr("line_id", "finding", "finding <=> shown AS is_shown")
     )
@@ -136,7 +145,14 @@ def _billing() -> dict[str, Column]:
 
 def _kept_with_facts(sheet: DataFrame, policy: Policy) -> DataFrame:
     kept = rules.with_facts(screen(sheet, policy), policy)
-    return kept.withColumn("counted_student", rules.counted_student())
+    kept = kept.withColumn("counted_student", rules.counted_student())
+    # Counting the lines makes Spark compile the steps before and after apart. Fused, they exceed
+    # the 8,000 bytes up to which the JVM optimises a method, and run at less than half the speed.
+    return kept.observe(f"audit-{uuid.uuid4().hex}", F.count("*").alias("kept_lines"))
+
+
+def _students_over_limit_in(sheet: DataFrame, policy: Policy) -> DataFrame:
+    return students_over_limit(student_totals(_kept_with_facts(sheet, policy)), policy)
 
 
 def _mark_over_limit(lines: DataFrame, students: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import wording
 from hourbook.functions.numbers import leading_decimal, leading_integer
 from hourbook.functions.text import ascii_lower, full_name, match_key, mentions
+from hourbook.operators.sizes import across_cores
 from hourbook.operators.skew import spread_join
 from hourbook.sources.layouts import EXPORT_COLUMNS, SHEET_COLUMNS
 
@@ -19,7 +20,7 @@ def prepare(export: DataFrame, master: DataFrame, mentors: DataFrame) -> DataFra
     `hourbook.quality.names.roster_fanout` shows where that inflates hours. Further columns of the
     export, such as `received_at`, are carried along.
     """
-    entries = clean_export(export)
+    entries = clean_export(across_cores(export))
     matched = attach_managers(attach_student_ids(entries, master), mentors, sample_from=entries)
     return book_office_work(matched).select(*SHEET_COLUMNS, *_further_columns(export))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.functions.hours import in_hours
-from hourbook.policy import Policy
 from hourbook.sheets import audit, flags, payroll, preparation, students
 from hourbook.sources.folder import DataFolder
 
@@ -83,7 +82,8 @@ def absence_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mentor_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mentor's number of students and the hours that these allow."""
-    return in_hours(payroll.allowances(DataFolder(spark, data_dir).master, Policy()))
+    data = DataFolder(spark, data_dir)
+    return in_hours(payroll.allowances(data.master, data.limits))
 
 
 def mentor_billed_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.sources.files import Files, literal_path
+from hourbook.sources.files import literal_path
 from hourbook.sources.layouts import Layout
-from hourbook.sources.uploads import conform
+from hourbook.sources.uploads import EmptyUpload, Upload, conform
 
 # Bounds a micro-batch, so that a backlog is worked off in steps that survive a stop.
 MAX_BATCH_BYTES = 64 * 1024**3
@@ -15,17 +15,16 @@ MAX_BATCH_BYTES = 64 * 1024**3
 def read_arrivals(
     spark: SparkSession, path: str, layout: Layout, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that intake drops at `path`, under the layout's names and types.
+    """Stream the files that intake drops at `path`, under the layout's names and types.
 
-    Missing-value markers become null. A micro-batch takes up to `max_files` files or, by default,
-    `MAX_BATCH_BYTES`. `path` may also be a single file.
+    The files that are there already are checked like an upload and set the format; an empty
+    folder expects Parquet files under the column names. A micro-batch takes up to `max_files`
+    files or, by default, `MAX_BATCH_BYTES`.
     """
-    path = str(path)
-    limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    pattern = literal_path(path)
-    if not Files(spark).status(path).is_folder:
-        # A file stream takes a folder or a pattern, so a single file is named as a pattern.
-        folder, slash, name = pattern.rpartition("/")
-        pattern = f"{folder}{slash}{{{name}}}"
-    rows = spark.readStream.load(pattern, "parquet", layout.schema, **limit)
-    return conform(rows, layout, {field.name: field.type for field in layout.fields})
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    reader = spark.readStream.option(*limit)
+    try:
+        return Upload(spark, path, layout.stamped()).stream(reader)
+    except EmptyUpload:
+        rows = reader.load(literal_path(str(path)), "parquet", layout.schema, recursiveFileLookup=True)
+        return conform(rows, layout, dict(rows.dtypes))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,18 @@ from hourbook.sources.uploads import UploadError, read_upload
 MAX_EXEMPT_LOGGERS = 1_000
 
 
-def read_exempt_loggers(spark: SparkSession, path: str) -> tuple[str, ...]:
-    """The names in an upload of exempt head-office staff, sorted."""
+def read_policy(spark: SparkSession, path: str) -> Policy:
+    """The policy in a TOML file; see `Policy.from_toml`."""
+    return Policy.from_toml(Files(spark).read_from(str(path)).decode())
+
+
+def with_exempt_loggers(spark: SparkSession, policy: Policy, path: str) -> Policy:
+    """The policy with the head-office staff of an upload exempt too."""
     rows = read_upload(spark, path, layouts.EXEMPT_LOGGERS).take(MAX_EXEMPT_LOGGERS + 1)
     if len(rows) > MAX_EXEMPT_LOGGERS:
         raise UploadError(f"{path} lists more than {MAX_EXEMPT_LOGGERS} exempt loggers")
-    return tuple(sorted({row.logger for row in rows} - {None}))
+    names = {row.logger for row in rows if row.logger is not None}
+    return replace(policy, exempt_loggers=tuple(sorted(names.union(policy.exempt_loggers))))
 
 
 class DataFolder:
@@ -43,11 +50,16 @@ class DataFolder:
     def stream(self, layout: Layout) -> DataFrame:
         return read_arrivals(self.spark, self.path(layout), layout)
 
+    @cached_property
+    def limits(self) -> Policy:
+        """The folder's `policy.toml` or else the defaults, for work in which nobody is exempt."""
+        path = child(self.folder, "policy.toml")
+        return read_policy(self.spark, path) if Files(self.spark).exists(path) else Policy()
+
     @cached_property
     def policy(self) -> Policy:
-        """The default rules with the folder's exempt loggers."""
-        exempt = read_exempt_loggers(self.spark, self.path(layouts.EXEMPT_LOGGERS))
-        return Policy(exempt_loggers=exempt)
+        """`limits` with the names in the folder's table of exempt loggers."""
+        return with_exempt_loggers(self.spark, self.limits, self.path(layouts.EXEMPT_LOGGERS))
 
     @cached_property
     def export(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -38,6 +38,10 @@ class Layout:
         """The layout for a job that has no use for these columns."""
         return Layout(self.name, tuple(field for field in self.fields if field.name not in names))
 
+    def stamped(self) -> Layout:
+        """The layout for a job that cannot do without the optional columns."""
+        return Layout(self.name, tuple(replace(field, optional=False) for field in self.fields))
+
 
 # Given to each row at intake; files that come straight from a spreadsheet lack them.
 _LINE_ID = Field("line_id", "Line ID", "bigint", optional=True)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -19,17 +19,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourbook.concurrency import side_by_side
 from hourbook.sources.files import Files, base_name, child, literal_path
 
 # RFC 4180 as spreadsheets write it, with every character of a value kept.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
+# Spark reads a quoted empty cell as null unless null has another spelling: here a non-character.
+_READ_BACK_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "nullValue": "\uffff"}}
 
 VERSION_NAME = re.compile(r"v(\d{6,})")
 _MARKER = "_FINISHED"
@@ -37,12 +42,16 @@ _MARKER = "_FINISHED"
 
 @dataclass(frozen=True)
 class Version:
-    """One finished write, with the note that its writer left."""
+    """One finished write, with the note that its writer left.
+
+    A version that `is_partial` makes up the table only together with earlier ones.
+    """
 
     number: int
     path: str
     file_format: str
     schema: StructType
+    is_partial: bool
     note: dict[str, Any]
 
 
@@ -66,6 +75,7 @@ class Table:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] | None = None,
+        is_partial: bool = False,
         **note: Any,
     ) -> Version:
         """Store the rows as the next version, with a note for later runs."""
@@ -73,7 +83,12 @@ class Table:
         folder = self._folder(number)
         options = FORMAT_OPTIONS[file_format]
         rows.write.save(folder, file_format, partitionBy=partition_by, **options)
-        marker = {"format": file_format, "schema": rows.schema.jsonValue(), "note": note}
+        marker = {
+            "file_format": file_format,
+            "schema": rows.schema.jsonValue(),
+            "is_partial": is_partial,
+            "note": note,
+        }
         self._files.create(child(folder, _MARKER), json.dumps(marker).encode())
         return self._remember(number, marker)
 
@@ -83,7 +98,7 @@ class Table:
 
     def read_version(self, version: Version) -> DataFrame:
         """The rows of one write."""
-        options = FORMAT_OPTIONS[version.file_format]
+        options = _READ_BACK_OPTIONS[version.file_format]
         path = literal_path(version.path)
         return self.spark.read.load(path, version.file_format, version.schema, **options)
 
@@ -107,8 +122,12 @@ class Table:
 
     def live_versions(self) -> list[Version]:
         """The versions that make up the table, newest first."""
-        latest = self.latest()
-        return [latest] if latest else []
+        versions = []
+        for version in self.versions():
+            versions.append(version)
+            if not version.is_partial:
+                break
+        return versions
 
     def superseded(self) -> list[str]:
         """Folders of replaced or abandoned writes, which no new reader will open."""
@@ -118,7 +137,7 @@ class Table:
 
     def _remember(self, number: int, marker: dict[str, Any]) -> Version:
         schema = StructType.fromJson(marker["schema"])
-        version = Version(number, self._folder(number), marker["format"], schema, marker["note"])
+        version = Version(number, self._folder(number), **(marker | {"schema": schema}))
         self._finished[number] = version
         return version
 
@@ -136,11 +155,17 @@ class Table:
         return child(self.path, f"v{number:06d}")
 
 
+def write_together(rows_of: Mapping[Table, DataFrame]) -> None:
+    """Write a new version of each of a few tables, side by side."""
+    tables = list(rows_of)
+    side_by_side(tables[0].spark, lambda table: table.write(rows_of[table]), tables)
+
+
 class AppendTable(Table):
     """A table to which every version adds its rows."""
 
-    def live_versions(self) -> list[Version]:
-        return list(self.versions())
+    def write(self, rows: DataFrame, **options: Any) -> Version:
+        return super().write(rows, is_partial=True, **options)
 
 
 class BatchLog(AppendTable):
@@ -172,7 +197,7 @@ class KeyedTable(Table):
         if not versions:
             self.write(changes.where("NOT _removed").drop("_removed"), **note)
             return
-        self.write(changes, upsert=True, **note)
+        self.write(changes, is_partial=True, **note)
         if len(versions) >= self.max_upserts:
             self.write(self.read(), **note)
 
@@ -186,14 +211,6 @@ class KeyedTable(Table):
         kept = changes.where("NOT _removed").drop("_removed")
         return base.join(changes, same_key, "left_anti").unionByName(kept)
 
-    def live_versions(self) -> list[Version]:
-        versions = []
-        for version in self.versions():
-            versions.append(version)
-            if not version.note.get("upsert"):
-                break
-        return versions
-
     def _newest_changes(self, upserts: Sequence[Version]) -> DataFrame:
         if len(upserts) == 1:
             return self.read_version(upserts[0])

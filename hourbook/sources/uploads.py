@@ -16,9 +16,10 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from hourbook.functions.numbers import leading_decimal, leading_integer
@@ -38,12 +39,22 @@ class UploadError(ValueError):
     """An upload is missing, is of an unknown format or lacks a required column."""
 
 
+class EmptyUpload(UploadError):
+    """The upload's folder holds no file."""
+
+
 @dataclass(frozen=True)
 class _Shape:
     """Format and columns of a file. Files of one shape are read by one scan."""
 
     file_format: str
     columns: pa.Schema
+    line_end: str | None = None
+
+    @property
+    def options(self) -> dict[str, str]:
+        own = {"lineSep": self.line_end} if self.line_end else {}
+        return {"recursiveFileLookup": "true", **FORMAT_OPTIONS[self.file_format], **own}
 
     def source_of(self, field: Field) -> str | None:
         return next((name for name in (field.header, field.name) if name in self.columns.names), None)
@@ -58,7 +69,7 @@ class Upload:
         self._path = self._resolve(str(path), layout)
         self._file_sets = dict(self._find_file_sets(self._path))
         if not self._file_sets:
-            raise UploadError(f"upload {layout.name} has no files in {path}")
+            raise EmptyUpload(f"upload {layout.name} has no files in {path}")
 
         self._paths_by_shape: dict[_Shape, list[str]] = defaultdict(list)
         for (first, paths), shape in zip(self._file_sets.items(), self._read_shapes()):
@@ -72,9 +83,25 @@ class Upload:
 
     def read(self) -> DataFrame:
         """All rows, under the layout's names and types."""
-        if len(self._paths_by_shape) == 1:
-            return self._scan(next(iter(self._paths_by_shape)), [self._path])
-        return stack(self._scan(shape, paths) for shape, paths in self._paths_by_shape.items())
+        paths_by_shape = self._paths_by_shape
+        if len(paths_by_shape) == 1:
+            paths_by_shape = dict.fromkeys(paths_by_shape, [self._path])
+        return stack(
+            self._scan(self.spark.read, shape, list(map(literal_path, paths)))
+            for shape, paths in paths_by_shape.items()
+        )
+
+    def stream(self, reader: DataStreamReader) -> DataFrame:
+        """The present files and all later ones, which must have the same format and columns."""
+        if len(self._paths_by_shape) > 1:
+            raise UploadError(f"the files in {self._path} differ in format or columns")
+        [shape] = self._paths_by_shape
+        pattern = literal_path(self._path)
+        if not self._files.status(self._path).is_folder:
+            # A file stream takes a folder or a pattern, so a single file is named as a pattern.
+            folder, slash, name = pattern.rpartition("/")
+            pattern = f"{folder}{slash}{{{name}}}"
+        return self._scan(reader.option("enforceSchema", "false"), shape, pattern)
 
     @property
     def fingerprint(self) -> str:
@@ -90,6 +117,8 @@ class Upload:
         latest = Table(self.spark, path).latest()
         if latest is None:
             raise UploadError(f"upload {layout.name} was never finished: {path}")
+        if latest.is_partial:
+            raise UploadError(f"{path} is kept in several versions; read it through its own class")
         return latest.path
 
     def _find_file_sets(self, *paths: str) -> Iterator[tuple[FileStatus, list[str]]]:
@@ -118,10 +147,10 @@ class Upload:
         if suffix is None:
             raise UploadError(f"{file.path} is none of {', '.join(_FORMAT_OF_SUFFIX)}")
         if _FORMAT_OF_SUFFIX[suffix] == "csv":
-            return _Shape("csv", self._csv_columns(file))
-        return _Shape("parquet", self._parquet_columns(file))
+            return self._csv_shape(file)
+        return self._parquet_shape(file)
 
-    def _csv_columns(self, file: FileStatus) -> pa.Schema:
+    def _csv_shape(self, file: FileStatus) -> _Shape:
         start = self._files.read_start(file.path, _CSV_HEADER_BYTES).decode("utf-8-sig", "replace")
         header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
         # Spark needs distinct column names, so a repeated header is told apart by its position.
@@ -130,18 +159,22 @@ class Upload:
             name if lowered.index(name.lower()) == position else f"{name}{position}"
             for position, name in enumerate(header)
         ]
-        return pa.schema([(name, pa.string()) for name in names])
+        # Left to detect the line end itself, Spark would also rewrite it inside quoted cells.
+        line_end = re.search(r"\r\n?|\n|\Z", start)[0]
+        return _Shape("csv", pa.schema([(name, pa.string()) for name in names]), line_end)
 
-    def _parquet_columns(self, file: FileStatus) -> pa.Schema:
+    def _parquet_shape(self, file: FileStatus) -> _Shape:
         # A Parquet file ends with its footer, the footer's length in four bytes and "PAR1".
         ending = self._files.read_from(file.path, max(file.size - 8, 0))
         if not ending.endswith(b"PAR1"):
             raise UploadError(f"{file.path} is not a whole Parquet file")
         footer_start = file.size - 8 - int.from_bytes(ending[:4], "little")
         footer = io.BytesIO(self._files.read_from(file.path, footer_start))
-        return pq.read_schema(footer).remove_metadata()
+        return _Shape("parquet", pq.read_schema(footer).remove_metadata())
 
-    def _scan(self, shape: _Shape, paths: list[str]) -> DataFrame:
+    def _scan(
+        self, reader: DataFrameReader | DataStreamReader, shape: _Shape, paths: str | list[str]
+    ) -> DataFrame:
         name_of = {shape.source_of(field): field.name for field in self.layout.fields}
         # CSV columns are read by position, so there the unused ones must be declared too.
         columns = [
@@ -149,13 +182,7 @@ class Upload:
             for column in shape.columns
             if column.name in name_of or shape.file_format == "csv"
         ]
-        rows = self.spark.read.load(
-            [literal_path(path) for path in paths],
-            shape.file_format,
-            StructType(columns),
-            recursiveFileLookup=True,
-            **FORMAT_OPTIONS[shape.file_format],
-        )
+        rows = reader.load(paths, shape.file_format, StructType(columns), **shape.options)
         names = [name_of.get(column.name, f"_unused{at}") for at, column in enumerate(columns)]
         found = {name: column.dataType.simpleString() for name, column in zip(names, columns)}
         return conform(rows.toDF(*names), self.layout, found)

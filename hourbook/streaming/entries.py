@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import lookup, reusable
+from hourbook.operators.sizes import across_cores, reusable
+from hourbook.operators.skew import lookup
 from hourbook.policy import Policy
 from hourbook.sheets import audit
 from hourbook.sheets.preparation import prepare
@@ -53,7 +54,7 @@ def audited_lines(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
     def store(arrived: DataFrame, batch_id: int) -> None:
         if stored_by(audited, batch_id):
             return
-        lines = audit.assess(arrived, policy)
+        lines = audit.assess(across_cores(arrived), policy)
         totals = _add_to_totals(students, audit.student_totals(lines), batch_id)
         if audited.latest():
             was_over = audit.is_over_limit("earlier_ticks", policy)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -75,11 +77,12 @@ def stored_by(table: Table, batch_id: int) -> Version | None:
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those `STATE_SETTINGS` that the session leaves open; a query copies them at its start."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.policy import Policy
 from hourbook.sources.folder import DataFolder
 from hourbook.sources.layouts import EXPORT, MEETINGS, SHEET
 from hourbook.sources.scratch import new_folder
@@ -39,13 +38,13 @@ def stream_mentor_day_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_payroll_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mentor's hours of the month so far and remaining allowance."""
     data, output = DataFolder(spark, data_dir), new_folder(spark, "stream")
-    return mentors.payroll_totals(data.stream(SHEET), data.master, Policy(), output).catch_up()
+    return mentors.payroll_totals(data.stream(SHEET), data.master, data.limits, output).catch_up()
 
 
 def stream_no_show_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per student, raised on the third missed meeting."""
-    sheet = DataFolder(spark, data_dir).stream(SHEET)
-    return meetings.no_show_alerts(sheet, Policy(), new_folder(spark, "stream")).catch_up()
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "stream")
+    return meetings.no_show_alerts(data.stream(SHEET), data.limits, output).catch_up()
 
 
 def stream_session_report_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourbook.operators.skew import lookup, reusable
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup
 from hourbook.sheets.preparation import clean_export
 from hourbook.sources.files import child
 from hourbook.sources.tables import BatchLog, KeyedTable

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.operators.skew import MIN_HOT_ROWS, SAMPLE_SHARE
 from hourbook.sources import layouts
+from hourbook.sources.files import Files
 from hourbook.sources.layouts import Layout
 
 TABLES = (
@@ -117,9 +120,9 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names and types, and the same rows as often, to twelve significant digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
-    assert _described(actual) == _described(expected)
+    assert _described(actual) == _described(expected), (_described(actual), _described(expected))
     found, wanted = _counted(actual), _counted(expected)
-    assert (list(found - wanted)[:5], list(wanted - found)[:5]) == ([], [])
+    assert found == wanted, f"extra {list(found - wanted)[:3]}, lacking {list(wanted - found)[:3]}"
 
 
 @contextmanager
@@ -137,6 +140,29 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(table: str, *, after: int = 0, once_stored: bool = False) -> Iterator[None]:
+    """Stop a job as it finishes a version of the table whose path ends so, `after` earlier ones.
+
+    The stop comes when the rows are written, just before or just after they count as stored.
+    """
+    create, finished = Files.create, itertools.count()
+
+    def create_or_stop(files: Files, path: str, content: bytes) -> None:
+        stops = f"/{table}/v" in path and next(finished) == after
+        if once_stored or not stops:
+            create(files, path, content)
+        if stops:
+            raise Stopped(path)
+
+    with mock.patch.object(Files, "create", create_or_stop):
+        yield
+
+
 def _described(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
