@@ -1,4 +1,4 @@
-"""The command line: `python -m hourbook COMMAND --help`. Each command prints where its result lies."""
+"""The command line: `python -m hourbook COMMAND --help`. Commands print where their results lie."""
 
 from __future__ import annotations
 
@@ -210,7 +210,8 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run, *paths: str, parent=None) -> argparse.ArgumentParser:
         name, parents = run.__name__.lstrip("_"), [parent] if parent else []
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=parents)
+        purpose = run.__doc__
+        added = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         for path in (*paths, "output"):
             added.add_argument(f"--{path}", required=True, metavar="PATH", help=_PATH_HELP[path])
         added.set_defaults(run=run)
@@ -235,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_propose, "sheet", "model", parent=formatted).add_argument("name", choices=_MODELS)
     stream = command(_stream, "data", parent=formatted)
     stream.add_argument("name", choices=_STREAMS)
-    stream.add_argument("--every", help='keep running, with a batch at an interval like "5 minutes"')
+    stream.add_argument("--every", help='keep running, with a batch every "5 minutes" or the like')
     command(_query, "data", parent=formatted).add_argument(
         "name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"
     )

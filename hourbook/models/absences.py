@@ -34,7 +34,8 @@ def no_show_risk(sheet: DataFrame, policy: Policy, store: ModelStore) -> DataFra
     """
     students = write_out(_students(sheet, policy), "student-histories")
     # Students with equal counts are one weighted example, which leaves the fits a few rows.
-    examples = write_out(students.groupBy("fold", "missed_later", *_COUNTS).count(), "risk-examples")
+    alike = students.groupBy("fold", "missed_later", *_COUNTS)
+    examples = write_out(alike.count(), "risk-examples")
     log_odds = side_by_side(sheet.sparkSession, lambda fold: _fit(examples, fold), range(_FOLDS))
     risk = 1 / (1 + F.exp(-F.get(F.array(*log_odds), "fold")))
     risks = students.select(
@@ -55,11 +56,12 @@ def accuracy(risks: DataFrame) -> DataFrame:
         "sum(missed * (last_rank - (value_rows - 1) / 2)) AS rank_sum",
     )
     # The Mann-Whitney statistic, with tied risks sharing their mean rank.
+    rightly_ordered = "rank_sum - missed * (missed + 1) / 2"
     return sums.selectExpr(
         "students",
         "missed / students AS missed_share",
         "risk / students AS mean_risk",
-        "try_divide(rank_sum - missed * (missed + 1) / 2, missed * (students - missed)) AS roc_area",
+        f"try_divide({rightly_ordered}, missed * (students - missed)) AS roc_area",
     )
 
 

@@ -1,4 +1,4 @@
-"""Learning categories from the lines that staff labelled by hand, for wording that no rule knows."""
+"""Learning categories from the lines that staff labelled by hand, for wording no rule knows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook import wording
+from hourbook.functions.entries import given_category
 from hourbook.models.features import is_held_out, line_terms, tag, with_features
 from hourbook.models.store import ModelStore
 from hourbook.operators.sizes import across_cores
@@ -19,11 +19,6 @@ _ITERATIONS = 20
 _PENALTY_LINES = 5
 
 
-def given_category() -> Column:
-    """The line's category if it is exactly one of the known ones, else null."""
-    return F.when(F.col("category").isin(*wording.CATEGORIES), F.col("category"))
-
-
 def train(sheet: DataFrame, store: ModelStore) -> None:
     """Fit a multinomial logistic regression to all labelled lines and save it."""
     labelled = across_cores(sheet.where(given_category().isNotNull())).select(_terms(), "category")

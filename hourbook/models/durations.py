@@ -37,7 +37,9 @@ def train(sheet: DataFrame, store: ModelStore) -> None:
         line_terms().alias("terms"), "logged_by", F.log("duration_minutes").alias("label")
     )
     with scratch_scope(sheet.sparkSession):
-        kinds = lines.groupBy("terms").agg(F.avg("label").alias("label"), F.count("*").alias("lines"))
+        kinds = lines.groupBy("terms").agg(
+            F.avg("label").alias("label"), F.count("*").alias("lines")
+        )
         kinds = write_out(kinds, "duration-examples")
         [line_count] = kinds.agg(F.sum("lines")).first()
         if not line_count:

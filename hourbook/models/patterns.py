@@ -43,10 +43,10 @@ def _cluster(mentors: DataFrame, patterns: int) -> DataFrame:
         return mentors.withColumn("pattern", F.array_position(F.lit(mixes), mix).cast("int") - 1)
 
     points = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(mentors)
-    starts = [KMeans(k=patterns, seed=seed, maxIter=100, predictionCol="pattern") for seed in _SEEDS]
+    starts = [KMeans(k=patterns, seed=seed, maxIter=100) for seed in _SEEDS]
     fits = side_by_side(mentors.sparkSession, lambda start: start.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(points).drop("features")
+    return best.transform(points).drop("features").withColumnRenamed("prediction", "pattern")
 
 
 def _shares(sheet: DataFrame, min_lines: int) -> DataFrame:

@@ -61,7 +61,9 @@ def label_themes(export: DataFrame, one_in: int = 2_000) -> DataFrame:
     themes = write_out(common.join(own_best, "wording_id", "left_semi"), "themes")
 
     unknown = wordings.where("NOT is_known")
-    names = themes.selectExpr("wording_id AS theme_id", "wording AS theme", "is_known AS has_near_rule")
+    names = themes.selectExpr(
+        "wording_id AS theme_id", "wording AS theme", "is_known AS has_near_rule"
+    )
     themed = _best_themes(unknown, themes).join(F.broadcast(names), "theme_id")
     members = unknown.join(themed, "wording_id", "left").fillna(False, "has_near_rule")
     return _describe(write_out(members, "theme-members"))
@@ -90,7 +92,7 @@ def _wordings(export: DataFrame) -> DataFrame:
 
 
 def _best_themes(wordings: DataFrame, themes: DataFrame) -> DataFrame:
-    """For each `wording_id` that fits a theme, the `theme_id` it fits best; ties to the commoner."""
+    """For each `wording_id` that fits a theme, the `theme_id` it fits best, or the commonest."""
     triples = F.expr("array_distinct(regexp_extract_all(' ' || wording || ' ', '(?=(...))'))")
     of_wordings = wordings.select("wording_id", F.explode(triples).alias("triple"))
     of_themes = themes.withColumn("triples", triples).selectExpr(

@@ -22,7 +22,7 @@ from hourbook.sources.tables import stack
 
 
 def follow_to_top(links: DataFrame) -> DataFrame:
-    """Add `top`, where each node's chain ends, and `depth`, the steps to it; null if it never does."""
+    """Add `top`, where each node's chain ends, and `depth`, the steps to it; null in a loop."""
     links = reusable(links, "links")
     # Each parent has been followed `steps` up to `ahead`; a top stays at itself and has `ended`.
     state = _parents(links, []).selectExpr(

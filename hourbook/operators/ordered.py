@@ -52,12 +52,12 @@ def running_sum(value: Column) -> Measure:
 
 def group_sum(value: Column) -> Measure:
     """The sum of a value over all rows of the group."""
-    return Measure(
-        within=lambda rows: F.sum(value).over(rows.rowsBetween(*_WHOLE_GROUP)),
-        summary=lambda position: F.sum(value),
-        carry=lambda sums, slices: F.sum(sums).over(slices.rowsBetween(*_WHOLE_GROUP)),
-        combine=lambda within, carry: F.coalesce(carry, within),
-    )
+    return _over_whole_group(F.sum, value)
+
+
+def group_min(value: Column) -> Measure:
+    """The least value in all rows of the group."""
+    return _over_whole_group(F.min, value)
 
 
 def last_known(value: Column) -> Measure:
@@ -115,6 +115,15 @@ def along_groups(
     ).drop("_slice", "_carry_to", "_carry")
 
 
+def _over_whole_group(aggregate: Callable[[Column], Column], value: Column) -> Measure:
+    return Measure(
+        within=lambda rows: aggregate(value).over(rows.rowsBetween(*_WHOLE_GROUP)),
+        summary=lambda position: aggregate(value),
+        carry=lambda parts, slices: aggregate(parts).over(slices.rowsBetween(*_WHOLE_GROUP)),
+        combine=lambda within, carry: F.coalesce(carry, within),
+    )
+
+
 def _carries(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:

@@ -11,9 +11,8 @@ _MIN_TASK_BYTES = 512 * 1024
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold`, so any task can hold them."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return limit >= 0 and _estimated_bytes(rows) <= limit
+    """Whether the rows are within `spark.sql.autoBroadcastJoinThreshold` and so fit any task."""
+    return _estimated_bytes(rows) <= _small_bytes(rows)
 
 
 def reusable(rows: DataFrame, purpose: str) -> DataFrame:
@@ -26,10 +25,10 @@ def across_cores(rows: DataFrame) -> DataFrame:
 
     A large input comes in enough parts already and is not shuffled.
     """
-    if not is_small(rows):
+    size = _estimated_bytes(rows)
+    if not 2 * _MIN_TASK_BYTES <= size <= _small_bytes(rows):
         return rows
-    tasks = min(_estimated_bytes(rows) // _MIN_TASK_BYTES, core_count(rows))
-    return rows.repartition(tasks) if tasks > 1 else rows
+    return rows.repartition(min(size // _MIN_TASK_BYTES, core_count(rows)))
 
 
 def by_folder(rows: DataFrame, column: str) -> DataFrame:
@@ -50,5 +49,13 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _small_bytes(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    """Spark's estimate, but no more than is read: Spark sizes a join as a product of its sides."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    read = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return min(plan.stats().sizeInBytes(), read)

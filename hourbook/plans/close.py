@@ -53,7 +53,8 @@ def close_month(
     prepared, audited = prepare_and_audit(jobs, export, master, mentors, output)
 
     def write_reports(folder: str) -> list[Sheet]:
-        return jobs.make(_REPORT_FOLDERS[folder], child(output, folder), sheet=audited.path, **lists)
+        recipes = _REPORT_FOLDERS[folder]
+        return jobs.make(recipes, child(output, folder), sheet=audited.path, **lists)
 
     flags, payroll = side_by_side(jobs.spark, write_reports, list(_REPORT_FOLDERS))
     return ClosedMonth(prepared, audited, *flags, *payroll)

@@ -1,6 +1,6 @@
 """The four monthly jobs, each from upload paths to sheets in an output folder.
 
-An input may be a CSV or Parquet file, a folder of them, or the sheet of an earlier job, so staff can
+An input may be a CSV or Parquet file, a folder of them, or an earlier job's sheet, so staff can
 edit a sheet between two jobs. All inputs are checked before anything is written. A new sheet
 replaces the earlier one only once it is complete. With `resume`, a sheet that was already made from
 the same files under the same policy is left as it is.
@@ -105,7 +105,7 @@ STUDENT_SUMMARY = Recipe(
 
 @dataclass(frozen=True)
 class Jobs:
-    """The jobs, bound to a session, a policy and the format (`parquet` or `csv`) of their sheets."""
+    """The jobs, bound to a session, a policy and their sheets' format, `parquet` or `csv`."""
 
     spark: SparkSession
     policy: Policy = Policy()

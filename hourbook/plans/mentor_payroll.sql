@@ -3,7 +3,8 @@ WITH billed AS (
         *,
         CAST(billable_hours::DECIMAL(24, 4) + non_billable_hours::DECIMAL(24, 4) AS DOUBLE)
             AS total_hours
-    FROM $mentor_billed_hours
+    FROM (SELECT DISTINCT logged_by, regional_manager FROM $sheet_rows) AS post
+    JOIN $mentor_billed_hours AS account ON mentor IS NOT DISTINCT FROM logged_by
 )
 SELECT
     mentor, mentor_status AS employment_type, regional_manager, student_count, allowed_hours,

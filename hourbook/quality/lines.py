@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.hours import TICKS_PER_HOUR, ticks
 from hourbook.functions.text import match_key
-from hourbook.operators.ordered import along_groups, group_sum, running_sum
+from hourbook.operators.ordered import along_groups, group_min, group_sum, running_sum
 from hourbook.operators.quantiles import quantile, value_ranks
 from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
@@ -15,31 +15,26 @@ from hourbook.operators.skew import lookup
 
 def duplicate_entries(sheet: DataFrame) -> DataFrame:
     """Each line that repeats an earlier one, and would be paid again, with the line it repeats."""
-    entry = F.struct(
+    cells = ["ps_number", "logged_by", "entry_date", "duration_minutes"]
+    lines = sheet.select(*cells, match_key("entry_label").alias("label"), "line_id", "received_at")
+    copies = along_groups(
+        lines,
+        [*cells, "label"],
+        ["line_id"],
+        group_size=group_sum(F.lit(1)),
+        original=group_min(F.struct("received_at", "line_id")),
+    )
+    return copies.where("line_id != original.line_id").selectExpr(
+        "line_id",
+        "original.line_id AS original_line_id",
+        "group_size",
         "logged_by",
-        "ps_number",
-        "entry_date",
         "duration_minutes",
-        match_key("entry_label").alias("label"),
-    )
-    # As one struct the five cells make a join key in which nulls equal each other.
-    lines = sheet.select(entry.alias("entry"), "line_id", "received_at")
-    groups = lines.groupBy("entry").agg(
-        F.count("*").alias("group_size"),
-        F.min_by("line_id", F.struct("received_at", "line_id")).alias("original_line_id"),
-    )
-    repeated = reusable(groups.where("group_size > 1"), "repeated-entries")
-    return (
-        lookup(lines.drop("received_at"), repeated, ["entry"], "inner")
-        .where("line_id != original_line_id")
-        .select(
-            "line_id", "original_line_id", "group_size", "entry.logged_by", "entry.duration_minutes"
-        )
     )
 
 
 def duration_mismatches(sheet: DataFrame, tolerance_minutes: float = 1) -> DataFrame:
-    """Lines whose two durations disagree: the audit tests the minutes, but payroll pays the hours."""
+    """Lines whose two durations disagree: the audit tests the minutes, payroll pays the hours."""
     minutes = F.col("duration_minutes").cast("double")
     gap = F.col("gap_minutes")
     problem = (
@@ -50,7 +45,8 @@ def duration_mismatches(sheet: DataFrame, tolerance_minutes: float = 1) -> DataF
     )
     exact_gap = (ticks() * 60 - minutes * TICKS_PER_HOUR) / TICKS_PER_HOUR
     return (
-        sheet.select("line_id", "duration_minutes", "duration_hours", exact_gap.alias("gap_minutes"))
+        sheet.select("line_id", "duration_minutes", "duration_hours")
+        .withColumn("gap_minutes", exact_gap)
         .withColumn("problem", problem)
         .where("problem IS NOT NULL")
     )

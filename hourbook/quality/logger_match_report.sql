@@ -9,7 +9,8 @@ matched AS (
         logged_by,
         entry_count,
         count(*) FILTER (mentor = logged_by) AS exact,
-        count(*) FILTER (translate(mentor, $ASCII_CASE) = translate(logged_by, $ASCII_CASE)) AS any_case,
+        count(*) FILTER (translate(mentor, $ASCII_CASE) = translate(logged_by, $ASCII_CASE))
+            AS any_case,
         count(mentor) AS padded
     FROM logger
     LEFT JOIN $mentor_rows AS staff

@@ -29,7 +29,7 @@ def unmatched_students(export: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def suggest_student_matches(export: DataFrame, master: DataFrame) -> DataFrame:
-    """For each unmatched name, the nearest listed name within two edits and how many tie with it."""
+    """For each unmatched name, the nearest listed name within two edits and how many tie."""
     unmatched = _unmatched_entries(export, master).select("name_key").dropna().distinct()
     unmatched = write_out(unmatched, "unmatched-names")
     roster = student_roster(master).where("name_key IS NOT NULL")
@@ -67,7 +67,7 @@ def logger_match_report(export: DataFrame, mentors: DataFrame) -> DataFrame:
     }
     for kind, (logger_key, staff_key) in ways.items():
         staff_rows = mentors.groupBy(staff_key).count().toDF("staff_key", kind)
-        loggers = loggers.join(staff_rows, logger_key == F.col("staff_key"), "left").drop("staff_key")
+        loggers = loggers.withColumn("staff_key", logger_key).join(staff_rows, "staff_key", "left")
     kind = F.coalesce(*(F.when(F.isnotnull(kind), kind) for kind in ways), F.lit("unknown"))
     return loggers.select(
         "logged_by",
@@ -113,7 +113,8 @@ def student_identity_clusters(master: DataFrame, prior_master: DataFrame) -> Dat
 def _unmatched_entries(export: DataFrame, master: DataFrame) -> DataFrame:
     entries = clean_export(export).where(~is_office_work("student_full_name").eqNullSafe(True))
     keyed = entries.select(_name_key("student_full_name"), "logged_by", "received_at")
-    return lookup(keyed, student_roster(master).select("name_key").distinct(), ["name_key"], "left_anti")
+    listed_names = student_roster(master).select("name_key").distinct()
+    return lookup(keyed, listed_names, ["name_key"], "left_anti")
 
 
 def _fanout(entries: DataFrame, name: str, roster: DataFrame, value: str) -> DataFrame:

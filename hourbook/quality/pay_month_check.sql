@@ -9,7 +9,8 @@ SELECT
         ELSE 'undated'
     END AS by_date,
     CASE
-        WHEN list_has_any(regexp_split_to_array(label, '[^a-z]'), ['april', 'may', 'july']) THEN 'word'
+        WHEN list_has_any(regexp_split_to_array(label, '[^a-z]'), ['april', 'may', 'july'])
+            THEN 'word'
         WHEN regexp_matches(label, 'april|may|july') THEN 'fragment'
         ELSE 'none'
     END AS by_label

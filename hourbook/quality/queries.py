@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.quality import labels, lines, names, uploads
+from hourbook.quality import labels, lines, names, side_effects, uploads
+from hourbook.sheets.payroll import mentor_payroll
 from hourbook.sources import layouts
 from hourbook.sources.folder import DataFolder
 from hourbook.sources.scratch import new_folder
@@ -101,3 +102,27 @@ def pay_month_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit's month-word test set against each line's own date."""
     data = DataFolder(spark, data_dir)
     return labels.pay_month_check(data.sheet, data.limits)
+
+
+def multiplied_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that repeated names in the lists add to each logger."""
+    data = DataFolder(spark, data_dir)
+    return side_effects.multiplied_hours(data.export, data.master, data.mentors)
+
+
+def repeated_payroll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mentors who stand in the payroll more than once and could be paid twice."""
+    data = DataFolder(spark, data_dir)
+    payroll = mentor_payroll(data.sheet, data.master, data.mentors, data.extra_hours, data.limits)
+    return side_effects.repeated_payroll_rows(payroll)
+
+
+def false_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that the audit mistakes for no-shows, and the billing that this loses."""
+    return side_effects.false_no_shows(DataFolder(spark, data_dir).sheet)
+
+
+def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories given by hand against those that the audit gives."""
+    data = DataFolder(spark, data_dir)
+    return side_effects.category_agreement(data.sheet, data.policy)

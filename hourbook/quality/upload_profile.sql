@@ -13,7 +13,8 @@ WITH cell AS (
     FROM meeting_reports
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE received_at)))
     UNION ALL SELECT 'extra_hours', 'mentor', mentor FROM extra_hours
-    UNION ALL SELECT 'extra_hours', 'requested_hours', (requested_hours + 0)::VARCHAR FROM extra_hours
+    UNION ALL
+    SELECT 'extra_hours', 'requested_hours', (requested_hours + 0)::VARCHAR FROM extra_hours
 ),
 layout(table_name, names) AS (VALUES
     ('timesheet_export', [

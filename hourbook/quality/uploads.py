@@ -92,7 +92,8 @@ def _cells(table_name: str, rows: DataFrame) -> DataFrame:
     ]
     cells = rows.selectExpr(*as_text).unpivot([], rows.columns, "column_name", "value")
     each_column = F.explode(F.lit(rows.columns)).alias("column_name")
-    columns = rows.sparkSession.range(1, numPartitions=1).select(each_column, F.lit(0).alias("rows"))
+    one_row = rows.sparkSession.range(1, numPartitions=1)
+    columns = one_row.select(each_column, F.lit(0).alias("rows"))
     weighted = stack([cells.withColumn("rows", F.lit(1)), columns])
     return weighted.withColumn("table_name", F.lit(table_name))
 

@@ -3,7 +3,11 @@ WITH checked AS (
         *,
         concat_ws(
             ',',
-            if(trim(student_first, ' ') <> '' AND trim(student_last, ' ') <> '', NULL, 'no_student'),
+            if(
+                trim(student_first, ' ') <> '' AND trim(student_last, ' ') <> '',
+                NULL,
+                'no_student'
+            ),
             if(trim(logged_by, ' ') <> '', NULL, 'no_logger'),
             if(
                 TRY_CAST(regexp_extract(entry_date, '^ *(\d{4}-\d\d-\d\d)', 1) AS DATE) IS NULL,

@@ -1,5 +1,7 @@
 WITH fix AS (
-    SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY corrected_at, correction_id) AS number
+    SELECT
+        *,
+        row_number() OVER (PARTITION BY line_id ORDER BY corrected_at, correction_id) AS number
     FROM $correction_rows
     WHERE line_id IN (SELECT line_id FROM entry_sheet)
 ),

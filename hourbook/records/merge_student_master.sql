@@ -18,7 +18,8 @@ SELECT
     CASE
         WHEN known.student_id IS NULL THEN 'inserted'
         WHEN listed.student_id IS NULL THEN 'retired'
-        WHEN listed.student_name IS NOT NULL AND listed.student_name IS DISTINCT FROM known.student_name
+        WHEN listed.student_name IS NOT NULL
+                AND listed.student_name IS DISTINCT FROM known.student_name
             OR listed.country IS NOT NULL AND listed.country IS DISTINCT FROM known.country
             OR listed.mentor IS NOT NULL AND listed.mentor IS DISTINCT FROM known.mentor
             THEN 'updated'

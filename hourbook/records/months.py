@@ -31,10 +31,10 @@ def hours_by_month(sheet: DataFrame) -> DataFrame:
 
 
 class MonthlyHours(Table):
-    """`hours_by_month` in a folder per month. Each month is read from the last run that built it."""
+    """`hours_by_month` in a folder per month, each read from the last run that built it."""
 
     def rebuild(self, sheet: DataFrame, months: Collection[str] | None = None) -> None:
-        """Replace the given months (`yyyy-MM` or `undated`), all at once; by default every month."""
+        """Replace the given months (`yyyy-MM` or `undated`) at once; by default every month."""
         rows = hours_by_month(sheet).fillna({"pay_month": UNDATED})
         if months is not None:
             months = sorted(months)

@@ -38,7 +38,8 @@ def entry_history(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
         next_change=next_value(F.col("valid_from")),
         **{f"known_{name}": last_known(F.col(name)) for name in CORRECTABLE},
     )
-    return versions.where((F.col("originals") > 0) & (F.col("withdrawals") == withdraws)).selectExpr(
+    is_known_line, none_withdrew_before = F.col("originals") > 0, F.col("withdrawals") == withdraws
+    return versions.where(is_known_line & none_withdrew_before).selectExpr(
         "line_id",
         "int(version_no) AS version_no",
         "correction_id",
@@ -67,7 +68,8 @@ def reaudit(sheet: DataFrame, corrections: DataFrame, policy: Policy) -> DataFra
 
     differs = "in_before != in_after OR NOT remark_before <=> remark_after"
     both_sides = ("in_before", "in_after", "remark_before", "remark_after")
-    paired = remarked.where(differs).groupBy("line_id").agg(*(F.max(c).alias(c) for c in both_sides))
+    merged = (F.max(name).alias(name) for name in both_sides)
+    paired = remarked.where(differs).groupBy("line_id").agg(*merged)
     kind = (
         F.when(~F.col("in_after"), "removed")
         .when(~F.col("in_before"), "added")
@@ -104,7 +106,7 @@ def payroll_adjustments(
 
 
 def _before_and_after(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Lines marked `in_before` and `in_after` the corrections; a changed line has a row for each."""
+    """Lines marked `in_before` and `in_after` the corrections; a changed one has a row for each."""
     net = reusable(net_corrections(corrections), "net-corrections")
     sides = """inline(CASE
         WHEN is_withdrawn IS NULL THEN array((true, true))

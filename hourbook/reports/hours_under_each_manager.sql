@@ -1,4 +1,4 @@
-WITH logged AS (SELECT logged_by AS mentor, sum(hours) AS hours FROM $sheet_lines GROUP BY logged_by)
+WITH logged AS (SELECT logged_by AS mentor, sum(hours) AS hours FROM $sheet_lines GROUP BY ALL)
 SELECT
     superior AS manager,
     count(*) FILTER (steps = 1) AS direct_count,

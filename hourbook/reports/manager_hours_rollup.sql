@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(regional_manager, logged_by) WHEN 0 THEN 'mentor' WHEN 1 THEN 'manager' ELSE 'all' END
+    CASE grouping(regional_manager, logged_by)
+        WHEN 0 THEN 'mentor' WHEN 1 THEN 'manager' ELSE 'all' END
         AS grain,
     regional_manager,
     logged_by,

@@ -27,7 +27,7 @@ _PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
 
 def remarks_by_manager(audited: DataFrame) -> DataFrame:
-    """Per manager and audit remark: lines, mentors, minutes, and the share of the manager's lines."""
+    """Per manager and audit remark: lines, mentors, minutes and share of the manager's lines."""
     remarks = audited.groupBy("regional_manager", "audit_remark").agg(
         F.count("*").alias("line_count"),
         F.count_distinct("logged_by").alias("mentor_count"),
@@ -80,7 +80,7 @@ def student_sketches(sheet: DataFrame) -> DataFrame:
 
 
 def students_served(sketches: DataFrame) -> DataFrame:
-    """Estimated distinct students at the grains `week`, `manager` and `all`, from sketches alone."""
+    """Estimated distinct students at the grains `week`, `manager` and `all`, from the sketches."""
     measures = [
         total("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("students")).alias("student_estimate"),
@@ -127,7 +127,9 @@ def _manager_links(mentors: DataFrame) -> DataFrame:
     return listed.groupBy("mentor").agg(F.min("regional_manager")).toDF("node", "parent")
 
 
-def _three_grains(rows: DataFrame, detail: str, detail_grain: str, measures: list[Column]) -> DataFrame:
+def _three_grains(
+    rows: DataFrame, detail: str, detail_grain: str, measures: list[Column]
+) -> DataFrame:
     """The measures per manager and `detail`, per manager, and overall, told apart by `grain`."""
     keys = ["regional_manager", detail]
     grain = F.when(F.grouping(detail) == 1, "manager").otherwise(detail_grain)

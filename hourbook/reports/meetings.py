@@ -9,6 +9,7 @@ from hourbook.functions.dates import leading_day
 from hourbook.functions.entries import is_absence, is_held_session, is_student_line, work_day
 from hourbook.functions.hours import total
 from hourbook.operators.ordered import along_groups, last_known, running_sum
+from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
 from hourbook.sources.tables import stack
 
@@ -114,6 +115,7 @@ def no_show_follow_up(sheet: DataFrame) -> DataFrame:
 def _attendance(sheet: DataFrame) -> DataFrame:
     """Students' dated absences and held sessions, told apart by `was_held`."""
     meetings = sheet.where(is_student_line() & (is_absence() | is_held_session()))
-    return meetings.select(
+    attendance = meetings.select(
         "ps_number", "line_id", work_day().alias("day"), (~is_absence()).alias("was_held")
-    ).where("day IS NOT NULL")
+    )
+    return reusable(attendance.where("day IS NOT NULL"), "attendance")

@@ -2,7 +2,8 @@ WITH meeting AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY ps_number ORDER BY work_day, line_id) AS place,
-        row_number() OVER (PARTITION BY ps_number, is_absence ORDER BY work_day, line_id) AS own_place
+        row_number() OVER (PARTITION BY ps_number, is_absence ORDER BY work_day, line_id)
+            AS own_place
     FROM $sheet_lines
     WHERE is_student AND work_day IS NOT NULL AND (is_absence OR is_session)
 )

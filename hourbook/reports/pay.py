@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.hours import as_hours, capped, in_hours, ticks, ticks_in, total
 from hourbook.functions.text import match_key
+from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
 from hourbook.policy import Policy
 from hourbook.reports.students import student_countries
@@ -135,13 +136,14 @@ def idle_mentors(
 
     `other_spelling` marks those whose name was logged in another case or with outer spaces.
     """
-    loggers = sheet.selectExpr("logged_by AS mentor").dropna().distinct()
-    spellings = loggers.select(match_key("mentor").alias("spelling")).distinct()
+    loggers = reusable(sheet.select("logged_by").distinct(), "loggers")
+    spellings = loggers.select(match_key("logged_by").alias("spelling")).distinct()
     reports = meetings.groupBy("mentor_name").count().toDF("mentor", "report_count")
     return (
         allowances(master, policy)
         .where("student_count > 0")
-        .join(loggers, "mentor", "left_anti")
+        .join(loggers, F.expr("mentor = logged_by"), "left")
+        .where("logged_by IS NULL")
         .join(reports, "mentor", "left")
         .join(spellings, match_key("mentor") == F.col("spelling"), "left")
         .select(

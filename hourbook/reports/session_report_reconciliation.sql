@@ -20,7 +20,8 @@ SELECT
     coalesce(sessions, 0) AS session_count,
     coalesce(reports, 0) AS report_count,
     coalesce(minutes, 0)::BIGINT AS session_minutes,
-    CASE WHEN reports IS NULL THEN 'unreported' WHEN sessions IS NULL THEN 'unlogged' ELSE 'both' END
+    CASE WHEN reports IS NULL THEN 'unreported'
+        WHEN sessions IS NULL THEN 'unlogged' ELSE 'both' END
         AS status
 FROM logged
 FULL JOIN reported USING (student_id, meeting_day)

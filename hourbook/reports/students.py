@@ -12,6 +12,7 @@ from hourbook.functions.hours import in_hours, ticks, total
 from hourbook.functions.text import match_key, mentions
 from hourbook.operators.ordered import along_groups, running_sum
 from hourbook.operators.quantiles import median, value_ranks
+from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
 from hourbook.policy import Policy
 from hourbook.sheets import audit
@@ -76,7 +77,7 @@ def without_contact(
 def outside_caseload(
     sheet: DataFrame, master: DataFrame, prior_master: DataFrame, policy: Policy
 ) -> DataFrame:
-    """Time that mentors logged for students who are not assigned to them, with the likely reason."""
+    """Time that mentors logged for students who are not theirs, with the likely reason."""
     lines = mentor_lines(sheet, policy).where(is_student_line())
     pair = ("mentor AS logged_by", "student_id AS ps_number")
     # One aggregation over all three tables takes the place of two joins on the pair.
@@ -138,7 +139,7 @@ def limit_crossings(sheet: DataFrame, policy: Policy) -> DataFrame:
         "ps_number", "line_id", work_day().alias("work_day"), F.zeroifnull(ticks()).alias("time")
     )
     running = along_groups(
-        lines.withColumn("is_undated", F.isnull("work_day")),
+        reusable(lines, "student-lines").withColumn("is_undated", F.isnull("work_day")),
         ["ps_number"],
         ["is_undated", "work_day", "line_id"],
         place=running_sum(F.lit(1)),

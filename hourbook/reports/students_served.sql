@@ -5,7 +5,8 @@ WITH line AS (
     WHERE is_student AND work_day IS NOT NULL
 )
 SELECT
-    CASE grouping(regional_manager, week_start) WHEN 0 THEN 'week' WHEN 1 THEN 'manager' ELSE 'all' END
+    CASE grouping(regional_manager, week_start)
+        WHEN 0 THEN 'week' WHEN 1 THEN 'manager' ELSE 'all' END
         AS grain,
     regional_manager,
     week_start,

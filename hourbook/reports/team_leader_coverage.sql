@@ -1,6 +1,8 @@
 WITH held AS (SELECT ps_number, work_day FROM $sheet_lines WHERE is_session),
 report AS (
-    SELECT *, EXISTS (FROM held WHERE ps_number = student_id AND work_day = meeting_day) AS is_backed
+    SELECT
+        *,
+        EXISTS (FROM held WHERE ps_number = student_id AND work_day = meeting_day) AS is_backed
     FROM $meeting_rows
 )
 SELECT

@@ -34,16 +34,17 @@ def category_minutes(audited: DataFrame) -> DataFrame:
 
 
 def rolling_week(sheet: DataFrame, mentors: DataFrame, policy: Policy) -> DataFrame:
-    """For each day that a part-time mentor worked: their minutes and days in the last seven days."""
+    """For each day that a part-time mentor worked: their minutes and days in the last seven."""
     days = (
         mentor_lines(sheet, policy)
         .groupBy("logged_by", work_day().alias("work_day"))
         .agg(total("duration_minutes").alias("day_minutes"))
         .where("work_day IS NOT NULL")
     )
-    # The join and the window see one row per calendar day of a mentor.
+    # The join and the window see one row per calendar day of a mentor. A semi-join would not:
+    # Spark moves it below the aggregation, where it meets every line of a busy login.
     week = Window.partitionBy("logged_by").orderBy(F.unix_date("work_day")).rangeBetween(-6, 0)
-    return days.join(part_time_names(mentors), "logged_by", "left_semi").withColumns(
+    return days.join(part_time_names(mentors), "logged_by").withColumns(
         {
             "week_minutes": F.sum("day_minutes").over(week),
             "days_worked": F.count("*").over(week).cast("int"),

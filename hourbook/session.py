@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,3 +21,24 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session; `settings` add to and override the defaults above."""
     builder = SparkSession.builder.appName("hourbook")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a running session, and put them back on leaving."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook import wording
+from hourbook.functions.entries import is_student_line
 from hourbook.functions.hours import as_hours, ticks, ticks_in
 from hourbook.operators.sizes import across_cores, reusable
 from hourbook.operators.skew import lookup
@@ -23,9 +24,9 @@ ASSESSMENT = ("counted_student", "label_remark", "entry_remark")
 
 
 def audit(sheet: DataFrame, policy: Policy) -> DataFrame:
-    """The audited sheet: the kept lines in the sheet's own columns, each with one remark at most."""
-    lines = assess(across_cores(sheet), policy)
-    return conclude(lines, _students_over_limit_in(sheet, policy)).select(sheet.columns)
+    """The audited sheet: the kept lines in the sheet's own columns, with one remark at most."""
+    marked = _mark_by_totals_of(sheet, assess(across_cores(sheet), policy), policy)
+    return _with_final_remark(marked).select(sheet.columns)
 
 
 def screen(sheet: DataFrame, policy: Policy) -> DataFrame:
@@ -62,9 +63,7 @@ def students_over_limit(totals: DataFrame, policy: Policy) -> DataFrame:
 
 def conclude(assessed: DataFrame, over_limit: DataFrame) -> DataFrame:
     """Give assessed lines their final remark, knowing which students are over the limit."""
-    remark = rules.by_priority("label_remark", wording.STUDENT_TOTAL_REMARK, "entry_remark")
-    marked = _mark_over_limit(assessed, over_limit)
-    return marked.withColumn("audit_remark", remark).drop("over_limit")
+    return _with_final_remark(_mark_over_limit(assessed, over_limit))
 
 
 def screening(sheet: DataFrame, policy: Policy) -> DataFrame:
@@ -127,7 +126,7 @@ def findings(sheet: DataFrame, policy: Policy) -> DataFrame:
         rules.first_finding(on_entry).alias("entry_finding"),
         rules.entry_remark(on_entry).alias("entry_remark"),
     )
-    marked = _mark_over_limit(lines, _students_over_limit_in(sheet, policy))
+    marked = _mark_by_totals_of(sheet, lines, policy)
     on_total = F.when(F.col("over_limit"), rules.STUDENT_TOTAL_FINDING)
     shown = rules.by_priority("label_finding", rules.STUDENT_TOTAL_FINDING, "entry_finding")
     each_finding = F.explode(F.array(*(F.when(F.col(name), name) for name in tests), on_total))
@@ -151,16 +150,26 @@ def _kept_with_facts(sheet: DataFrame, policy: Policy) -> DataFrame:
     return kept.observe(f"audit-{uuid.uuid4().hex}", F.count("*").alias("kept_lines"))
 
 
-def _students_over_limit_in(sheet: DataFrame, policy: Policy) -> DataFrame:
-    return students_over_limit(student_totals(_kept_with_facts(sheet, policy)), policy)
+def _mark_by_totals_of(sheet: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame:
+    students = students_over_limit(student_totals(_kept_with_facts(sheet, policy)), policy)
+    # One raw column shows the hot students nearly as well as the screened lines would.
+    booked_to = F.when(is_student_line(), F.col("ps_number")).alias("counted_student")
+    return _mark_over_limit(lines, students, sheet.select(booked_to))
 
 
-def _mark_over_limit(lines: DataFrame, students: DataFrame) -> DataFrame:
+def _mark_over_limit(
+    lines: DataFrame, students: DataFrame, line_keys: DataFrame | None = None
+) -> DataFrame:
     students = reusable(students, "students-over-limit").withColumn("over_limit", F.lit(True))
-    marked = lookup(lines, students, ["counted_student"])
+    marked = lookup(lines, students, ["counted_student"], left_keys=line_keys)
     return marked.withColumn("over_limit", F.isnotnull("over_limit") & _has_logger())
 
 
+def _with_final_remark(marked: DataFrame) -> DataFrame:
+    remark = rules.by_priority("label_remark", wording.STUDENT_TOTAL_REMARK, "entry_remark")
+    return marked.withColumn("audit_remark", remark).drop("over_limit")
+
+
 def _has_logger() -> Column:
     """A line without a logger adds to the total, but there is nobody to ask to rectify it."""
     return F.isnotnull("logged_by")

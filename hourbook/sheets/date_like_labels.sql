@@ -6,7 +6,8 @@ WITH form AS (
 SELECT entry_label, count(*) AS line_count
 FROM $sheet_lines
 GROUP BY entry_label, label
-HAVING regexp_full_match(entry_label, (SELECT clock || '|' || calendar || '(' || clock || ')?' FROM form))
+HAVING regexp_full_match(entry_label, (SELECT clock FROM form))
+    OR regexp_full_match(entry_label, (SELECT calendar || '(' || clock || ')?' FROM form))
     OR label = 'now'
     OR (
         regexp_full_match(entry_label, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')

@@ -1,12 +1,6 @@
-WITH line AS $sheet_lines,
-billed AS (
-    SELECT
-        logged_by AS mentor,
-        CAST(sum(if(billable = 'Billable', hours, 0)) AS DOUBLE) AS billable_hours,
-        CAST(sum(if(billable = 'Non Billable', hours, 0)) AS DOUBLE) AS non_billable_hours
-    FROM line
-    GROUP BY logged_by
-)
-SELECT mentor, regional_manager, billable_hours, non_billable_hours
-FROM (SELECT DISTINCT logged_by, regional_manager FROM line)
-JOIN billed ON mentor IS NOT DISTINCT FROM logged_by
+SELECT
+    logged_by AS mentor,
+    CAST(sum(if(billable = 'Billable', hours, 0)) AS DOUBLE) AS billable_hours,
+    CAST(sum(if(billable = 'Non Billable', hours, 0)) AS DOUBLE) AS non_billable_hours
+FROM $sheet_lines
+GROUP BY logged_by

@@ -1,16 +1,18 @@
 """The payroll sheet and its per-mentor parts, which the pay reports share.
 
-Every input is reduced to a row per mentor before any join, so a busy login weighs no more than
-any other. Columns ending in `_ticks` are exact hours; see `hourbook.functions.hours`.
+Every input is added up before any join, so the lines of a busy login are never shuffled.
+Columns ending in `_ticks` are exact hours; see `hourbook.functions.hours`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.entries import counts_for_pay, is_billable, is_non_billable
-from hourbook.functions.hours import as_hours, capped, ticks, ticks_in, total
+from hourbook.functions.hours import capped, in_hours, ticks, ticks_in, total
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup, spread_join
 from hourbook.policy import Policy
 
 
@@ -43,22 +45,17 @@ def worked_time(sheet: DataFrame) -> DataFrame:
     )
 
 
-def billed_time(sheet: DataFrame) -> DataFrame:
-    """Per `mentor` and `regional_manager` named on their lines: the mentor's whole time.
+def billed_time(sheet: DataFrame, *keys: str) -> DataFrame:
+    """Per `mentor`, null included, and any further keys: `billable_ticks`, `non_billable_ticks`.
 
-    `billable_ticks` and `non_billable_ticks` cover the lines under all managers. Lines of another
-    billing state count as 0, so a sum is null only if every line is of its state and lacks hours.
+    Lines of another billing state count as 0, so a sum is null only if every line is of its state
+    and lacks hours.
     """
     time = ticks()
-    under_manager = sheet.groupBy(sheet["logged_by"].alias("mentor"), "regional_manager").agg(
+    return sheet.groupBy(sheet["logged_by"].alias("mentor"), *keys).agg(
         F.sum(F.when(is_billable(), time).otherwise(0)).alias("billable_ticks"),
         F.sum(F.when(is_non_billable(), time).otherwise(0)).alias("non_billable_ticks"),
     )
-    # The window sees one row per manager of a mentor, not the mentor's lines.
-    all_managers = Window.partitionBy("mentor")
-    return under_manager.withColumns(
-        {name: F.sum(name).over(all_managers) for name in ("billable_ticks", "non_billable_ticks")}
-    )
 
 
 def employment_types(mentors: DataFrame) -> DataFrame:
@@ -74,26 +71,37 @@ def mentor_payroll(
     Names must match exactly. A logger who is nobody's mentor has no allowance and so no payable
     hours. The three empty columns are for head office to fill in by hand.
     """
-    worked = F.expr("billable_ticks + non_billable_ticks")
-    blank = F.lit("")
-    return (
-        billed_time(sheet)
+    by_manager = reusable(billed_time(sheet, "regional_manager"), "billed-time")
+    accounts = (
+        by_manager.groupBy("mentor")
+        .agg(*(F.sum(name).alias(name) for name in ("billable_ticks", "non_billable_ticks")))
         .join(allowances(master, policy), "mentor", "left")
         .join(requests(extra_hours), "mentor", "left")
-        .join(employment_types(mentors), "mentor", "left")
-        .select(
-            "mentor",
-            "employment_type",
-            "regional_manager",
-            "student_count",
-            as_hours("allowed_ticks").alias("allowed_hours"),
-            blank.alias("total_time"),
-            as_hours("billable_ticks").alias("billable_hours"),
-            as_hours("non_billable_ticks").alias("non_billable_hours"),
-            as_hours(worked).alias("total_hours"),
-            as_hours(capped(worked, F.col("allowed_ticks"))).alias("payable_hours"),
-            as_hours(F.zeroifnull("requested_ticks")).alias("requested_hours"),
-            blank.alias("total_payment"),
-            blank.alias("hq_remark"),
-        )
     )
+    # A shared login is named with nearly every manager, so even these rows can be skewed. Inside a
+    # struct, the null of lines without a logger finds its account like any name.
+    account = F.struct("mentor").alias("account")
+    posts = by_manager.select("mentor", "regional_manager", account)
+    rows = lookup(
+        spread_join(posts, employment_types(mentors), ["mentor"]),
+        accounts.select("*", account).drop("mentor"),
+        ["account"],
+        left_keys=posts,
+    )
+    worked, blank = F.expr("billable_ticks + non_billable_ticks"), F.lit("")
+    payroll = rows.select(
+        "mentor",
+        "employment_type",
+        "regional_manager",
+        "student_count",
+        "allowed_ticks",
+        blank.alias("total_time"),
+        "billable_ticks",
+        "non_billable_ticks",
+        worked.alias("total_ticks"),
+        capped(worked, F.col("allowed_ticks")).alias("payable_ticks"),
+        F.zeroifnull("requested_ticks").alias("requested_ticks"),
+        blank.alias("total_payment"),
+        blank.alias("hq_remark"),
+    )
+    return in_hours(payroll)

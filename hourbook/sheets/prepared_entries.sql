@@ -1,6 +1,8 @@
 -- The prepared sheet with each entry's intake stamp.
 WITH entry AS (
-    SELECT *, contains(translate(student_full_name, $ASCII_CASE), 'additional hour') AS is_office_work
+    SELECT
+        *,
+        contains(translate(student_full_name, $ASCII_CASE), 'additional hour') AS is_office_work
     FROM $entries_with_students
 )
 SELECT
@@ -10,4 +12,5 @@ SELECT
     if(is_office_work, 'Administrative Task', '') AS category,
     logged_by, regional_manager, '' AS audit_remark, received_at
 FROM entry
-LEFT JOIN $mentor_rows AS staff ON translate(logged_by, $ASCII_CASE) = translate(mentor, $ASCII_CASE)
+LEFT JOIN $mentor_rows AS staff
+    ON translate(logged_by, $ASCII_CASE) = translate(mentor, $ASCII_CASE)

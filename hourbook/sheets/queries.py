@@ -87,7 +87,7 @@ def mentor_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mentor_billed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mentor's billable and non-billable hours, once per manager on their lines."""
+    """Each logger's billable and non-billable hours."""
     return in_hours(payroll.billed_time(DataFolder(spark, data_dir).sheet))
 
 

@@ -21,10 +21,13 @@ def read_arrivals(
     folder expects Parquet files under the column names. A micro-batch takes up to `max_files`
     files or, by default, `MAX_BATCH_BYTES`.
     """
-    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    limit = ("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    if max_files:
+        limit = ("maxFilesPerTrigger", max_files)
     reader = spark.readStream.option(*limit)
     try:
         return Upload(spark, path, layout.stamped()).stream(reader)
     except EmptyUpload:
-        rows = reader.load(literal_path(str(path)), "parquet", layout.schema, recursiveFileLookup=True)
+        folder = literal_path(str(path))
+        rows = reader.load(folder, "parquet", layout.schema, recursiveFileLookup=True)
         return conform(rows, layout, dict(rows.dtypes))

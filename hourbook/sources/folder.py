@@ -33,7 +33,7 @@ def with_exempt_loggers(spark: SparkSession, policy: Policy, path: str) -> Polic
 
 
 class DataFolder:
-    """Tables are found as `NAME.parquet`, `NAME.csv` or a folder `NAME`, and opened on first use."""
+    """Tables are found as `NAME.parquet`, `NAME.csv` or a folder `NAME`, and opened when used."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

@@ -2,7 +2,8 @@
 SELECT
     line_id, duration_minutes, duration_hours, received_at,
     if(
-        COLUMNS(* EXCLUDE (line_id, duration_minutes, duration_hours, received_at)) IN $missing_markers,
+        COLUMNS(* EXCLUDE (line_id, duration_minutes, duration_hours, received_at))
+            IN $missing_markers,
         NULL,
         COLUMNS(* EXCLUDE (line_id, duration_minutes, duration_hours, received_at))
     )

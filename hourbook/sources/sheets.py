@@ -22,7 +22,8 @@ class Sheet(Table):
         self._header_of = {field.name: field.header for field in layout.fields}
 
     def write(self, rows: DataFrame, **options: Any) -> Version:
-        return super().write(rows.toDF(*(self._header_of[name] for name in rows.columns)), **options)
+        headers = [self._header_of[name] for name in rows.columns]
+        return super().write(rows.toDF(*headers), **options)
 
     def read_version(self, version: Version) -> DataFrame:
         name_of = {header: name for name, header in self._header_of.items()}

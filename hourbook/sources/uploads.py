@@ -57,7 +57,8 @@ class _Shape:
         return {"recursiveFileLookup": "true", **FORMAT_OPTIONS[self.file_format], **own}
 
     def source_of(self, field: Field) -> str | None:
-        return next((name for name in (field.header, field.name) if name in self.columns.names), None)
+        names = self.columns.names
+        return next((name for name in (field.header, field.name) if name in names), None)
 
 
 class Upload:
@@ -143,7 +144,9 @@ class Upload:
             return list(pool.map(self._read_shape, self._file_sets))
 
     def _read_shape(self, file: FileStatus) -> _Shape:
-        suffix = next(filter(file.path.lower().endswith, _FORMAT_OF_SUFFIX), None)
+        # The parts of a folder called NAME.parquet need no suffix of their own.
+        name = file.path if "." in base_name(file.path) else base_name(self._path)
+        suffix = next(filter(name.lower().endswith, _FORMAT_OF_SUFFIX), None)
         if suffix is None:
             raise UploadError(f"{file.path} is none of {', '.join(_FORMAT_OF_SUFFIX)}")
         if _FORMAT_OF_SUFFIX[suffix] == "csv":

@@ -8,4 +8,5 @@ SELECT
 FROM $sheet_lines AS line
 JOIN $meeting_rows AS report ON student_id = ps_number AND meeting_day = work_day
 WHERE is_session
-    AND abs(epoch_us(line.received_at) - epoch_us(report.received_at)) <= epoch_us(INTERVAL 72 HOURS)
+    AND abs(epoch_us(line.received_at) - epoch_us(report.received_at))
+        <= epoch_us(INTERVAL 72 HOURS)

@@ -13,7 +13,7 @@ from hourbook.sheets.preparation import prepare
 from hourbook.sources.files import child
 from hourbook.sources.layouts import EXPORT_COLUMNS, SHEET_COLUMNS
 from hourbook.sources.tables import BatchLog, KeyedTable
-from hourbook.streaming.job import StreamJob, each_batch, stored_by
+from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by
 
 
 def distinct_entries(export: DataFrame, output: str) -> StreamJob:
@@ -35,8 +35,7 @@ def prepared_entries(
     prepared = BatchLog(spark, child(output, "prepared"))
 
     def store(entries: DataFrame, batch_id: int) -> None:
-        if not stored_by(prepared, batch_id):
-            prepared.write(prepare(entries, master, mentors), batch=batch_id)
+        append_once(prepared, prepare(entries, master, mentors), batch_id)
 
     return StreamJob(spark, each_batch(export, store), output, prepared.read)
 

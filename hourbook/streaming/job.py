@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hourbook.session import is_local, overridden
 from hourbook.sources.files import child
 from hourbook.sources.scratch import scratch_scope
-from hourbook.sources.tables import Table, Version
+from hourbook.sources.tables import BatchLog, Table, Version
 
 # A month's state does not fit the executors' heaps, so it is kept on their disks by default.
 STATE_SETTINGS = {
@@ -23,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = threading.Lock()
 
 
@@ -43,7 +44,8 @@ class StreamJob:
         """Run a micro-batch at an interval such as "5 minutes", or else until nothing is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = child(self.output, "checkpoint")
-        with _state_settings(self.spark):
+        # A query copies the session's settings as it starts, so they are changed only that long.
+        with _starting, overridden(self.spark, _state_settings(self.spark)):
             return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> DataFrame:
@@ -74,15 +76,16 @@ def stored_by(table: Table, batch_id: int) -> Version | None:
     return own[-1] if own else None
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply those `STATE_SETTINGS` that the session leaves open; a query copies them at its start."""
-    with _starting:
-        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+def append_once(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Append a micro-batch's rows unless an earlier try did; returns them as stored."""
+    return log.read_version(stored_by(log, batch_id) or log.write(rows, batch=batch_id))
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The `STATE_SETTINGS` that the session leaves open."""
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if is_local(spark):
+        # Each partition opens a state store, and one machine gains nothing from more than cores.
+        partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
+        settings[_PARTITIONS] = str(partitions)
+    return settings

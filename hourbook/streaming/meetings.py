@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourbook.operators.skew import spread_join
 from hourbook.policy import Policy
 from hourbook.reports.meetings import MEETING_KEY, dated_reports, held_sessions
 from hourbook.sheets.flags import student_absences
-from hourbook.sources.files import child, literal_path
-from hourbook.sources.tables import KeyedTable, stack
-from hourbook.streaming.job import StreamJob, each_batch, stored_by
+from hourbook.sources.files import child
+from hourbook.sources.tables import BatchLog, KeyedTable, stack
+from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by
 
 
 def no_show_alerts(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
@@ -45,44 +46,61 @@ def no_show_alerts(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
 
 
 def confirmed_sessions(
-    sheet: DataFrame,
-    meetings: DataFrame,
-    output: str,
-    max_gap: timedelta = timedelta(hours=72),
-    slices: int = 4,
+    sheet: DataFrame, meetings: DataFrame, output: str, max_gap: timedelta = timedelta(hours=72)
 ) -> StreamJob:
     """Append each pair of a session and a report of that student and day that came close in time.
 
-    A student's sessions of one day are spread over `slices` parts of the join's state, each of
-    which gets the reports. `slices` must stay the same for the life of an output folder.
+    Without a watermark, a join of two streams would keep every row in its state and all rows of a
+    key in one task. Both streams go to a log instead. Each batch is joined, with hot keys spread,
+    to the part of the log that is near it in time.
     """
     spark = sheet.sparkSession
-    sessions = held_sessions(sheet).selectExpr(
-        *MEETING_KEY, "line_id", "received_at AS logged_at", f"pmod(hash(line_id), {slices}) AS slice"
+    arrivals = BatchLog(spark, child(output, "arrivals"))
+    confirmed = BatchLog(spark, child(output, "confirmed"))
+    gap = max_gap // timedelta(microseconds=1)
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        if stored_by(confirmed, batch_id):
+            return
+        new = append_once(arrivals, arrived.withColumn("batch", F.lit(batch_id)), batch_id)
+        pairs = [_confirmations(new, new, gap)]
+        if confirmed.latest():
+            # As literals, the bounds let the scan skip the files of all other times.
+            bounds = new.agg(F.min("stamp") - gap, F.max("stamp") + gap).first()
+            is_near = F.col("stamp").between(*bounds)
+            old = arrivals.read().where(is_near & (F.col("batch") < batch_id))
+            pairs += [_confirmations(new, old, gap), _confirmations(old, new, gap)]
+        confirmed.write(stack(pairs), batch=batch_id)
+
+    shared = (*MEETING_KEY, "unix_micros(received_at) AS stamp")
+    sides = [
+        held_sessions(sheet).selectExpr(*shared, "true AS is_session", "line_id"),
+        dated_reports(meetings).selectExpr(*shared, "false AS is_session", "team_leader"),
+    ]
+    writer = each_batch(stack(sides).dropna(subset=MEETING_KEY), store)
+    return StreamJob(spark, writer, output, confirmed.read)
+
+
+def _confirmations(with_sessions: DataFrame, with_reports: DataFrame, gap: int) -> DataFrame:
+    """Pair the sessions among some arrivals with the reports among others."""
+    sessions = with_sessions.where("is_session").selectExpr(
+        *MEETING_KEY, "line_id", "stamp AS logged"
+    )
+    reports = with_reports.where("NOT is_session").selectExpr(
+        *MEETING_KEY, "team_leader", "stamp AS reported"
     )
-    reports = dated_reports(meetings).selectExpr(
+    pairs = spread_join(sessions, reports, MEETING_KEY, "inner")
+    return pairs.where(F.expr("abs(logged - reported)") <= gap).selectExpr(
+        "line_id",
         *MEETING_KEY,
         "team_leader",
-        "received_at AS reported_at",
-        f"explode(sequence(0, {slices - 1})) AS slice",
-    )
-    gap_micros = F.abs(F.unix_micros("logged_at") - F.unix_micros("reported_at"))
-    pairs = (
-        sessions.join(reports, [*MEETING_KEY, "slice"])
-        .where(gap_micros <= max_gap // timedelta(microseconds=1))
-        .select("line_id", *MEETING_KEY, "team_leader", "logged_at", "reported_at")
-    )
-    folder = child(output, "confirmed")
-    return StreamJob(
-        spark,
-        pairs.writeStream.format("parquet").option("path", folder),
-        output,
-        lambda: spark.read.schema(pairs.schema).parquet(literal_path(folder)),
+        "timestamp_micros(logged) AS logged_at",
+        "timestamp_micros(reported) AS reported_at",
     )
 
 
 def _tally(absences: DataFrame, tallies: KeyedTable, keep: int) -> DataFrame:
-    """For the students of a batch: `no_show_count` and the `earliest` absences, with stored ones."""
+    """For a batch's students: `no_show_count` and the `earliest` absences, with the stored ones."""
     arrival = F.struct("received_at", "line_id").alias("arrival")
     # Spark applies the limit before the shuffle too, so no task gathers a student's absences.
     place = F.row_number().over(Window.partitionBy("ps_number").orderBy("received_at", "line_id"))

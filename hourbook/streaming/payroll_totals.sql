@@ -1,4 +1,6 @@
-WITH seen AS (SELECT logged_by AS mentor, max(received_at) AS last_received FROM entry_sheet GROUP BY ALL)
+WITH seen AS (
+    SELECT logged_by AS mentor, max(received_at) AS last_received FROM entry_sheet GROUP BY ALL
+)
 SELECT
     mentor,
     worked::DOUBLE AS total_hours,

@@ -17,7 +17,7 @@ from hourbook.operators.skew import lookup
 from hourbook.sheets.preparation import clean_export
 from hourbook.sources.files import child
 from hourbook.sources.tables import BatchLog, KeyedTable
-from hourbook.streaming.job import StreamJob, each_batch, stored_by
+from hourbook.streaming.job import StreamJob, append_once, each_batch
 
 
 def logging_bursts(
@@ -30,8 +30,7 @@ def logging_bursts(
     sittings = KeyedTable(spark, child(output, "sittings"), ["logged_by", "started_at"])
 
     def store(entries: DataFrame, batch_id: int) -> None:
-        written = stored_by(activity, batch_id)
-        added = activity.read_version(written or activity.write(_slots(entries, pause), batch=batch_id))
+        added = append_once(activity, _slots(entries, pause), batch_id)
         if sittings.latest():
             changes = _revise(sittings.read(), activity.read(), added, pause)
             sittings.upsert(changes, remove=F.isnull("ended_at"))

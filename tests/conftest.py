@@ -2,10 +2,10 @@ from __future__ import annotations
 
 import pytest
 
-from hourbook.session import open_session
+from hourbook.session import open_session, overridden
 from hourbook.sources.scratch import SHARED_FOLDER_SETTING
 from tests.hostile import hostile_month
-from tests.support import AS_IF_LARGE, settings, write_folder
+from tests.support import AS_IF_LARGE, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,13 +29,13 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 
 @pytest.fixture(params=["small", "as if large"])
 def any_size(request, spark):
-    with settings(spark, AS_IF_LARGE if request.param == "as if large" else {}):
+    with overridden(spark, AS_IF_LARGE if request.param == "as if large" else {}):
         yield
 
 

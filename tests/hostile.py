@@ -40,16 +40,29 @@ LABELS = [
 ]
 DATES = [
     *("2025-06-03", "2025-06-04", "2025-06-09", "2025-06-10", "2025-06-16", "2025-06-17"),
-    *("2025-06-30", "2025-07-01", "2025-05-31", "2025-06-03 00:00:00", " 2025-06-03", "2025-06-031"),
+    *("2025-06-30", "2025-07-01", "2025-05-31"),
+    *("2025-06-03 00:00:00", " 2025-06-03", "2025-06-031"),
     *("2025-6-3", "03/06/2025", "2025-06-31", "tbc", "N/A", None),
 ]
 MINUTES = [30, 5, 10, 15, 20, 21, 25, 0, -10, 60, 210, 721, 10**12, None]
-HOURS = [0.1, 0.2, 0.5, 0.33333, 0.5167, 0.0, -3.5, 3.5, 3.4, 8.0, 12.0, 12.01, -12.0, 0.00004, None]
-MINUTE_TEXTS = ["30", " 21 ", "0", "-5", "+5", "12.7", "1e3", "45 min", "\t7", "\v8", "٣٠", " ", None]
-HOUR_TEXTS = ["0.5", "3.5", ".5", "5.", "1e1", "1e", "0,75", "-3.5", "12.01h", ".", "1\n", "nan", None]
+HOURS = [0.1, 0.2, 0.5, 0.33333, 0.5167, 0.0, -3.5, 3.5, 3.4, 8.0, 12.0, 12.01, -12.0, 4e-5, None]
+MINUTE_TEXTS = [
+    *("30", " 21 ", "0", "-5", "+5"),
+    *("12.7", "1e3", "45 min", "\t7", "\v8", "٣٠", " ", None),
+]
+HOUR_TEXTS = [
+    *("0.5", "3.5", ".5", "5.", "1e1"),
+    *("1e", "0,75", "-3.5", "12.01h", ".", "1\n", "nan", None),
+]
 BILLING = ["Billable", "Non Billable", "Non Billable ", "non billable", "No", "", None]
-CATEGORIES = [None, "No Show", "Student Session", "Administrative Task", "Student Task", "no show", ""]
-REMARKS = [None, None, "ok", "", "Please rectify the AM/PM Error", "Dummy entry - Disapproved for payment"]
+CATEGORIES = [
+    *(None, "No Show", "Student Session", "Administrative Task", "Student Task"),
+    *("no show", ""),
+]
+REMARKS = [
+    *(None, None, "ok", ""),
+    *("Please rectify the AM/PM Error", "Dummy entry - Disapproved for payment"),
+]
 STATUSES = ["Part Time", "Full Time", "part time", "Part Time ", None]
 COUNTRIES = ["Norvia", "Ålmark", "Zed ", "N/A", None]
 

@@ -32,7 +32,8 @@ def run(spark, hostile_dir, tmp_path, capsys):
     def run_command(command: str, uploads: str = "", **options) -> list[str]:
         paths = {name: f"{hostile_dir}/{TABLE_OF_OPTION[name]}.parquet" for name in uploads.split()}
         options = {"output": tmp_path / command.split()[0], **paths, **options}
-        assert main([*command.split(), *(f"--{name}={value}" for name, value in options.items())]) == 0
+        flags = [f"--{name}={value}" for name, value in options.items()]
+        assert main([*command.split(), *flags]) == 0
         return capsys.readouterr().out.splitlines()
 
     return run_command
@@ -46,7 +47,8 @@ def test_the_four_jobs_in_a_row_equal_the_close(spark, run, hostile_dir, tmp_pat
     assert len(run("close", "export master mentors meetings extra-hours exempt")) == 7
     expected = run_sql(definition("month_end_close"), hostile_dir)
     for folder in ("payroll", "close/payroll"):
-        assert_same_rows(Sheet(spark, tmp_path / folder / "Summary", layouts.PAYROLL).read(), expected)
+        payroll = Sheet(spark, tmp_path / folder / "Summary", layouts.PAYROLL)
+        assert_same_rows(payroll.read(), expected)
 
 
 def test_commands_that_keep_tables(spark, run, hostile_dir, tmp_path):
@@ -59,7 +61,8 @@ def test_commands_that_keep_tables(spark, run, hostile_dir, tmp_path):
     assert tuples(months) == [("2025-05",)]
 
     corrected, _ = run("correct", "sheet corrections")
-    expected = run_sql(definition("apply_corrections"), hostile_dir).drop_columns("correction_count")
+    expected = run_sql(definition("apply_corrections"), hostile_dir)
+    expected = expected.drop_columns("correction_count")
     assert_same_rows(read_upload(spark, corrected, layouts.SHEET), expected)
 
     register, _ = run("register", "master")
@@ -67,7 +70,8 @@ def test_commands_that_keep_tables(spark, run, hostile_dir, tmp_path):
 
 
 def test_queries_and_streams_write_their_result(spark, run, hostile_dir):
-    for command, name in (("query late_logging", "late_logging"), ("stream no-shows", "no_show_alerts")):
+    commands = {"query late_logging": "late_logging", "stream no-shows": "no_show_alerts"}
+    for command, name in commands.items():
         [result] = run(command, data=hostile_dir)
         assert_same_rows(spark.read.parquet(result), run_sql(definition(name), hostile_dir))
 

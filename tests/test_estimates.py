@@ -10,13 +10,15 @@ import pytest
 from hourbook.definitions import definition
 from hourbook.quality.lines import review_sample
 from hourbook.reports import queries
+from hourbook.session import overridden
 from hourbook.sources.folder import DataFolder
-from tests.support import AS_IF_LARGE, data_dir, run_sql, settings, tuples
+from tests.support import AS_IF_LARGE, data_dir, run_sql, tuples
 
 
 @pytest.fixture(params=["typical", "hostile_dir", "empty_dir"])
 def folder(request):
-    return data_dir("sf0.01") if request.param == "typical" else request.getfixturevalue(request.param)
+    month = request.param
+    return data_dir("sf0.01") if month == "typical" else request.getfixturevalue(month)
 
 
 def test_student_sketches_are_close_at_every_grain(spark, folder):
@@ -59,7 +61,7 @@ def test_the_sample_takes_a_twentieth_of_each_logger(spark, folder):
 def test_the_sample_depends_on_the_seed_alone_and_is_unbiased(spark):
     lines = DataFolder(spark, data_dir("sf0.01")).sheet
     sample = tuples(review_sample(lines))
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert tuples(review_sample(lines.repartition(5))) == sample
     assert tuples(review_sample(lines, seed=1)) != sample
 

@@ -52,11 +52,13 @@ def test_date_like_labels(spark):
     near_times = ["2025-06-01 12", "2025-06-01Z", "1:1", "9:30", "12:30:61", "10:00+15:00"]
     others = ["12:30\n", "now ", "-1", "5373484.5", "1e999", "inf", "1_0", "0x5", "5\t", "", "mpr"]
     expected = dict.fromkeys(dates + times + numbers, True) | {None: None}
-    assert_maps(spark, is_date_like, expected | dict.fromkeys(near_dates + near_times + others, False))
+    expected |= dict.fromkeys(near_dates + near_times + others, False)
+    assert_maps(spark, is_date_like, expected)
 
 
 def test_leading_day(spark):
-    readable = dict.fromkeys(["2024-02-29", "2024-02-29 00:00:00", "2024-02-291"], date(2024, 2, 29))
+    leap_day = date(2024, 2, 29)
+    readable = dict.fromkeys(["2024-02-29", "2024-02-29 00:00:00", "2024-02-291"], leap_day)
     unreadable = ["2025-02-29", "2025-6-3", "03/06/2025", " 2025-06-03", "0000-01-01", "2025", None]
     assert_maps(spark, leading_day, readable | dict.fromkeys(unreadable))
 

@@ -63,7 +63,8 @@ def test_categories_ignore_held_out_labels_and_case(hostile, store):
     proposals = proposed(hostile.sheet)
     assert len(proposals) == hostile.sheet.count()
     assert {name for _, name in proposals} <= {name for name, _ in tuples(store.table.read())}
-    shouted = hostile.sheet.withColumn("entry_label", F.translate("entry_label", "aeinst", "AEINST"))
+    other_case = F.translate("entry_label", "aeinst", "AEINST")
+    shouted = hostile.sheet.withColumn("entry_label", other_case)
     assert proposed(with_later(shouted, "category", "Whatsapp Communication")) == proposals
 
 
@@ -124,7 +125,8 @@ def test_risk_stays_calibrated_for_many_students(spark, store):
     lines = sheet(spark, {}, {"entry_date": "2025-06-20", "entry_label": "NS1"}).selectExpr(
         "*", "explode(sequence(1, 100000)) AS number"
     )
-    lines = lines.where("line_id = 1 OR number % 10 = 0").withColumn("ps_number", F.expr("string(number)"))
+    lines = lines.withColumn("ps_number", F.expr("string(number)"))
+    lines = lines.where("line_id = 1 OR number % 10 = 0")
     risks = as_pandas(absences.no_show_risk(lines, Policy(), store))
     assert risks.risk.between(0.09, 0.11).all()
 
@@ -181,7 +183,8 @@ def test_the_forecast_beats_a_flat_guess_from_history_alone(typical):
         WHERE regional_manager IS NOT NULL AND duration_minutes BETWEEN 1 AND 720
             AND work_day BETWEEN '2025-06-02' AND '2025-06-29'
         GROUP BY ALL"""
-    minutes = {(manager, day): total for manager, day, total in tuples(run_sql(daily, typical.folder))}
+    logged = tuples(run_sql(daily, typical.folder))
+    minutes = {(manager, day): total for manager, day, total in logged}
     flat = {}
     for (manager, day), total in minutes.items():
         if day < TEST_WEEK:

@@ -14,7 +14,8 @@ from hourbook.operators.components import component_roots
 from hourbook.operators.ordered import along_groups, group_sum, last_known, next_value, running_sum
 from hourbook.operators.quantiles import median, quantile, value_ranks
 from hourbook.operators.skew import hot_keys, lookup, spread_join
-from tests.support import AS_IF_LARGE, assert_same_rows, columns, settings, tuples
+from hourbook.session import overridden
+from tests.support import AS_IF_LARGE, assert_same_rows, columns, tuples
 
 # With these, the tasks of a result show how the operator itself laid out the rows.
 NO_HELP_FROM_SPARK = {
@@ -36,7 +37,7 @@ def largest_task_share(rows):
 
 
 def test_only_keys_that_would_overload_a_task_are_hot(spark):
-    with settings(spark, NO_HELP_FROM_SPARK):
+    with overridden(spark, NO_HELP_FROM_SPARK):
         assert [key for key, _ in tuples(hot_keys(skewed(spark), ["key"]))] == [{"key": 0}]
         assert hot_keys(spark.range(300_000), ["id"]) is None
         assert hot_keys(skewed(spark, 3_000), ["key"]) is None
@@ -45,7 +46,7 @@ def test_only_keys_that_would_overload_a_task_are_hot(spark):
 def test_no_task_gets_a_whole_hot_key(spark):
     unique = spark.range(300_000).selectExpr("id AS key", "id AS value")
     numbered = skewed(spark).withColumn("place", F.monotonically_increasing_id())
-    with settings(spark, NO_HELP_FROM_SPARK):
+    with overridden(spark, NO_HELP_FROM_SPARK):
         assert largest_task_share(skewed(spark).join(unique, "key", "left")) > 0.4
         for balanced in (
             lookup(skewed(spark), unique, ["key"]),
@@ -96,7 +97,7 @@ def test_sliced_groups_equal_a_plain_window(spark):
         ).toArrow()
 
     plain = measured()
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         assert hot_keys(rows, ["key"]).count() == 2
         assert_same_rows(measured(), plain)
 
@@ -136,7 +137,8 @@ def test_chains_are_followed_to_the_top_or_found_to_loop(spark):
     for node in sorted(parents):
         path = ancestors(parents, node)
         ends = parents.get(path[-1]) is None
-        expected.append((node, parents[node], *((path[-1], len(path) - 1) if ends else (None, None))))
+        top, depth = (path[-1], len(path) - 1) if ends else (None, None)
+        expected.append((node, parents[node], top, depth))
     assert tuples(follow_to_top(links)) == expected
 
 

@@ -38,7 +38,13 @@ def test_preparation_keeps_unmatched_entries_and_books_office_work(spark):
     shown = ("student_full_name", "ps_number", "billable", "category", "regional_manager")
     assert tuples(prepared.select(*shown)) == [
         (None, None, None, "", None),
-        ("ADDITIONAL hours - x", "Administrative Profile", "Non Billable", "Administrative Task", None),
+        (
+            "ADDITIONAL hours - x",
+            "Administrative Profile",
+            "Non Billable",
+            "Administrative Task",
+            None,
+        ),
         ("Additional Shift", None, None, "", None),
         ("ÉVA Elm", None, None, "", None),
     ]
@@ -101,7 +107,7 @@ def test_student_sheet_repeats_hours_per_listing_and_meeting(spark):
     summary = student_summary(
         sheet(spark, {"duration_hours": 1.5}, {"ps_number": None}),
         frame(spark, MASTER, [("PS1", "Ada", "X"), ("PS1", "Ada", "X"), (None, "Bo", "Y")]),
-        frame(spark, MEETINGS, [("PS1", "Mia", "Tl", "d1"), ("PS1", "Mia", "Tl", "d2"), (None, "M")]),
+        frame(spark, MEETINGS, [*(("PS1", "Mia", "Tl", day) for day in ("d1", "d2")), (None, "M")]),
     )
     assert tuples(summary) == [
         (None, "Bo", None, None, "Y", None, 0.0),

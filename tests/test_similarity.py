@@ -19,7 +19,8 @@ def within(one: str, other: str, edits: int) -> bool:
     if same is None or abs(len(one) - len(other)) > edits:
         return abs(len(one) - len(other)) <= edits
     steps = ((1, 1), (1, 0), (0, 1))
-    return edits > 0 and any(within(one[same + a :], other[same + b :], edits - 1) for a, b in steps)
+    rests = ((one[same + a :], other[same + b :]) for a, b in steps)
+    return edits > 0 and any(within(*rest, edits - 1) for rest in rests)
 
 
 def all_close_pairs(typed, known):
@@ -47,7 +48,7 @@ def test_no_pair_is_missed_however_deep_signatures_are_refined(spark, crowd):
     # These share so much that, for a small `crowd`, their signatures are refined twice or more.
     known |= {f"student of the spring intake, number {number:03}" for number in range(0, 999, 7)}
     typed = {misspelt(draw, name, letters) for name in sorted(known) for _ in range(2)}
-    pairs = close_pairs(columns(spark, name=sorted(typed)), columns(spark, name=sorted(known)), crowd)
+    pairs = close_pairs(*(columns(spark, name=sorted(names)) for names in (typed, known)), crowd)
     assert tuples(pairs) == all_close_pairs(typed, known)
 
 

@@ -38,7 +38,7 @@ STREAMS = {
     "overlong_days": (overlong_days, [SHEET], ["mentors", "policy"], ["flagged_days"]),
     "payroll_totals": (payroll_totals, [SHEET], ["master", "policy"], ["totals"]),
     "no_show_alerts": (no_show_alerts, [SHEET], ["policy"], ["absences", "alerts"]),
-    "confirmed_sessions": (confirmed_sessions, [SHEET, MEETINGS], [], []),
+    "confirmed_sessions": (confirmed_sessions, [SHEET, MEETINGS], [], ["arrivals", "confirmed"]),
     "logging_bursts": (logging_bursts, [EXPORT], [], ["activity", "sittings"]),
 }
 

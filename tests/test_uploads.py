@@ -66,8 +66,9 @@ def test_a_folder_may_mix_formats_orders_and_extra_columns(spark, tmp_path):
         folder / "b.csv",
         [["", "No. of x", *reversed(HEADERS), "Mentor", ""], ["0", "1", "f", "e", "d", "2", "3"]],
     )
-    (folder / "c.csv.gz").write_bytes(gzip.compress(b"mentor,regional_manager,mentor_status\ng,,NA"))
-    late = pa.table({"Mentor": ["h"], "Regional Manager": [None], "Mentor Status": ["i"], "x": [[1]]})
+    by_column_name = b"mentor,regional_manager,mentor_status\ng,,NA"
+    (folder / "c.csv.gz").write_bytes(gzip.compress(by_column_name))
+    late = pa.table([["h"], [None], ["i"], [[1]]], [*HEADERS, "x"])
     pq.write_table(late, folder / "late" / "d.parquet")
     (folder / "_SUCCESS").touch()
     assert tuples(read_upload(spark, folder, MENTORS)) == [
@@ -80,7 +81,8 @@ def test_a_folder_may_mix_formats_orders_and_extra_columns(spark, tmp_path):
 
 def test_cells_take_their_declared_types(spark, tmp_path):
     layout = SHEET.only("ps_number", "entry_date", "duration_minutes", "duration_hours")
-    write_csv(tmp_path / "a.csv", [layout.names, ["007", "", "45.0", "0.75h"], ["1", "x", "", "N/A"]])
+    as_text = [["007", "", "45.0", "0.75h"], ["1", "x", "", "N/A"]]
+    write_csv(tmp_path / "a.csv", [layout.names, *as_text])
     typed = [[1234.0, 1.5], [date(2025, 6, 3), None], [30.0, None], [1, None]]
     pq.write_table(pa.table(typed, layout.names), tmp_path / "b.parquet")
     assert tuples(read_upload(spark, tmp_path, layout)) == [
@@ -113,7 +115,12 @@ def test_one_file_without_a_column_fails_by_name(spark, tmp_path, suffix):
 
 @pytest.mark.parametrize(
     ("name", "complaint"),
-    [(None, "has no files"), ("a.txt", "is none of"), ("a.parquet", "not a whole"), ("a.csv", "lacks")],
+    [
+        (None, "has no files"),
+        ("a.txt", "is none of"),
+        ("a.parquet", "not a whole"),
+        ("a.csv", "lacks"),
+    ],
 )
 def test_unreadable_uploads_are_refused(spark, tmp_path, name, complaint):
     if name:
@@ -124,7 +131,8 @@ def test_unreadable_uploads_are_refused(spark, tmp_path, name, complaint):
 
 def test_a_table_of_several_versions_is_never_taken_for_its_last(spark, tmp_path):
     rows = frame(spark, MENTORS, [("a",)])
-    keyed, appended = KeyedTable(spark, tmp_path / "k", ["mentor"]), AppendTable(spark, tmp_path / "a")
+    keyed = KeyedTable(spark, tmp_path / "keyed", ["mentor"])
+    appended = AppendTable(spark, tmp_path / "appended")
     for _ in range(2):
         keyed.upsert(rows)
         appended.write(rows)
