@@ -9,9 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.entries import given_category
-from hourbook.models.features import is_held_out, line_terms, tag, with_features
+from hourbook.models.features import (
+    is_held_out,
+    model_input,
+    with_features,
+    with_prediction,
+    with_terms,
+)
 from hourbook.models.store import ModelStore
-from hourbook.operators.sizes import across_cores
 from hourbook.sources.scratch import scratch_scope, write_out
 
 _ITERATIONS = 20
@@ -21,10 +26,10 @@ _PENALTY_LINES = 5
 
 def train(sheet: DataFrame, store: ModelStore) -> None:
     """Fit a multinomial logistic regression to all labelled lines and save it."""
-    labelled = across_cores(sheet.where(given_category().isNotNull())).select(_terms(), "category")
+    labelled = sheet.where(given_category().isNotNull()).groupBy(_input(), "category").count()
     with scratch_scope(sheet.sparkSession):
         # Labels repeat a lot, so the solver iterates over distinct inputs with weights.
-        examples = write_out(labelled.groupBy("terms", "category").count(), "category-examples")
+        examples = write_out(with_terms(labelled), "category-examples")
         sizes = examples.groupBy("category").agg(F.sum("count").alias("line_count"))
         lines_of = dict(sizes.collect())
         categories = sorted(lines_of)
@@ -49,21 +54,18 @@ def predict(sheet: DataFrame, store: ModelStore) -> DataFrame:
     path = store.fitted_path()
     if path is None:
         return sheet.withColumn("predicted_category", F.lit(None).cast("string"))
-    lines = with_features(across_cores(sheet).select("*", _terms()))
-    scored = LogisticRegressionModel.load(path).transform(lines)
+    scored = with_prediction(sheet.select("*", _input()), LogisticRegressionModel.load(path))
     category = F.get(F.lit(store.table.noted("categories")), F.col("prediction").cast("int"))
     return scored.select(*sheet.columns, category.alias("predicted_category"))
 
 
 def learn_categories(sheet: DataFrame, held_out_from: date, store: ModelStore) -> DataFrame:
     """Train on the earlier lines, propose a category for all, and report the error on the later."""
-    held_out = is_held_out(held_out_from)
-    train(sheet.where(~held_out), store)
-    proposals = predict(sheet, store).select(
-        "line_id",
-        held_out.alias("held_out"),
-        given_category().alias("given_category"),
-        "predicted_category",
+    inputs = ("entry_label", "ps_number", "duration_minutes", "duration_hours", "category")
+    lines = sheet.select("line_id", is_held_out(held_out_from).alias("held_out"), *inputs)
+    train(lines.where("NOT held_out"), store)
+    proposals = predict(lines, store).select(
+        "line_id", "held_out", given_category().alias("given_category"), "predicted_category"
     )
     store.report(
         proposals.where("held_out AND given_category IS NOT NULL").selectExpr(
@@ -74,6 +76,6 @@ def learn_categories(sheet: DataFrame, held_out_from: date, store: ModelStore) -
     return proposals
 
 
-def _terms() -> Column:
+def _input() -> Column:
     minutes = F.coalesce("duration_minutes", F.col("duration_hours") * 60)
-    return line_terms(tag("length", F.rint(F.log2(minutes)))).alias("terms")
+    return model_input(length=F.floor(F.log2(minutes) + 0.5))

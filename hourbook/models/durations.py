@@ -13,9 +13,14 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.models.features import is_held_out, line_terms, with_features
+from hourbook.models.features import (
+    is_held_out,
+    model_input,
+    with_features,
+    with_prediction,
+    with_terms,
+)
 from hourbook.models.store import ModelStore
-from hourbook.operators.sizes import across_cores
 from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import scratch_scope, write_out
 
@@ -34,29 +39,26 @@ def is_plausible() -> Column:
 def train(sheet: DataFrame, store: ModelStore) -> None:
     """Fit the model to all plausible lines and save it."""
     lines = sheet.where(is_plausible()).select(
-        line_terms().alias("terms"), "logged_by", F.log("duration_minutes").alias("label")
+        model_input(), "logged_by", F.log("duration_minutes").alias("log_minutes")
     )
     with scratch_scope(sheet.sparkSession):
-        kinds = lines.groupBy("terms").agg(
-            F.avg("label").alias("label"), F.count("*").alias("lines")
+        kinds = lines.groupBy("input").agg(
+            F.avg("log_minutes").alias("log_minutes"), F.count("*").alias("lines")
         )
-        kinds = write_out(kinds, "duration-examples")
+        kinds = write_out(with_terms(kinds), "duration-examples")
         [line_count] = kinds.agg(F.sum("lines")).first()
         if not line_count:
             store.save(None, lines.selectExpr("logged_by", "label AS pace"))
             return
         regression = LinearRegression(
+            labelCol="log_minutes",
             weightCol="lines",
             maxIter=_ITERATIONS,
             regParam=_PRIOR_LINES / line_count,
             standardization=False,
         )
         fitted = regression.fit(with_features(kinds))
-    # One wild entry must not set a mentor's pace, so each counts by a factor of e at most.
-    excess = F.expr("least(greatest(label - prediction, -1), 1)")
-    pace = F.sum(excess) / (F.count("*") + _PRIOR_LINES)
-    paces = fitted.transform(with_features(lines)).groupBy("logged_by").agg(pace.alias("pace"))
-    store.save(fitted, paces)
+        store.save(fitted, _paces(with_prediction(lines, fitted)))
 
 
 def predict(sheet: DataFrame, store: ModelStore) -> DataFrame:
@@ -64,8 +66,8 @@ def predict(sheet: DataFrame, store: ModelStore) -> DataFrame:
     path = store.fitted_path()
     if path is None:
         return sheet.withColumn("expected_minutes", F.lit(None).cast("double"))
-    paced = lookup(sheet, store.table.read(), ["logged_by"]).withColumn("terms", line_terms())
-    scored = LinearRegressionModel.load(path).transform(with_features(paced))
+    usual = with_prediction(sheet.select("*", model_input()), LinearRegressionModel.load(path))
+    scored = lookup(usual.drop("input"), store.table.read(), ["logged_by"], left_keys=sheet)
     minutes = F.exp(F.col("prediction") + F.zeroifnull("pace"))
     bounded = F.least(F.greatest(minutes, F.lit(MIN_MINUTES)), F.lit(MAX_MINUTES))
     return scored.select(*sheet.columns, bounded.alias("expected_minutes"))
@@ -73,7 +75,7 @@ def predict(sheet: DataFrame, store: ModelStore) -> DataFrame:
 
 def expected_minutes(sheet: DataFrame, held_out_from: date, store: ModelStore) -> DataFrame:
     """Train on the earlier lines, propose a duration for all, and report the error on the later."""
-    lines = across_cores(sheet).select(
+    lines = sheet.select(
         "line_id",
         is_held_out(held_out_from).alias("held_out"),
         is_plausible().alias("plausible"),
@@ -91,3 +93,11 @@ def expected_minutes(sheet: DataFrame, held_out_from: date, store: ModelStore) -
         )
     )
     return proposals
+
+
+def _paces(scored: DataFrame) -> DataFrame:
+    """Per logger, the log of how much longer than usual their work takes."""
+    # One wild entry must not set a mentor's pace, so each counts by a factor of e at most.
+    excess = F.expr("least(greatest(log_minutes - prediction, -1), 1)")
+    pace = F.sum(excess) / (F.count("*") + _PRIOR_LINES)
+    return scored.groupBy("logged_by").agg(pace.alias("pace"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml import Model
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import utc_midnight
 from hourbook.functions.entries import is_student_line
 from hourbook.functions.text import ascii_lower
+from hourbook.operators.skew import lookup
+from hourbook.sources.scratch import write_out
 
 # Terms are hashed, so a model does not grow with the vocabulary.
 _FEATURES = 2**14
@@ -22,17 +25,23 @@ def plain_words(label: Column | str) -> Column:
     return F.trim(F.regexp_replace(without_ids, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def line_terms(*tags: Column) -> Column:
-    """All words and word pairs of the label, the kind of profile, and any further tags."""
-    words = F.coalesce(plain_words("entry_label"), F.lit(""))
-    singles = F.split(words, " ")
-    pairs = F.regexp_extract_all(words, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"))
-    return F.concat(singles, pairs, F.array(tag("student", is_student_line()), *tags))
+def model_input(**traits: Column) -> Column:
+    """The column `input`: all that a model sees of a line.
+
+    That is the label, the kind of profile and any further traits, each of a few distinct values.
+    """
+    traits = {"student": is_student_line(), **traits}
+    # With its "=", a trait cannot be mistaken for a word; a null value leaves just the name.
+    tags = (F.concat_ws("", F.lit(f"{name}="), value) for name, value in traits.items())
+    return F.struct("entry_label", F.concat_ws(" ", *tags).alias("tags")).alias("input")
 
 
-def tag(name: str, value: Column) -> Column:
-    """A term for a value that is no text, null included. No word can be mistaken for it."""
-    return F.concat_ws("", F.lit(f"{name}="), value.cast("string"))
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Add `terms`: all words and word pairs of the `input`'s label, and its traits."""
+    words = F.coalesce(plain_words("input.entry_label"), F.lit(""))
+    pairs = F.regexp_extract_all(words, F.lit(r"(?<![^ ])(?=([^ ]+ [^ ]+))"))
+    terms = F.concat(F.split(words, " "), pairs, F.split("input.tags", " "))
+    return rows.withColumn("terms", terms)
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -41,6 +50,12 @@ def with_features(rows: DataFrame) -> DataFrame:
     return hashing.transform(rows)
 
 
+def with_prediction(lines: DataFrame, model: Model) -> DataFrame:
+    """Add the model's `prediction`. Labels repeat, so each distinct `input` is scored once."""
+    scored = model.transform(with_features(with_terms(lines.select("input").distinct())))
+    return lookup(lines, write_out(scored.select("input", "prediction"), "predictions"), ["input"])
+
+
 def is_held_out(first_day: date) -> Column:
     """Whether the line came in on or after a UTC day. Models are tested on the later lines."""
     return F.col("received_at") >= utc_midnight(first_day)

@@ -16,7 +16,8 @@ from hourbook.functions.hours import total
 from hourbook.functions.text import mentions, reads
 from hourbook.models.durations import is_plausible
 from hourbook.models.features import plain_words
-from hourbook.operators.skew import spread_join
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup, spread_join
 from hourbook.sheets.preparation import clean_export, is_office_work
 from hourbook.sources.scratch import write_out
 
@@ -64,7 +65,7 @@ def label_themes(export: DataFrame, one_in: int = 2_000) -> DataFrame:
     names = themes.selectExpr(
         "wording_id AS theme_id", "wording AS theme", "is_known AS has_near_rule"
     )
-    themed = _best_themes(unknown, themes).join(F.broadcast(names), "theme_id")
+    themed = lookup(reusable(_best_themes(unknown, themes), "best-themes"), names, ["theme_id"])
     members = unknown.join(themed, "wording_id", "left").fillna(False, "has_near_rule")
     return _describe(write_out(members, "theme-members"))
 

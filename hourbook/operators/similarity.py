@@ -96,7 +96,7 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     span_a = "substr(rest, a_start + 1, a_end - a_start)"
     span_b = "substr(rest, b_start + 1, b_end - b_start)"
     return (
-        names.repartition(core_count(names), "name")
+        names.repartition(core_count(names), F.xxhash64("name"))
         .selectExpr("*", "length(rest) AS own_length")
         .selectExpr("*", f"inline(array({cut_rows})) AS ({', '.join(_Cut._fields)})")
         .selectExpr("*", "own_length - a_growth - b_growth AS known_length")

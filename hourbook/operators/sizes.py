@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from hourbook.sources.scratch import write_out
@@ -20,15 +22,16 @@ def reusable(rows: DataFrame, purpose: str) -> DataFrame:
     return rows if is_small(rows) else write_out(rows, purpose)
 
 
-def across_cores(rows: DataFrame) -> DataFrame:
+def across_cores(rows: DataFrame, by: Sequence[str] = ("logged_by", "entry_label")) -> DataFrame:
     """Deal out a small input, which Spark reads in a task or two, before heavy work on each row.
 
+    Rows are dealt by a hash of the columns `by`, which unlike dealing in turn needs no sort.
     A large input comes in enough parts already and is not shuffled.
     """
     size = _estimated_bytes(rows)
     if not 2 * _MIN_TASK_BYTES <= size <= _small_bytes(rows):
         return rows
-    return rows.repartition(min(size // _MIN_TASK_BYTES, core_count(rows)))
+    return rows.repartition(min(size // _MIN_TASK_BYTES, core_count(rows)), *by)
 
 
 def by_folder(rows: DataFrame, column: str) -> DataFrame:

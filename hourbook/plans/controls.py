@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourbook.functions.hours import as_hours, ticks, total
 from hourbook.plans.close import ClosedMonth
 from hourbook.policy import Policy
-from hourbook.sheets import audit, flags, payroll, preparation, students
+from hourbook.sheets import audit, flags, payroll, preparation, rules, students
 from hourbook.sources import layouts
 from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
@@ -52,8 +52,10 @@ def totals_of_trial_close(
     prepared = preparation.prepare(export, master, mentors)
     layout = layouts.SHEET.only(*layouts.SHEET_COLUMNS)
     handed_over = conform(prepared, layout, dict(prepared.dtypes))
-    lines = write_out(handed_over.drop("student_full_name", "audit_remark"), "trial-close")
-    audited = audit.settle_billing(audit.screen(lines, policy), policy)
+    settled = audit.settle_billing(handed_over, policy)
+    settled = settled.withColumn("is_kept", rules.screening_outcome(policy) == rules.KEPT)
+    lines = write_out(settled.drop("student_full_name", "category", "audit_remark"), "trial-close")
+    audited = lines.where("is_kept")
     return _totals(
         {
             "export": preparation.clean_export(export),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook import wording
 from hourbook.functions.dates import leading_day
-from hourbook.functions.entries import is_absence, is_billable, is_exempt, is_student_line, work_day
+from hourbook.functions.entries import is_absence, is_billable, is_student_line, work_day
 from hourbook.functions.hours import in_hours, ticks, total
 from hourbook.functions.text import match_key, mentions
 from hourbook.operators.ordered import along_groups, running_sum
@@ -134,8 +134,7 @@ def limit_crossings(sheet: DataFrame, policy: Policy) -> DataFrame:
 
     The lines are those that count in the audit, in order of work day with undated ones last.
     """
-    counting = audit.screen(sheet, policy).where(is_student_line() & ~is_exempt(policy))
-    lines = counting.select(
+    lines = audit.counting_lines(sheet, policy).select(
         "ps_number", "line_id", work_day().alias("work_day"), F.zeroifnull(ticks()).alias("time")
     )
     running = along_groups(

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook import wording
-from hourbook.functions.entries import is_student_line
 from hourbook.functions.hours import as_hours, ticks, ticks_in
 from hourbook.operators.sizes import across_cores, reusable
 from hourbook.operators.skew import lookup
@@ -34,6 +33,11 @@ def screen(sheet: DataFrame, policy: Policy) -> DataFrame:
     return sheet.where(rules.screening_outcome(policy) == rules.KEPT)
 
 
+def counting_lines(sheet: DataFrame, policy: Policy) -> DataFrame:
+    """The lines that count toward a student's total, with that student as `counted_student`."""
+    return _with_counted_student(sheet, policy).where("counted_student IS NOT NULL")
+
+
 def assess(sheet: DataFrame, policy: Policy) -> DataFrame:
     """The kept lines with all that can be settled line by line, and the `ASSESSMENT` columns."""
     settled = {
@@ -45,9 +49,9 @@ def assess(sheet: DataFrame, policy: Policy) -> DataFrame:
     return _kept_with_facts(sheet, policy).withColumns(settled).drop(*rules.FACTS)
 
 
-def student_totals(assessed: DataFrame) -> DataFrame:
-    """`student_ticks`, the time booked to each `counted_student`."""
-    totals = assessed.groupBy("counted_student").agg(F.sum(ticks()).alias("student_ticks"))
+def student_totals(lines: DataFrame) -> DataFrame:
+    """`student_ticks`, the time booked to each `counted_student` of assessed or counting lines."""
+    totals = lines.groupBy("counted_student").agg(F.sum(ticks()).alias("student_ticks"))
     return totals.where("counted_student IS NOT NULL")
 
 
@@ -96,10 +100,11 @@ def entry_remarks(sheet: DataFrame, policy: Policy) -> DataFrame:
 
 def line_totals(sheet: DataFrame, policy: Policy) -> DataFrame:
     """Each line that counts toward a student's total, with that total beside it."""
-    lines = _kept_with_facts(sheet, policy).where("counted_student IS NOT NULL")
-    lines = lines.select("line_id", "counted_student", "logged_by", "duration_hours")
-    totals = reusable(student_totals(lines), "student-totals")
-    return lookup(lines, totals, ["counted_student"]).select(
+    counting = counting_lines(sheet, policy)
+    totals = reusable(student_totals(counting), "student-totals")
+    lines = counting.select("line_id", "counted_student", "logged_by")
+    line_keys = _unscreened_students(sheet, policy)
+    return lookup(lines, totals, ["counted_student"], left_keys=line_keys).select(
         "line_id",
         F.col("counted_student").alias("ps_number"),
         as_hours("student_ticks").alias("student_hours"),
@@ -126,12 +131,12 @@ def findings(sheet: DataFrame, policy: Policy) -> DataFrame:
         rules.first_finding(on_entry).alias("entry_finding"),
         rules.entry_remark(on_entry).alias("entry_remark"),
     )
-    marked = _mark_by_totals_of(sheet, lines, policy)
     on_total = F.when(F.col("over_limit"), rules.STUDENT_TOTAL_FINDING)
     shown = rules.by_priority("label_finding", rules.STUDENT_TOTAL_FINDING, "entry_finding")
     each_finding = F.explode(F.array(*(F.when(F.col(name), name) for name in tests), on_total))
     return (
-        marked.withColumn("shown", shown)
+        _mark_by_totals_of(sheet, lines, policy)
+        .withColumn("shown", shown)
         .select("line_id", each_finding.alias("finding"), "shown")
         .where("finding IS NOT NULL")
         .selectExpr("line_id", "finding", "finding <=> shown AS is_shown")
@@ -142,19 +147,25 @@ def _billing() -> dict[str, Column]:
     return {"ps_number": F.col("_profile"), "billable": rules.settled_billable()}
 
 
+def _with_counted_student(sheet: DataFrame, policy: Policy) -> DataFrame:
+    return screen(sheet, policy).withColumn("counted_student", rules.counted_student(policy))
+
+
 def _kept_with_facts(sheet: DataFrame, policy: Policy) -> DataFrame:
-    kept = rules.with_facts(screen(sheet, policy), policy)
-    kept = kept.withColumn("counted_student", rules.counted_student())
+    kept = rules.with_facts(_with_counted_student(sheet, policy), policy)
     # Counting the lines makes Spark compile the steps before and after apart. Fused, they exceed
     # the 8,000 bytes up to which the JVM optimises a method, and run at less than half the speed.
     return kept.observe(f"audit-{uuid.uuid4().hex}", F.count("*").alias("kept_lines"))
 
 
+def _unscreened_students(sheet: DataFrame, policy: Policy) -> DataFrame:
+    """Enough to find the hot students by, without reading a label."""
+    return sheet.select(rules.counted_student(policy).alias("counted_student"))
+
+
 def _mark_by_totals_of(sheet: DataFrame, lines: DataFrame, policy: Policy) -> DataFrame:
-    students = students_over_limit(student_totals(_kept_with_facts(sheet, policy)), policy)
-    # One raw column shows the hot students nearly as well as the screened lines would.
-    booked_to = F.when(is_student_line(), F.col("ps_number")).alias("counted_student")
-    return _mark_over_limit(lines, students, sheet.select(booked_to))
+    students = students_over_limit(student_totals(_with_counted_student(sheet, policy)), policy)
+    return _mark_over_limit(lines, students, _unscreened_students(sheet, policy))
 
 
 def _mark_over_limit(

@@ -1,7 +1,7 @@
 """The audit's rules for a single line, as column expressions.
 
-Apart from screening, they read the facts that `with_facts` adds, so that each is worked out once
-per line. A test on a null value is not met.
+Those that follow `with_facts` read the facts that it adds, so that each is worked out once per
+line. A test on a null value is not met.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hourbook import wording
 from hourbook.functions.dates import is_date_like
-from hourbook.functions.entries import is_exempt, is_non_billable
+from hourbook.functions.entries import is_exempt, is_non_billable, is_student_line
 from hourbook.functions.text import ascii_lower, contains_any, mentions
 from hourbook.policy import Policy
 
@@ -43,6 +43,11 @@ def screening_outcome(policy: Policy) -> Column:
     )
 
 
+def counted_student(policy: Policy) -> Column:
+    """The student toward whose total a kept line counts; null for office work and exempt staff."""
+    return F.when(is_student_line() & ~is_exempt(policy), F.col("ps_number"))
+
+
 def with_facts(sheet: DataFrame, policy: Policy) -> DataFrame:
     """Add the columns named in `FACTS`. `_profile` is the profile that the line ends up in."""
     own_profile = F.concat("logged_by", F.lit(f" - {wording.ADMIN_PROFILE}"))
@@ -59,11 +64,6 @@ def with_facts(sheet: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
-def counted_student() -> Column:
-    """The student toward whose total a kept line counts; null for administrative profiles."""
-    return F.when(~F.col("_in_admin"), F.col("_profile"))
-
-
 def settled_billable() -> Column:
     """No-shows are never billed. Any other filled cell is billed unless it says so exactly."""
     return F.when(F.col("_no_show") | is_non_billable(), wording.NON_BILLABLE).when(

@@ -86,6 +86,7 @@ class Files:
             raise OSError(f"could not create {path}")
 
     def remove(self, folder: str) -> None:
+        """Delete a working folder. Only for one that the caller made itself in this run."""
         system, target = self._locate(folder)
         system.delete(target, True)
 

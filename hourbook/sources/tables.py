@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -37,7 +37,7 @@ FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 _READ_BACK_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "nullValue": "\uffff"}}
 
 VERSION_NAME = re.compile(r"v(\d{6,})")
-_MARKER = "_FINISHED"
+MARKER = "_FINISHED"
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ class Table:
             "is_partial": is_partial,
             "note": note,
         }
-        self._files.create(child(folder, _MARKER), json.dumps(marker).encode())
+        self._files.create(child(folder, MARKER), json.dumps(marker).encode())
         return self._remember(number, marker)
 
     def read(self) -> DataFrame:
@@ -105,7 +105,7 @@ class Table:
     def versions(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         for number in sorted(self._numbers(), reverse=True):
-            marker = child(self._folder(number), _MARKER)
+            marker = child(self._folder(number), MARKER)
             if number in self._finished:
                 yield self._finished[number]
             elif self._files.exists(marker):
@@ -201,14 +201,15 @@ class KeyedTable(Table):
         if len(versions) >= self.max_upserts:
             self.write(self.read(), **note)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it stands, or the rows that `narrow` keeps before versions are merged."""
         *upserts, whole = self._required_versions()
-        base = self.read_version(whole)
+        base = narrow(self.read_version(whole))
         if not upserts:
             return base
         changes = self._newest_changes(upserts)
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        kept = changes.where("NOT _removed").drop("_removed")
+        kept = narrow(changes.where("NOT _removed").drop("_removed"))
         return base.join(changes, same_key, "left_anti").unionByName(kept)
 
     def _newest_changes(self, upserts: Sequence[Version]) -> DataFrame:

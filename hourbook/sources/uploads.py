@@ -24,9 +24,9 @@ from pyspark.sql.types import StructField, StructType
 
 from hourbook.functions.numbers import leading_decimal, leading_integer
 from hourbook.functions.text import null_if_missing
-from hourbook.sources.files import Files, FileStatus, base_name, literal_path
+from hourbook.sources.files import Files, FileStatus, base_name, child, literal_path
 from hourbook.sources.layouts import Field, Layout
-from hourbook.sources.tables import FORMAT_OPTIONS, VERSION_NAME, Table, stack
+from hourbook.sources.tables import FORMAT_OPTIONS, MARKER, VERSION_NAME, Table, stack
 
 _FORMAT_OF_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".csv.gz": "csv", ".csv.bz2": "csv"}
 # Files of one Spark write carry its id in their names and share their columns.
@@ -113,6 +113,8 @@ class Upload:
         """The path itself or, for a stored sheet, the folder of its current version."""
         if not self._files.exists(path):
             raise UploadError(f"upload {layout.name} is missing: {path}")
+        if VERSION_NAME.fullmatch(base_name(path)) and not self._files.exists(child(path, MARKER)):
+            raise UploadError(f"upload {layout.name} was never finished: {path}")
         if not any(VERSION_NAME.fullmatch(base_name(each)) for each in self._files.children(path)):
             return path
         latest = Table(self.spark, path).latest()

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.sizes import across_cores, reusable
-from hourbook.operators.skew import lookup
 from hourbook.policy import Policy
 from hourbook.sheets import audit
 from hourbook.sheets.preparation import prepare
 from hourbook.sources.files import child
 from hourbook.sources.layouts import EXPORT_COLUMNS, SHEET_COLUMNS
 from hourbook.sources.tables import BatchLog, KeyedTable
-from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by
+from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by, stored_for
 
 
 def distinct_entries(export: DataFrame, output: str) -> StreamJob:
@@ -54,13 +53,12 @@ def audited_lines(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
         if stored_by(audited, batch_id):
             return
         lines = audit.assess(across_cores(arrived), policy)
-        totals = _add_to_totals(students, audit.student_totals(lines), batch_id)
+        added = audit.student_totals(audit.counting_lines(arrived, policy))
+        totals = _add_to_totals(students, added, batch_id)
         if audited.latest():
             was_over = audit.is_over_limit("earlier_ticks", policy)
             crossed = totals.where(audit.is_over_limit("student_ticks", policy) != was_over)
-            crossed = reusable(crossed.select("counted_student"), "crossed-limit")
-            earlier = lookup(audited.read(), crossed, ["counted_student"], "left_semi")
-            lines = lines.unionByName(earlier)
+            lines = lines.unionByName(stored_for(audited, crossed.select("counted_student")))
         concluded = audit.conclude(lines, audit.students_over_limit(totals, policy))
         audited.upsert(concluded.select(lines.columns), batch=batch_id)
 
@@ -72,7 +70,10 @@ def audited_lines(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
 def _add_to_totals(students: KeyedTable, added: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the batch's students with `student_ticks` now and `earlier_ticks` before."""
     if not stored_by(students, batch_id):
-        stored = students.read() if students.latest() else added.limit(0)
+        stored = added.limit(0)
+        if students.latest():
+            added = reusable(added, "batch-totals")
+            stored = stored_for(students, added.select("counted_student"))
         earlier = stored.selectExpr("counted_student", "student_ticks AS earlier_ticks")
         now = F.zeroifnull("student_ticks") + F.zeroifnull("earlier_ticks")
         totals = added.join(earlier, "counted_student", "left").withColumn("student_ticks", now)

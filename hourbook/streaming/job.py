@@ -10,10 +10,12 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from hourbook.operators.sizes import reusable
+from hourbook.operators.skew import lookup
 from hourbook.session import is_local, overridden
 from hourbook.sources.files import child
 from hourbook.sources.scratch import scratch_scope
-from hourbook.sources.tables import BatchLog, Table, Version
+from hourbook.sources.tables import BatchLog, KeyedTable, Table, Version
 
 # A month's state does not fit the executors' heaps, so it is kept on their disks by default.
 STATE_SETTINGS = {
@@ -81,6 +83,12 @@ def append_once(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
     return log.read_version(stored_by(log, batch_id) or log.write(rows, batch=batch_id))
 
 
+def stored_for(table: KeyedTable, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with one of the distinct rows of `wanted` in all its columns."""
+    wanted = reusable(wanted, "batch-keys")
+    return table.read(lambda rows: lookup(rows, wanted, wanted.columns, "left_semi"))
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """The `STATE_SETTINGS` that the session leaves open."""
     settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}

@@ -13,7 +13,7 @@ from hourbook.reports.meetings import MEETING_KEY, dated_reports, held_sessions
 from hourbook.sheets.flags import student_absences
 from hourbook.sources.files import child
 from hourbook.sources.tables import BatchLog, KeyedTable, stack
-from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by
+from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by, stored_for
 
 
 def no_show_alerts(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
@@ -109,7 +109,7 @@ def _tally(absences: DataFrame, tallies: KeyedTable, keep: int) -> DataFrame:
         absences.groupBy("ps_number").agg(F.count("*").alias("no_show_count")),
     ]
     if tallies.latest():
-        stored = tallies.read().join(parts[1], "ps_number", "left_semi")
+        stored = stored_for(tallies, absences.select("ps_number").distinct())
         parts.append(stored.select("ps_number", F.explode("earliest").alias("arrival")))
         parts.append(stored.select("ps_number", "no_show_count"))
     return (

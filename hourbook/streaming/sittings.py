@@ -17,7 +17,7 @@ from hourbook.operators.skew import lookup
 from hourbook.sheets.preparation import clean_export
 from hourbook.sources.files import child
 from hourbook.sources.tables import BatchLog, KeyedTable
-from hourbook.streaming.job import StreamJob, append_once, each_batch
+from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_for
 
 
 def logging_bursts(
@@ -32,7 +32,8 @@ def logging_bursts(
     def store(entries: DataFrame, batch_id: int) -> None:
         added = append_once(activity, _slots(entries, pause), batch_id)
         if sittings.latest():
-            changes = _revise(sittings.read(), activity.read(), added, pause)
+            stored = stored_for(sittings, added.select("logged_by").distinct())
+            changes = _revise(stored, activity.read(), added, pause)
             sittings.upsert(changes, remove=F.isnull("ended_at"))
         else:
             sittings.upsert(_sittings(added, pause))

@@ -111,7 +111,8 @@ def test_a_rerun_replaces_the_sheet_and_a_stopped_one_is_no_input(spark, tmp_pat
 
     with stopping_at("Data"), pytest.raises(Stopped):
         audit("stopped")
-    with pytest.raises(UploadError, match="never finished"):
-        read_upload(spark, tmp_path / "out" / "Data", layouts.SHEET)
+    for path in ("Data", "Data/v000001"):
+        with pytest.raises(UploadError, match="never finished"):
+            read_upload(spark, tmp_path / "out" / path, layouts.SHEET)
     audit("first")
     assert tuples(audit("second").read().select("line_id", "entry_label")) == [(1, "second")]
