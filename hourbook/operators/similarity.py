@@ -19,11 +19,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.operators.edits import MAX_DISTANCE, may_be_close, with_distance
 from hourbook.operators.sizes import core_count, reusable
 from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 
-MAX_DISTANCE = 2
 _PARTS = 6
 _SAMPLED_PER_CROWD = 20
 
@@ -79,8 +79,8 @@ def close_pairs(typed: DataFrame, known: DataFrame, crowd: int = 1_000) -> DataF
         if typed.isEmpty():
             break
 
-    distance = F.levenshtein("typed", "known", MAX_DISTANCE)
-    return stack(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
+    pairs = stack(candidates).where(may_be_close("typed", "known")).distinct()
+    return with_distance(pairs, "typed", "known")
 
 
 def _whole_names(names: DataFrame) -> DataFrame:

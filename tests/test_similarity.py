@@ -42,7 +42,7 @@ def misspelt(draw, name, letters):
 def test_no_pair_is_missed_however_deep_signatures_are_refined(spark, crowd):
     draw = random.Random(0)
     letters = "abé👍"
-    lengths = [*range(20), 61, 1_000]
+    lengths = [*range(20), 61, 200, 201, 1_000]
     known = {"".join(draw.choices(letters, k=length)) for length in lengths for _ in range(8)}
     known |= {misspelt(draw, name, letters) for name in sorted(known)}
     # These share so much that, for a small `crowd`, their signatures are refined twice or more.
