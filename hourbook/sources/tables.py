@@ -31,6 +31,7 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 # Spark reads a quoted empty cell as null unless null has another spelling: here a non-character.

@@ -129,3 +129,23 @@ def test_a_late_entry_joins_two_sittings(spark, tmp_path):
     later = ("Mia", at(3, 13), at(3, 13, 4), 5, 5)
     assert bursts_after(0, 60, 61, 62, 63, 64, 95) == [later]
     assert bursts_after(30) == [("Mia", at(3, 12), at(3, 13, 4), 7, 7)]
+
+
+def test_a_running_stream_takes_up_csv_files_as_they_land(spark, tmp_path):
+    landing = Landing(spark, tmp_path, EXPORT)
+
+    def drop(name, received):
+        header = ",".join(field.header for field in EXPORT.fields)
+        (tmp_path / name).write_text(f"{header}\nAda,Ash,essay,,30,0.5,N/A,Mia,{received}\n")
+        (tmp_path / name).rename(landing.folder / name)
+
+    drop("first.csv", at(9).isoformat())
+    job = distinct_entries(landing.stream(), str(tmp_path / "out"))
+    query = job.start(every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        drop("second.csv", at(3).isoformat())
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read()) == [("Ada", "Ash", "essay", None, "30", "0.5", None, "Mia", at(3), 2)]
