@@ -48,7 +48,7 @@ def train(sheet: DataFrame, store: ModelStore) -> None:
         kinds = write_out(with_terms(kinds), "duration-examples")
         [line_count] = kinds.agg(F.sum("lines")).first()
         if not line_count:
-            store.save(None, lines.selectExpr("logged_by", "label AS pace"))
+            store.save(None, lines.selectExpr("logged_by", "0D AS pace"))
             return
         regression = LinearRegression(
             labelCol="log_minutes",
