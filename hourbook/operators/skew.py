@@ -39,8 +39,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     spark = rows.sparkSession
     share = float(spark.conf.get(*SAMPLE_SHARE))
     sample = rows.select(*keys).sample(share, seed=0).select(F.struct(*keys).alias("_hot_key"))
+    is_many = F.col("count") >= int(spark.conf.get(*MIN_HOT_ROWS)) * share
     # The rollup adds the sample's size, under a null struct, and that row sorts first.
-    counts = sample.rollup("_hot_key").count().orderBy(F.desc("count"), "_hot_key")
+    counts = sample.rollup("_hot_key").count().where(is_many).orderBy(F.desc("count"), "_hot_key")
     # Arrow can hold that null struct only if all its fields are nullable, which the cast sees to.
     nullable_key = counts["_hot_key"].cast(dict(counts.dtypes)["_hot_key"])
     top = counts.limit(MAX_HOT_KEYS + 1).select(nullable_key, "count").toArrow()
@@ -49,11 +50,10 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     sampled, *key_counts = top["count"].to_pylist()
     per_partition = sampled / shuffle_partitions(rows)
-    floor = max(per_partition * _HOT_FROM_PARTITIONS, int(spark.conf.get(*MIN_HOT_ROWS)) * share)
     slices = [
         math.ceil(count / per_partition * _SLICES_PER_PARTITION)
         for count in key_counts
-        if count >= floor
+        if count >= per_partition * _HOT_FROM_PARTITIONS
     ]
     if not slices:
         return None

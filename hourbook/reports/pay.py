@@ -78,6 +78,7 @@ def top_overruns(
 def payable_hours_by_country(sheet: DataFrame, master: DataFrame, policy: Policy) -> DataFrame:
     """Mentors' payable hours, split equally over their students and charged to their countries."""
     assignments = master.select("mentor", "student_id").dropna().distinct()
+    # The window sees one row per country of a mentor, not their students.
     per_country = (
         lookup(assignments, student_countries(master), ["student_id"], left_keys=master)
         .groupBy("mentor", "country")

@@ -106,7 +106,10 @@ class Upload:
 
     @property
     def fingerprint(self) -> str:
-        """A text that changes when a file of the upload is added, removed or rewritten."""
+        """A text that changes when files are added, removed or saved again.
+
+        Of the parts that one Spark write made, it looks at their number and at the first only.
+        """
         return repr([(first, len(paths)) for first, paths in self._file_sets.items()])
 
     def _resolve(self, path: str, layout: Layout) -> str:

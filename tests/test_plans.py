@@ -79,3 +79,8 @@ def test_lines_are_added_up_before_they_meet_the_staff_list(data, plan_of):
 
 def test_the_audit_does_not_shuffle_lines_when_few_students_are_over(data, plan_of):
     assert plan_of(JOBS["audit"](data), "simple").count("Exchange hashpartitioning") == 1
+
+
+def test_a_large_team_is_cut_to_its_top_before_the_shuffle(data, plan_of):
+    top = pay.top_overruns(data.sheet, data.master, data.mentors, data.policy)
+    assert re.search(r"WindowGroupLimit .*, 3, Partial", plan_of(top, "simple"))
