@@ -36,6 +36,8 @@ _KNOWN_WORDS = (
 _MIN_THEME_ENTRIES = 3
 # The share of a theme's letter triples that a label must contain to join it.
 _MIN_FIT = 0.6
+# Fewer shared triples than this can be chance, unless they are all that the theme has.
+_MIN_SHARED = 5
 _EXAMPLES = 3
 
 
@@ -67,7 +69,7 @@ def label_themes(export: DataFrame, one_in: int = 2_000) -> DataFrame:
     )
     themed = lookup(reusable(_best_themes(unknown, themes), "best-themes"), names, ["theme_id"])
     members = unknown.join(themed, "wording_id", "left").fillna(False, "has_near_rule")
-    return _describe(write_out(members, "theme-members"))
+    return _describe(write_out(members, "theme-members")).orderBy(F.desc("entry_count"), "theme")
 
 
 def _wordings(export: DataFrame) -> DataFrame:
@@ -102,8 +104,8 @@ def _best_themes(wordings: DataFrame, themes: DataFrame) -> DataFrame:
     return (
         spread_join(of_wordings, of_themes, ["triple"], "inner")
         .groupBy("wording_id", "theme_id", "entries", "size")
-        .agg(F.expr("count(*) / size AS fit"))
-        .where(F.col("fit") >= _MIN_FIT)
+        .agg(F.expr("count(*) AS shared"), F.expr("count(*) / size AS fit"))
+        .where(f"fit >= {_MIN_FIT} AND shared >= least(size, {_MIN_SHARED})")
         .groupBy("wording_id")
         .agg(F.expr("max_by(theme_id, (fit, entries, theme_id)) AS theme_id"))
     )

@@ -13,7 +13,7 @@ from hourbook.operators.chains import follow_to_top, totals_below
 from hourbook.operators.components import component_roots
 from hourbook.operators.ordered import along_groups, group_sum, last_known, next_value, running_sum
 from hourbook.operators.quantiles import median, quantile, value_ranks
-from hourbook.operators.skew import hot_keys, lookup, spread_join
+from hourbook.operators.skew import SAMPLE_SHARE, hot_keys, lookup, spread_join
 from hourbook.session import overridden
 from tests.support import AS_IF_LARGE, assert_same_rows, columns, tuples
 
@@ -56,6 +56,22 @@ def test_no_task_gets_a_whole_hot_key(spark):
             assert largest_task_share(balanced) < 0.25
 
 
+def test_a_task_that_is_run_again_salts_its_rows_alike(spark):
+    """After an executor is lost, a task may get its rows in another order."""
+    rows = spark.range(60_000, numPartitions=4).selectExpr("id % 2 AS key", "id")
+    unique = spark.range(2).selectExpr("id AS key", "id AS value")
+
+    def task_of_each_row(ascending):
+        joined = lookup(rows.sortWithinPartitions("id", ascending=ascending), unique, ["key"])
+        return tuples(joined.select("id", "value", F.spark_partition_id()))
+
+    # A retry keeps the job's list of hot keys; counting all rows gives both joins the same list.
+    with overridden(spark, NO_HELP_FROM_SPARK | {SAMPLE_SHARE[0]: "1"}):
+        first_try = task_of_each_row(True)
+        assert len({task for *_, task in first_try}) == 8
+        assert task_of_each_row(False) == first_try
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, as_if_large, how):
     keys = ["hot"] * 50 + [None] * 30 + ["lone"] * 30 + list("abc")
