@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
-from hourbook.sources.scratch import write_out
+from hourbook.sources.scratch import Passes, write_out
 from hourbook.sources.tables import stack
 
 
@@ -25,19 +25,18 @@ def follow_to_top(links: DataFrame) -> DataFrame:
     """Add `top`, where each node's chain ends, and `depth`, the steps to it; null in a loop."""
     links = reusable(links, "links")
     # Each parent has been followed `steps` up to `ahead`; a top stays at itself and has `ended`.
-    state = _parents(links, []).selectExpr(
+    start = _parents(links, []).selectExpr(
         "node",
         "coalesce(parent, node) AS ahead",
         "bigint(parent IS NOT NULL) AS steps",
         "parent IS NULL AS ended",
     )
-    open_before = None
+    passes, open_before = Passes(start, "chains"), None
     while True:
-        state = write_out(
-            _with_state_ahead(state).selectExpr(
+        state = passes.advance(
+            lambda state: _with_state_ahead(state).selectExpr(
                 "node", "next.ahead", "steps + next.steps AS steps", "next.ended"
-            ),
-            "chains",
+            )
         )
         # While any open chain has an end, each pass reaches at least one.
         still_open = state.where("NOT ended").count()
@@ -84,33 +83,33 @@ def _gather_upward(direct: DataFrame, weights: Sequence[str]) -> DataFrame:
     steps above it and `lowest` is the least name on the way. `reached` tells whether anything
     was passed to it last time, which in the end is true of loop members only.
     """
-    state = direct.selectExpr("node", "parent AS ahead", "node AS lowest", *weights)
-    reached_before = None
+    start = direct.selectExpr("node", "parent AS ahead", "node AS lowest", *weights)
+    passes, reached_before = Passes(start, "chains"), None
     while True:
-        moved = _with_state_ahead(state).selectExpr(
-            "node",
-            "next.ahead",
-            "least(lowest, next.lowest) AS lowest",
-            "next.lowest < lowest AS lowered",
-            *weights,
-        )
-        passed_up = state.where("ahead IS NOT NULL").selectExpr("ahead AS node", *weights)
-        state = write_out(
-            stack([moved, passed_up])
-            .groupBy("node")
-            .agg(
-                *(F.max(name).alias(name) for name in ("ahead", "lowest", "lowered")),
-                F.expr("count(*) > 1 AS reached"),
-                *_sums(weights),
-            ),
-            "chains",
-        )
+        state = passes.advance(lambda state: _pass_upward(state, weights))
         reached, lowered = state.agg(F.count_if("reached"), F.count_if("lowered")).first()
         if reached == 0 or (reached == reached_before and lowered == 0):
             return state
         reached_before = reached
 
 
+def _pass_upward(state: DataFrame, weights: Sequence[str]) -> DataFrame:
+    moved = _with_state_ahead(state).selectExpr(
+        "node",
+        "next.ahead",
+        "least(lowest, next.lowest) AS lowest",
+        "next.lowest < lowest AS lowered",
+        *weights,
+    )
+    passed_up = state.where("ahead IS NOT NULL").selectExpr("ahead AS node", *weights)
+    nodes = stack([moved, passed_up]).groupBy("node")
+    return nodes.agg(
+        *(F.max(name).alias(name) for name in ("ahead", "lowest", "lowered")),
+        F.expr("count(*) > 1 AS reached"),
+        *_sums(weights),
+    )
+
+
 def _parents(links: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Everyone who is a parent, with their own parent and the summed weights of their children."""
     children = links.where("parent IS NOT NULL").groupBy(links["parent"].alias("node"))

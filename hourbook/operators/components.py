@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
-from hourbook.sources.scratch import write_out
+from hourbook.sources.scratch import Passes
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,13 +21,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Roots themselves, and so unconnected nodes, have no row.
     """
     pairs = edges.toDF("one", "other").where("one != other")
-    links = write_out(
-        pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root").distinct(),
-        "components",
-    )
-    while not _are_stars(links):
-        links = write_out(_small_star(reusable(_large_star(links), "components")), "components")
-    return links
+    downward = pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+    passes = Passes(downward, "components")
+    passes.advance(lambda links: links.distinct())
+    while not _are_stars(passes.state):
+        passes.advance(lambda links: _small_star(reusable(_large_star(links), "components")))
+    return passes.state
 
 
 def _large_star(links: DataFrame) -> DataFrame:

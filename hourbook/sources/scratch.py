@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -28,12 +28,33 @@ def write_out(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts their lineage in a way that outlives any executor, and gives Spark their real size.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    if (made := _made_in_scope.get()) is not None:
-        made.append(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+    return _written(rows, _scoped_folder(rows.sparkSession, purpose))
+
+
+def write_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`write_out(compute())`, after which all that `compute` wrote out on the way is removed."""
+    folder = _scoped_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _written(compute(), folder)
+
+
+class Passes:
+    """The state of an iteration. Each pass is written out, and removed once the next one is."""
+
+    def __init__(self, start: DataFrame, purpose: str):
+        self.state = start
+        self._purpose = purpose
+        self._folder: str | None = None
+
+    def advance(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make `step(state)` the state, and return it."""
+        spark = self.state.sparkSession
+        spent, self._folder = self._folder, _scoped_folder(spark, self._purpose)
+        with scratch_scope(spark):
+            self.state = _written(step(self.state), self._folder)
+        if spent:
+            Files(spark).remove(spent)
+        return self.state
 
 
 @contextmanager
@@ -49,6 +70,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             Files(spark).remove(folder)
 
 
+def _scoped_folder(spark: SparkSession, purpose: str) -> str:
+    folder = new_folder(spark, purpose)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
