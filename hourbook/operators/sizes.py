@@ -10,6 +10,10 @@ from hourbook.sources.scratch import write_out
 
 # Dealing rows out pays off once a task gets about this much of a compressed file.
 _MIN_TASK_BYTES = 512 * 1024
+# The shuffle must put at least so many times as many cores to work.
+_MIN_SPEED_UP = 3
+# Spark can split a Parquet file only between row groups, which writers make up to this size.
+_ROW_GROUP_BYTES = 128 * 1024**2
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -23,15 +27,15 @@ def reusable(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def across_cores(rows: DataFrame, by: Sequence[str] = ("logged_by", "entry_label")) -> DataFrame:
-    """Deal out a small input, which Spark reads in a task or two, before heavy work on each row.
+    """Deal out an input that comes in too few parts for the cores, before heavy work on each row.
 
     Rows are dealt by a hash of the columns `by`, which unlike dealing in turn needs no sort.
-    A large input comes in enough parts already and is not shuffled.
+    An input that comes in enough parts, whatever its size, is not shuffled.
     """
-    size = _estimated_bytes(rows)
-    if not 2 * _MIN_TASK_BYTES <= size <= _small_bytes(rows):
+    tasks = min(_estimated_bytes(rows) // _MIN_TASK_BYTES, core_count(rows))
+    if tasks < _MIN_SPEED_UP or tasks < _MIN_SPEED_UP * _input_parts(rows):
         return rows
-    return rows.repartition(min(size // _MIN_TASK_BYTES, core_count(rows)), *by)
+    return rows.repartition(tasks, *by)
 
 
 def by_folder(rows: DataFrame, column: str) -> DataFrame:
@@ -58,7 +62,22 @@ def _small_bytes(rows: DataFrame) -> int:
 
 def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate, but no more than is read: Spark sizes a join as a product of its sides."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    sources = plan.collectLeaves()
-    read = sum(sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return min(plan.stats().sizeInBytes(), read)
+    planned = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return min(planned, _read_bytes(rows))
+
+
+def _input_parts(rows: DataFrame) -> int:
+    """The number of tasks that get rows when the input is read."""
+    if files := len(rows._jdf.inputFiles()):
+        return max(files, _read_bytes(rows) // _ROW_GROUP_BYTES)
+    batches = [source.rdd() for source in _sources(rows) if source.nodeName() == "LogicalRDD"]
+    return sum(batch.getNumPartitions() for batch in batches) or core_count(rows)
+
+
+def _read_bytes(rows: DataFrame) -> int:
+    return sum(source.stats().sizeInBytes() for source in _sources(rows))
+
+
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
