@@ -50,6 +50,11 @@ class Files:
         found = system.getFileStatus(target)
         return FileStatus(path, found.isDirectory(), found.getLen(), found.getModificationTime())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same to readers outside Spark."""
+        system, target = self._locate(path)
+        return system.makeQualified(target).toString()
+
     def children(self, folder: str) -> list[str]:
         """Sorted paths directly inside a folder; none if it does not exist."""
         system, target = self._locate(folder)
