@@ -46,9 +46,7 @@ def close_month(
     """
     jobs = replace(jobs, resume=True)
     lists = {"master": master, "mentors": mentors, "meetings": meetings, "extra_hours": extra_hours}
-    for recipes in _REPORT_FOLDERS.values():
-        for recipe in recipes:
-            jobs.check(recipe, **lists)
+    jobs.check([recipe for recipes in _REPORT_FOLDERS.values() for recipe in recipes], **lists)
 
     prepared, audited = prepare_and_audit(jobs, export, master, mentors, output)
 

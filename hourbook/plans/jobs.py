@@ -12,6 +12,7 @@ import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -140,31 +141,41 @@ class Jobs:
 
     def make(self, recipes: Sequence[Recipe], output: str, **paths: str) -> list[Sheet]:
         """Check the inputs of all recipes, then write their sheets side by side under `output`."""
-        checked = [(recipe, self.check(recipe, **paths)) for recipe in recipes]
-        return side_by_side(self.spark, lambda each: self._write(*each, output), checked)
-
-    def check(self, recipe: Recipe, **paths: str) -> dict[str, Upload]:
-        """Open those of the given uploads that the recipe needs; raises `UploadError`."""
-        return {
-            role: Upload(self.spark, paths[role], layout)
-            for role, layout in recipe.inputs.items()
-            if role in paths
-        }
-
-    def _write(self, recipe: Recipe, uploads: Mapping[str, Upload], output: str) -> Sheet:
-        sheet = Sheet(self.spark, child(output, recipe.title), recipe.layout)
-        made_from = self._fingerprint(uploads)
-        if self.resume and sheet.noted("made_from") == made_from:
-            log.info("%s is up to date", sheet.path)
-            return sheet
+        sheets, writes = [], []
+        with scratch_scope(self.spark):
+            for recipe in recipes:
+                uploads = self._uploads(recipe, paths)
+                sheet = Sheet(self.spark, child(output, recipe.title), recipe.layout)
+                sheets.append(sheet)
+                made_from = self._fingerprint(uploads)
+                if self.resume and sheet.noted("made_from") == made_from:
+                    log.info("%s is up to date", sheet.path)
+                    continue
+                frames = {role: upload.read() for role, upload in uploads.items()}
+                writes.append(partial(self._write, recipe, frames, sheet, made_from))
+            side_by_side(self.spark, lambda write: write(), writes)
+        return sheets
+
+    def check(self, recipes: Sequence[Recipe], **paths: str) -> None:
+        """Raise `UploadError` unless the given uploads are fit for all of the recipes."""
+        for role, path in paths.items():
+            needs = [recipe.inputs[role] for recipe in recipes if role in recipe.inputs]
+            fields = dict.fromkeys(field for layout in needs for field in layout.fields)
+            with scratch_scope(self.spark):
+                Upload(self.spark, path, Layout(needs[0].name, tuple(fields))).read()
+
+    def _uploads(self, recipe: Recipe, paths: Mapping[str, str]) -> dict[str, Upload]:
+        return {role: Upload(self.spark, paths[role], need) for role, need in recipe.inputs.items()}
+
+    def _write(
+        self, recipe: Recipe, frames: Mapping[str, DataFrame], sheet: Sheet, made_from: str
+    ) -> None:
         with scratch_scope(self.spark):
-            frames = {role: upload.read() for role, upload in uploads.items()}
             rows = recipe.build(policy=self.policy, **frames)
             if recipe.order:
                 rows = rows.orderBy(*recipe.order)
             version = sheet.write(rows, file_format=self.file_format, made_from=made_from)
         log.info("wrote %s", version.path)
-        return sheet
 
     def _fingerprint(self, uploads: Mapping[str, Upload]) -> str:
         sources = {role: upload.fingerprint for role, upload in uploads.items()}

@@ -17,9 +17,9 @@ def read_arrivals(
 ) -> DataFrame:
     """Stream the files that intake drops at `path`, under the layout's names and types.
 
-    The files that are there already are checked like an upload and set the format; an empty
-    folder expects Parquet files under the column names. A micro-batch takes up to `max_files`
-    files or, by default, `MAX_BATCH_BYTES`.
+    The files that are there already set the format, as `Upload.stream` tells; an empty folder
+    expects Parquet files under the column names. A micro-batch takes up to `max_files` files or,
+    by default, `MAX_BATCH_BYTES`.
     """
     limit = ("maxBytesPerTrigger", MAX_BATCH_BYTES)
     if max_files:
@@ -30,4 +30,4 @@ def read_arrivals(
     except EmptyUpload:
         folder = literal_path(str(path))
         rows = reader.load(folder, "parquet", layout.schema, recursiveFileLookup=True)
-        return conform(rows, layout, dict(rows.dtypes))
+        return conform(rows, layout)

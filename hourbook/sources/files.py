@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the file systems that PyArrow calls otherwise.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# How Hadoop describes a file or folder, after its path.
+_DESCRIPTION = re.compile(r"; isDirectory=(\w+)(?:; length=(\d+);.*?)?; modification_time=(\d+)")
+
 
 @dataclass(frozen=True)
 class FileStatus:
@@ -33,6 +43,15 @@ def literal_path(path: str) -> str:
     return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
 
 
+@lru_cache(maxsize=64)
+def arrow_file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """For Python code in tasks: the file system of a qualified folder, and its path there."""
+    scheme, _, rest = folder.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
+    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
 class Files:
     """File access with the session's Hadoop configuration. Meant for metadata, never for rows."""
 
@@ -47,8 +66,7 @@ class Files:
 
     def status(self, path: str) -> FileStatus:
         system, target = self._locate(path)
-        found = system.getFileStatus(target)
-        return FileStatus(path, found.isDirectory(), found.getLen(), found.getModificationTime())
+        return _status(path, system.getFileStatus(target))
 
     def qualified(self, path: str) -> str:
         """The path with its scheme, so that it means the same to readers outside Spark."""
@@ -60,19 +78,13 @@ class Files:
         system, target = self._locate(folder)
         if not system.exists(target):
             return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(target))
-        # Joined inside the JVM, so that a large folder costs one call rather than one per file.
-        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        return sorted(joined.split("\0")) if joined else []
+        return sorted(self._paths(system.listStatus(target)))
 
-    def read_start(self, path: str, length: int) -> bytes:
-        """Up to `length` bytes from the start of a file, decompressed if its suffix says so."""
-        system, target = self._locate(path)
-        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(target)
-        stream = system.open(target)
-        with closing(codec.createInputStream(stream) if codec else stream) as content:
-            return bytes(content.readNBytes(length))
+    def data_files(self, path: str) -> list[FileStatus]:
+        """The file itself, or all below a folder but those that Spark's readers take as hidden."""
+        found = self.status(self.qualified(path))
+        files = self._walk(found.path) if found.is_folder else [found]
+        return sorted(files, key=lambda file: file.path)
 
     def read_from(self, path: str, offset: int = 0) -> bytes:
         """The bytes from `offset` to the end of a file."""
@@ -90,14 +102,44 @@ class Files:
         if not system.rename(pending, target):
             raise OSError(f"could not create {path}")
 
+    def move(self, folder: str, target: str) -> None:
+        """Give a folder that the caller has just written its final name, which must be free."""
+        system, source = self._locate(folder)
+        if self.exists(target) or not system.rename(source, self._path_class(target)):
+            raise OSError(f"could not create {target}")
+
     def remove(self, folder: str) -> None:
         """Delete a working folder. Only for one that the caller made itself in this run."""
         system, target = self._locate(folder)
         system.delete(target, True)
 
+    def _walk(self, folder: str) -> Iterator[FileStatus]:
+        system, target = self._locate(folder)
+        listed = system.listStatus(target)
+        for at, (path, text) in enumerate(zip(self._paths(listed), self._texts(listed))):
+            if base_name(path).startswith(("_", ".")):
+                continue
+            if told := _DESCRIPTION.match(text.partition(f"path={path}")[2]):
+                found = FileStatus(path, told[1] == "true", int(told[2] or 0), int(told[3]))
+            else:
+                found = _status(path, listed[at])
+            yield from self._walk(path) if found.is_folder else [found]
+
+    def _paths(self, statuses) -> list[str]:
+        return self._texts(self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses))
+
+    def _texts(self, array) -> list[str]:
+        # Joined inside the JVM, so that a large folder costs one call rather than one per file.
+        joined = self._java("scala.Predef").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
+
     def _locate(self, path: str):
         target = self._path_class(path)
         return target.getFileSystem(self._settings), target
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
+
+
+def _status(path: str, found) -> FileStatus:
+    return FileStatus(path, found.isDirectory(), found.getLen(), found.getModificationTime())

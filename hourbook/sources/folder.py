@@ -12,10 +12,7 @@ from hourbook.sources import layouts
 from hourbook.sources.arrivals import read_arrivals
 from hourbook.sources.files import Files, child
 from hourbook.sources.layouts import Layout
-from hourbook.sources.uploads import UploadError, read_upload
-
-# The exemptions are configuration and go into query plans as literals, so their number is checked.
-MAX_EXEMPT_LOGGERS = 1_000
+from hourbook.sources.uploads import read_upload
 
 
 def read_policy(spark: SparkSession, path: str) -> Policy:
@@ -25,9 +22,8 @@ def read_policy(spark: SparkSession, path: str) -> Policy:
 
 def with_exempt_loggers(spark: SparkSession, policy: Policy, path: str) -> Policy:
     """The policy with the head-office staff of an upload exempt too."""
-    rows = read_upload(spark, path, layouts.EXEMPT_LOGGERS).take(MAX_EXEMPT_LOGGERS + 1)
-    if len(rows) > MAX_EXEMPT_LOGGERS:
-        raise UploadError(f"{path} lists more than {MAX_EXEMPT_LOGGERS} exempt loggers")
+    # The exemptions are configuration, and go into query plans as literals.
+    rows = read_upload(spark, path, layouts.EXEMPT_LOGGERS).collect()
     names = {row.logger for row in rows if row.logger is not None}
     return replace(policy, exempt_loggers=tuple(sorted(names.union(policy.exempt_loggers))))
 

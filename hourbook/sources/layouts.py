@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 
@@ -42,6 +43,19 @@ class Layout:
         """The layout for a job that cannot do without the optional columns."""
         return Layout(self.name, tuple(replace(field, optional=False) for field in self.fields))
 
+    def places_in(self, header: Sequence[str]) -> dict[str, int]:
+        """Where a file has each column: first by its header, else by its name in code."""
+        return {
+            field.name: header.index(field.header if field.header in header else field.name)
+            for field in self.fields
+            if field.header in header or field.name in header
+        }
+
+    def lacking_in(self, header: Sequence[str]) -> str:
+        """The required columns that a file does not have, for a message; empty if there are none."""
+        absent = self.without(*self.places_in(header)).fields
+        return ", ".join(f'"{each.header}" ({each.name})' for each in absent if not each.optional)
+
 
 # Given to each row at intake; files that come straight from a spreadsheet lack them.
 _LINE_ID = Field("line_id", "Line ID", "bigint", optional=True)

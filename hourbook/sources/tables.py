@@ -35,7 +35,10 @@ CSV_OPTIONS = {
 }
 FORMAT_OPTIONS = {"parquet": {}, "csv": CSV_OPTIONS}
 # Spark reads a quoted empty cell as null unless null has another spelling: here a non-character.
-_READ_BACK_OPTIONS = {"parquet": {}, "csv": {**CSV_OPTIONS, "nullValue": "\uffff"}}
+_READ_BACK_OPTIONS = {
+    "parquet": {},
+    "csv": {**CSV_OPTIONS, "nullValue": "\uffff", "mode": "FAILFAST", "enforceSchema": "false"},
+}
 
 VERSION_NAME = re.compile(r"v(\d{6,})")
 MARKER = "_FINISHED"

@@ -1,21 +1,16 @@
 """Reading uploads: a CSV or Parquet file, a folder of any mix of them, or a sheet written earlier.
 
-Uploads are kept by hand, so every file's header is checked before any row is read. Columns are
-found by header or by their name in code, in any order, and missing-value markers become null.
+Uploads are kept by hand, so every file's columns, and every record of a CSV file, are checked
+before a job gets any row. Columns are found by header or by their name in code, in any order, and
+missing-value markers become null.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
+import hashlib
 from collections import defaultdict
-from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -24,93 +19,75 @@ from pyspark.sql.types import StructField, StructType
 
 from hourbook.functions.numbers import leading_decimal, leading_integer
 from hourbook.functions.text import null_if_missing
+from hourbook.sources.csv_files import complaint, parse_whole_files, read_csv_files
+from hourbook.sources.csv_records import MISSING_COLUMN
 from hourbook.sources.files import Files, FileStatus, base_name, child, literal_path
 from hourbook.sources.layouts import Field, Layout
-from hourbook.sources.tables import FORMAT_OPTIONS, MARKER, VERSION_NAME, Table, stack
+from hourbook.sources.parquet_files import paths_by_columns
+from hourbook.sources.tables import MARKER, VERSION_NAME, Table, stack
 
 _FORMAT_OF_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".csv.gz": "csv", ".csv.bz2": "csv"}
-# Files of one Spark write carry its id in their names and share their columns.
-_SPARK_PART = re.compile(r"part-\d+-([0-9a-f-]{36})\b")
-_CSV_HEADER_BYTES = 64 * 1024
-_HEADER_THREADS = 16
 
 
 class UploadError(ValueError):
-    """An upload is missing, is of an unknown format or lacks a required column."""
+    """An upload is missing, is of an unknown format, is broken or lacks a required column."""
 
 
 class EmptyUpload(UploadError):
     """The upload's folder holds no file."""
 
 
-@dataclass(frozen=True)
-class _Shape:
-    """Format and columns of a file. Files of one shape are read by one scan."""
-
-    file_format: str
-    columns: pa.Schema
-    line_end: str | None = None
-
-    @property
-    def options(self) -> dict[str, str]:
-        own = {"lineSep": self.line_end} if self.line_end else {}
-        return {"recursiveFileLookup": "true", **FORMAT_OPTIONS[self.file_format], **own}
-
-    def source_of(self, field: Field) -> str | None:
-        names = self.columns.names
-        return next((name for name in (field.header, field.name) if name in names), None)
-
-
 class Upload:
-    """An upload whose files have been found and checked against a layout."""
+    """An upload whose files have been listed. Their content is checked when it is read."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
+        self.layout = layout
         self._files = Files(spark)
         self._path = self._resolve(str(path), layout)
-        self._file_sets = dict(self._find_file_sets(self._path))
-        if not self._file_sets:
+        self._files_of: dict[str, list[FileStatus]] = defaultdict(list)
+        for file in self._files.data_files(self._path):
+            self._files_of[self._format_of(file)].append(file)
+        if not self._files_of:
             raise EmptyUpload(f"upload {layout.name} has no files in {path}")
 
-        self._paths_by_shape: dict[_Shape, list[str]] = defaultdict(list)
-        for (first, paths), shape in zip(self._file_sets.items(), self._read_shapes()):
-            absent = [field for field in layout.fields if shape.source_of(field) is None]
-            if lacking := [field for field in absent if not field.optional]:
-                headers = ", ".join(f'"{field.header}" ({field.name})' for field in lacking)
-                raise UploadError(f"upload {layout.name} lacks column {headers} in {first.path}")
-            layout = layout.without(*(field.name for field in absent))
-            self._paths_by_shape[shape] += paths
-        self.layout = layout
-
     def read(self) -> DataFrame:
-        """All rows, under the layout's names and types."""
-        paths_by_shape = self._paths_by_shape
-        if len(paths_by_shape) == 1:
-            paths_by_shape = dict.fromkeys(paths_by_shape, [self._path])
-        return stack(
-            self._scan(self.spark.read, shape, list(map(literal_path, paths)))
-            for shape, paths in paths_by_shape.items()
-        )
+        """All rows, under the layout's names and types; raises `UploadError` for any broken file."""
+        parts = []
+        if "parquet" in self._files_of:
+            paths_of = self._parquet_paths()
+            if len(paths_of) == len(self._files_of) == 1:
+                paths_of = dict.fromkeys(paths_of, [self._path])
+            for columns, paths in paths_of.items():
+                parts.append(self._scan(self.spark.read, columns, list(map(literal_path, paths))))
+        if "csv" in self._files_of:
+            parts.append(self._read_csv())
+        absent = {name for part in parts for name in self.layout.without(*part.columns).names}
+        return stack(parts).drop(*absent) if absent else stack(parts)
 
     def stream(self, reader: DataStreamReader) -> DataFrame:
-        """The present files and all later ones, which must have the same format and columns."""
-        if len(self._paths_by_shape) > 1:
-            raise UploadError(f"the files in {self._path} differ in format or columns")
-        [shape] = self._paths_by_shape
+        """The present files and all later ones, which must be of the same format.
+
+        Parquet files must all have the same columns. A CSV file is checked when it is taken up, and
+        is held whole by one task meanwhile.
+        """
         pattern = literal_path(self._path)
         if not self._files.status(self._path).is_folder:
             # A file stream takes a folder or a pattern, so a single file is named as a pattern.
             folder, slash, name = pattern.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
-        return self._scan(reader.option("enforceSchema", "false"), shape, pattern)
+        if "parquet" not in self._files_of:
+            texts = reader.text(pattern, wholetext=True, recursiveFileLookup=True)
+            return conform(parse_whole_files(texts, self.layout), self.layout)
+        columns, *others = self._parquet_paths()
+        if others or "csv" in self._files_of:
+            raise UploadError(f"the files in {self._path} differ in format or columns")
+        return self._scan(reader, columns, pattern)
 
     @property
     def fingerprint(self) -> str:
-        """A text that changes when files are added, removed or saved again.
-
-        Of the parts that one Spark write made, it looks at their number and at the first only.
-        """
-        return repr([(first, len(paths)) for first, paths in self._file_sets.items()])
+        """A text that changes when any file is added, removed or saved again."""
+        return hashlib.sha256(repr(list(self._files_of.values())).encode()).hexdigest()
 
     def _resolve(self, path: str, layout: Layout) -> str:
         """The path itself or, for a stored sheet, the folder of its current version."""
@@ -127,82 +104,48 @@ class Upload:
             raise UploadError(f"{path} is kept in several versions; read it through its own class")
         return latest.path
 
-    def _find_file_sets(self, *paths: str) -> Iterator[tuple[FileStatus, list[str]]]:
-        """Sets of files known to share their columns, each with the status of its first file."""
-        first = self._files.status(paths[0])
-        if not first.is_folder:
-            yield first, list(paths)
-            return
-        alike = defaultdict(list)
-        for path in (each for folder in paths for each in self._files.children(folder)):
-            name = base_name(path)
-            if not name.startswith(("_", ".")):
-                part = _SPARK_PART.match(name)
-                alike[part[1] if part else path].append(path)
-        for siblings in alike.values():
-            yield from self._find_file_sets(*siblings)
-
-    def _read_shapes(self) -> list[_Shape]:
-        if len(self._file_sets) == 1:
-            return [self._read_shape(*self._file_sets)]
-        with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-            return list(pool.map(self._read_shape, self._file_sets))
-
-    def _read_shape(self, file: FileStatus) -> _Shape:
+    def _format_of(self, file: FileStatus) -> str:
         # The parts of a folder called NAME.parquet need no suffix of their own.
         name = file.path if "." in base_name(file.path) else base_name(self._path)
         suffix = next(filter(name.lower().endswith, _FORMAT_OF_SUFFIX), None)
         if suffix is None:
             raise UploadError(f"{file.path} is none of {', '.join(_FORMAT_OF_SUFFIX)}")
-        if _FORMAT_OF_SUFFIX[suffix] == "csv":
-            return self._csv_shape(file)
-        return self._parquet_shape(file)
-
-    def _csv_shape(self, file: FileStatus) -> _Shape:
-        start = self._files.read_start(file.path, _CSV_HEADER_BYTES).decode("utf-8-sig", "replace")
-        header = next(filter(None, csv.reader(io.StringIO(start, newline=""))), [])
-        # Spark needs distinct column names, so a repeated header is told apart by its position.
-        lowered = [name.lower() for name in header]
-        names = [
-            name if lowered.index(name.lower()) == position else f"{name}{position}"
-            for position, name in enumerate(header)
-        ]
-        # Left to detect the line end itself, Spark would also rewrite it inside quoted cells.
-        line_end = re.search(r"\r\n?|\n|\Z", start)[0]
-        return _Shape("csv", pa.schema([(name, pa.string()) for name in names]), line_end)
-
-    def _parquet_shape(self, file: FileStatus) -> _Shape:
-        # A Parquet file ends with its footer, the footer's length in four bytes and "PAR1".
-        ending = self._files.read_from(file.path, max(file.size - 8, 0))
-        if not ending.endswith(b"PAR1"):
-            raise UploadError(f"{file.path} is not a whole Parquet file")
-        footer_start = file.size - 8 - int.from_bytes(ending[:4], "little")
-        footer = io.BytesIO(self._files.read_from(file.path, footer_start))
-        return _Shape("parquet", pq.read_schema(footer).remove_metadata())
+        return _FORMAT_OF_SUFFIX[suffix]
+
+    def _read_csv(self) -> DataFrame:
+        folder = self._path if len(self._files_of) == 1 else None
+        rows, faults, absent = read_csv_files(self.spark, self._files_of["csv"], self.layout, folder)
+        if fault := faults.orderBy(*faults.columns).first():
+            raise UploadError(complaint(self.layout, *fault))
+        return conform(rows, self.layout.without(*absent))
+
+    def _parquet_paths(self) -> dict[pa.Schema, list[str]]:
+        paths_of = paths_by_columns(self.spark, self._files_of["parquet"])
+        for columns, (path, *_) in paths_of.items():
+            if columns is None:
+                raise UploadError(f"{path} is not a whole Parquet file")
+            if lacking := self.layout.lacking_in(columns.names):
+                raise UploadError(complaint(self.layout, path, MISSING_COLUMN, lacking))
+        return paths_of
 
     def _scan(
-        self, reader: DataFrameReader | DataStreamReader, shape: _Shape, paths: str | list[str]
+        self, reader: DataFrameReader | DataStreamReader, columns: pa.Schema, paths: str | list[str]
     ) -> DataFrame:
-        name_of = {shape.source_of(field): field.name for field in self.layout.fields}
-        # CSV columns are read by position, so there the unused ones must be declared too.
-        columns = [
-            StructField(column.name, from_arrow_type(column.type))
-            for column in shape.columns
-            if column.name in name_of or shape.file_format == "csv"
-        ]
-        rows = reader.load(paths, shape.file_format, StructType(columns), **shape.options)
-        names = [name_of.get(column.name, f"_unused{at}") for at, column in enumerate(columns)]
-        found = {name: column.dataType.simpleString() for name, column in zip(names, columns)}
-        return conform(rows.toDF(*names), self.layout, found)
+        places = self.layout.places_in(columns.names)
+        wanted = [columns.field(place) for place in places.values()]
+        schema = StructType([StructField(each.name, from_arrow_type(each.type)) for each in wanted])
+        rows = reader.load(paths, "parquet", schema, recursiveFileLookup=True)
+        return conform(rows.toDF(*places), self.layout.only(*places))
 
 
 def read_upload(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Check an upload and return its rows; raises `UploadError` before any Spark job runs."""
+    """Check an upload and return its rows; raises `UploadError`."""
     return Upload(spark, path, layout).read()
 
 
-def conform(rows: DataFrame, layout: Layout, found_types: dict[str, str]) -> DataFrame:
+def conform(rows: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns in their declared types, with missing-value markers as null."""
+    found_types = dict(rows.dtypes)
     return rows.select(
         *(_convert(field, found_types[field.name]).alias(field.name) for field in layout.fields)
     )

@@ -116,3 +116,24 @@ def test_a_rerun_replaces_the_sheet_and_a_stopped_one_is_no_input(spark, tmp_pat
             read_upload(spark, tmp_path / "out" / path, layouts.SHEET)
     audit("first")
     assert tuples(audit("second").read().select("line_id", "entry_label")) == [(1, "second")]
+
+
+def test_a_resumed_close_sees_an_edit_to_any_part_of_an_upload(spark, hostile_dir, tmp_path):
+    export = tmp_path / "export"
+    export.mkdir()
+
+    def write_part(number, hours):
+        entry = ("Nia", "New", "essay", "2025-06-03", "30", hours, "Billable", "Solo Sam")
+        part = export / f"part-{number:05}-{'0' * 36}-c000.parquet"
+        pq.write_table(arrow_table(layouts.EXPORT, [entry]), part)
+
+    def hours_paid():
+        uploads = uploads_in(hostile_dir) | {"export": export}
+        month = close_month(Jobs(spark, POLICY), **uploads, output=tmp_path / "out")
+        return tuples(month.mentor_payroll.read().select("total_hours"))
+
+    write_part(0, "0.5")
+    write_part(1, "0.5")
+    assert hours_paid() == [(1.0,)]
+    write_part(1, "9.5")
+    assert hours_paid() == [(10.0,)]

@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
 import random
 from datetime import date
+from itertools import cycle
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from hourbook import Policy
+from hourbook.session import overridden
+from hourbook.sheets.audit import audit, screen
+from hourbook.sheets.preparation import prepare
 from hourbook.sources.arrivals import read_arrivals
-from hourbook.sources.folder import MAX_EXEMPT_LOGGERS, DataFolder
-from hourbook.sources.layouts import EXTRA_HOURS, MASTER, MEETINGS, MENTORS, SHEET
+from hourbook.sources.files import Files
+from hourbook.sources.folder import DataFolder
+from hourbook.sources.layouts import EXPORT, EXTRA_HOURS, MASTER, MEETINGS, MENTORS, SHEET
 from hourbook.sources.sheets import Sheet
 from hourbook.sources.tables import AppendTable, KeyedTable
 from hourbook.sources.uploads import UploadError, read_upload
 from hourbook.wording import MISSING_MARKERS
-from tests.support import arrow_table, assert_same_rows, at, frame, tuples
+from tests.support import arrow_table, assert_same_rows, at, data_dir, frame, sheet_lines, tuples
 
 HEADERS = ["Mentor", "Regional Manager", "Mentor Status"]
 
@@ -161,8 +170,95 @@ def test_data_folder_finds_tables_and_policy(spark, tmp_path):
         data.read(MASTER)
 
 
-def test_an_overlong_exemption_list_is_refused_not_cut(spark, tmp_path):
-    names = [[f"Person {number}"] for number in range(MAX_EXEMPT_LOGGERS + 1)]
-    write_csv(tmp_path / "exempt_loggers.csv", [["logger"], *names])
-    with pytest.raises(UploadError, match="more than"):
-        assert DataFolder(spark, tmp_path).policy
+def test_any_number_of_loggers_may_be_exempt(spark, tmp_path):
+    names = [f"Person {number}" for number in range(1_500)]
+    write_csv(tmp_path / "exempt_loggers.csv", [["logger"], *zip(names)])
+    lines = sheet_lines(*({"logged_by": name, "entry_label": "timesheet"} for name in [*names, "X"]))
+    assert screen(frame(spark, SHEET, lines), DataFolder(spark, tmp_path).policy).count() == 1_500
+
+
+@pytest.fixture(params=["whole files", "split files"])
+def any_splits(request, spark):
+    tiny = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.maxPartitionNum": "8"}
+    with overridden(spark, tiny if request.param == "split files" else {}):
+        yield
+
+
+def csv_bytes(rows, line_ends):
+    text = io.StringIO()
+    for row, line_end in zip(rows, line_ends):
+        csv.writer(text, lineterminator=line_end).writerow(row)
+    return text.getvalue().encode()
+
+
+@pytest.mark.parametrize(
+    "line_ends", [["\r\n", "\n"], ["\r\n", *["\n"] * 2_000], [*["\n"] * 500, *["\r\n"] * 500]]
+)
+def test_line_ends_may_be_mixed_and_a_header_may_hold_one(spark, tmp_path, any_splits, line_ends):
+    rows = [*awkward_rows(), ("a cell of many lines\n" * 200, '"\n' * 900, None)]
+    records = [["Note\nto staff", *HEADERS], *([None, *row] for row in rows)]
+    path = tmp_path / "50% of staff + more.csv"
+    path.write_bytes(b"\xef\xbb\xbf" + csv_bytes(records, cycle(line_ends)))
+    assert_same_rows(read_upload(spark, path, MENTORS), without_markers(rows))
+
+
+def test_a_long_header_blank_lines_and_quotes_inside_unquoted_cells(spark, tmp_path):
+    header = ",".join(["x" * 100_000, *HEADERS])
+    (tmp_path / "a.csv").write_text(f'\n{header}\r0,a 5" disk,b"",c\n\n\r\n0,d,e,f')
+    assert tuples(read_upload(spark, tmp_path, MENTORS)) == [('a 5" disk', 'b""', "c"), tuple("def")]
+
+
+# Records that are corrupted on purpose, each with what its file is refused for.
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [
+        (b'a,"b,c', "unclosed quote"),
+        (b'a,b,"c', "unclosed quote"),
+        (b'a,"b,c\nd,"e",f', "stray quote"),
+        (b"a,b,c,d", "surplus field"),
+        (b"a,b\nb,c", "missing field"),
+        (b"a,b,\xe9", "not utf8"),
+    ],
+)
+def test_a_broken_record_fails_by_file_name(spark, tmp_path, any_splits, record, complaint):
+    header, sound = ",".join(HEADERS).encode(), [b"a,b,c"] * 300
+    (tmp_path / "fine.csv").write_bytes(b"\n".join([header, *sound]))
+    (tmp_path / "spoilt.csv").write_bytes(b"\n".join([header, *sound, record, *sound]))
+    with pytest.raises(UploadError, match=f"spoilt.csv: {complaint}"):
+        read_upload(spark, tmp_path, MENTORS.only("mentor"))
+
+
+@pytest.mark.parametrize("suffix", ["csv", "parquet"])
+@pytest.mark.parametrize("parts", [3, 40])
+def test_every_part_of_a_spark_write_is_checked(spark, tmp_path, suffix, parts):
+    def write_part(number, headers):
+        path = tmp_path / f"part-{number:05}-{'0' * 36}-c000.{suffix}"
+        if suffix == "csv":
+            write_csv(path, [headers, headers])
+        else:
+            pq.write_table(pa.table([[name] for name in headers], headers), path)
+
+    for number in range(parts):
+        write_part(number, HEADERS[:: -1 if number == 1 else 1])
+    with mock.patch.object(Files, "read_from", autospec=True, side_effect=Files.read_from) as opened:
+        assert tuples(read_upload(spark, tmp_path, MENTORS)) == [tuple(HEADERS)] * parts
+    assert opened.call_count <= 6
+
+    write_part(2, HEADERS[::2])
+    with pytest.raises(UploadError, match='"Regional Manager".*part-00002'):
+        read_upload(spark, tmp_path, MENTORS)
+
+
+@pytest.mark.parametrize("layout", [EXPORT, SHEET], ids=["prepare", "audit"])
+def test_one_large_csv_is_parsed_once_and_by_many_tasks(spark, tmp_path, layout):
+    data = DataFolder(spark, data_dir("sf0.01"))
+    table = data.read(layout).toArrow()
+    write_csv(tmp_path / "month.csv", [layout.names, *zip(*table.to_pydict().values())])
+    sizes = {"spark.sql.files.maxPartitionBytes": "256k", "spark.sql.autoBroadcastJoinThreshold": "1m"}
+    with overridden(spark, sizes):
+        rows = read_upload(spark, tmp_path / "month.csv", layout)
+        made = audit(rows, Policy()) if layout is SHEET else prepare(rows, data.master, data.mentors)
+        assert made.select(F.spark_partition_id()).distinct().count() > 4
+    assert len(rows.inputFiles()) > 4
+    assert not any(name.endswith(".csv") for name in made.inputFiles())
+    assert_same_rows(rows, table)
