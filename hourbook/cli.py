@@ -150,7 +150,9 @@ def _correct(spark: SparkSession, options: Namespace) -> Sequence[Table]:
     stored.merge(corrections)
     corrected = Sheet(spark, child(options.output, "Data"), SHEET)
     corrected.write(stored.read().select(sheet.columns), file_format=options.format)
-    return [corrected, stored.unmatched]
+    unmatched = Table(spark, child(options.output, "Unmatched corrections"))
+    unmatched.write(stored.unmatched.read(), file_format=options.format)
+    return [corrected, unmatched]
 
 
 def _register(spark: SparkSession, options: Namespace) -> Sequence[Table]:
@@ -178,9 +180,8 @@ def _propose(spark: SparkSession, options: Namespace) -> Sequence[Table]:
 def _stream(spark: SparkSession, options: Namespace) -> Sequence[Table]:
     """Run or resume a stream; once it has caught up, write out its result."""
     job = _STREAMS[options.name](DataFolder(spark, options.data), options.output)
-    job.start(options.every).awaitTermination()
     result = Table(spark, child(options.output, "result"))
-    result.write(job.read(), file_format=options.format)
+    result.write(job.catch_up(options.every), file_format=options.format)
     return [result]
 
 

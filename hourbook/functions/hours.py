@@ -2,9 +2,9 @@
 
 Limits such as 3.5 hours are sharp, and a plain floating-point sum depends on the order in which
 tasks finish. Hours are therefore added as whole *ticks* of 0.0001 hours. Ticks are held in
-doubles, which add whole numbers exactly and in any order up to 2**53: 900 billion hours, past
-which a double result cannot show four decimals anyway. Unlike decimals they aggregate at native
-speed, and unlike 64-bit integers they do not fail the job on one absurd cell.
+doubles, which unlike decimals aggregate at native speed, and unlike 64-bit integers do not fail the
+job on one absurd cell. Nor may such a cell swallow the small ones beside it, so ticks are summed as
+a high and a low part. That is exact up to 1e19 hours, and only the result is rounded to a double.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TICKS_PER_HOUR = 10_000
+_HIGH_UNIT = float(2**24)
 
 
 def ticks(hours: Column | str = "duration_hours") -> Column:
@@ -31,14 +32,41 @@ def ticks_in(hours: float) -> float:
 
 def as_hours(tick_count: Column | str) -> Column:
     """Ticks as hours."""
-    return (F.col(tick_count) if isinstance(tick_count, str) else tick_count) / TICKS_PER_HOUR
+    return _column(tick_count) / TICKS_PER_HOUR
 
 
 def total(values: Column | str, where: Column | None = None) -> Column:
-    """Aggregate: the sum of the values, in rows that meet `where` if given; 0 without any."""
-    if where is not None:
-        values = F.when(where, F.col(values) if isinstance(values, str) else values)
-    return F.zeroifnull(F.sum(values))
+    """Aggregate: the sum of whole numbers, in rows that meet `where` if given; 0 without any."""
+    return F.zeroifnull(F.sum(_only(values, where)))
+
+
+def total_ticks(tick_counts: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: `total` for ticks."""
+    return F.zeroifnull(sum_ticks(_only(tick_counts, where)))
+
+
+def sum_ticks(tick_counts: Column | str) -> Column:
+    """Aggregate: the exact sum of ticks; null without any."""
+    high, low = tick_parts(tick_counts)
+    return F.sum(high) + F.sum(low)
+
+
+def subtotal(tick_counts: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: a sum of ticks that is still in its two parts, for `sum_subtotals` to add up."""
+    high, low = tick_parts(_only(tick_counts, where))
+    return F.struct(F.sum(high).alias("high"), F.sum(low).alias("low"))
+
+
+def sum_subtotals(subtotals: Column) -> Column:
+    """Aggregate: the ticks in some `subtotal`s; null without any."""
+    return F.sum(subtotals["high"]) + F.sum(subtotals["low"])
+
+
+def tick_parts(tick_counts: Column | str) -> tuple[Column, Column]:
+    """Two numbers that add up to the ticks, and that can each be summed without any rounding."""
+    whole = _column(tick_counts)
+    high = F.rint(whole / _HIGH_UNIT) * _HIGH_UNIT
+    return high, F.nanvl(whole - high, F.lit(0.0)).cast("long")
 
 
 def capped(amount: Column, allowance: Column) -> Column:
@@ -56,3 +84,11 @@ def in_hours(rows: DataFrame) -> DataFrame:
             for name in rows.columns
         )
     )
+
+
+def _only(values: Column | str, where: Column | None) -> Column:
+    return _column(values) if where is None else F.when(where, _column(values))
+
+
+def _column(values: Column | str) -> Column:
+    return F.col(values) if isinstance(values, str) else values

@@ -52,6 +52,11 @@ def mentions_whole_word(text: Column | str, words: Sequence[str]) -> Column:
     return F.rlike(text, F.lit(f"(?i)(?<![a-z]){_any_of(words)}(?![a-z])"))
 
 
+def mentions_at_word_start(text: Column | str, words: Sequence[str]) -> Column:
+    """Like `mentions`, but no letter of any alphabet may stand directly before the word."""
+    return F.rlike(text, F.lit(rf"(?i)(?<!\p{{L}}){_any_of(words)}"))
+
+
 def reads(text: Column | str, wording: str) -> Column:
     """Whether the whole text is `wording`, in any ASCII case."""
     is_as_long = F.octet_length(text) == len(wording.encode())

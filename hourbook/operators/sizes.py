@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from hourbook.sources.scratch import write_out
 
@@ -14,6 +14,8 @@ _MIN_TASK_BYTES = 512 * 1024
 _MIN_SPEED_UP = 3
 # Spark can split a Parquet file only between row groups, which writers make up to this size.
 _ROW_GROUP_BYTES = 128 * 1024**2
+# Spark sizes an input that it knows nothing about as the largest possible.
+_MAX_TASKS = 1_000_000
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -38,12 +40,19 @@ def across_cores(rows: DataFrame, by: Sequence[str] = ("logged_by", "entry_label
     return rows.repartition(tasks, *by)
 
 
-def by_folder(rows: DataFrame, column: str) -> DataFrame:
-    """Lay rows out for a write partitioned by `column`: few files, and no overloaded task."""
+def ahead_of_growth(rows: DataFrame, factor: int, by: Column) -> DataFrame:
+    """Deal rows out over enough tasks for each to become `factor` times as much."""
+    task_bytes = rows.sparkSession._jconf.filesMaxPartitionBytes()
+    tasks = min(_estimated_bytes(rows) * factor // task_bytes, _MAX_TASKS)
+    return rows.repartition(max(tasks, core_count(rows)), by)
+
+
+def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
+    """Lay rows out for a write partitioned by `columns`: few files, and no overloaded task."""
     if is_small(rows):
         # Rebalancing would leave a single task to open all the files one after another.
-        return rows.repartition(core_count(rows), column)
-    return rows.hint("rebalance", column)
+        return rows.repartition(core_count(rows), *columns)
+    return rows.hint("rebalance", *columns)
 
 
 def core_count(rows: DataFrame) -> int:

@@ -95,11 +95,31 @@ def spread_join(
     left_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Like `lookup`, as a left or inner join in which keys may repeat and be hot on either side."""
-    if is_small(right):
-        return left.join(right, list(keys), how)
-    right = right.dropna(subset=list(keys))
-    hot_left = hot_keys(left if left_keys is None else left_keys, keys)
-    return _salted_join(left, right, keys, how, hot_left, hot_keys(right, keys))
+    return RightSide(right, keys).join(left, how, left_keys=left_keys)
+
+
+def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that salts the left side's hot keys however small the right side seems."""
+    return _salted_join(left, right, keys, "inner", hot_keys(left, keys), None)
+
+
+class RightSide:
+    """The right side of any number of `spread_join`s, with its size and hot keys found once."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._is_small = is_small(rows)
+        self._rows = rows if self._is_small else rows.dropna(subset=self._keys)
+        self._hot = None if self._is_small else hot_keys(self._rows, keys)
+
+    def join(
+        self, left: DataFrame, how: str = "left", *, left_keys: DataFrame | None = None
+    ) -> DataFrame:
+        """`spread_join` of the given left side with these rows."""
+        if self._is_small:
+            return left.join(self._rows, self._keys, how)
+        hot_left = hot_keys(left if left_keys is None else left_keys, self._keys)
+        return _salted_join(left, self._rows, self._keys, how, hot_left, self._hot)
 
 
 def _salted_join(

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions.hours import as_hours, ticks, total
+from hourbook.functions.hours import as_hours, ticks, total_ticks
 from hourbook.plans.close import ClosedMonth
 from hourbook.policy import Policy
 from hourbook.sheets import audit, flags, payroll, preparation, rules, students
@@ -75,7 +75,7 @@ def _totals(stages: Mapping[str, DataFrame]) -> DataFrame:
 
 def _stage_total(stage: str, rows: DataFrame) -> DataFrame:
     column = _HOURS_OF_STAGE[stage]
-    hours = as_hours(total(ticks(column))) if column else F.lit(None).cast("double")
+    hours = as_hours(total_ticks(ticks(column))) if column else F.lit(None).cast("double")
     return rows.agg(
         F.lit(stage).alias("stage"), F.count("*").alias("row_count"), hours.alias("hours_sum")
     )

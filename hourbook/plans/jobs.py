@@ -38,7 +38,7 @@ class Recipe:
     """How one sheet is made.
 
     Attributes:
-        title: The sheet's folder name.
+        title: The sheet's folder name, which may name a limit of the policy in braces.
         layout: Its columns and headers.
         inputs: The columns needed of each upload, by the argument that `build` takes it as.
         build: Computes the rows from those uploads and a `policy`.
@@ -64,7 +64,7 @@ PREPARED = Recipe(
 )
 AUDITED = Recipe("Data", layouts.SHEET, {"sheet": layouts.SHEET.without("received_at")}, audit)
 MENTOR_DAYS = Recipe(
-    "PT Mentors time > 8 hours",
+    "PT Mentors time > {daily_hours_limit:g} hours",
     layouts.MENTOR_DAYS,
     {
         "sheet": layouts.SHEET.only(
@@ -76,7 +76,7 @@ MENTOR_DAYS = Recipe(
     order=("logged_by", "entry_date"),
 )
 NO_SHOWS = Recipe(
-    "No Show Entries > 2",
+    "No Show Entries > {no_show_count_limit}",
     layouts.NO_SHOWS,
     {"sheet": layouts.SHEET.only("ps_number", "entry_label")},
     no_show_counts,
@@ -145,7 +145,8 @@ class Jobs:
         with scratch_scope(self.spark):
             for recipe in recipes:
                 uploads = self._uploads(recipe, paths)
-                sheet = Sheet(self.spark, child(output, recipe.title), recipe.layout)
+                folder = child(output, recipe.title.format(**vars(self.policy)))
+                sheet = Sheet(self.spark, folder, recipe.layout, self.policy)
                 sheets.append(sheet)
                 made_from = self._fingerprint(uploads)
                 if self.resume and sheet.noted("made_from") == made_from:

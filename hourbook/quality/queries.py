@@ -119,7 +119,8 @@ def repeated_payroll_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def false_no_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that the audit mistakes for no-shows, and the billing that this loses."""
-    return side_effects.false_no_shows(DataFolder(spark, data_dir).sheet)
+    data = DataFolder(spark, data_dir)
+    return side_effects.false_no_shows(data.sheet, data.policy)
 
 
 def category_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook import wording
-from hourbook.functions.entries import given_category, is_billable
-from hourbook.functions.hours import in_hours, ticks, total
-from hourbook.functions.text import ascii_lower, match_key, mentions, mentions_whole_word
+from hourbook.functions.entries import given_category, is_non_billable
+from hourbook.functions.hours import in_hours, ticks, total, total_ticks
+from hourbook.functions.text import ascii_lower, match_key, mentions, mentions_at_word_start
 from hourbook.operators.skew import lookup
 from hourbook.policy import Policy
-from hourbook.sheets.audit import assess
+from hourbook.sheets.audit import assess, screen
 from hourbook.sheets.preparation import clean_export, mentor_roster, student_roster
 
 
@@ -29,9 +29,9 @@ def multiplied_hours(export: DataFrame, master: DataFrame, mentors: DataFrame) -
         .groupBy("logged_by")
         .agg(
             F.count("*").alias("logged_entries"),
-            total("time").alias("logged_ticks"),
+            total_ticks("time").alias("logged_ticks"),
             F.sum(copies).alias("prepared_entries"),
-            total(F.col("time") * copies).alias("prepared_ticks"),
+            total_ticks(F.col("time") * copies).alias("prepared_ticks"),
         )
     )
     is_listed_as = ascii_lower("logged_by") == F.col("name_key")
@@ -56,17 +56,19 @@ def repeated_payroll_rows(payroll: DataFrame) -> DataFrame:
     return in_hours(mentors.where("row_count > 1 AND mentor IS NOT NULL"))
 
 
-def false_no_shows(sheet: DataFrame) -> DataFrame:
-    """The labels that count as no-shows only by a part of a word, as "Sessions 1:1" does by "ns 1".
+def false_no_shows(sheet: DataFrame, policy: Policy) -> DataFrame:
+    """The labels of audited lines that count as no-shows only by a keyword that starts mid-word.
 
-    `unbilled_hours` are those that were billable until the audit took them for a no-show.
+    "Sessions 1:1" does so by "ns 1", while "Student no showed" is a real absence. `unbilled_hours`
+    are those that the audit would have billed had it not taken the line for a no-show.
     """
     words = wording.NO_SHOW_WORDS
-    hits = sheet.where(mentions("entry_label", words) & ~mentions_whole_word("entry_label", words))
+    is_false_hit = mentions("entry_label", words) & ~mentions_at_word_start("entry_label", words)
+    hits = screen(sheet, policy).where(is_false_hit)
     labels = hits.groupBy(match_key("entry_label").alias("label_key")).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("logged_by").alias("mentor_count"),
-        total(ticks(), is_billable()).alias("unbilled_ticks"),
+        total_ticks(ticks(), ~is_non_billable()).alias("unbilled_ticks"),
     )
     return in_hours(labels)
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.concurrency import side_by_side
+from hourbook.operators.narrowing import only_matching
 from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
 from hourbook.sources.files import child
 from hourbook.sources.scratch import scratch_scope
-from hourbook.sources.tables import BatchLog, KeyedTable, Table
+from hourbook.sources.tables import BatchLog, KeyedTable
 
 CORRECTABLE = ("entry_label", "duration_minutes", "duration_hours")
 
@@ -42,6 +45,12 @@ def with_new_values(lines: DataFrame) -> DataFrame:
     return replaced.drop(*(f"new_{name}" for name in CORRECTABLE))
 
 
+def corrected(sheet: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The sheet's lines with their fixes and without those that were withdrawn."""
+    lines = sheet.join(reusable(net_corrections(corrections), "net-corrections"), "line_id", "left")
+    return with_new_values(lines.where("is_withdrawn IS NOT TRUE")).select(sheet.columns)
+
+
 class CorrectedSheet:
     """A stored working sheet that takes deliveries of corrections, in any order and repeatedly.
 
@@ -53,9 +62,9 @@ class CorrectedSheet:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.lines = KeyedTable(spark, child(folder, "lines"), ["line_id"])
+        self.lines = KeyedTable(spark, child(folder, "lines"), ["line_id"], sorted_by="line_id")
         self.log = BatchLog(spark, child(folder, "corrections"))
-        self.unmatched = Table(spark, child(folder, "unmatched"))
+        self.unmatched = KeyedTable(spark, child(folder, "unmatched"), ["correction_id"])
 
     def store(self, sheet: DataFrame) -> None:
         """Store the sheet as it was logged. The next merge applies the whole log to it."""
@@ -63,22 +72,29 @@ class CorrectedSheet:
         self.lines.write(uncorrected)
 
     def merge(self, corrections: DataFrame) -> None:
-        """Log a delivery and bring the lines up to the log. Only changed lines are written."""
-        self.log.write(corrections)
-        side_by_side(self.spark, lambda step: step(), [self._update_lines, self._set_aside])
+        """Log a delivery and bring the lines up to the log.
+
+        Only the lines that deliveries not yet applied name are read, and only changed ones written.
+        """
+        logged = self.log.write(corrections).number
+        applied = min(table.noted("log_version") or 0 for table in (self.lines, self.unmatched))
+        with scratch_scope(self.spark):
+            named = only_matching(self.log.read(after=applied).select("line_id").distinct())
+            fixes = reusable(named(self.log.read()), "fixes") if applied else self.log.read()
+            stored = reusable(self.lines.read(named), "named-lines")
+            unmatched = lookup(fixes, stored.select("line_id"), ["line_id"], "left_anti").distinct()
+            set_aside = self.unmatched.upsert if applied else self.unmatched.write
+            update_lines = partial(self.lines.upsert, _outdated(stored, fixes))
+            writes = [update_lines, partial(set_aside, unmatched)]
+            side_by_side(self.spark, lambda write: write(log_version=logged), writes)
 
     def read(self) -> DataFrame:
         """The corrected sheet without its withdrawn lines."""
         return self.lines.read().where("NOT is_withdrawn").drop("is_withdrawn")
 
-    def _update_lines(self) -> None:
-        with scratch_scope(self.spark):
-            stored = self.lines.read()
-            net = reusable(net_corrections(self.log.read()), "net-corrections")
-            applied = stored.drop("is_withdrawn").withColumnRenamed("correction_count", "applied")
-            behind = applied.join(net, "line_id").where("applied < correction_count")
-            self.lines.upsert(with_new_values(behind).select(stored.columns))
-
-    def _set_aside(self) -> None:
-        known = self.lines.read().select("line_id")
-        self.unmatched.write(lookup(self.log.read(), known, ["line_id"], "left_anti").distinct())
+
+def _outdated(stored: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The stored lines that have more corrections than they show, brought up to date."""
+    applied = stored.drop("is_withdrawn").withColumnRenamed("correction_count", "applied")
+    behind = applied.join(net_corrections(fixes), "line_id").where("applied < correction_count")
+    return with_new_values(behind).select(stored.columns)

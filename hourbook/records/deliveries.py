@@ -2,61 +2,66 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from collections.abc import Collection, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.functions.dates import leading_day, utc_day, utc_midnight, week_start
+from hourbook.functions.dates import leading_day, utc_day, week_start
 from hourbook.operators.sizes import by_folder
+from hourbook.sources.files import Files, child, literal_path
 from hourbook.sources.layouts import EXPORT
+from hourbook.sources.scratch import scratch_scope, write_out
 from hourbook.sources.tables import AppendTable
+from hourbook.sources.uploads import UploadError
+
+
+class _Tally(NamedTuple):
+    """How many rows a delivery has, and the sum of their hashes, which no order changes."""
+
+    rows: int = 0
+    checksum: int = 0
 
 
 class ExportStore:
-    """Export rows with their `work_day` and `delivery`, partitioned by work day.
+    """Export rows with their `delivery` and `work_day`, partitioned by work day.
 
     A delivery only adds files, so late entries never displace a day's earlier ones. Its rows and
-    the record that it is loaded are committed in one step: a stop can neither lose nor double it.
+    the record that they are loaded are committed in one step: a stop can neither lose nor double
+    them. A delivery that comes again adds just the rows that it lacked before, as when a week was
+    first exported halfway through. If it has lost or changed any stored row from the time that it
+    spans, it is refused with an `UploadError`.
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.table = AppendTable(spark, path)
 
     def deliveries(self) -> set[str]:
         """The names of the deliveries that are loaded."""
-        return {version.note["delivery"] for version in self.table.versions()}
+        return set(self._loaded())
 
     def load(self, delivery: str, export: DataFrame) -> bool:
-        """Add a delivery unless one of that name is loaded already; tells whether it was added."""
-        if delivery in self.deliveries():
-            return False
-        rows = export.withColumns(
-            {"delivery": F.lit(delivery), "work_day": leading_day(F.trim("entry_date"))}
-        )
-        self.table.write(by_folder(rows, "work_day"), partition_by=["work_day"], delivery=delivery)
-        return True
+        """Load one delivery; tells whether it added any rows."""
+        return bool(self._load(export.select(*EXPORT.names, F.lit(delivery).alias("delivery"))))
 
     def load_by_week(self, export: DataFrame) -> list[str]:
-        """Load an export of whole weeks as one delivery per UTC week of `received_at`.
+        """Load an export as one delivery per UTC week of `received_at`.
 
-        A delivery is named for its Monday. Returns the names of those that were added.
+        A delivery is named for its Monday. Returns the names of those that added any rows.
         """
-        weeks = export.select(week_start(utc_day("received_at"))).distinct().collect()
-        received = export["received_at"]
-        added = []
-        for (monday,) in sorted(weeks):
-            start, end = utc_midnight(monday), utc_midnight(monday + timedelta(weeks=1))
-            if self.load(monday.isoformat(), export.where((received >= start) & (received < end))):
-                added.append(monday.isoformat())
-        return added
-
-    def read(self) -> DataFrame:
-        """All stored entries; none before the first delivery."""
-        if self.table.latest():
-            return self.table.read()
-        schema = f"{EXPORT.schema}, delivery string, work_day date"
-        return self.table.spark.createDataFrame([], schema)
+        monday = week_start(utc_day("received_at")).cast("string")
+        return self._load(export.select(*EXPORT.names, monday.alias("delivery")))
+
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All stored entries in one scan, or those of some work days, from their folders alone."""
+        folders = [version.path for version in self.table.versions()]
+        if days is not None:
+            wanted = (child(folder, f"work_day={day}") for folder in folders for day in set(days))
+            folders = list(filter(Files(self.spark).exists, wanted))
+        return _with_work_day(self._scan(folders))
 
     def summary(self) -> DataFrame:
         """Per work day: the stored entries, and in how many deliveries and when they came."""
@@ -67,3 +72,60 @@ class ExportStore:
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
         )
+
+    def _load(self, rows: DataFrame) -> list[str]:
+        """One pass tallies all deliveries, and one more writes those that bring anything new."""
+        loaded, offered = self._loaded(), _tallies(rows)
+        if None in offered:
+            raise UploadError(f"{offered[None].rows} entries have no time of receipt")
+        added = {name: tally for name, tally in offered.items() if name not in loaded}
+        differing = [name for name, tally in offered.items() if loaded.get(name, tally) != tally]
+        additions = rows.where(rows["delivery"].isin(*added))
+        with scratch_scope(self.spark):
+            if differing:
+                lacking = write_out(self._lacking(rows, differing), "lacking-entries")
+                added, additions = added | _tallies(lacking), additions.union(lacking)
+            if names := sorted(added):
+                piece = F.array_position(F.lit(names), F.col("delivery")) - 1
+                pieces = _with_work_day(additions).withColumn("piece", piece)
+                notes = [{"delivery": name, "tally": added[name]} for name in names]
+                self.table.write_pieces(by_folder(pieces, "piece", "work_day"), notes, ["work_day"])
+        return names
+
+    def _loaded(self) -> dict[str, _Tally]:
+        tallies: dict[str, _Tally] = {}
+        for version in self.table.versions():
+            name, (rows, checksum) = version.note["delivery"], version.note.get("tally", _Tally())
+            before = tallies.get(name, _Tally())
+            tallies[name] = _Tally(before.rows + rows, before.checksum + checksum)
+        return tallies
+
+    def _lacking(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """The rows of these deliveries beyond those that are stored, repeats counted."""
+        versions = [each for each in self.table.versions() if each.note["delivery"] in names]
+        stored = self._scan([version.path for version in versions])
+        offered = rows.where(rows["delivery"].isin(*names))
+        spans = offered.groupBy("delivery").agg(
+            F.min("received_at").alias("since"), F.max("received_at").alias("until")
+        )
+        gone = stored.exceptAll(offered).join(spans, "delivery")
+        if lost := gone.where("received_at BETWEEN since AND until").first():
+            raise UploadError(f"delivery {lost.delivery} has lost or changed entries since its load")
+        return offered.exceptAll(stored)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        # Spark takes the partitions of several folders for a conflict, so it is told to see none.
+        reader = self.spark.read.schema(f"{EXPORT.schema}, delivery string")
+        return reader.parquet(*map(literal_path, folders), recursiveFileLookup=True)
+
+
+def _with_work_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("work_day", leading_day(F.trim("entry_date")))
+
+
+def _tallies(rows: DataFrame) -> dict[str, _Tally]:
+    """The tally of each delivery among the rows: one, or one for each week that they span."""
+    # A hash skips nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*EXPORT.names, *map(F.isnull, EXPORT.names)).cast("decimal(20)")
+    found = rows.groupBy("delivery").agg(F.count("*"), F.sum(row_hash)).collect()
+    return {name: _Tally(count, int(checksum)) for name, count, checksum in found}

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.entries import is_billable, is_non_billable, work_day
-from hourbook.functions.hours import as_hours, ticks, total
+from hourbook.functions.hours import as_hours, ticks, total_ticks
 from hourbook.sources.tables import Table, Version, stack
 
 # The folder of lines without a readable date, and the name under which to rebuild it.
@@ -24,8 +24,8 @@ def hours_by_month(sheet: DataFrame) -> DataFrame:
         .groupBy("pay_month", "logged_by")
         .agg(
             F.count("*").alias("line_count"),
-            as_hours(total("line_ticks", is_billable())).alias("billable_hours"),
-            as_hours(total("line_ticks", is_non_billable())).alias("non_billable_hours"),
+            as_hours(total_ticks("line_ticks", is_billable())).alias("billable_hours"),
+            as_hours(total_ticks("line_ticks", is_non_billable())).alias("non_billable_hours"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.entries import counts_for_pay
-from hourbook.functions.hours import as_hours, capped, ticks, total
+from hourbook.functions.hours import as_hours, capped, ticks, total_ticks
 from hourbook.operators.ordered import along_groups, last_known, next_value, running_sum
 from hourbook.operators.sizes import across_cores, reusable
 from hourbook.policy import Policy
@@ -92,7 +92,7 @@ def payroll_adjustments(
     changed = (
         paid.join(reusable(net, "net-corrections"), "line_id", "left")
         .groupBy(paid["logged_by"].alias("mentor"))
-        .agg(total(ticks()).alias("before"), total(ticks(corrected)).alias("after"))
+        .agg(total_ticks(ticks()).alias("before"), total_ticks(ticks(corrected)).alias("after"))
         .where("before != after")
     )
     before, after, allowed = F.col("before"), F.col("after"), F.col("allowed_ticks")

@@ -13,7 +13,7 @@ from hourbook.functions.entries import (
     is_student_line,
     work_day,
 )
-from hourbook.functions.hours import in_hours, ticks, total
+from hourbook.functions.hours import in_hours, subtotal, sum_subtotals, ticks, total
 from hourbook.operators.chains import follow_to_top, totals_below
 from hourbook.operators.ordered import along_groups, group_sum
 from hourbook.operators.sizes import reusable
@@ -55,13 +55,13 @@ def hours_rollup(sheet: DataFrame) -> DataFrame:
         .groupBy("regional_manager", "logged_by", "student")
         .agg(
             F.count("*").alias("line_count"),
-            *(total("line_ticks", is_in).alias(name) for name, is_in in states.items()),
+            *(subtotal("line_ticks", is_in).alias(name) for name, is_in in states.items()),
         )
     )
     measures = [
         total("line_count").alias("line_count"),
         F.count_distinct("student").alias("student_count"),
-        *(total(name).alias(name) for name in states),
+        *(F.zeroifnull(sum_subtotals(F.col(name))).alias(name) for name in states),
     ]
     return in_hours(_three_grains(per_student, "logged_by", "mentor", measures))
 
@@ -112,11 +112,12 @@ def reporting_lines(mentors: DataFrame) -> DataFrame:
 def hours_under_each_manager(sheet: DataFrame, mentors: DataFrame) -> DataFrame:
     """Per manager: direct reports, and the staff and their hours through all levels below."""
     links = _manager_links(mentors)
-    logged = sheet.groupBy("logged_by").agg(F.sum(ticks())).toDF("node", "total_ticks")
-    weighted = links.join(logged, "node", "left").selectExpr(
-        "node", "parent", "1L AS staff_count", "coalesce(total_ticks, 0) AS total_ticks"
+    logged = sheet.groupBy("logged_by").agg(subtotal(ticks())).toDF("node", "time")
+    parts = (f"zeroifnull(time.{part}) AS {part}" for part in ("high", "low"))
+    weighted = links.join(logged, "node", "left").selectExpr("node", "parent", "1L AS staff", *parts)
+    below = totals_below(weighted, ["staff", "high", "low"]).selectExpr(
+        "node", "staff AS staff_count", "high + low AS total_ticks"
     )
-    below = totals_below(weighted, ["staff_count", "total_ticks"])
     direct = links.where("node != parent").groupBy("parent").count().toDF("node", "direct_count")
     return in_hours(direct.join(below, "node").withColumnRenamed("node", "manager"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourbook.functions.hours import as_hours, capped, in_hours, ticks, ticks_in, total
+from hourbook.functions.hours import as_hours, capped, in_hours, ticks, ticks_in, total_ticks
 from hourbook.functions.text import match_key
 from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
@@ -23,8 +23,8 @@ def net_of_disapproved(audited: DataFrame, master: DataFrame, policy: Policy) ->
         .withColumns({"mentor": audited["logged_by"], "line_ticks": ticks()})
         .groupBy("mentor")
         .agg(
-            total("line_ticks").alias("total_ticks"),
-            total("line_ticks", is_refused).alias("disapproved_ticks"),
+            total_ticks("line_ticks").alias("total_ticks"),
+            total_ticks("line_ticks", is_refused).alias("disapproved_ticks"),
         )
         .selectExpr("*", "total_ticks - disapproved_ticks AS net_ticks")
     )

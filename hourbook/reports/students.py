@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hourbook import wording
 from hourbook.functions.dates import leading_day
 from hourbook.functions.entries import is_absence, is_billable, is_student_line, work_day
-from hourbook.functions.hours import in_hours, ticks, total
+from hourbook.functions.hours import in_hours, sum_ticks, tick_parts, ticks, total, total_ticks
 from hourbook.functions.text import match_key, mentions
 from hourbook.operators.ordered import along_groups, running_sum
 from hourbook.operators.quantiles import median, value_ranks
@@ -43,7 +43,7 @@ def country_summary(
         total("value_rows").alias("student_count"),
         total("value_rows", audit.is_over_limit("advised_ticks", policy)).alias("over_limit_count"),
         total("met").alias("met_count"),
-        total(F.expr("advised_ticks * value_rows")).alias("total_ticks"),
+        total_ticks(F.expr("advised_ticks * value_rows")).alias("total_ticks"),
         median("advised_ticks").alias("median_ticks"),
     )
     return in_hours(summary)
@@ -137,18 +137,20 @@ def limit_crossings(sheet: DataFrame, policy: Policy) -> DataFrame:
     lines = audit.counting_lines(sheet, policy).select(
         "ps_number", "line_id", work_day().alias("work_day"), F.zeroifnull(ticks()).alias("time")
     )
+    high, low = tick_parts("time")
     running = along_groups(
         reusable(lines, "student-lines").withColumn("is_undated", F.isnull("work_day")),
         ["ps_number"],
         ["is_undated", "work_day", "line_id"],
         place=running_sum(F.lit(1)),
-        running_ticks=running_sum(F.col("time")),
-    )
+        high=running_sum(high),
+        low=running_sum(low),
+    ).withColumn("running_ticks", F.expr("high + low"))
     place_if_over = F.when(audit.is_over_limit("running_ticks", policy), F.col("place"))
     at_crossing = ("line_id", "work_day", "running_ticks")
     crossings = running.groupBy("ps_number").agg(
         *(F.min_by(name, place_if_over).alias(name) for name in at_crossing),
         (F.count("*") - F.min(place_if_over)).alias("lines_after"),
-        F.sum("time").alias("final_ticks"),
+        sum_ticks("time").alias("final_ticks"),
     )
     return in_hours(crossings.where("line_id IS NOT NULL"))

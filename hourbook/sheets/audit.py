@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook import wording
-from hourbook.functions.hours import as_hours, ticks, ticks_in
+from hourbook.functions.hours import as_hours, sum_ticks, ticks, ticks_in
 from hourbook.operators.sizes import across_cores, reusable
 from hourbook.operators.skew import lookup
 from hourbook.policy import Policy
@@ -51,7 +51,7 @@ def assess(sheet: DataFrame, policy: Policy) -> DataFrame:
 
 def student_totals(lines: DataFrame) -> DataFrame:
     """`student_ticks`, the time booked to each `counted_student` of assessed or counting lines."""
-    totals = lines.groupBy("counted_student").agg(F.sum(ticks()).alias("student_ticks"))
+    totals = lines.groupBy("counted_student").agg(sum_ticks(ticks()).alias("student_ticks"))
     return totals.where("counted_student IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hourbook import wording
 from hourbook.functions.entries import is_absence, is_exempt, is_student_line
-from hourbook.functions.hours import as_hours, ticks
+from hourbook.functions.hours import as_hours, sum_ticks, ticks
 from hourbook.operators.skew import spread_join
 from hourbook.policy import Policy
 
@@ -35,7 +35,7 @@ def mentor_day_hours(sheet: DataFrame, policy: Policy) -> DataFrame:
         .groupBy("logged_by", "entry_date")
         .agg(
             F.sum("duration_minutes").alias("total_minutes"),
-            as_hours(F.sum(ticks())).alias("total_hours"),
+            as_hours(sum_ticks(ticks())).alias("total_hours"),
         )
     )
 

@@ -6,11 +6,22 @@ Columns ending in `_ticks` are exact hours; see `hourbook.functions.hours`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.entries import counts_for_pay, is_billable, is_non_billable
-from hourbook.functions.hours import capped, in_hours, ticks, ticks_in, total
+from hourbook.functions.hours import (
+    capped,
+    in_hours,
+    subtotal,
+    sum_subtotals,
+    sum_ticks,
+    ticks,
+    ticks_in,
+    total_ticks,
+)
 from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup, spread_join
 from hourbook.policy import Policy
@@ -32,7 +43,7 @@ def requests(extra_hours: DataFrame) -> DataFrame:
     return (
         extra_hours.where("mentor IS NOT NULL")
         .groupBy("mentor")
-        .agg(total(ticks("requested_hours")).alias("requested_ticks"))
+        .agg(total_ticks(ticks("requested_hours")).alias("requested_ticks"))
     )
 
 
@@ -41,21 +52,17 @@ def worked_time(sheet: DataFrame) -> DataFrame:
     return (
         sheet.where("logged_by IS NOT NULL")
         .groupBy(sheet["logged_by"].alias("mentor"))
-        .agg(total(ticks(), counts_for_pay()).alias("worked_ticks"))
+        .agg(total_ticks(ticks(), counts_for_pay()).alias("worked_ticks"))
     )
 
 
-def billed_time(sheet: DataFrame, *keys: str) -> DataFrame:
-    """Per `mentor`, null included, and any further keys: `billable_ticks`, `non_billable_ticks`.
+def billed_time(sheet: DataFrame) -> DataFrame:
+    """Per `mentor`, null included: `billable_ticks` and `non_billable_ticks`.
 
     Lines of another billing state count as 0, so a sum is null only if every line is of its state
     and lacks hours.
     """
-    time = ticks()
-    return sheet.groupBy(sheet["logged_by"].alias("mentor"), *keys).agg(
-        F.sum(F.when(is_billable(), time).otherwise(0)).alias("billable_ticks"),
-        F.sum(F.when(is_non_billable(), time).otherwise(0)).alias("non_billable_ticks"),
-    )
+    return _billed(sheet, sum_ticks)
 
 
 def employment_types(mentors: DataFrame) -> DataFrame:
@@ -71,10 +78,11 @@ def mentor_payroll(
     Names must match exactly. A logger who is nobody's mentor has no allowance and so no payable
     hours. The three empty columns are for head office to fill in by hand.
     """
-    by_manager = reusable(billed_time(sheet, "regional_manager"), "billed-time")
+    by_manager = reusable(_billed(sheet, subtotal, "regional_manager"), "billed-time")
+    states = ("billable_ticks", "non_billable_ticks")
     accounts = (
         by_manager.groupBy("mentor")
-        .agg(*(F.sum(name).alias(name) for name in ("billable_ticks", "non_billable_ticks")))
+        .agg(*(sum_subtotals(F.col(name)).alias(name) for name in states))
         .join(allowances(master, policy), "mentor", "left")
         .join(requests(extra_hours), "mentor", "left")
     )
@@ -105,3 +113,12 @@ def mentor_payroll(
         blank.alias("hq_remark"),
     )
     return in_hours(payroll)
+
+
+def _billed(sheet: DataFrame, add_up: Callable[[Column], Column], *keys: str) -> DataFrame:
+    time = F.col("line_ticks")
+    lines = sheet.withColumns({"mentor": sheet["logged_by"], "line_ticks": ticks()})
+    return lines.groupBy("mentor", *keys).agg(
+        add_up(F.when(is_billable(), time).otherwise(0)).alias("billable_ticks"),
+        add_up(F.when(is_non_billable(), time).otherwise(0)).alias("non_billable_ticks"),
+    )

@@ -9,7 +9,7 @@ from hourbook import wording
 from hourbook.functions.numbers import leading_decimal, leading_integer
 from hourbook.functions.text import ascii_lower, full_name, match_key, mentions
 from hourbook.operators.sizes import across_cores
-from hourbook.operators.skew import spread_join
+from hourbook.operators.skew import RightSide
 from hourbook.sources.layouts import EXPORT_COLUMNS, SHEET_COLUMNS
 
 
@@ -20,11 +20,23 @@ def prepare(export: DataFrame, master: DataFrame, mentors: DataFrame) -> DataFra
     `hourbook.quality.names.roster_fanout` shows where that inflates hours. Further columns of the
     export, such as `received_at`, are carried along.
     """
+    rosters = student_roster(master), mentor_roster(mentors)
+    return prepare_against(export, *map(by_name, rosters))
+
+
+def prepare_against(export: DataFrame, students: RightSide, staff: RightSide) -> DataFrame:
+    """`prepare` with the two rosters made ready `by_name`, for use on one export after another."""
     entries = clean_export(across_cores(export))
-    matched = attach_managers(attach_student_ids(entries, master), mentors, sample_from=entries)
+    with_ids = _match_by_name(entries, "student_full_name", students, entries)
+    matched = _match_by_name(with_ids, "logged_by", staff, entries)
     return book_office_work(matched).select(*SHEET_COLUMNS, *_further_columns(export))
 
 
+def by_name(roster: DataFrame) -> RightSide:
+    """A roster made ready for entries to be matched against it."""
+    return RightSide(roster, ["name_key"])
+
+
 def clean_export(export: DataFrame) -> DataFrame:
     """Trim the export's text, join the student's names and read the durations as numbers."""
     return export.select(
@@ -53,18 +65,12 @@ def mentor_roster(mentors: DataFrame) -> DataFrame:
 
 def attach_student_ids(entries: DataFrame, master: DataFrame) -> DataFrame:
     """Add `ps_number` from every student of the entry's name, null if there is none."""
-    return _match_by_name(entries, "student_full_name", student_roster(master), entries)
+    return _match_by_name(entries, "student_full_name", by_name(student_roster(master)), entries)
 
 
-def attach_managers(
-    entries: DataFrame, mentors: DataFrame, sample_from: DataFrame | None = None
-) -> DataFrame:
-    """Add `regional_manager` from every staff row of the logger's name, null if there is none.
-
-    Hot loggers are looked for in `sample_from`, if given: the entries before any costly step.
-    """
-    sampled = entries if sample_from is None else sample_from
-    return _match_by_name(entries, "logged_by", mentor_roster(mentors), sampled)
+def attach_managers(entries: DataFrame, mentors: DataFrame) -> DataFrame:
+    """Add `regional_manager` from every staff row of the logger's name, null if there is none."""
+    return _match_by_name(entries, "logged_by", by_name(mentor_roster(mentors)), entries)
 
 
 def is_office_work(student_name: Column | str) -> Column:
@@ -90,13 +96,11 @@ def book_office_work(entries: DataFrame) -> DataFrame:
 
 
 def _match_by_name(
-    entries: DataFrame, name: str, roster: DataFrame, sampled: DataFrame
+    entries: DataFrame, name: str, roster: RightSide, sampled: DataFrame
 ) -> DataFrame:
+    """Hot names are looked for in `sampled`: the entries before any costly step."""
     key = ascii_lower(name).alias("name_key")
-    matched = spread_join(
-        entries.select("*", key), roster, ["name_key"], left_keys=sampled.select(key)
-    )
-    return matched.drop("name_key")
+    return roster.join(entries.select("*", key), left_keys=sampled.select(key)).drop("name_key")
 
 
 def _further_columns(export: DataFrame) -> list[str]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions.hours import as_hours, ticks, total
+from hourbook.functions.hours import as_hours, ticks, total_ticks
 from hourbook.operators.skew import lookup, spread_join
 
 
@@ -14,7 +14,7 @@ def advising_time(sheet: DataFrame) -> DataFrame:
     return (
         sheet.where("ps_number IS NOT NULL")
         .groupBy(sheet["ps_number"].alias("student_id"))
-        .agg(total(ticks()).alias("advised_ticks"))
+        .agg(total_ticks(ticks()).alias("advised_ticks"))
     )
 
 

@@ -229,7 +229,7 @@ def _parse_split(
         raise CsvFault(UNCLOSED_QUOTE, "still open at the end of the file")
     header, began = splits.header if start else None, splits.open_records[start]
     for kind, content in csv_records.stretches(chunks, began is not None):
-        if kind is Stretch.BEGUN and splits is _UNSPLIT:
+        if kind is Stretch.BEGUN and splits == _UNSPLIT:
             raise csv_records.unclosed_quote(content)
         if kind is not Stretch.WHOLE:
             place = {"record": [start if began is None else began], "start": [start]}

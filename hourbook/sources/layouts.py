@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from hourbook.policy import Policy
+
 
 @dataclass(frozen=True)
 class Field:
@@ -43,6 +45,11 @@ class Layout:
         """The layout for a job that cannot do without the optional columns."""
         return Layout(self.name, tuple(replace(field, optional=False) for field in self.fields))
 
+    def under(self, policy: Policy) -> Layout:
+        """The layout with the policy's limits in the headers that name one."""
+        fields = (replace(each, header=each.header.format(**vars(policy))) for each in self.fields)
+        return Layout(self.name, tuple(fields))
+
     def places_in(self, header: Sequence[str]) -> dict[str, int]:
         """Where a file has each column: first by its header, else by its name in code."""
         return {
@@ -174,7 +181,7 @@ PAYROLL = Layout(
         Field("employment_type", "Employment Type"),
         Field("regional_manager", "Regional Manager"),
         Field("student_count", "No. of Students", "bigint"),
-        Field("allowed_hours", "Standard Hour / Student (2.5 hours)", "double"),
+        Field("allowed_hours", "Standard Hour / Student ({hours_per_student:g} hours)", "double"),
         Field("total_time", "Total Time"),
         Field("billable_hours", "Billable", "double"),
         Field("non_billable_hours", "Non Billable", "double"),

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hourbook.policy import Policy
 from hourbook.sources.layouts import Layout
 from hourbook.sources.tables import Table, Version
 
@@ -17,14 +18,15 @@ class Sheet(Table):
     its `path` to `read_upload`, which turns blank cells into nulls.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, policy: Policy = Policy()):
         super().__init__(spark, path)
-        self._header_of = {field.name: field.header for field in layout.fields}
+        self._header_of = {field.name: field.header for field in layout.under(policy).fields}
 
     def write(self, rows: DataFrame, **options: Any) -> Version:
         headers = [self._header_of[name] for name in rows.columns]
-        return super().write(rows.toDF(*headers), **options)
+        return super().write(rows.toDF(*headers), columns=rows.columns, **options)
 
     def read_version(self, version: Version) -> DataFrame:
         name_of = {header: name for name, header in self._header_of.items()}
-        return super().read_version(version).toDF(*map(name_of.get, version.schema.names))
+        names = version.note.get("columns") or map(name_of.get, version.schema.names)
+        return super().read_version(version).toDF(*names)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -83,18 +84,9 @@ class Table:
         **note: Any,
     ) -> Version:
         """Store the rows as the next version, with a note for later runs."""
-        number = max(self._numbers(), default=0) + 1
-        folder = self._folder(number)
-        options = FORMAT_OPTIONS[file_format]
-        rows.write.save(folder, file_format, partitionBy=partition_by, **options)
-        marker = {
-            "file_format": file_format,
-            "schema": rows.schema.jsonValue(),
-            "is_partial": is_partial,
-            "note": note,
-        }
-        self._files.create(child(folder, MARKER), json.dumps(marker).encode())
-        return self._remember(number, marker)
+        number, options = self._next_number(), FORMAT_OPTIONS[file_format]
+        rows.write.save(self._folder(number), file_format, partitionBy=partition_by, **options)
+        return self._finish(number, file_format, rows.schema, is_partial, note)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
@@ -139,6 +131,18 @@ class Table:
         older = [number for number in sorted(self._numbers()) if number < max(live, default=0)]
         return [self._folder(number) for number in older if number not in live]
 
+    def _finish(
+        self, number: int, file_format: str, schema: StructType, is_partial: bool, note: Mapping
+    ) -> Version:
+        marker = {
+            "file_format": file_format,
+            "schema": schema.jsonValue(),
+            "is_partial": is_partial,
+            "note": note,
+        }
+        self._files.create(child(self._folder(number), MARKER), json.dumps(marker).encode())
+        return self._remember(number, marker)
+
     def _remember(self, number: int, marker: dict[str, Any]) -> Version:
         schema = StructType.fromJson(marker["schema"])
         version = Version(number, self._folder(number), **(marker | {"schema": schema}))
@@ -155,6 +159,9 @@ class Table:
         names = map(base_name, self._files.children(self.path))
         return [int(found[1]) for name in names if (found := VERSION_NAME.fullmatch(name))]
 
+    def _next_number(self) -> int:
+        return max(self._numbers(), default=0) + 1
+
     def _folder(self, number: int) -> str:
         return child(self.path, f"v{number:06d}")
 
@@ -171,57 +178,126 @@ class AppendTable(Table):
     def write(self, rows: DataFrame, **options: Any) -> Version:
         return super().write(rows, is_partial=True, **options)
 
+    def write_pieces(
+        self, rows: DataFrame, notes: Sequence[Mapping], partition_by: Sequence[str] = ()
+    ) -> None:
+        """Write the rows in one pass, then commit those of each `piece` in turn as a version.
+
+        `piece` is the place of the version's note in `notes`, and each piece must have rows.
+        """
+        staging, schema = child(self.path, f"_pieces-{uuid.uuid4().hex}"), rows.drop("piece").schema
+        try:
+            rows.write.parquet(staging, partitionBy=["piece", *partition_by])
+            for piece, note in enumerate(notes):
+                number = self._next_number()
+                self._files.move(child(staging, f"piece={piece}"), self._folder(number))
+                self._finish(number, "parquet", schema, True, note)
+        finally:
+            self._files.remove(staging)
+
 
 class BatchLog(AppendTable):
     """An append table of many small, unpartitioned Parquet versions, which one scan reads."""
 
-    def read(self) -> DataFrame:
+    def read(self, after: int = 0) -> DataFrame:
+        """The rows of all versions, or of those with a number above `after`."""
         versions = self._required_versions()
-        paths = [literal_path(version.path) for version in versions]
+        paths = [literal_path(version.path) for version in versions if version.number > after]
         return self.spark.read.schema(versions[0].schema).parquet(*paths)
 
 
 class KeyedTable(Table):
     """A table with one row per key, in which nulls are key values like any other.
 
-    An upsert writes only the rows that change. Readers lay them over the last whole version, and
-    after `max_upserts` of them the table is written whole again, so that reading stays cheap.
+    An upsert writes only the rows that change, and readers lay them over the last whole version.
+    Beyond `max_upserts` versions, the newest are merged into one. An older version is taken in only
+    once as many rows have changed as it holds, so a row is rewritten only a logarithmic number of
+    times. With `sorted_by`, rows are laid out by that column, and filters on it skip most of them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_upserts: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_upserts: int = 16,
+        *,
+        sorted_by: str | None = None,
+    ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.max_upserts = max_upserts
+        self.sorted_by = sorted_by
 
     def upsert(self, rows: DataFrame, *, remove: Column | None = None, **note: Any) -> None:
         """Insert or replace one row per key; rows that meet `remove` take their key out instead."""
         is_removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
-        changes = rows.withColumn("_removed", is_removed)
         versions = self.live_versions()
-        if not versions:
-            self.write(changes.where("NOT _removed").drop("_removed"), **note)
-            return
-        self.write(changes, is_partial=True, **note)
+        self._store(rows.withColumn("_removed", is_removed), bool(versions), note)
         if len(versions) >= self.max_upserts:
-            self.write(self.read(), **note)
+            self._merge_newest(note)
 
     def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table as it stands, or the rows that `narrow` keeps before versions are merged."""
-        *upserts, whole = self._required_versions()
-        base = narrow(self.read_version(whole))
-        if not upserts:
+        """The table as it stands, or the rows of it that `narrow` keeps.
+
+        Versions are narrowed before they meet, so if `narrow` keeps a row it must also keep every
+        later one of that key.
+        """
+        rows = self._overlaid(self._required_versions(), narrow)
+        return rows.where("NOT _removed").drop("_removed")
+
+    def live_versions(self) -> list[Version]:
+        versions: list[Version] = []
+        for version in super().live_versions():
+            if not versions or version.number < _first_number(versions[-1]):
+                versions.append(version)
+        return versions
+
+    def _store(self, changes: DataFrame, is_partial: bool, note: Mapping) -> None:
+        rows = changes if is_partial else changes.where("NOT _removed").drop("_removed")
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
+        self.write(rows, is_partial=is_partial, **note)
+
+    def _merge_newest(self, note: Mapping) -> None:
+        merged, changed_rows = [], 0
+        for version in self.live_versions():
+            size = self.read_version(version).count()
+            if len(merged) >= 2 and size > changed_rows:
+                break
+            merged.append(version)
+            changed_rows += size
+        rows = self._overlaid(merged, lambda rows: rows)
+        layout = rows.repartitionByRange(self.sorted_by, *self.keys) if self.sorted_by else rows
+        self._store(layout, merged[-1].is_partial, {**note, "from": _first_number(merged[-1])})
+
+    def _overlaid(
+        self, versions: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Each key's newest row in some consecutive versions, with `_removed`."""
+        upserts = [version for version in versions if version.is_partial]
+        changes = self._newest_changes(upserts, narrow) if upserts else None
+        if versions[-1].is_partial:
+            return changes
+        base = narrow(self.read_version(versions[-1])).withColumn("_removed", F.lit(False))
+        if changes is None:
             return base
-        changes = self._newest_changes(upserts)
         same_key = [base[key].eqNullSafe(changes[key]) for key in self.keys]
-        kept = narrow(changes.where("NOT _removed").drop("_removed"))
-        return base.join(changes, same_key, "left_anti").unionByName(kept)
+        return base.join(changes, same_key, "left_anti").unionByName(changes)
 
-    def _newest_changes(self, upserts: Sequence[Version]) -> DataFrame:
+    def _newest_changes(
+        self, upserts: Sequence[Version], narrow: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         if len(upserts) == 1:
-            return self.read_version(upserts[0])
+            return narrow(self.read_version(upserts[0]))
         changes = stack(
             self.read_version(version).withColumn("_version", F.lit(version.number))
             for version in upserts
         )
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return changes.withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+        return narrow(changes).withColumn("_age", age).where("_age = 1").drop("_age", "_version")
+
+
+def _first_number(version: Version) -> int:
+    """The number of the earliest write whose changes a version of a keyed table holds."""
+    return version.note.get("from", version.number)

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.functions.hours import subtotal, sum_subtotals, ticks
+from hourbook.operators.narrowing import only_matching
 from hourbook.operators.sizes import across_cores, reusable
 from hourbook.policy import Policy
 from hourbook.sheets import audit
-from hourbook.sheets.preparation import prepare
+from hourbook.sheets.preparation import by_name, mentor_roster, prepare_against, student_roster
 from hourbook.sources.files import child
 from hourbook.sources.layouts import EXPORT_COLUMNS, SHEET_COLUMNS
+from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import BatchLog, KeyedTable
-from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by, stored_for
+from hourbook.streaming.job import StreamJob, append_once, stored_by
+
+_STUDENT = "counted_student"
 
 
 def distinct_entries(export: DataFrame, output: str) -> StreamJob:
@@ -22,8 +27,9 @@ def distinct_entries(export: DataFrame, output: str) -> StreamJob:
     copies = export.groupBy(*EXPORT_COLUMNS).agg(
         F.min("received_at").alias("first_received"), F.count("*").alias("copy_count")
     )
-    writer = each_batch(copies, lambda changed, _: entries.upsert(changed), "update")
-    return StreamJob(spark, writer, output, entries.read)
+    return StreamJob(
+        copies, lambda changed, _: entries.upsert(changed), output, entries.read, "update"
+    )
 
 
 def prepared_entries(
@@ -32,50 +38,55 @@ def prepared_entries(
     """Prepare arriving entries against the standing student and staff lists, and append them."""
     spark = export.sparkSession
     prepared = BatchLog(spark, child(output, "prepared"))
+    rosters = student_roster(master), mentor_roster(mentors)
+    students, staff = (by_name(write_out(roster, "roster")) for roster in rosters)
 
     def store(entries: DataFrame, batch_id: int) -> None:
-        append_once(prepared, prepare(entries, master, mentors), batch_id)
+        append_once(prepared, prepare_against(entries, students, staff), batch_id)
 
-    return StreamJob(spark, each_batch(export, store), output, prepared.read)
+    return StreamJob(export, store, output, prepared.read)
 
 
 def audited_lines(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
     """Keep the audited sheet current.
 
     A batch writes its own lines, and again the earlier lines of just those students whose total it
-    takes over the limit or back under it.
+    takes over the limit or back under it. Lines are stored by student, so that these are quick to
+    find.
     """
     spark = sheet.sparkSession
-    audited = KeyedTable(spark, child(output, "audited"), ["line_id"])
-    students = KeyedTable(spark, child(output, "student_totals"), ["counted_student"])
+    audited = KeyedTable(spark, child(output, "audited"), ["line_id"], sorted_by=_STUDENT)
+    students = KeyedTable(spark, child(output, "student_totals"), [_STUDENT], sorted_by=_STUDENT)
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         if stored_by(audited, batch_id):
             return
         lines = audit.assess(across_cores(arrived), policy)
-        added = audit.student_totals(audit.counting_lines(arrived, policy))
-        totals = _add_to_totals(students, added, batch_id)
+        totals = _add_to_totals(students, audit.counting_lines(arrived, policy), batch_id)
         if audited.latest():
             was_over = audit.is_over_limit("earlier_ticks", policy)
             crossed = totals.where(audit.is_over_limit("student_ticks", policy) != was_over)
-            lines = lines.unionByName(stored_for(audited, crossed.select("counted_student")))
+            lines = lines.unionByName(audited.read(only_matching(crossed.select(_STUDENT))))
         concluded = audit.conclude(lines, audit.students_over_limit(totals, policy))
         audited.upsert(concluded.select(lines.columns), batch=batch_id)
 
     columns = ["line_id", *SHEET_COLUMNS]
-    writer = each_batch(sheet.select(columns), store)
-    return StreamJob(spark, writer, output, lambda: audited.read().select(columns))
+    return StreamJob(sheet.select(columns), store, output, lambda: audited.read().select(columns))
 
 
-def _add_to_totals(students: KeyedTable, added: DataFrame, batch_id: int) -> DataFrame:
+def _add_to_totals(students: KeyedTable, lines: DataFrame, batch_id: int) -> DataFrame:
     """Store and return the batch's students with `student_ticks` now and `earlier_ticks` before."""
     if not stored_by(students, batch_id):
-        stored = added.limit(0)
+        sums = lines.groupBy(_STUDENT).agg(subtotal(ticks()).alias("time"))
+        sums = sums.withColumn("is_earlier", F.lit(False))
         if students.latest():
-            added = reusable(added, "batch-totals")
-            stored = stored_for(students, added.select("counted_student"))
-        earlier = stored.selectExpr("counted_student", "student_ticks AS earlier_ticks")
-        now = F.zeroifnull("student_ticks") + F.zeroifnull("earlier_ticks")
-        totals = added.join(earlier, "counted_student", "left").withColumn("student_ticks", now)
+            sums = reusable(sums, "batch-totals")
+            stored = students.read(only_matching(sums.select(_STUDENT)))
+            sums = sums.union(stored.select(_STUDENT, "time", F.lit(True)))
+        totals = sums.groupBy(_STUDENT).agg(
+            F.struct(F.sum("time.high").alias("high"), F.sum("time.low").alias("low")).alias("time"),
+            sum_subtotals(F.col("time")).alias("student_ticks"),
+            sum_subtotals(F.when(F.col("is_earlier"), F.col("time"))).alias("earlier_ticks"),
+        )
         students.upsert(totals, batch=batch_id)
     return students.read_version(stored_by(students, batch_id))

@@ -8,14 +8,12 @@ from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from hourbook.operators.sizes import reusable
-from hourbook.operators.skew import lookup
 from hourbook.session import is_local, overridden
 from hourbook.sources.files import child
 from hourbook.sources.scratch import scratch_scope
-from hourbook.sources.tables import BatchLog, KeyedTable, Table, Version
+from hourbook.sources.tables import BatchLog, Table, Version
 
 # A month's state does not fit the executors' heaps, so it is kept on their disks by default.
 STATE_SETTINGS = {
@@ -26,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_BEFORE_FIRST_BATCH = -1
 _starting = threading.Lock()
 
 
@@ -33,39 +32,40 @@ _starting = threading.Lock()
 class StreamJob:
     """A stream that is ready to start, and a way to read what it has stored.
 
-    The checkpoint lies in `output` beside the tables, so a job made again with the same folder
-    goes on where the last one stopped.
+    `store` gets each micro-batch of the stream, in the given output `mode`, and its id. The
+    checkpoint lies in `output` beside the tables, so a job made again with the same folder goes on
+    where the last one stopped.
     """
 
-    spark: SparkSession
-    writer: DataStreamWriter
+    stream: DataFrame
+    store: Callable[[DataFrame, int], object]
     output: str
     read: Callable[[], DataFrame]
+    mode: str = "append"
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch at an interval such as "5 minutes", or else until nothing is left."""
+        spark = self.stream.sparkSession
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = self.stream.writeStream.outputMode(self.mode).foreachBatch(self._store_and_tidy)
         checkpoint = child(self.output, "checkpoint")
         # A query copies the session's settings as it starts, so they are changed only that long.
-        with _starting, overridden(self.spark, _state_settings(self.spark)):
-            return self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
-
-    def catch_up(self) -> DataFrame:
-        """Process all files that have arrived, stop, and return the stored result."""
-        self.start().awaitTermination()
-        return self.read()
-
-
-def each_batch(
-    stream: DataFrame, store: Callable[[DataFrame, int], object], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that hands each micro-batch and its id to `store`, and clears its scratch files."""
-
-    def store_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with _starting, overridden(spark, _state_settings(spark)):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+    def catch_up(self, every: str | None = None) -> DataFrame:
+        """Run as `start` does, wait for the end, and return the stored result, empty or not."""
+        self.start(every).awaitTermination()
+        try:
+            return self.read()
+        except FileNotFoundError:
+            nothing = self.stream.sparkSession.createDataFrame([], self.stream.schema).limit(0)
+            self._store_and_tidy(nothing, _BEFORE_FIRST_BATCH)
+            return self.read()
+
+    def _store_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            store(batch, batch_id)
-
-    return stream.writeStream.outputMode(mode).foreachBatch(store_and_tidy)
+            self.store(batch, batch_id)
 
 
 def stored_by(table: Table, batch_id: int) -> Version | None:
@@ -83,12 +83,6 @@ def append_once(log: BatchLog, rows: DataFrame, batch_id: int) -> DataFrame:
     return log.read_version(stored_by(log, batch_id) or log.write(rows, batch=batch_id))
 
 
-def stored_for(table: KeyedTable, wanted: DataFrame) -> DataFrame:
-    """The stored rows that agree with one of the distinct rows of `wanted` in all its columns."""
-    wanted = reusable(wanted, "batch-keys")
-    return table.read(lambda rows: lookup(rows, wanted, wanted.columns, "left_semi"))
-
-
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """The `STATE_SETTINGS` that the session leaves open."""
     settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}

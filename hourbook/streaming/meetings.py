@@ -7,13 +7,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourbook.operators.narrowing import only_matching
 from hourbook.operators.skew import spread_join
 from hourbook.policy import Policy
 from hourbook.reports.meetings import MEETING_KEY, dated_reports, held_sessions
 from hourbook.sheets.flags import student_absences
 from hourbook.sources.files import child
 from hourbook.sources.tables import BatchLog, KeyedTable, stack
-from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_by, stored_for
+from hourbook.streaming.job import StreamJob, append_once, stored_by
 
 
 def no_show_alerts(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
@@ -23,7 +24,7 @@ def no_show_alerts(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
     only the count and the first few absences are remembered.
     """
     spark = sheet.sparkSession
-    tallies = KeyedTable(spark, child(output, "absences"), ["ps_number"])
+    tallies = KeyedTable(spark, child(output, "absences"), ["ps_number"], sorted_by="ps_number")
     alerts = KeyedTable(spark, child(output, "alerts"), ["ps_number"])
     limit = policy.no_show_count_limit
 
@@ -42,7 +43,7 @@ def no_show_alerts(sheet: DataFrame, policy: Policy, output: str) -> StreamJob:
         )
 
     absences = student_absences(sheet).select("ps_number", "received_at", "line_id")
-    return StreamJob(spark, each_batch(absences, store), output, alerts.read)
+    return StreamJob(absences, store, output, alerts.read)
 
 
 def confirmed_sessions(
@@ -77,8 +78,7 @@ def confirmed_sessions(
         held_sessions(sheet).selectExpr(*shared, "true AS is_session", "line_id"),
         dated_reports(meetings).selectExpr(*shared, "false AS is_session", "team_leader"),
     ]
-    writer = each_batch(stack(sides).dropna(subset=MEETING_KEY), store)
-    return StreamJob(spark, writer, output, confirmed.read)
+    return StreamJob(stack(sides).dropna(subset=MEETING_KEY), store, output, confirmed.read)
 
 
 def _confirmations(with_sessions: DataFrame, with_reports: DataFrame, gap: int) -> DataFrame:
@@ -109,7 +109,7 @@ def _tally(absences: DataFrame, tallies: KeyedTable, keep: int) -> DataFrame:
         absences.groupBy("ps_number").agg(F.count("*").alias("no_show_count")),
     ]
     if tallies.latest():
-        stored = stored_for(tallies, absences.select("ps_number").distinct())
+        stored = tallies.read(only_matching(absences.select("ps_number").distinct()))
         parts.append(stored.select("ps_number", F.explode("earliest").alias("arrival")))
         parts.append(stored.select("ps_number", "no_show_count"))
     return (

@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.entries import counts_for_pay
-from hourbook.functions.hours import capped, in_hours, ticks, ticks_in, total
+from hourbook.functions.hours import capped, in_hours, ticks, ticks_in, total_ticks
 from hourbook.policy import Policy
 from hourbook.sheets.flags import mentor_lines, part_time_names
 from hourbook.sheets.payroll import allowances
 from hourbook.sources.files import child
+from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import KeyedTable
-from hourbook.streaming.job import StreamJob, each_batch
+from hourbook.streaming.job import StreamJob
 
 
 def overlong_days(sheet: DataFrame, mentors: DataFrame, policy: Policy, output: str) -> StreamJob:
     """Keep the days on which a part-time mentor is over the daily limit."""
     spark = sheet.sparkSession
     flagged = KeyedTable(spark, child(output, "flagged_days"), ["logged_by", "entry_date"])
+    part_timers = write_out(part_time_names(mentors), "part-time-names")
     days = (
         mentor_lines(sheet, policy)
         .withColumn("line_ticks", ticks())
@@ -26,19 +28,19 @@ def overlong_days(sheet: DataFrame, mentors: DataFrame, policy: Policy, output:
         .agg(
             F.count("*").alias("line_count"),
             F.sum("duration_minutes").alias("total_minutes"),
-            total("line_ticks").alias("total_ticks"),
-            total("line_ticks", F.col("line_ticks") > 0).alias("ceiling"),
+            total_ticks("line_ticks").alias("total_ticks"),
+            total_ticks("line_ticks", F.col("line_ticks") > 0).alias("ceiling"),
         )
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
         # Negative lines can take a flag back, but only on a day whose positive lines are too many.
         doubtful = changed.where(changed["ceiling"] > ticks_in(policy.daily_hours_limit))
-        part_time = doubtful.join(part_time_names(mentors), "logged_by", "left_semi")
+        part_time = doubtful.join(part_timers, "logged_by", "left_semi")
         is_within = F.col("total_hours") <= policy.daily_hours_limit
         flagged.upsert(in_hours(part_time.drop("ceiling")), remove=is_within)
 
-    return StreamJob(spark, each_batch(days, store, "update"), output, flagged.read)
+    return StreamJob(days, store, output, flagged.read, "update")
 
 
 def payroll_totals(sheet: DataFrame, master: DataFrame, policy: Policy, output: str) -> StreamJob:
@@ -46,14 +48,15 @@ def payroll_totals(sheet: DataFrame, master: DataFrame, policy: Policy, output:
     spark = sheet.sparkSession
     totals = KeyedTable(spark, child(output, "totals"), ["mentor"])
     worked, allowed = F.col("total_ticks"), F.col("allowed_ticks")
+    standing = write_out(allowances(master, policy), "allowances")
     balances = (
         sheet.where("logged_by IS NOT NULL")
         .groupBy(sheet["logged_by"].alias("mentor"))
         .agg(
-            total(ticks(), counts_for_pay()).alias("total_ticks"),
+            total_ticks(ticks(), counts_for_pay()).alias("total_ticks"),
             F.max("received_at").alias("last_received"),
         )
-        .join(allowances(master, policy), "mentor", "left")
+        .join(standing, "mentor", "left")
         .select(
             "mentor",
             worked,
@@ -63,5 +66,6 @@ def payroll_totals(sheet: DataFrame, master: DataFrame, policy: Policy, output:
             "last_received",
         )
     )
-    writer = each_batch(in_hours(balances), lambda changed, _: totals.upsert(changed), "update")
-    return StreamJob(spark, writer, output, totals.read)
+    return StreamJob(
+        in_hours(balances), lambda changed, _: totals.upsert(changed), output, totals.read, "update"
+    )

@@ -1,8 +1,9 @@
 """Sittings in which a mentor back-fills many days of work at once.
 
-A late entry can extend a sitting or join two, long after they seemed closed. Entries are therefore
-reduced to time slots as long as the allowed pause: all entries of a slot belong to one sitting, and
-even a login that never rests has only 48 half-hour slots a day to put in order.
+A late entry can extend a sitting or join two, long after they seemed closed. Each sitting is kept
+as one row per date that was logged in it, and a batch reads and rewrites only the sittings of its
+own loggers that come near it in time. Time is cut into slots as long as the allowed pause: all
+entries of a slot belong to one sitting, which is known by its first slot.
 """
 
 from __future__ import annotations
@@ -16,8 +17,12 @@ from hourbook.operators.sizes import reusable
 from hourbook.operators.skew import lookup
 from hourbook.sheets.preparation import clean_export
 from hourbook.sources.files import child
-from hourbook.sources.tables import BatchLog, KeyedTable
-from hourbook.streaming.job import StreamJob, append_once, each_batch, stored_for
+from hourbook.sources.scratch import write_out
+from hourbook.sources.tables import KeyedTable
+from hourbook.streaming.job import StreamJob, stored_by
+
+_SITTING = ["logged_by", "slot"]
+_SITTING_DATE = [*_SITTING, "entry_date"]
 
 
 def logging_bursts(
@@ -26,74 +31,80 @@ def logging_bursts(
     """Keep every logger's sittings; the result is those that cover at least `min_dates` dates."""
     spark = export.sparkSession
     pause = max_pause // timedelta(microseconds=1)
-    activity = BatchLog(spark, child(output, "activity"))
-    sittings = KeyedTable(spark, child(output, "sittings"), ["logged_by", "started_at"])
+    activity = KeyedTable(spark, child(output, "activity"), _SITTING_DATE, sorted_by="last_slot")
+    sittings = KeyedTable(spark, child(output, "sittings"), _SITTING)
+    is_gone = F.isnull("ended_at")
 
     def store(entries: DataFrame, batch_id: int) -> None:
-        added = append_once(activity, _slots(entries, pause), batch_id)
-        if sittings.latest():
-            stored = stored_for(sittings, added.select("logged_by").distinct())
-            changes = _revise(stored, activity.read(), added, pause)
-            sittings.upsert(changes, remove=F.isnull("ended_at"))
-        else:
-            sittings.upsert(_sittings(added, pause))
+        if not stored_by(activity, batch_id):
+            added = reusable(_slots(entries, pause), "batch-activity")
+            rows = _revised(activity, added, pause) if activity.latest() else _chained(added, pause)
+            activity.upsert(rows, remove=is_gone, batch=batch_id)
+        changed = activity.read_version(stored_by(activity, batch_id)).groupBy(*_SITTING)
+        dates = F.count("entry_date").alias("date_count")
+        sittings.upsert(changed.agg(*_span(), _entries(), dates), remove=is_gone)
+
+    def read() -> DataFrame:
+        return sittings.read().where(F.col("date_count") >= min_dates).drop("slot")
 
     entries = clean_export(export).select("logged_by", "entry_date", "received_at")
-    return StreamJob(
-        spark,
-        each_batch(entries.where("logged_by IS NOT NULL"), store),
-        output,
-        lambda: sittings.read().where(F.col("date_count") >= min_dates),
-    )
+    return StreamJob(entries.where("logged_by IS NOT NULL"), store, output, read)
 
 
 def _slots(entries: DataFrame, pause: int) -> DataFrame:
     """The entries of each logger, time slot and date text, summed up."""
-    slot = F.floor(F.unix_micros("received_at") / pause)
-    return entries.groupBy("logged_by", slot.alias("slot"), "entry_date").agg(
+    return entries.groupBy("logged_by", _slot("received_at", pause).alias("slot"), "entry_date").agg(
         F.min("received_at").alias("started_at"),
         F.max("received_at").alias("ended_at"),
         F.count("*").alias("entry_count"),
     )
 
 
-def _sittings(activity: DataFrame, pause: int) -> DataFrame:
-    """Chain a logger's slots into sittings wherever no longer pause lies between them."""
+def _chained(activity: DataFrame, pause: int) -> DataFrame:
+    """Join a logger's slots and earlier sittings wherever no longer pause lies between them."""
     in_order = Window.partitionBy("logged_by").orderBy("slot")
-    rest = F.unix_micros("started_at") - F.unix_micros(F.lag("ended_at").over(in_order))
-    numbered = (
-        activity.groupBy("logged_by", "slot")
+    last_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    follows_on = F.unix_micros("started_at") - F.unix_micros(last_before) <= pause
+    last_slot = F.max(_slot("ended_at", pause)).over(Window.partitionBy("logged_by", "first_slot"))
+    sitting_of = (
+        activity.groupBy(*_SITTING)
         .agg(*_span())
-        .withColumn("follows_rest", rest > pause)
-        .select("logged_by", "slot", F.count_if("follows_rest").over(in_order).alias("sitting"))
+        .withColumn("opening", F.when(follows_on, None).otherwise(F.col("slot")))
+        .withColumn("first_slot", F.max("opening").over(in_order))
+        .select(*_SITTING, "first_slot", last_slot.alias("last_slot"))
     )
     return (
-        lookup(activity, numbered, ["logged_by", "slot"], "inner")
-        .groupBy("logged_by", "sitting")
-        .agg(
-            *_span(),
-            F.sum("entry_count").alias("entry_count"),
-            F.count_distinct("entry_date").alias("date_count"),
-        )
-        .drop("sitting")
+        lookup(activity, sitting_of, _SITTING, "inner")
+        .groupBy("logged_by", F.col("first_slot").alias("slot"), "entry_date", "last_slot")
+        .agg(*_span(), _entries())
     )
 
 
-def _revise(stored: DataFrame, activity: DataFrame, added: DataFrame, pause: int) -> DataFrame:
-    """The sittings from the first that new activity touches on; without `ended_at`, those gone."""
-    first_added = added.groupBy("logged_by").agg(F.min("started_at").alias("since"))
-    reopened = (
-        stored.join(first_added, "logged_by")
-        .where(F.unix_micros("since") - F.unix_micros("ended_at") <= pause)
-        .select("logged_by", "started_at")
-    )
-    reopened = reusable(reopened, "reopened-sittings")
-    starts = first_added.union(reopened).groupBy("logged_by").agg(F.min("since").alias("since"))
-    recent = lookup(activity, starts, ["logged_by"], "inner").where("started_at >= since")
-    revised = reusable(_sittings(reusable(recent, "recent-activity"), pause), "revised-sittings")
-    gone = reopened.join(revised, ["logged_by", "started_at"], "left_anti")
-    return revised.unionByName(gone, allowMissingColumns=True)
+def _revised(activity: KeyedTable, added: DataFrame, pause: int) -> DataFrame:
+    """The rows of the sittings that new activity makes or touches; without `ended_at`, those gone."""
+    reach = [(F.min("slot") - 1).alias("since"), (F.max("slot") + 1).alias("until")]
+    by_logger = reusable(added.groupBy("logged_by").agg(*reach), "batch-loggers")
+    since, until = added.agg(*reach).first()
+
+    def within_reach(rows: DataFrame) -> DataFrame:
+        # As literals, the batch's bounds let the scan skip the files of all other times.
+        recent = rows.where((rows["last_slot"] >= since) & (rows["slot"] <= until))
+        own = lookup(recent, by_logger, ["logged_by"], "inner")
+        return own.where("last_slot >= since AND slot <= until").select(rows.columns)
+
+    reopened = write_out(activity.read(within_reach), "reopened-sittings")
+    revised = reusable(_chained(added.union(reopened.select(added.columns)), pause), "sittings")
+    gone = reopened.join(revised.select(_SITTING).distinct(), _SITTING, "left_anti")
+    return revised.unionByName(gone.select(*_SITTING_DATE, "last_slot"), allowMissingColumns=True)
+
+
+def _slot(moment: str, pause: int) -> Column:
+    return F.floor(F.unix_micros(moment) / pause)
 
 
 def _span() -> list[Column]:
     return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
+
+
+def _entries() -> Column:
+    return F.sum("entry_count").alias("entry_count")

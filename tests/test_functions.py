@@ -7,11 +7,10 @@ from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from hourbook import Policy
 from hourbook.functions.dates import is_date_like, leading_day, utc_day, week_start
-from hourbook.functions.hours import as_hours, capped, ticks
+from hourbook.functions.hours import as_hours, capped, sum_ticks, ticks
 from hourbook.functions.numbers import leading_decimal, leading_integer
 from hourbook.functions.text import (
     ascii_lower,
@@ -109,10 +108,12 @@ def test_ticks_follow_the_number_as_written(spark):
 
 def test_hours_add_exactly_and_absurd_ones_do_not_fail(spark):
     def added(hours):
-        return columns(spark, hours=hours).agg(as_hours(F.sum(ticks("hours")))).first()[0]
+        return columns(spark, hours=hours).agg(as_hours(sum_ticks(ticks("hours")))).first()[0]
 
     assert added([0.1] * 35) == 3.5
     assert added([1e10, 0.0001, -1e10]) == 0.0001
+    assert added([1e13, 3.5001, -1e13]) == 3.5001
+    assert added([float("inf"), 1.0]) == float("inf")
     assert added([1e300, 1.0]) == pytest.approx(1e300)
 
 

@@ -137,3 +137,13 @@ def test_a_resumed_close_sees_an_edit_to_any_part_of_an_upload(spark, hostile_di
     assert hours_paid() == [(1.0,)]
     write_part(1, "9.5")
     assert hours_paid() == [(10.0,)]
+
+
+def test_titles_and_headers_name_the_limits_of_the_policy(spark, hostile_dir, tmp_path):
+    jobs = Jobs(spark, Policy(hours_per_student=3, daily_hours_limit=7.5, no_show_count_limit=4))
+    sheet, lists = f"{hostile_dir}/entry_sheet.parquet", list(uploads_in(hostile_dir).values())[1:]
+    flags = jobs.flags(sheet, lists[1], tmp_path)
+    titles = [Path(each.path).name for each in flags]
+    assert titles == ["PT Mentors time > 7.5 hours", "No Show Entries > 4"]
+    payroll, _ = jobs.payroll(sheet, *lists, tmp_path)
+    assert "Standard Hour / Student (3 hours)" in spark.read.parquet(payroll.latest().path).columns

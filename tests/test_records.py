@@ -13,7 +13,8 @@ from hourbook.records.months import MonthlyHours
 from hourbook.records.register import StudentRegister
 from hourbook.records.revisions import reaudit
 from hourbook.sources.folder import DataFolder
-from hourbook.sources.layouts import CORRECTIONS
+from hourbook.sources.layouts import CORRECTIONS, EXPORT
+from hourbook.sources.uploads import UploadError
 from tests.support import Stopped, assert_same_rows, at, frame, run_sql, sheet, stopping_at, tuples
 
 
@@ -38,6 +39,42 @@ def test_each_delivery_is_loaded_once_in_any_order(spark, data, tmp_path):
     assert "work_day=2025-06-03" in os.listdir(store.table.latest().path)
 
 
+def test_a_week_that_was_loaded_in_part_is_made_whole(spark, tmp_path):
+    def load(*entries):
+        rows = [{"entry_label": label, "received_at": at(day)} for label, day in entries]
+        dated = [{**row, "entry_date": f"{row['received_at']:%Y-%m-%d}"} for row in rows]
+        return store.load_by_week(frame(spark, EXPORT, dated))
+
+    def labels(days=None):
+        return "".join(label for (label,) in tuples(store.read(days).select("entry_label")))
+
+    store = ExportStore(spark, tmp_path / "entries")
+    assert labels() == ""
+    half, rest = [("a", 2), ("b", 3)], [("b", 3), ("c", 6)]
+    assert load(*half) == ["2025-06-02"]
+    assert load(*rest, *half, ("d", 9)) == ["2025-06-02", "2025-06-09"]
+    assert load(*half, *rest) == load(("a", 2)) == []
+    with pytest.raises(UploadError, match="2025-06-02 has lost or changed"):
+        load(("edited", 2), ("b", 3), *rest)
+    assert (labels(), labels([at(3).date(), at(20).date()])) == ("abbcd", "bb")
+
+
+def test_a_delivery_of_corrections_writes_only_its_own_lines(spark, tmp_path):
+    def merge(number, line_id, minutes):
+        stored.merge(frame(spark, CORRECTIONS, [(number, line_id, False, None, minutes, None, at(9))]))
+        tables = (stored.lines, stored.unmatched)
+        return [tuples(table.read_version(table.latest()).select("line_id")) for table in tables]
+
+    stored = CorrectedSheet(spark, tmp_path)
+    stored.store(sheet(spark, {}, {}))
+    assert merge(1, 3, 30) == [[], [(3,)]]
+    assert merge(2, 1, 10) == [[(1,)], []]
+    stored.store(sheet(spark, {}, {}, {}))
+    assert merge(3, 2, 20) == [[(1,), (2,), (3,)], []]
+    assert tuples(stored.read().select("duration_minutes")) == [(10,), (20,), (30,)]
+    assert stored.unmatched.read().isEmpty()
+
+
 def test_rebuilding_months_replaces_only_those(spark, tmp_path):
     def rebuilt(dates, months=None):
         hours.rebuild(sheet(spark, *({"entry_date": day} for day in dates)), months)

@@ -15,6 +15,7 @@ from hourbook.definitions import definition
 from hourbook.sources.arrivals import read_arrivals
 from hourbook.sources.folder import DataFolder
 from hourbook.sources.layouts import EXPORT, MEETINGS, MENTORS, SHEET
+from hourbook.sources.tables import Table
 from hourbook.streaming.entries import audited_lines, distinct_entries, prepared_entries
 from hourbook.streaming.meetings import confirmed_sessions, no_show_alerts
 from hourbook.streaming.mentors import overlong_days, payroll_totals
@@ -90,6 +91,15 @@ def test_shuffled_batches_and_replays_give_the_batch_result(spark, hostile_dir,
     assert_same_rows(catch_up(), expected)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_stream_without_any_file_has_an_empty_result(spark, hostile_dir, empty_dir, tmp_path, name):
+    make_job, streamed, standing, _ = STREAMS[name]
+    data = DataFolder(spark, hostile_dir)
+    streams = [Landing(spark, tmp_path, layout).stream() for layout in streamed]
+    job = make_job(*streams, *(getattr(data, each) for each in standing), str(tmp_path / "out"))
+    assert_same_rows(job.catch_up(), run_sql(definition(name), empty_dir))
+
+
 def test_earlier_remarks_follow_the_students_total(spark, tmp_path):
     landing = Landing(spark, tmp_path, SHEET)
 
@@ -129,6 +139,20 @@ def test_a_late_entry_joins_two_sittings(spark, tmp_path):
     later = ("Mia", at(3, 13), at(3, 13, 4), 5, 5)
     assert bursts_after(0, 60, 61, 62, 63, 64, 95) == [later]
     assert bursts_after(30) == [("Mia", at(3, 12), at(3, 13, 4), 7, 7)]
+    assert bursts_after(31, 94) == [("Mia", at(3, 12), at(3, 13, 35), 10, 10)]
+
+    bursts_after(600)
+    activity = Table(spark, tmp_path / "out" / "activity")
+    assert activity.read_version(activity.latest()).count() == 1
+
+
+def test_a_broken_csv_file_stops_a_stream_by_name(spark, tmp_path):
+    landing = Landing(spark, tmp_path, EXPORT)
+    header = ",".join(field.header for field in EXPORT.fields)
+    # The label's quote is left open on purpose.
+    (landing.folder / "spoilt.csv").write_text(f'{header}\nAda,Ash,"essay,,30,0.5,,Mia,{at(3)}\n')
+    with pytest.raises(StreamingQueryException, match="spoilt.csv: unclosed quote"):
+        distinct_entries(landing.stream(), str(tmp_path / "out")).catch_up()
 
 
 def test_a_running_stream_takes_up_csv_files_as_they_land(spark, tmp_path):

@@ -4,12 +4,21 @@ from __future__ import annotations
 
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from hourbook.operators.narrowing import only_matching
 from hourbook.sources.files import Files
-from hourbook.sources.scratch import SHARED_FOLDER_SETTING, new_folder, scratch_scope, write_out
+from hourbook.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    Passes,
+    new_folder,
+    scratch_scope,
+    write_out,
+    write_result,
+)
 from hourbook.sources.tables import BatchLog, KeyedTable, Table
 from tests.support import Stopped, columns, stopping_at, tuples
 
@@ -64,6 +73,48 @@ def test_upserts_replace_and_remove_keys_across_a_rewrite(spark, tmp_path):
         assert len(table.live_versions()) <= 3
 
 
+def test_many_small_upserts_write_a_small_multiple_of_the_table(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], sorted_by="key")
+    table.upsert(columns(spark, key=range(-1_000, 0), n=[1] * 1_000).coalesce(1))
+    for batch in range(45):
+        keys = [-1 - batch, *range(10 * batch, 10 * batch + 10)]
+        changes = columns(spark, key=keys, n=[0, *[1] * 10]).coalesce(1)
+        table.upsert(changes, remove=F.col("n") == 0)
+        assert len(table.live_versions()) <= 16
+
+    assert tuples(table.read().select("key")) == list(zip([*range(-1_000, -45), *range(450)]))
+    assert table.live_versions()[-1].number == 1
+    written = sum(pq.read_metadata(part).num_rows for part in tmp_path.rglob("*.parquet"))
+    assert written <= 1_000 + 2 * 45 * 11
+
+
+@pytest.mark.parametrize(("keys", "pushed"), [(3, "In(key"), (300, "LessThanOrEqual(key,598)")])
+def test_wanted_keys_reach_the_scan(spark, tmp_path, capsys, keys, pushed):
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.upsert(columns(spark, key=range(1_000), n=[1] * 1_000))
+    table.upsert(columns(spark, key=[2, 3], n=[2, 2]))
+    wanted = range(0, 2 * keys, 2)
+    found = table.read(only_matching(columns(spark, key=wanted)))
+    assert tuples(found) == [(key, 1 + (key == 2)) for key in wanted]
+    found.explain("formatted")
+    assert pushed in capsys.readouterr().out
+
+
+def test_only_the_last_pass_and_a_computed_result_stay_on_disk(spark):
+    passes = Passes(spark.range(1), "counting")
+    first = passes.advance(lambda rows: rows.selectExpr("id + 1 AS id")).inputFiles()
+    passes.advance(lambda rows: rows.selectExpr("id + 1 AS id"))
+    on_the_way = []
+
+    def compute():
+        on_the_way.append(write_out(passes.state, "on-the-way"))
+        return on_the_way[0]
+
+    result = write_result(spark, compute, "result")
+    assert not any(map(Files(spark).exists, first + on_the_way[0].inputFiles()))
+    assert tuples(result) == tuples(passes.state) == [(2,)]
+
+
 def test_a_scratch_scope_removes_only_what_was_made_in_it(spark):
     kept = write_out(spark.range(1), "kept")
     with scratch_scope(spark):
