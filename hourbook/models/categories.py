@@ -17,6 +17,7 @@ from hourbook.models.features import (
     with_terms,
 )
 from hourbook.models.store import ModelStore
+from hourbook.operators.sizes import across_cores
 from hourbook.sources.scratch import scratch_scope, write_out
 
 _ITERATIONS = 20
@@ -64,7 +65,7 @@ def learn_categories(sheet: DataFrame, held_out_from: date, store: ModelStore) -
     inputs = ("entry_label", "ps_number", "duration_minutes", "duration_hours", "category")
     lines = sheet.select("line_id", is_held_out(held_out_from).alias("held_out"), *inputs)
     train(lines.where("NOT held_out"), store)
-    proposals = predict(lines, store).select(
+    proposals = predict(across_cores(lines, ["line_id"]), store).select(
         "line_id", "held_out", given_category().alias("given_category"), "predicted_category"
     )
     store.report(

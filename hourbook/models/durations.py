@@ -21,6 +21,7 @@ from hourbook.models.features import (
     with_terms,
 )
 from hourbook.models.store import ModelStore
+from hourbook.operators.sizes import across_cores
 from hourbook.operators.skew import lookup
 from hourbook.sources.scratch import scratch_scope, write_out
 
@@ -75,7 +76,7 @@ def predict(sheet: DataFrame, store: ModelStore) -> DataFrame:
 
 def expected_minutes(sheet: DataFrame, held_out_from: date, store: ModelStore) -> DataFrame:
     """Train on the earlier lines, propose a duration for all, and report the error on the later."""
-    lines = sheet.select(
+    lines = across_cores(sheet, ["line_id"]).select(
         "line_id",
         is_held_out(held_out_from).alias("held_out"),
         is_plausible().alias("plausible"),

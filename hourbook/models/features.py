@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from hourbook.functions.dates import utc_midnight
 from hourbook.functions.entries import is_student_line
 from hourbook.functions.text import ascii_lower
-from hourbook.operators.skew import lookup
-from hourbook.sources.scratch import write_out
 
 # Terms are hashed, so a model does not grow with the vocabulary.
 _FEATURES = 2**14
@@ -51,9 +49,8 @@ def with_features(rows: DataFrame) -> DataFrame:
 
 
 def with_prediction(lines: DataFrame, model: Model) -> DataFrame:
-    """Add the model's `prediction`. Labels repeat, so each distinct `input` is scored once."""
-    scored = model.transform(with_features(with_terms(lines.select("input").distinct())))
-    return lookup(lines, write_out(scored.select("input", "prediction"), "predictions"), ["input"])
+    """Add the model's `prediction` for each line's `input`, without moving any line."""
+    return model.transform(with_features(with_terms(lines))).select(*lines.columns, "prediction")
 
 
 def is_held_out(first_day: date) -> Column:

@@ -90,32 +90,51 @@ def _wordings(export: DataFrame) -> DataFrame:
             is_recognised("entry_label").alias("is_known"),
         )
         .agg(*(F.sum(name).alias(name) for name in measures))
-        .withColumn("wording_id", F.xxhash64("wording", "is_known"))
+        .withColumn("wording_id", F.struct("wording", "is_known"))
     )
 
 
 def _best_themes(wordings: DataFrame, themes: DataFrame) -> DataFrame:
-    """For each `wording_id` that fits a theme, the `theme_id` it fits best, or the commonest."""
-    triples = F.expr("array_distinct(regexp_extract_all(' ' || wording || ' ', '(?=(...))'))")
-    of_wordings = wordings.select("wording_id", F.explode(triples).alias("triple"))
-    of_themes = themes.withColumn("triples", triples).selectExpr(
-        "wording_id AS theme_id", "entries", "size(triples) AS size", "explode(triples) AS triple"
-    )
+    """For each `wording_id` that fits a theme, the `theme_id` it fits best, or the commonest.
+
+    A wording that has enough of a theme's triples must have one of its rarest, so only those are
+    joined, and the pairs that they bring together are then compared in full.
+    """
+    of_wordings = wordings.select("wording_id", F.explode(_triples("wording")).alias("triple"))
+    rarest = write_out(_rarest_triples(themes, of_wordings), "rarest-triples")
+    pairs = spread_join(of_wordings, rarest, ["triple"], "inner").drop("triple").distinct()
+    shared = F.array_intersect(_triples("wording_id.wording"), _triples("theme_id.wording"))
+    merit = "(shared / size, entries, xxhash64(theme_id), theme_id)"
+    # The generator keeps Spark from copying the comparison into each test that reads it.
     return (
-        spread_join(of_wordings, of_themes, ["triple"], "inner")
-        .groupBy("wording_id", "theme_id", "entries", "size")
-        .agg(F.expr("count(*) AS shared"), F.expr("count(*) / size AS fit"))
-        .where(f"fit >= {_MIN_FIT} AND shared >= least(size, {_MIN_SHARED})")
+        pairs.select("*", F.explode(F.array(F.size(shared))).alias("shared"))
+        .where(f"shared / size >= {_MIN_FIT} AND shared >= least(size, {_MIN_SHARED})")
         .groupBy("wording_id")
-        .agg(F.expr("max_by(theme_id, (fit, entries, theme_id)) AS theme_id"))
+        .agg(F.expr(f"max_by(theme_id, {merit}) AS theme_id"))
+    )
+
+
+def _rarest_triples(themes: DataFrame, of_wordings: DataFrame) -> DataFrame:
+    """One more triple of each theme than a fitting wording can lack, the least used first."""
+    of_themes = themes.withColumn("triples", _triples("wording")).selectExpr(
+        "wording_id AS theme_id", "entries", "size(triples) AS size", "explode(triples) AS triple"
     )
+    place = F.row_number().over(Window.partitionBy("theme_id").orderBy("count", "triple"))
+    uses = of_wordings.groupBy("triple").count()
+    ranked = of_themes.join(uses, "triple").withColumn("place", place)
+    return ranked.where(f"place <= size - floor(size * {_MIN_FIT}) + 1").select(of_themes.columns)
+
+
+def _triples(wording: str) -> Column:
+    return F.expr(f"array_distinct(regexp_extract_all(' ' || {wording} || ' ', '(?=(...))'))")
 
 
 def _describe(members: DataFrame) -> DataFrame:
     theme = F.struct("theme", "has_near_rule").alias("of")
     commonest = Window.partitionBy("theme", "has_near_rule").orderBy(F.desc("entries"), "wording")
     examples = (
-        members.withColumn("place", F.row_number().over(commonest))
+        members.where("wording != ''")
+        .withColumn("place", F.row_number().over(commonest))
         .where(F.col("place") <= _EXAMPLES)
         .groupBy(theme)
         .agg(F.expr("listagg(wording, ' | ') WITHIN GROUP (ORDER BY place) AS typical_wording"))
@@ -126,4 +145,4 @@ def _describe(members: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(minutes), sum(timed_entries)) AS mean_minutes"),
         F.expr("sum(office_entries) / sum(entries) AS office_share"),
     )
-    return sizes.join(examples, "of").selectExpr("of.*", "* EXCEPT (of)")
+    return sizes.join(examples, "of", "left").selectExpr("of.*", "* EXCEPT (of)")

@@ -7,7 +7,7 @@ parts taken out is a signature, and only names that share one are compared.
 Where many known names share a signature, say a common surname, they are not all compared. The
 same scheme is applied again to the parts that were taken out, until few names are left together
 or they differ in two characters only. No pair is missed, and texts of any length have a fixed
-number of signatures at each level.
+number of signatures at each level. A signature that many typed names share is salted.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.edits import MAX_DISTANCE, may_be_close, with_distance
-from hourbook.operators.sizes import core_count, reusable
+from hourbook.operators.sizes import ahead_of_growth, reusable
+from hourbook.operators.skew import salted_join
 from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 
@@ -96,7 +97,7 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     span_a = "substr(rest, a_start + 1, a_end - a_start)"
     span_b = "substr(rest, b_start + 1, b_end - b_start)"
     return (
-        names.repartition(core_count(names), F.xxhash64("name"))
+        ahead_of_growth(names, len(cuts), F.xxhash64("name"))
         .selectExpr("*", "length(rest) AS own_length")
         .selectExpr("*", f"inline(array({cut_rows})) AS ({', '.join(_Cut._fields)})")
         .selectExpr("*", "own_length - a_growth - b_growth AS known_length")
@@ -131,4 +132,5 @@ def _crowded(known: DataFrame, crowd: int) -> DataFrame:
 def _sharing_a_signature(typed: DataFrame, known: DataFrame) -> DataFrame:
     # Spark's size estimates ignore the rows that `inline` adds, so it must not choose a broadcast.
     known = known.selectExpr("signature", "name AS known").hint("merge")
-    return typed.selectExpr("signature", "name AS typed").join(known, "signature").drop("signature")
+    typed = typed.selectExpr("signature", "name AS typed")
+    return salted_join(typed, known, ["signature"]).drop("signature")

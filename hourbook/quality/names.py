@@ -30,18 +30,21 @@ def unmatched_students(export: DataFrame, master: DataFrame) -> DataFrame:
 
 def suggest_student_matches(export: DataFrame, master: DataFrame) -> DataFrame:
     """For each unmatched name, the nearest listed name within two edits and how many tie."""
-    unmatched = _unmatched_entries(export, master).select("name_key").dropna().distinct()
-    unmatched = write_out(unmatched, "unmatched-names")
     roster = student_roster(master).where("name_key IS NOT NULL")
+    ids = reusable(roster.groupBy("name_key").agg(F.min("ps_number")), "listed-names")
+    typed = _student_entries(export).select("name_key").dropna().distinct()
+    # Spark would move an anti join below the aggregate, and so shuffle every entry.
+    listed = typed.join(ids.selectExpr("name_key", "true AS is_listed"), "name_key", "left")
+    unmatched = write_out(listed.where("is_listed IS NULL").select("name_key"), "unmatched-names")
     by_distance = (
-        close_pairs(unmatched, roster.select("name_key").distinct())
+        close_pairs(unmatched, ids.select("name_key"))
         .groupBy("typed", "distance")
         .agg(F.min("known").alias("suggested_name"), F.count("*").alias("tied_names"))
     )
     nearest = by_distance.groupBy(by_distance["typed"].alias("name_key")).agg(
         F.min(F.struct("distance", "suggested_name", "tied_names")).alias("nearest")
     )
-    ids = roster.groupBy("name_key").agg(F.min("ps_number")).toDF("suggested_name", "student_id")
+    ids = ids.toDF("suggested_name", "student_id")
     suggested = reusable(nearest.select("name_key", "nearest.*"), "suggested-names")
     return unmatched.join(lookup(suggested, ids, ["suggested_name"]), "name_key", "left").select(
         "name_key",
@@ -110,11 +113,14 @@ def student_identity_clusters(master: DataFrame, prior_master: DataFrame) -> Dat
     )
 
 
-def _unmatched_entries(export: DataFrame, master: DataFrame) -> DataFrame:
+def _student_entries(export: DataFrame) -> DataFrame:
     entries = clean_export(export).where(~is_office_work("student_full_name").eqNullSafe(True))
-    keyed = entries.select(_name_key("student_full_name"), "logged_by", "received_at")
+    return entries.select(_name_key("student_full_name"), "logged_by", "received_at")
+
+
+def _unmatched_entries(export: DataFrame, master: DataFrame) -> DataFrame:
     listed_names = student_roster(master).select("name_key").distinct()
-    return lookup(keyed, listed_names, ["name_key"], "left_anti")
+    return lookup(_student_entries(export), listed_names, ["name_key"], "left_anti")
 
 
 def _fanout(entries: DataFrame, name: str, roster: DataFrame, value: str) -> DataFrame:

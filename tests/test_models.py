@@ -229,6 +229,12 @@ def test_themes_gather_topics_and_typos_around_a_stock_phrase(spark):
     assert huddle.typical_wording == "team huddle | team huddle ps0"
 
 
+def test_labels_without_words_are_counted_but_are_no_example(spark):
+    rows = [{"entry_label": label} for label in ("???", "!", "zzz")]
+    found = themes.label_themes(frame(spark, EXPORT, rows))
+    assert tuples(found.select("theme", "entry_count", "typical_wording")) == [(None, 3, "zzz")]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -6,12 +6,16 @@ import re
 
 import pytest
 
+from hourbook.models import categories, durations
 from hourbook.models.features import is_held_out
+from hourbook.models.store import ModelStore
+from hourbook.operators.sizes import across_cores
 from hourbook.quality import lines, side_effects
 from hourbook.reports import managers, pay, workload
 from hourbook.session import overridden
 from hourbook.sheets import audit, flags, payroll, preparation, students
 from hourbook.sources.folder import DataFolder
+from tests.support import data_dir
 
 JOBS = {
     "prepare": lambda data: preparation.prepare(data.export, data.master, data.mentors),
@@ -84,3 +88,19 @@ def test_the_audit_does_not_shuffle_lines_when_few_students_are_over(data, plan_
 def test_a_large_team_is_cut_to_its_top_before_the_shuffle(data, plan_of):
     top = pay.top_overruns(data.sheet, data.master, data.mentors, data.policy)
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan_of(top, "simple"))
+
+
+def test_scoring_moves_no_line_by_its_label(spark, data, plan_of, tmp_path, as_if_large):
+    for model in (categories, durations):
+        store = ModelStore(spark, tmp_path / model.__name__)
+        model.train(data.sheet, store)
+        plan = plan_of(model.predict(data.sheet, store), "simple")
+        assert set(re.findall(r"hashpartitioning\((\w+)", plan)) <= {"logged_by"}
+
+
+def test_an_input_is_dealt_out_only_if_it_has_too_few_parts(spark, tmp_path, as_if_large):
+    one_file = DataFolder(spark, data_dir("sf0.1")).export
+    assert across_cores(one_file).rdd.getNumPartitions() > 2
+    one_file.repartition(8).write.parquet(str(tmp_path / "parts"))
+    many_files = spark.read.parquet(str(tmp_path / "parts"))
+    assert across_cores(many_files) is many_files
