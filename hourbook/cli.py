@@ -16,10 +16,12 @@ from hourbook.models.store import ModelStore
 from hourbook.plans.close import close_month
 from hourbook.plans.controls import totals_of_close
 from hourbook.plans.jobs import Jobs
+from hourbook.plans.publishing import FINAL_SHEET, current_path, publish_audit
 from hourbook.policy import Policy
 from hourbook.quality.uploads import validate
 from hourbook.records.corrections import CorrectedSheet
 from hourbook.records.deliveries import ExportStore
+from hourbook.records.intake import Intake
 from hourbook.records.months import MonthlyHours
 from hourbook.records.register import StudentRegister
 from hourbook.session import open_session
@@ -41,9 +43,10 @@ _PATH_HELP = {
     "meetings": "the meeting reports",
     "extra-hours": "the requests for extra hours",
     "corrections": "a delivery of corrections",
+    "uploads": "a folder with a folder of CSV files for each upload",
     "model": "the folder that the model was trained into",
     "data": "a folder with the month's tables under their standard names",
-    "output": "the folder to write to",
+    "output": "the folder of the results",
 }
 _MODELS = {"category": categories, "duration": durations}
 _STREAMS: dict[str, Callable[[DataFolder, str], StreamJob]] = {
@@ -69,7 +72,7 @@ _STREAMS: dict[str, Callable[[DataFolder, str], StreamJob]] = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a command; returns the exit status, which is 1 if an upload is at fault."""
+    """Run a command; returns the exit status, which is 1 if an input is at fault."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("hourbook").setLevel(logging.INFO)
@@ -77,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with scratch_scope(spark):
             tables = options.run(spark, options)
-    except UploadError as error:
+    except (UploadError, FileNotFoundError) as error:
         print(f"hourbook: {error}", file=sys.stderr)
         return 1
     for version in filter(None, map(Table.latest, tables)):
@@ -117,6 +120,26 @@ def _close(spark: SparkSession, options: Namespace) -> Sequence[Table]:
     return [*month, totals]
 
 
+def _publish(spark: SparkSession, options: Namespace) -> Sequence[Table]:
+    """Audit a working sheet, with any corrections, and publish it as the final sheet."""
+    sheet, policy = read_upload(spark, options.sheet, SHEET), _jobs(spark, options).policy
+    fixes = read_upload(spark, options.corrections, CORRECTIONS) if options.corrections else None
+    return [publish_audit(sheet, policy, options.output, fixes, options.format)]
+
+
+def _current(spark: SparkSession, options: Namespace) -> Sequence[Table]:
+    """Print where the current edition of a sheet lies."""
+    print(current_path(spark, options.output, options.name))
+    return []
+
+
+def _intake(spark: SparkSession, options: Namespace) -> Sequence[Table]:
+    """Store the sound ones of many CSV exports, and report the broken files of the others."""
+    intake = Intake(spark, options.output)
+    intake.take_in(options.uploads)
+    return [intake.entries, intake.faults, intake.outcomes]
+
+
 def _validate(spark: SparkSession, options: Namespace) -> Sequence[Table]:
     """Part an export into accepted and quarantined rows."""
     return validate(read_upload(spark, options.export, EXPORT), options.output)
@@ -224,6 +247,13 @@ def _parser() -> argparse.ArgumentParser:
     command(_flags, "sheet", "mentors", parent=judged)
     command(_payroll, "sheet", *lists, parent=judged)
     command(_close, "export", *lists, parent=judged)
+    command(_publish, "sheet", parent=judged).add_argument(
+        "--corrections", metavar="PATH", help="all corrections so far"
+    )
+    command(_current).add_argument(
+        "name", nargs="?", default=FINAL_SHEET, help='a sheet below it, such as "payroll/Summary"'
+    )
+    command(_intake, "uploads")
     command(_validate, "export")
     command(_load, "export").add_argument(
         "--delivery", help="the delivery's name; without it, each week of the export is one"

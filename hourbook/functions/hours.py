@@ -57,6 +57,11 @@ def subtotal(tick_counts: Column | str, where: Column | None = None) -> Column:
     return F.struct(F.sum(high).alias("high"), F.sum(low).alias("low"))
 
 
+def merge_subtotals(subtotals: Column) -> Column:
+    """Aggregate: one `subtotal` for several."""
+    return F.struct(*(F.sum(subtotals[part]).alias(part) for part in ("high", "low")))
+
+
 def sum_subtotals(subtotals: Column) -> Column:
     """Aggregate: the ticks in some `subtotal`s; null without any."""
     return F.sum(subtotals["high"]) + F.sum(subtotals["low"])

@@ -51,7 +51,7 @@ def totals_of_trial_close(
     """
     prepared = preparation.prepare(export, master, mentors)
     layout = layouts.SHEET.only(*layouts.SHEET_COLUMNS)
-    handed_over = conform(prepared, layout, dict(prepared.dtypes))
+    handed_over = conform(prepared, layout)
     settled = audit.settle_billing(handed_over, policy)
     settled = settled.withColumn("is_kept", rules.screening_outcome(policy) == rules.KEPT)
     lines = write_out(settled.drop("student_full_name", "category", "audit_remark"), "trial-close")

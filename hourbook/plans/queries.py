@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.plans import close, controls, jobs
+from hourbook.plans import close, controls, jobs, publishing
 from hourbook.plans.jobs import Jobs, Recipe
 from hourbook.policy import Policy
 from hourbook.sources import layouts
+from hourbook.sources.files import literal_path
 from hourbook.sources.folder import DataFolder
 from hourbook.sources.scratch import new_folder
 
@@ -80,6 +81,15 @@ def close_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_final_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final sheet as another tool finds it, once it has been reissued with the corrections."""
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "published")
+    publishing.publish_audit(data.sheet, data.policy, output)
+    publishing.publish_audit(data.sheet, data.policy, output, data.corrections)
+    current = spark.read.parquet(literal_path(publishing.current_path(spark, output)))
+    return current.withColumnsRenamed({each.header: each.name for each in layouts.SHEET.fields})
+
+
 def _sheet(data: DataFolder, recipe: Recipe, policy: Policy) -> DataFrame:
     paths = {role: data.path(layout) for role, layout in recipe.inputs.items()}
     [sheet] = Jobs(data.spark, policy).make([recipe], new_folder(data.spark, "sheets"), **paths)

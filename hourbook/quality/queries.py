@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.quality import labels, lines, names, side_effects, uploads
+from hourbook.quality import bookings, labels, lines, names, side_effects, uploads
 from hourbook.sheets.payroll import mentor_payroll
 from hourbook.sources import layouts
 from hourbook.sources.folder import DataFolder
@@ -50,6 +50,18 @@ def suggest_student_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.suggest_student_matches(data.export, data.master)
 
 
+def resolve_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The student whom a mentor meant by a name that several ids share."""
+    data = DataFolder(spark, data_dir)
+    return bookings.resolve_namesakes(data.export, data.master, data.prior_master)
+
+
+def rebook_admin_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Student work in the administrative profile, traced to the student whom its label cites."""
+    data = DataFolder(spark, data_dir)
+    return bookings.rebook_admin_lines(data.sheet, data.master, data.policy)
+
+
 def logger_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each logger's name matches the staff list."""
     data = DataFolder(spark, data_dir)

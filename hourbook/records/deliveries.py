@@ -110,7 +110,7 @@ class ExportStore:
         )
         gone = stored.exceptAll(offered).join(spans, "delivery")
         if lost := gone.where("received_at BETWEEN since AND until").first():
-            raise UploadError(f"delivery {lost.delivery} has lost or changed entries since its load")
+            raise UploadError(f"delivery {lost.delivery} has lost or changed stored entries")
         return offered.exceptAll(stored)
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

@@ -114,7 +114,8 @@ def hours_under_each_manager(sheet: DataFrame, mentors: DataFrame) -> DataFrame:
     links = _manager_links(mentors)
     logged = sheet.groupBy("logged_by").agg(subtotal(ticks())).toDF("node", "time")
     parts = (f"zeroifnull(time.{part}) AS {part}" for part in ("high", "low"))
-    weighted = links.join(logged, "node", "left").selectExpr("node", "parent", "1L AS staff", *parts)
+    people = links.join(logged, "node", "left")
+    weighted = people.selectExpr("node", "parent", "1L AS staff", *parts)
     below = totals_below(weighted, ["staff", "high", "low"]).selectExpr(
         "node", "staff AS staff_count", "high + low AS total_ticks"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourbook.reports import managers, meetings, pay, students, workload
+from hourbook.reports import limits, managers, meetings, pay, statements, students, workload
 from hourbook.sheets.audit import assess, audit
 from hourbook.sources.folder import DataFolder
 from hourbook.sources.scratch import new_folder
@@ -17,6 +17,18 @@ def payroll_net_of_disapproved(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.net_of_disapproved(audit(data.sheet, data.policy), data.master, data.policy)
 
 
+def mentor_pay_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored statements that show each mentor which of their lines the allowance pays."""
+    data, output = DataFolder(spark, data_dir), new_folder(spark, "statements")
+    return statements.write_statements(data.sheet, data.master, data.limits, output).read()
+
+
+def limit_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases and time that each limit would catch at half to twice its height."""
+    data = DataFolder(spark, data_dir)
+    return limits.limit_what_if(data.sheet, data.master, data.mentors, data.policy)
+
+
 def extra_hours_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mentor's overrun against the extra hours that they requested."""
     data = DataFolder(spark, data_dir)

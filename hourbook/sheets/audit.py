@@ -143,6 +143,13 @@ def findings(sheet: DataFrame, policy: Policy) -> DataFrame:
     )
 
 
+def lines_with_finding(sheet: DataFrame, finding: str, policy: Policy) -> DataFrame:
+    """The kept lines that break one of the label or entry rules, whether or not it is shown."""
+    every_rule = rules.label_rules(policy) + rules.entry_rules(policy)
+    [is_broken] = [rule.is_broken for rule in every_rule if rule.finding == finding]
+    return rules.with_facts(screen(sheet, policy), policy).where(is_broken).select(sheet.columns)
+
+
 def _billing() -> dict[str, Column]:
     return {"ps_number": F.col("_profile"), "billable": rules.settled_billable()}
 

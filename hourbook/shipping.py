@@ -30,6 +30,7 @@ def ship_library(spark: SparkSession) -> None:
         path.parent.mkdir()
         with zipfile.ZipFile(path, "w") as archive:
             for module in sorted(_PACKAGE.rglob("*.py")):
-                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+                name = module.relative_to(_PACKAGE.parent).as_posix()
+                archive.writestr(name, module.read_bytes())
         context.addPyFile(str(path))
         _served.add(context)

@@ -59,7 +59,7 @@ class Layout:
         }
 
     def lacking_in(self, header: Sequence[str]) -> str:
-        """The required columns that a file does not have, for a message; empty if there are none."""
+        """The required columns that a file lacks, for a message; empty if there are none."""
         absent = self.without(*self.places_in(header)).fields
         return ", ".join(f'"{each.header}" ({each.name})' for each in absent if not each.optional)
 

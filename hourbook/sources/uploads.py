@@ -52,7 +52,7 @@ class Upload:
             raise EmptyUpload(f"upload {layout.name} has no files in {path}")
 
     def read(self) -> DataFrame:
-        """All rows, under the layout's names and types; raises `UploadError` for any broken file."""
+        """All rows, under the layout's names and types; raises `UploadError` for a broken file."""
         parts = []
         if "parquet" in self._files_of:
             paths_of = self._parquet_paths()
@@ -113,8 +113,8 @@ class Upload:
         return _FORMAT_OF_SUFFIX[suffix]
 
     def _read_csv(self) -> DataFrame:
-        folder = self._path if len(self._files_of) == 1 else None
-        rows, faults, absent = read_csv_files(self.spark, self._files_of["csv"], self.layout, folder)
+        files, folder = self._files_of["csv"], self._path if len(self._files_of) == 1 else None
+        rows, faults, absent = read_csv_files(self.spark, files, self.layout, folder)
         if fault := faults.orderBy(*faults.columns).first():
             raise UploadError(complaint(self.layout, *fault))
         return conform(rows, self.layout.without(*absent))
@@ -143,12 +143,11 @@ def read_upload(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return Upload(spark, path, layout).read()
 
 
-def conform(rows: DataFrame, layout: Layout) -> DataFrame:
-    """The layout's columns in their declared types, with missing-value markers as null."""
-    found_types = dict(rows.dtypes)
-    return rows.select(
-        *(_convert(field, found_types[field.name]).alias(field.name) for field in layout.fields)
-    )
+def conform(rows: DataFrame, layout: Layout, *others: Column) -> DataFrame:
+    """The layout's columns in their declared types, missing markers as null, and any `others`."""
+    types = dict(rows.dtypes)
+    columns = (_convert(field, types[field.name]).alias(field.name) for field in layout.fields)
+    return rows.select(*columns, *others)
 
 
 def _convert(field: Field, found_type: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions.hours import subtotal, sum_subtotals, ticks
+from hourbook.functions.hours import merge_subtotals, subtotal, sum_subtotals, ticks
 from hourbook.operators.narrowing import only_matching
 from hourbook.operators.sizes import across_cores, reusable
 from hourbook.policy import Policy
@@ -84,7 +84,7 @@ def _add_to_totals(students: KeyedTable, lines: DataFrame, batch_id: int) -> Dat
             stored = students.read(only_matching(sums.select(_STUDENT)))
             sums = sums.union(stored.select(_STUDENT, "time", F.lit(True)))
         totals = sums.groupBy(_STUDENT).agg(
-            F.struct(F.sum("time.high").alias("high"), F.sum("time.low").alias("low")).alias("time"),
+            merge_subtotals(F.col("time")).alias("time"),
             sum_subtotals(F.col("time")).alias("student_ticks"),
             sum_subtotals(F.when(F.col("is_earlier"), F.col("time"))).alias("earlier_ticks"),
         )

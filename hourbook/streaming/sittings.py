@@ -53,7 +53,8 @@ def logging_bursts(
 
 def _slots(entries: DataFrame, pause: int) -> DataFrame:
     """The entries of each logger, time slot and date text, summed up."""
-    return entries.groupBy("logged_by", _slot("received_at", pause).alias("slot"), "entry_date").agg(
+    slot = _slot("received_at", pause).alias("slot")
+    return entries.groupBy("logged_by", slot, "entry_date").agg(
         F.min("received_at").alias("started_at"),
         F.max("received_at").alias("ended_at"),
         F.count("*").alias("entry_count"),
@@ -81,7 +82,7 @@ def _chained(activity: DataFrame, pause: int) -> DataFrame:
 
 
 def _revised(activity: KeyedTable, added: DataFrame, pause: int) -> DataFrame:
-    """The rows of the sittings that new activity makes or touches; without `ended_at`, those gone."""
+    """The sittings that new activity makes or touches; without `ended_at`, those gone."""
     reach = [(F.min("slot") - 1).alias("since"), (F.max("slot") + 1).alias("until")]
     by_logger = reusable(added.groupBy("logged_by").agg(*reach), "batch-loggers")
     since, until = added.agg(*reach).first()

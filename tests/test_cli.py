@@ -11,7 +11,7 @@ from hourbook.records.months import MonthlyHours
 from hourbook.sources import layouts
 from hourbook.sources.sheets import Sheet
 from hourbook.sources.uploads import read_upload
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import Stopped, assert_same_rows, run_sql, stopping_at, tuples
 
 TABLE_OF_OPTION = {
     "export": "timesheet_export",
@@ -86,3 +86,43 @@ def test_a_trained_model_serves_a_later_command(spark, run, tmp_path):
 def test_a_faulty_upload_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["audit", f"--sheet={tmp_path}/absent.csv", f"--output={tmp_path}/out"]) == 1
     assert "entry_sheet is missing" in capsys.readouterr().err
+
+
+def test_the_final_sheet_is_found_by_name_and_always_whole(spark, run, hostile_dir, tmp_path):
+    def current():
+        [path] = run("current", output=tmp_path / "publish")
+        return read_upload(spark, path, layouts.SHEET)
+
+    assert main(["current", f"--output={tmp_path}/publish"]) == 1
+    run("publish", "sheet exempt", format="csv")
+    with stopping_at("Final Output"), pytest.raises(Stopped):
+        run("publish", "sheet exempt corrections")
+    assert_same_rows(current(), run_sql(definition("audit_timesheets"), hostile_dir))
+    run("publish", "sheet exempt corrections")
+    assert_same_rows(current(), run_sql(definition("publish_final_sheet"), hostile_dir))
+
+
+def test_intake_refuses_a_whole_upload_and_names_each_broken_file(spark, run, tmp_path):
+    header = ",".join(layouts.EXPORT_COLUMNS) + "\n"
+    sound = header + 'Ada,Ash,"a, b",NA,30,0.5,,Mia\n'
+    # All files but the first two are broken on purpose.
+    files = {
+        "mon 1%/a.csv": sound,
+        "tue/a.csv": sound,
+        "tue/b.csv": sound + 'Bo,"Birch',
+        "tue/late/c.csv": sound + "1,2,3,4,5,6,7,8,9",
+        "wed.csv": "",
+    }
+    for name, content in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text(content)
+
+    entries, faults, outcomes = map(spark.read.parquet, run(f"intake --uploads={tmp_path}/in"))
+    stored = entries.select("upload", "entry_label", "entry_date")
+    assert tuples(stored) == [("mon 1%", "a, b", None)]
+    assert [(file.partition("/in/")[2], fault) for _, file, fault, _ in tuples(faults)] == [
+        ("tue/b.csv", "unclosed_quote"),
+        ("tue/late/c.csv", "surplus_field"),
+        ("wed.csv", "missing_column"),
+    ]
+    assert [row[1] for row in tuples(outcomes)] == ["accepted", "unclosed_quote", "missing_column"]
