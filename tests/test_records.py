@@ -61,7 +61,8 @@ def test_a_week_that_was_loaded_in_part_is_made_whole(spark, tmp_path):
 
 def test_a_delivery_of_corrections_writes_only_its_own_lines(spark, tmp_path):
     def merge(number, line_id, minutes):
-        stored.merge(frame(spark, CORRECTIONS, [(number, line_id, False, None, minutes, None, at(9))]))
+        fix = (number, line_id, False, None, minutes, None, at(9))
+        stored.merge(frame(spark, CORRECTIONS, [fix]))
         tables = (stored.lines, stored.unmatched)
         return [tuples(table.read_version(table.latest()).select("line_id")) for table in tables]
 

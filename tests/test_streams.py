@@ -92,7 +92,7 @@ def test_shuffled_batches_and_replays_give_the_batch_result(spark, hostile_dir,
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_without_any_file_has_an_empty_result(spark, hostile_dir, empty_dir, tmp_path, name):
+def test_a_stream_without_files_has_an_empty_result(spark, hostile_dir, empty_dir, tmp_path, name):
     make_job, streamed, standing, _ = STREAMS[name]
     data = DataFolder(spark, hostile_dir)
     streams = [Landing(spark, tmp_path, layout).stream() for layout in streamed]

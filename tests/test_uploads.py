@@ -173,7 +173,7 @@ def test_data_folder_finds_tables_and_policy(spark, tmp_path):
 def test_any_number_of_loggers_may_be_exempt(spark, tmp_path):
     names = [f"Person {number}" for number in range(1_500)]
     write_csv(tmp_path / "exempt_loggers.csv", [["logger"], *zip(names)])
-    lines = sheet_lines(*({"logged_by": name, "entry_label": "timesheet"} for name in [*names, "X"]))
+    lines = sheet_lines(*({"logged_by": by, "entry_label": "timesheet"} for by in [*names, "X"]))
     assert screen(frame(spark, SHEET, lines), DataFolder(spark, tmp_path).policy).count() == 1_500
 
 
@@ -205,7 +205,8 @@ def test_line_ends_may_be_mixed_and_a_header_may_hold_one(spark, tmp_path, any_s
 def test_a_long_header_blank_lines_and_quotes_inside_unquoted_cells(spark, tmp_path):
     header = ",".join(["x" * 100_000, *HEADERS])
     (tmp_path / "a.csv").write_text(f'\n{header}\r0,a 5" disk,b"",c\n\n\r\n0,d,e,f')
-    assert tuples(read_upload(spark, tmp_path, MENTORS)) == [('a 5" disk', 'b""', "c"), tuple("def")]
+    expected = [('a 5" disk', 'b""', "c"), ("d", "e", "f")]
+    assert tuples(read_upload(spark, tmp_path, MENTORS)) == expected
 
 
 # Records that are corrupted on purpose, each with what its file is refused for.
@@ -240,9 +241,9 @@ def test_every_part_of_a_spark_write_is_checked(spark, tmp_path, suffix, parts):
 
     for number in range(parts):
         write_part(number, HEADERS[:: -1 if number == 1 else 1])
-    with mock.patch.object(Files, "read_from", autospec=True, side_effect=Files.read_from) as opened:
+    with mock.patch.object(Files, "read_from", autospec=True, side_effect=Files.read_from) as reads:
         assert tuples(read_upload(spark, tmp_path, MENTORS)) == [tuple(HEADERS)] * parts
-    assert opened.call_count <= 6
+    assert reads.call_count <= 6
 
     write_part(2, HEADERS[::2])
     with pytest.raises(UploadError, match='"Regional Manager".*part-00002'):
@@ -254,10 +255,14 @@ def test_one_large_csv_is_parsed_once_and_by_many_tasks(spark, tmp_path, layout)
     data = DataFolder(spark, data_dir("sf0.01"))
     table = data.read(layout).toArrow()
     write_csv(tmp_path / "month.csv", [layout.names, *zip(*table.to_pydict().values())])
-    sizes = {"spark.sql.files.maxPartitionBytes": "256k", "spark.sql.autoBroadcastJoinThreshold": "1m"}
+    lists = (data.master, data.mentors)
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": "256k",
+        "spark.sql.autoBroadcastJoinThreshold": "1m",
+    }
     with overridden(spark, sizes):
         rows = read_upload(spark, tmp_path / "month.csv", layout)
-        made = audit(rows, Policy()) if layout is SHEET else prepare(rows, data.master, data.mentors)
+        made = audit(rows, Policy()) if layout is SHEET else prepare(rows, *lists)
         assert made.select(F.spark_partition_id()).distinct().count() > 4
     assert len(rows.inputFiles()) > 4
     assert not any(name.endswith(".csv") for name in made.inputFiles())
