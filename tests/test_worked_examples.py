@@ -287,7 +287,10 @@ example(
 )
 example(
     "mentor_payroll",
-    [(MIA, None, boss, 2, 5.0, "", 3.5001, 0.0, 3.5001, 3.5001, 0.0, "", "") for boss in (None, RAE)],
+    [
+        (MIA, None, manager, 2, 5.0, "", 3.5001, 0.0, 3.5001, 3.5001, 0.0, "", "")
+        for manager in (None, RAE)
+    ],
     sheet=[line(hours=1e13), line(hours=3.5001), line(hours=-1e13, manager=None)],
     student_master=TWO_FOR_MIA,
 )
@@ -502,7 +505,12 @@ example(
         *(listing(student, name="Eve Elm") for student in ("PS4", "PS5")),
         *[listing("PS6", name="Only One")] * 2,
     ],
-    student_master_prior=[("PS2", "ada ash"), ("PS3", "Ada Ash"), ("PS4", "Eva"), ("PS5", "Eve Elm")],
+    student_master_prior=[
+        ("PS2", "ada ash"),
+        ("PS3", "Ada Ash"),
+        ("PS4", "Eva"),
+        ("PS5", "Eve Elm"),
+    ],
 )
 example(
     "rebook_admin_lines",
@@ -526,7 +534,12 @@ example(
 )
 example(
     "logger_match_report",
-    [("Bo", "exact", 2, 2), ("Cy", "padded", 1, 1), ("bO", "case_only", 3, 1), ("Éva", "unknown", 0, 1)],
+    [
+        ("Bo", "exact", 2, 2),
+        ("Cy", "padded", 1, 1),
+        ("bO", "case_only", 3, 1),
+        ("Éva", "unknown", 0, 1),
+    ],
     timesheet_export=[line(by=by) for by in ("Bo", " Bo", "bO", "Cy", "Éva", None)],
     mentors=[("Bo",), ("Bo",), ("BO",), ("cy ",), ("éva",), (None,)],
 )
@@ -534,14 +547,25 @@ example(
     "roster_fanout",
     [("mentor", "bo", 2, 1, 3, 3), ("student", "ada ash", 3, 2, 2, 4)],
     timesheet_export=[*[line(first="Ada", last="Ash", by="Bo")] * 2, line(by=" BO"), line(by="Cy")],
-    student_master=[("PS1", "Ada Ash"), ("PS2", " ada ash"), (None, "Ada Ash"), *[("PS3", None)] * 2],
+    student_master=[
+        ("PS1", "Ada Ash"),
+        ("PS2", " ada ash"),
+        (None, "Ada Ash"),
+        *[("PS3", None)] * 2,
+    ],
     mentors=[("Bo", RAE), ("bo", RAE), ("Cy", RAE), ("Cy ", RAE), *[("Idle", RAE)] * 2],
 )
 example(
     "student_identity_clusters",
     [("PS1", "PS1", 3), ("PS2", "PS1", 3), ("PS3", "PS1", 3), ("PS4", "PS4", 1), ("PS5", "PS5", 1)],
     student_master=[("PS3", "Ada"), ("PS2", " ADA"), ("PS4", " "), ("PS5", " "), (None, "Ada")],
-    student_master_prior=[("PS2", "Bo"), ("PS1", "bo"), ("PS1", "bo"), ("PS4", None), ("PS5", None)],
+    student_master_prior=[
+        ("PS2", "Bo"),
+        ("PS1", "bo"),
+        ("PS1", "bo"),
+        ("PS4", None),
+        ("PS5", None),
+    ],
 )
 example(
     "duplicate_entries",
@@ -659,7 +683,13 @@ example(
         ("PS4", "Di", None, None, "inserted"),
     ],
     student_master_prior=[("PS1", "Ada", "Alba", MIA), ("PS2", "Bo"), ("PS3", "Cy")],
-    student_master=[("PS1", " Ada"), ("PS2", "Bo"), ("PS2", "BO"), *[("PS4", "Di")] * 2, (None, "Ed")],
+    student_master=[
+        ("PS1", " Ada"),
+        ("PS2", "Bo"),
+        ("PS2", "BO"),
+        *[("PS4", "Di")] * 2,
+        (None, "Ed"),
+    ],
 )
 example(
     "close_control_totals",
