@@ -46,7 +46,7 @@ class CountMin:
         return pa.compress(gaps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
 
     def merge(self, pieces: Sequence[Piece]) -> list[np.ndarray]:
-        """Add up a shard's pieces, and tell for each entry of each whether its counter reached 2."""
+        """Add up a shard's pieces, and tell for each of their entries if its counter reached 2."""
         places = [_unpack(*piece) for piece in pieces]
         merged = np.zeros(self.shard_size, np.uint8)
         for own in places:

@@ -116,7 +116,9 @@ class Covering:
             values, labels = values[~is_covered], labels[~is_covered]
         return DecisionList(tuple(rules))
 
-    def _grow(self, names: Sequence[str], values: np.ndarray, labels: np.ndarray) -> list[Condition]:
+    def _grow(
+        self, names: Sequence[str], values: np.ndarray, labels: np.ndarray
+    ) -> list[Condition]:
         conditions = []
         while not labels.all() and len(conditions) < self.max_conditions:
             splits = [_best_split(name, column, labels) for name, column in zip(names, values.T)]

@@ -63,7 +63,8 @@ def spanning_links(values: DataFrame, max_distance: int, tile: TileSize = TileSi
     def verify(rows: pa.Table) -> pa.Table:
         return _verified_forest(rows, max_distance)
 
-    return _tiled(visits, tile).groupBy("cell", "tile").applyInArrow(verify, "value long, root long")
+    tiles = _tiled(visits, tile).groupBy("cell", "tile")
+    return tiles.applyInArrow(verify, "value long, root long")
 
 
 def _summed(values: DataFrame, tally: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

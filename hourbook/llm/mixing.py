@@ -121,7 +121,7 @@ def calibrate(
         expected = np.bincount(place, available * probabilities, len(names)).tolist()
         fit += [LevelFit(margin, *row) for row in zip(names, held, goal.tolist(), expected)]
     if missed := [level for level in fit if abs(level.expected - level.goal) > 0.01 * level.goal]:
-        log.warning("the targets conflict: %d levels miss their goal, as %s", len(missed), missed[0])
+        log.warning("targets conflict: %d levels miss their goal, as %s", len(missed), missed[0])
     return Mixture(levels, cells, probabilities, fit)
 
 

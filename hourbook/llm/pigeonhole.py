@@ -116,7 +116,8 @@ class ProbePlan:
             self._partitions, self.thresholds(values), self.entries(values)
         ):
             for threshold in np.unique(thresholds[thresholds >= 0]).tolist():
-                flips, chosen = _flips(len(bits), threshold), np.flatnonzero(thresholds == threshold)
+                flips = _flips(len(bits), threshold)
+                chosen = np.flatnonzero(thresholds == threshold)
                 step = max(_PROBES_AT_ONCE // len(flips), 1)
                 for some in np.split(chosen, range(step, len(chosen), step)):
                     yield (buckets[some, None] ^ flips).ravel(), values[some].repeat(len(flips))

@@ -13,7 +13,7 @@ import numpy as np
 
 
 def share_out(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
-    """Split a budget by weight. A level that has too little gives all, and the others make it up."""
+    """Split a budget by weight. A level with too little gives all, and the others make it up."""
     is_whole = np.zeros(len(weights), bool)
     while (open_weights := np.where(is_whole, 0, weights)).any():
         goals = (budget - available[is_whole].sum()) * open_weights / open_weights.sum()

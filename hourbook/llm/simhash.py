@@ -123,14 +123,12 @@ def _members(
     prints = write_out(with_simhash(texts, shingle_words=shingle_words).drop("text"), "simhashes")
     roots = component_roots(spanning_links(prints.select("simhash"), max_distance))
 
-    copies = prints.groupBy("simhash").agg(F.min("identity").alias("first"), F.count("*").alias("n"))
+    copies = prints.groupBy("simhash").agg(F.min("identity"), F.count("*"))
+    rooted = copies.toDF("simhash", "first", "n").join(roots, F.expr("simhash = node"), "left")
+    rooted = reusable(rooted.withColumn("root", F.coalesce("root", "simhash")), "simhash-roots")
+    groups = rooted.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n").alias("size"))
     # Most documents are alone in their group, and those need no row in the joins that follow.
-    shared = copies.join(roots.toDF("simhash", "root"), "simhash", "left").selectExpr(
-        "simhash", "coalesce(root, simhash) AS root", "first", "n"
-    )
-    shared = reusable(shared, "fingerprint-roots")
-    groups = shared.groupBy("root").agg(F.min("first").alias("leader"), F.sum("n").alias("size"))
     groups = write_out(groups.where("size > 1").drop("size"), "group-leaders")
-    leaders = lookup(shared.select("simhash", "root"), groups, ["root"], "inner").drop("root")
+    leaders = lookup(rooted.select("simhash", "root"), groups, ["root"], "inner").drop("root")
     led = lookup(prints, write_out(leaders, "fingerprint-leaders"), ["simhash"])
     return led.withColumn("leader", F.coalesce("leader", "identity"))

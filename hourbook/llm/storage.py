@@ -8,17 +8,11 @@ from __future__ import annotations
 
 import uuid
 from contextlib import AbstractContextManager
-from functools import lru_cache
-from urllib.parse import quote
 
 import xxhash
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from hourbook.sources.files import Files
-
-# Hadoop's names for the file systems that PyArrow calls otherwise.
-_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+from hourbook.sources.files import Files, arrow_file_system
 
 
 def require_new(spark: SparkSession, folder: str) -> None:
@@ -35,7 +29,7 @@ class NewFile(AbstractContextManager):
     """
 
     def __init__(self, folder: str, stem: str, suffix: str):
-        self._system, self._folder = _locate(folder)
+        self._system, self._folder = arrow_file_system(folder)
         self._stem, self._suffix = stem, suffix
         self._pending = f"{self._folder}/_pending-{uuid.uuid4().hex}"
         self._system.create_dir(self._folder)
@@ -65,7 +59,7 @@ class RangeReader(AbstractContextManager):
     """Reads from the files of a folder, and keeps the last one open."""
 
     def __init__(self, folder: str):
-        self._system, self._folder = _locate(folder)
+        self._system, self._folder = arrow_file_system(folder)
         self._name = self._file = None
 
     def read(self, name: str, offset: int, length: int) -> bytes:
@@ -84,11 +78,3 @@ class RangeReader(AbstractContextManager):
     def _close(self) -> None:
         if self._file is not None:
             self._file.close()
-
-
-@lru_cache(maxsize=16)
-def _locate(folder: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

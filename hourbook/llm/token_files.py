@@ -81,7 +81,7 @@ class TokenFiles:
         require_new(self.spark, self.folder)
         encoder = TextEncoder(Path(tokenizer_path).read_text(encoding="utf-8"), by_word)
         tokenize = partial(_tokenize, self.spark.sparkContext.broadcast(encoder), end_id)
-        texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), or_empty(text).alias("text"))
+        texts = docs.select(F.col(doc_id).cast("long"), or_empty(text)).toDF("doc_id", "text")
         order = ["doc_id", F.xxhash64("text")]
         ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
 

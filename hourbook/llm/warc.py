@@ -107,7 +107,7 @@ class WebArchive:
 
 
 def _originals(payloads: DataFrame, min_bytes: int) -> DataFrame:
-    """The `digest` of each payload that is worth revisiting, and the page that is its `original`."""
+    """The `digest` of each payload worth revisiting, and the page that is its `original`."""
     candidate = F.when(F.isnotnull("page_id"), F.struct("page_id", "url"))
     by_payload = payloads.where(F.length("payload") >= min_bytes).groupBy("digest")
     counted = by_payload.agg(F.min(candidate).alias("original"), F.count("*").alias("pages"))

@@ -65,7 +65,8 @@ def plain_tokens(text: str | None) -> list[str]:
 
 def labels_in(text: str) -> set[tuple[str, str]]:
     templates = built_in_templates()
-    found = Automaton([each.markup for each in templates]).find(Words(pa.array([text]), PLAIN_WORDS))
+    automaton = Automaton([template.markup for template in templates])
+    found = automaton.find(Words(pa.array([text]), PLAIN_WORDS))
     return {templates[number][:2] for _, number, _, _ in found}
 
 

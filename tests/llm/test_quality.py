@@ -43,8 +43,8 @@ def plain_counts(text: str | None) -> tuple:
 
 
 def test_statistics_of_awkward_and_long_texts_beside_clashing_columns(spark):
-    texts = [*AWKWARD_TEXTS, "a a a", "a a a a", "x\n\n\nx\nx \n \n \nx\r\n#*$%&|<>", "ab c d a bc d"]
-    texts += [prose(1, 100_000), "spam " * 100_000]
+    texts = [*AWKWARD_TEXTS, "a a a", "a a a a", "x\n\n\nx\nx \n \n \nx\r\n#*$%&|<>"]
+    texts += ["ab c d a bc d", prose(1, 100_000), "spam " * 100_000]
     docs = with_clashes(numbered(spark, texts), "n_words", "kept", "words", "symbol_share")
     found = judge(docs, DecisionList()).select("doc_id", *COUNTS)
     assert tuples(found) == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
@@ -122,8 +122,8 @@ def test_verdicts_agree_with_held_out_labels(spark):
 
 def test_the_query_counts_every_document_without_python(spark):
     verdicts = quality_verdicts(spark, data_dir("sf0.01"))
-    expected = sorted((row["doc_id"], *plain_counts(row["text"])) for row in given_rows("documents"))
-    assert tuples(verdicts.select("doc_id", *COUNTS)) == expected
+    expected = [(row["doc_id"], *plain_counts(row["text"])) for row in given_rows("documents")]
+    assert tuples(verdicts.select("doc_id", *COUNTS)) == sorted(expected)
     plan = plan_of(verdicts.where("kept"))
     assert "Python" not in plan and "Arrow" not in plan
     assert plan.count("sort_array") == 1

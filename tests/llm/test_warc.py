@@ -91,7 +91,8 @@ def test_the_directory_points_to_sorted_blocks(crawl):
     for blocks, directory in zip(sorted(index.glob("*.gz")), sorted(index.glob("*.idx"))):
         for first, last, *place in map(str.split, directory.read_text().splitlines()):
             offset, length = map(int, place)
-            own = gzip.decompress(blocks.read_bytes()[offset : offset + length]).decode().splitlines()
+            member = blocks.read_bytes()[offset : offset + length]
+            own = gzip.decompress(member).decode().splitlines()
             assert len(own) <= 10 and (own[0].split()[0], own[-1].split()[0]) == (first, last)
             lines += own
     assert len(lines) == 750 and lines == sorted(lines)
