@@ -23,9 +23,9 @@ AWKWARD_TEXTS = [
     " \t\r\n\v\f ",
     "one",
     "  Two\twords  ",
-    "ÉCOLE école İstanbul straße 中文 没有空格 🙂🙂 é ́e",
-    "no break and em space \x1c unit\x85next",
-    "a nul\x00 inside, a ▁mark, <s> <unk> <|endoftext|> and � too",
+    "ÉCOLE école İstanbul straße 中文 没有空格 🙂🙂 e\u0301 \u0301e",
+    "no\u00a0break and\u2003em\u2028space \x1c unit\x85next",
+    "a nul\x00 inside, a ▁mark, <s> <unk> <|endoftext|> and \ufffd too",
     "it's 12,345.6!? they'll\r\nwin;\r\n\r\n   (really)...   ",
     "x" * 5_000,
     " " * 70 + "indented",

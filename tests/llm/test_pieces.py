@@ -79,7 +79,7 @@ def test_ids_decode_on_their_own(spark, path, library):
     given_ids = [library.encode("a 中 text"), None, [], [None, *library.encode("b")], [lone_byte]]
     rows = spark.createDataFrame(pa.table({"number": range(5), "ids": given_ids}))
     decoded = decode_pieces(rows, path).orderBy("number").collect()
-    assert [row.decoded for row in decoded] == ["a 中 text", "", "", "b", "�"]
+    assert [row.decoded for row in decoded] == ["a 中 text", "", "", "b", "\ufffd"]
 
 
 def test_the_query_gives_the_digests_of_the_library(spark, library):

@@ -74,7 +74,7 @@ def test_any_values_come_back(values):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(texts=st.lists(st.text() | st.text("aJs' .,!1\n   ̌é×Σ"), max_size=4))
+@given(texts=st.lists(st.text() | st.text("aJs' .,!1\n\u00a0\u2009\u2029\u030cé×Σ"), max_size=4))
 def test_encoding_by_word_equals_encoding_whole(encoders, texts):
     by_word, whole = encoders
     texts = ["", *texts]

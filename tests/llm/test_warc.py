@@ -134,7 +134,7 @@ def test_odd_pages_come_back(spark, tmp_path, any_size):
         (None, "http://d.example/", hundred): ("revisit", 3),
         (6, None, short): ("response", None),
         (7, "", short): ("response", None),
-        (8, "http://a.example/é  \r\nWARC-Type: forged", None): ("response", None),
+        (8, "http://a.example/é\u2028 \r\nWARC-Type: forged", None): ("response", None),
         (9, "http://a.example/", ""): ("response", None),
         (-1, "http://a.example/long", long): ("response", None),
     }

@@ -12,7 +12,7 @@ from hourbook.llm.memo import SegmentMemo
 from hourbook.llm.words import LOWERED, Words
 from tests.llm.support import ascii_lowered, plain_words
 
-TEXTS = st.lists(st.text("aB é\n\t\x00 ", max_size=12), min_size=1, max_size=6)
+TEXTS = st.lists(st.text("aB é\n\t\x00\u00a0", max_size=12), min_size=1, max_size=6)
 
 
 @settings(deadline=None, database=None)
