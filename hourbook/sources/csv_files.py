@@ -43,7 +43,7 @@ _NOTES = {
     "note": pa.string(),
     "detail": pa.string(),
     "record": pa.int64(),
-    "start": pa.int64(),
+    "place": pa.int64(),
     "fragment": pa.binary(),
 }
 _SURVEY = "file string, start long, header array<string>, ends_in_quotes array<boolean>"
@@ -156,7 +156,7 @@ def _parsed_in_splits(text: DataFrame, layout: Layout) -> DataFrame:
         return parsed
 
     fragments = parsed.where(parsed["note"] == _FRAGMENT).groupBy("file", "record")
-    records = fragments.agg(F.expr("listagg(fragment) WITHIN GROUP (ORDER BY start) AS line"))
+    records = fragments.agg(F.expr("listagg(fragment) WITHIN GROUP (ORDER BY place) AS line"))
     quoted_file = F.replace("file", F.lit("%"), F.lit("%25"))
     rejoined = records.select(quoted_file, F.lit(_REJOINED).cast("long"), "line")
     return parsed.union(_parsed(rejoined, layout, splits))
@@ -232,7 +232,9 @@ def _parse_split(
         if kind is Stretch.BEGUN and splits == _UNSPLIT:
             raise csv_records.unclosed_quote(content)
         if kind is not Stretch.WHOLE:
-            place = {"record": [start if began is None else began], "start": [start]}
+            # A split may end one such record and begin another, in that order.
+            record, order = start if began is None else began, 2 * start + (kind is Stretch.BEGUN)
+            place = {"record": [record], "place": [order]}
             yield _batch(layout, file, note=[_FRAGMENT], fragment=[content], **place)
             continue
         records = csv_records.records_in(content)
