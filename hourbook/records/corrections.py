@@ -69,6 +69,8 @@ class CorrectedSheet:
     def store(self, sheet: DataFrame) -> None:
         """Store the sheet as it was logged. The next merge applies the whole log to it."""
         uncorrected = sheet.selectExpr("*", "false AS is_withdrawn", "0L AS correction_count")
+        if self.unmatched.latest():
+            self.unmatched.write(self.unmatched.read().limit(0))
         self.lines.write(uncorrected)
 
     def merge(self, corrections: DataFrame) -> None:
@@ -83,9 +85,10 @@ class CorrectedSheet:
             fixes = reusable(named(self.log.read()), "fixes") if applied else self.log.read()
             stored = reusable(self.lines.read(named), "named-lines")
             unmatched = lookup(fixes, stored.select("line_id"), ["line_id"], "left_anti").distinct()
-            set_aside = self.unmatched.upsert if applied else self.unmatched.write
-            update_lines = partial(self.lines.upsert, _outdated(stored, fixes))
-            writes = [update_lines, partial(set_aside, unmatched)]
+            writes = [
+                partial(self.lines.upsert, _outdated(stored, fixes)),
+                partial(self.unmatched.upsert, unmatched),
+            ]
             side_by_side(self.spark, lambda write: write(log_version=logged), writes)
 
     def read(self) -> DataFrame:

@@ -46,7 +46,7 @@ _NOTES = {
     "place": pa.int64(),
     "fragment": pa.binary(),
 }
-_SURVEY = "file string, start long, header array<string>, ends_in_quotes array<boolean>"
+_OUTLINE = "file string, start long, header array<string>, ends_in_quotes array<boolean>"
 # Stands for the split of the records that were put together from fragments.
 _REJOINED = -1
 
@@ -148,8 +148,8 @@ def _parsed_in_splits(text: DataFrame, layout: Layout) -> DataFrame:
     with _splitting, overridden(spark, {_SPLIT_COUNT: count}):
         shared = text.where("_metadata.file_block_length < _metadata.file_size")
         # One row per split, which is less than Spark itself keeps to plan the scan.
-        surveyed = _lines(shared).mapInArrow(_survey, _SURVEY).collect()
-        by_file = groupby(sorted(surveyed, key=itemgetter(0, 1)), key=itemgetter(0))
+        outlines = _lines(shared).mapInArrow(_outline, _OUTLINE).collect()
+        by_file = groupby(sorted(outlines, key=itemgetter(0, 1)), key=itemgetter(0))
         splits = spark.sparkContext.broadcast({file: _chained(list(own)) for file, own in by_file})
         parsed = _parsed(_lines(text), layout, splits)
     if all(start is None for file in splits.value.values() for start in file.open_records.values()):
@@ -177,7 +177,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int]
             previous = split
 
 
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, start), chunks in groupby(_chunks(batches), key=itemgetter(0)):
         header, beginning, states = None, b"", [False, True]
         for _, chunk in chunks:
@@ -199,16 +199,16 @@ def _header_or_nothing(beginning: bytes) -> list[str] | None:
         return []
 
 
-def _chained(surveyed: Sequence) -> _Splits:
+def _chained(outlines: Sequence) -> _Splits:
     open_records, began = {_REJOINED: None}, None
-    for split in surveyed:
+    for split in outlines:
         open_records[split.start] = began
         # Records that follow each other across borders are simply put together as one piece.
         if not split.ends_in_quotes[began is not None]:
             began = None
         elif began is None:
             began = split.start
-    return _Splits(surveyed[0].header or [], open_records, began is not None)
+    return _Splits(outlines[0].header or [], open_records, began is not None)
 
 
 def _parse(
