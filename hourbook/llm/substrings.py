@@ -37,9 +37,12 @@ from hourbook.operators.sizes import core_count, shuffle_partitions
 from hourbook.shipping import ship_library
 from hourbook.sources.scratch import write_out
 
+_MIN_TASK_BYTES = 128 * 1024
+# Even if all their windows repeat, the digests of so many blocks take less memory than one block.
+_BLOCKS_PER_EXACT_SHARD = 2
 _DIGEST = np.dtype("S16")
-_PIECES = "shard long, asker long, size long, content binary"
-_ANSWERS = "asker long, shard long, size long, flags binary, is_exact boolean"
+_PIECES = "shard int, asker int, size long, content binary"
+_ANSWERS = "asker int, shard int, size long, flags binary, is_exact boolean"
 _RESULT = (
     "text string, n_words long, n_removed long, removed_spans array<struct<start: int, end: int>>"
 )
@@ -93,15 +96,20 @@ def remove_repeats(
     rows = docs.select("*", F.xxhash64(doc_id, text)).toDF(*names, "spread")
     rows, total_bytes = _spreadable(rows, text_name, sizing.block_bytes)
 
-    full_blocks = math.ceil(total_bytes / sizing.block_bytes)
+    tasks = min(max(total_bytes // _MIN_TASK_BYTES, core_count(docs)), shuffle_partitions(docs))
+
+    def evenly(parts: float) -> int:
+        return tasks * max(math.ceil(parts / tasks), 1)
+
+    blocks = evenly(total_bytes / sizing.block_bytes)
     counters = sizing.depth * max(math.ceil(total_bytes * sizing.counters_per_byte), 1)
-    shards = max(math.ceil(counters / sizing.shard_counters), core_count(docs))
+    shards = evenly(counters / sizing.shard_counters)
     sketch = CountMin(sizing.depth, shards, math.ceil(counters / shards))
-    steps = _Steps(text_name, window_words, sketch, max(full_blocks, core_count(docs)))
-    block = F.pmod("spread", F.lit(max(full_blocks, shuffle_partitions(docs))))
+    steps = _Steps(text_name, window_words, sketch, evenly(blocks / _BLOCKS_PER_EXACT_SHARD))
+    block = F.pmod("spread", F.lit(blocks)).cast("int").alias("block")
 
     name = unused_name()
-    cut = _run(rows.select(*names, block.alias("block")), steps).toDF(*docs.columns, name)
+    cut = _run(rows.select(*names, block), steps, tasks).toDF(*docs.columns, name)
     counts = {field: cut[name][field] for field in ("n_words", "n_removed", "removed_spans")}
     return cut.withColumns({text: cut[name]["text"], **counts}).drop(name)
 
@@ -118,22 +126,25 @@ def _spreadable(rows: DataFrame, text: str, block_bytes: int) -> tuple[DataFrame
     return rows, total or 0
 
 
-def _run(rows: DataFrame, steps: _Steps) -> DataFrame:
-    """The three passes as one plan: all columns but `block`, and a struct of the results."""
+def _run(rows: DataFrame, steps: _Steps, tasks: int) -> DataFrame:
+    """All columns but `block`, and a struct of the results.
+
+    The three passes are one plan, in which Spark reuses a single shuffle of the rows.
+    """
 
-    def blocks() -> GroupedData:
-        """The same rows under the same key each time, so that Spark reuses a single shuffle."""
-        return rows.select("*").groupBy("block")
+    def by(number: str, some: DataFrame) -> GroupedData:
+        """Deal out in turn. A hash would give some tasks several times their share of groups."""
+        return some.repartitionById(tasks, number).groupBy(number)
 
-    sketches = blocks().applyInArrow(lambda block: steps.sketch_block(block), _PIECES)
-    estimates = sketches.groupBy("shard").applyInArrow(lambda own: steps.merge(own), _ANSWERS)
-    estimated = blocks().cogroup(estimates.groupBy("asker"))
+    sketches = by("block", rows).applyInArrow(lambda block: steps.sketch_block(block), _PIECES)
+    estimates = by("shard", sketches).applyInArrow(lambda own: steps.merge(own), _ANSWERS)
+    estimated = by("block", rows).cogroup(by("asker", estimates))
     suspects = estimated.applyInArrow(lambda block, told: steps.suspects(block, told), _PIECES)
-    verdicts = suspects.groupBy("shard").applyInArrow(lambda own: steps.group(own), _ANSWERS)
+    verdicts = by("shard", suspects).applyInArrow(lambda own: steps.group(own), _ANSWERS)
 
     result = StructType.fromDDL(_RESULT)
     output, result_type = StructType(rows.schema.fields[:-1]), to_arrow_type(result)
-    judged = blocks().cogroup(estimates.unionByName(verdicts).groupBy("asker"))
+    judged = by("block", rows).cogroup(by("asker", estimates.unionByName(verdicts)))
     return judged.applyInArrow(
         lambda block, told: steps.cut(block, told, result_type), output.add("result", result)
     )
@@ -237,7 +248,7 @@ def _pieces(
     bounds = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(entries))
     return pa.table(
         {
-            "shard": shards[bounds[:-1]],
+            "shard": shards[bounds[:-1]].astype(np.int32),
             "asker": pa.repeat(block["block"][0], len(bounds) - 1),
             "size": np.diff(bounds),
             "content": pa.array([pack(entries[a:b]) for a, b in pairwise(bounds)], pa.binary()),
