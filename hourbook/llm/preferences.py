@@ -9,10 +9,13 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourbook.llm.columns import let, or_empty, with_fields_of
+from hourbook.llm.columns import let, or_empty, unused_name, with_fields_of
+from hourbook.operators.ordered import along_groups, running_sum
+from hourbook.operators.sizes import reusable
+from hourbook.sources.scratch import write_out
 
 _SIDES = ("chosen", "rejected")
 
@@ -31,18 +34,26 @@ class ChatTemplate:
     trained_role: str = "assistant"
     unknown_role: str = "unknown"
 
+    def settled(self, turns: Column | str) -> Column:
+        """A conversation without any null in it."""
+
+        def settled_turn(turn: Column) -> Column:
+            role = F.coalesce(turn["role"], F.lit(self.unknown_role))
+            return _record(role=role, text=or_empty(turn["text"]))
+
+        return F.coalesce(F.transform(F.array_compact(turns), settled_turn), F.array())
+
     def stretches(self, turns: Column) -> Column:
         """The rendered turns as an array of `text`s, each wholly `trained` or not."""
 
-        def stretch(text: Column, trained: Column) -> Column:
-            return F.struct(text.alias("text"), trained.alias("trained"))
-
         def of_turn(turn: Column) -> Column:
             role, text = self._defused(turn["role"]), self._defused(turn["text"])
+            head = F.concat(F.lit(self.opening), role, F.lit(self.after_role))
+            body = F.concat(text, F.lit(self.closing))
             return F.array(
-                stretch(F.concat(F.lit(self.opening), role, F.lit(self.after_role)), F.lit(False)),
-                stretch(F.concat(text, F.lit(self.closing)), turn["role"] == self.trained_role),
-                stretch(F.lit(self.separator), F.lit(False)),
+                _record(text=head, trained=F.lit(False)),
+                _record(text=body, trained=turn["role"] == self.trained_role),
+                _record(text=F.lit(self.separator), trained=F.lit(False)),
             )
 
         return F.filter(F.flatten(F.transform(turns, of_turn)), lambda each: each["text"] != "")
@@ -60,6 +71,7 @@ def format_preferences(
     chosen: str = "chosen",
     rejected: str = "rejected",
     template: ChatTemplate = ChatTemplate(),
+    parted_by: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Render two columns of conversations, each an array of turns with a `role` and a `text`.
 
@@ -72,67 +84,114 @@ def format_preferences(
     - `status`: "ok", or why the pair teaches nothing. That is the first of "identical", "no_prompt"
       (the first turns differ) and "no_reply" (a completion has nothing trained).
 
+    A pair too long for one row may come in several, cut at the same turns on both sides. Then
+    `parted_by` names its key column and that of the part numbers, from 0. Each text and mask is to
+    be joined over the parts, while `n_prompt_turns` and `status` are those of the whole pair.
+
     A null conversation has no turns, and null turns are skipped. A null text is empty, and a null
-    role is the template's `unknown_role`. Texts are never cut. Each row is rendered on its own, so
-    repeated rows stay and no rows give none.
+    role is the template's `unknown_role`. Texts are never cut. There is a row for each row given,
+    so repeated rows stay and no rows give none.
     """
+    sides = _record(chosen=template.settled(chosen), rejected=template.settled(rejected))
+    place, told = unused_name(), unused_name()
+    if parted_by:
+        own_place = _record(pair=F.struct(parted_by[0]), part=F.col(parted_by[1]))
+        parts = pairs.select(own_place.alias("place"), sides.alias("sides"))
+        forks = reusable(_forks_across_parts(parts, template), "forks").toDF(place, told)
+        pairs = pairs.join(forks, own_place == F.col(place), "left")
 
-    def turns_of(name: str) -> Column:
-        def settled(turn: Column) -> Column:
-            role = F.coalesce(turn["role"], F.lit(template.unknown_role))
-            return F.struct(role.alias("role"), or_empty(turn["text"]).alias("text"))
+    def formatted(sides: Column) -> Column:
+        own = let(_common_prefix(sides), lambda shared: _own_fork(sides, shared, template))
+        fork = F.coalesce(told, own) if parted_by else own
+        return let(let(fork, lambda fork: _stretches(sides, fork, template)), _fields)
 
-        return F.coalesce(F.transform(F.array_compact(name), settled), F.array())
+    return with_fields_of(pairs, sides, formatted).drop(place, told)
 
-    def formatted(sides: Column) -> Column:
-        def parted(shared: Column) -> Column:
-            def after_prompt(side: str) -> Column:
-                rest = F.slice(sides[side], shared + 1, F.size(sides[side]))
-                return template.stretches(rest).alias(side)
 
-            prompt = template.stretches(F.slice(sides["chosen"], 1, shared)).alias("prompt")
-            return F.struct(shared.alias("shared"), prompt, *map(after_prompt, _SIDES))
+def gather_turns(rows: DataFrame, max_turns: int = 1_000) -> DataFrame:
+    """From rows of `conv_id`, `turn`, `role` and `text`: `conv_id`, `part` and an array of `turns`.
 
-        return let(let(_common_prefix(sides["chosen"], sides["rejected"]), parted), _fields)
+    A conversation is part 0 alone unless it has more than `max_turns`, so no task gathers more.
+    Repeated rows count once. Turns without a number come last, ties go by role and text, and rows
+    without an id form one conversation. No rows give none, and other columns are not read.
+    """
+    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text").alias("turn")
+    turns = rows.select(F.struct("conv_id").alias("key"), turn)
 
-    sides = F.struct(turns_of(chosen).alias("chosen"), turns_of(rejected).alias("rejected"))
-    return with_fields_of(pairs, sides, formatted)
+    def gathered(some: DataFrame, part: Column) -> DataFrame:
+        ordered = F.sort_array(F.collect_set("turn"))
+        spoken = F.transform(ordered, lambda each: each.dropFields("is_unnumbered", "turn"))
+        parts = some.groupBy("key", part.cast("long").alias("part")).agg(spoken.alias("turns"))
+        return parts.select("key.conv_id", "part", "turns")
 
+    sizes = turns.groupBy("key").count()
+    overlong = write_out(sizes.where(sizes["count"] > max_turns), "overlong-conversations")
+    if overlong.isEmpty():
+        return gathered(turns, F.lit(0))
+    many = turns.join(overlong, "key", "left_semi").distinct()
+    numbered = along_groups(many, ["key"], ["turn"], place=running_sum(F.lit(1)))
+    whole = gathered(turns.join(overlong, "key", "left_anti"), F.lit(0))
+    return whole.union(gathered(numbered, F.expr(f"(place - 1) div {max_turns}")))
 
-def gather_turns(rows: DataFrame) -> DataFrame:
-    """From rows of `conv_id`, `turn`, `role` and `text`: each `conv_id` with its array of `turns`.
 
-    A conversation becomes one training example and so must fit one row. Repeated rows count once,
-    and are dropped before the shuffle. Turns without a number come last, ties go by role and text,
-    and rows without an id form one conversation. Other columns are not read.
-    """
-    turn = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "role", "text")
-    ordered = F.sort_array(F.collect_set(turn))
-    turns = F.transform(ordered, lambda each: each.dropFields("is_unnumbered", "turn"))
-    return rows.groupBy("conv_id").agg(turns.alias("turns"))
+def _common_prefix(sides: Column) -> Column:
+    agreements = F.zip_with(sides["chosen"], sides["rejected"], lambda a, b: a.eqNullSafe(b))
+    return F.array_position(F.array_append(agreements, False), False) - 1
+
+
+def _replies_after(roles: Column, shared: Column, template: ChatTemplate) -> Column:
+    return F.array_contains(F.slice(roles, shared + 1, F.size(roles)), template.trained_role)
 
 
-def _common_prefix(one: Column, other: Column) -> Column:
-    agreements = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
-    return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
+def _fork(shared: Column, prompt_turns: Column, is_identical: Column, replies: list) -> Column:
+    """Where a pair's sides part: the turns `shared` in one row, and what holds for the pair."""
+    status = F.when(is_identical, "identical").when(prompt_turns == 0, "no_prompt")
+    status = status.when(replies[0] & replies[1], "ok").otherwise("no_reply")
+    return _record(shared=shared, prompt_turns=prompt_turns, status=status)
 
 
-def _fields(parts: Column) -> Column:
-    def mask(stretches: Column) -> Column:
-        lengths = F.transform(stretches["text"], lambda text: F.length(text))
-        return F.arrays_zip(lengths.alias("length"), stretches["trained"].alias("trained"))
+def _own_fork(sides: Column, shared: Column, template: ChatTemplate) -> Column:
+    replies = [_replies_after(sides[side]["role"], shared, template) for side in _SIDES]
+    return _fork(shared, shared, sides["chosen"] == sides["rejected"], replies)
 
-    chosen_replies, rejected_replies = (F.array_contains(parts[s]["trained"], True) for s in _SIDES)
-    status = (
-        F.when(F.size(parts["chosen"]) + F.size(parts["rejected"]) == 0, "identical")
-        .when(parts["shared"] == 0, "no_prompt")
-        .when(chosen_replies & rejected_replies, "ok")
-        .otherwise("no_reply")
+
+def _forks_across_parts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The `place` and fork of each row of the pairs that have several. Their texts stay behind."""
+    sides, shared = F.col("sides"), F.col("shared")
+    later_parts = parts.where("place.part > 0").selectExpr("place.pair AS long_pair")
+    long_pairs = reusable(later_parts.distinct(), "long-pairs")
+    outlines = parts.join(long_pairs, F.expr("place.pair = long_pair"), "left_semi").select(
+        "place",
+        _common_prefix(sides).alias("shared"),
+        (sides["chosen"] == sides["rejected"]).alias("is_equal"),
+        *(sides[side]["role"].alias(side) for side in _SIDES),
     )
-    return F.struct(
-        parts["shared"].alias("n_prompt_turns"),
-        F.array_join(parts["prompt"]["text"], "").alias("prompt"),
-        *(F.array_join(parts[side]["text"], "").alias(f"{side}_completion") for side in _SIDES),
-        *(mask(parts[side]).alias(f"{side}_mask") for side in _SIDES),
-        status.alias("status"),
+    pair = Window.partitionBy("place.pair")
+    earlier = pair.orderBy("place.part").rowsBetween(Window.unboundedPreceding, -1)
+    in_prompt = F.when(~F.every("is_equal").over(earlier), 0).otherwise(shared)
+    replies = [F.some(_replies_after(F.col(side), shared, template)).over(pair) for side in _SIDES]
+    fork = _fork(shared, F.sum(shared).over(pair), F.every("is_equal").over(pair), replies)
+    return outlines.withColumn("shared", in_prompt).select("place", fork.alias("fork"))
+
+
+def _stretches(sides: Column, fork: Column, template: ChatTemplate) -> Column:
+    turns = {side: F.slice(sides[side], fork["shared"] + 1, F.size(sides[side])) for side in _SIDES}
+    turns["prompt"] = F.slice(sides["chosen"], 1, fork["shared"])
+    return _record(fork=fork, **{name: template.stretches(own) for name, own in turns.items()})
+
+
+def _fields(found: Column) -> Column:
+    def run(stretch: Column) -> Column:
+        return _record(length=F.length(stretch["text"]), trained=stretch["trained"])
+
+    return _record(
+        n_prompt_turns=found["fork"]["prompt_turns"],
+        prompt=F.array_join(found["prompt"]["text"], ""),
+        **{f"{side}_completion": F.array_join(found[side]["text"], "") for side in _SIDES},
+        **{f"{side}_mask": F.transform(found[side], run) for side in _SIDES},
+        status=found["fork"]["status"],
     )
+
+
+def _record(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -108,3 +108,40 @@ def test_turns_are_gathered_in_a_fixed_order(spark):
     found = by_id(gather_turns(with_clashes(rows, "turns")), "conv_id")
     assert [turn["text"] for turn in found[1]["turns"]] == [None, "z", "b", "last"]
     assert found[None]["turns"] == [{"role": "user", "text": "lost"}]
+
+
+def test_a_conversation_in_parts_gives_what_it_would_in_one_row(spark, as_if_large):
+    sizes = {None: 200, 1: 30, 2: 30, 3: 30, 4: 30, 5: 4}
+    changed_turns = {None: (77, 150), 1: (), 2: (0,), 3: (9,), 4: (29,), 5: (1,)}
+    listed = [(key, turn) for key, size in sizes.items() for turn in range(size)] * 2
+    rows = columns(
+        spark,
+        conv_id=[key for key, _ in listed],
+        turn=[turn for _, turn in listed],
+        role=["assistant" if turn % 2 and turn != 29 else "user" for _, turn in listed],
+        text=[f"{turn}{'!' * (turn in changed_turns[key])}" for key, turn in listed],
+    )
+
+    def joined(max_turns: int) -> dict:
+        changed = "transform(turns, t -> (t.role AS role, replace(t.text, '!', '?') AS text))"
+        gathered = gather_turns(rows, max_turns)
+        pairs = gathered.selectExpr("conv_id", "part", "turns AS chosen", f"{changed} AS rejected")
+        parts = format_preferences(pairs, parted_by=("conv_id", "part")).toArrow().sort_by("part")
+        wholes = {}
+        for part in parts.drop_columns("part").to_pylist():
+            assert len(part["chosen"]) <= max_turns
+            key = tuple(part.pop(name) for name in ("conv_id", "n_prompt_turns", "status"))
+            earlier = wholes.get(key)
+            wholes[key] = {name: earlier[name] + part[name] for name in part} if earlier else part
+        return wholes
+
+    in_parts = joined(max_turns=9)
+    assert in_parts == joined(max_turns=1_000)
+    assert set(in_parts) == {
+        (None, 77, "ok"),
+        (1, 30, "identical"),
+        (2, 0, "no_prompt"),
+        (3, 9, "ok"),
+        (4, 29, "no_reply"),
+        (5, 1, "ok"),
+    }
