@@ -17,7 +17,7 @@ import struct
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -190,23 +190,18 @@ def _store(
     rank_of = np.zeros(int(ranked_ids.max(initial=0)) + 1, "<u4")
     rank_of[ranked_ids] = np.arange(len(ranked_ids))
 
-    def with_gaps() -> Iterator[tuple[int, int, _Block]]:
-        seen = 0
-        for block in map(_Block._make, each_row(batches)):
-            start = part_starts[block.part] + block.start
-            yield start - seen, start, block
-            seen += sum(block.lengths)
-
-    written = 0
-    for gap, run in groupby(with_gaps(), key=lambda each: each[0]):
-        entries = []
-        with NewFile(folder, f"tokens-{gap + written:016d}", ".svb") as file:
-            for _, start, block in run:
+    blocks = (_Block(*row) for row in each_row(batches))
+    placed = (block._replace(start=part_starts[block.part] + block.start) for block in blocks)
+    block = next(placed, None)
+    while block:
+        entries, end = [], block.start
+        with NewFile(folder, f"tokens-{block.start:016d}", ".svb") as file:
+            while block and block.start == end:
                 count = sum(block.lengths)
                 ids = np.frombuffer(pa.decompress(block.compressed_ids, 4 * count, "zstd"), "i4")
                 place = file.append(pack_block(rank_of.take(ids)))
-                entries.append((*place, start, block.doc_ids, block.lengths))
-                written += count
+                entries.append((*place, block.start, block.doc_ids, block.lengths))
+                block, end = next(placed, None), end + count
         yield [[file.name] * len(entries), *zip(*entries)]
 
 
