@@ -105,6 +105,12 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def sliced_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """The reverse of `raw_bytes`, without a copy of the bytes."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
 def as_strings(texts: pa.Array) -> list[str]:
     """`to_pylist` for a string array, several times as fast."""
     return texts.to_numpy(zero_copy_only=False).tolist()

@@ -2,40 +2,43 @@
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
-from itertools import filterfalse
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from hourbook.llm.batches import as_strings, raw_bytes
+from hourbook.llm.batches import ranges, raw_bytes, sliced_bytes
 
 _ID_BYTES = 4
-# What Python spends on a dictionary entry beyond the contents of its key and value.
-_ENTRY_BYTES = 130
+_SLOT_BITS = 23
+_MULTIPLIERS = np.random.default_rng(0).integers(0, 2**64, 64, np.uint64)
 
 
 class SegmentMemo:
     """Encodes texts for a tokenizer that is known never to join across certain places.
 
+    Known segments and their ids lie in two Arrow arrays. A table of slots, by hash, tells where to
+    look, and a segment counts as known only if it equals the one found there.
+
     Args:
         may_cut: Given UTF-8 bytes, tells for each but the first whether a segment starts there.
-        encode_segments: Gives the token ids of each of some segments.
-        max_bytes: Once it holds this much, the memo starts afresh.
+        encode_segments: Gives the 32-bit token ids of each of some segments.
+        max_bytes: Beyond this, the memo forgets its newer half: common words come early.
     """
 
     def __init__(
         self,
         may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_segments: Callable[[list[str]], Iterable[Sequence[int]]],
-        max_bytes: int = 160 * 1024**2,
+        encode_segments: Callable[[pa.Array], pa.ListArray],
+        max_bytes: int = 64 * 1024**2,
     ):
         self._may_cut = may_cut
         self._encode_segments = encode_segments
         self._max_bytes = max_bytes
-        self._packed_ids: dict[str, bytes] = {}
-        self._held_bytes = 0
+        # Free slots point to an empty entry, which no segment equals.
+        self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._segments, self._packed_ids = pa.array([""]), pa.array([b""])
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -43,22 +46,38 @@ class SegmentMemo:
         is_start = np.zeros(len(data) + 1, bool)
         is_start[1:-1] = self._may_cut(data)
         is_start[text_starts] = True
-        starts = np.flatnonzero(is_start).astype(np.int32)
-        buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
-        segments = pa.Array.from_buffers(pa.string(), len(starts) - 1, buffers).dictionary_encode()
+        starts = np.flatnonzero(is_start)
+        segments = sliced_bytes(data, starts, pa.string()).dictionary_encode()
 
-        packed = self._look_up(as_strings(segments.dictionary))
-        ids, id_starts = raw_bytes(packed.take(segments.indices))
+        ids, id_starts = raw_bytes(self._look_up(segments.dictionary).take(segments.indices))
         text_offsets = id_starts[np.searchsorted(starts, text_starts)] // _ID_BYTES
         return pa.ListArray.from_arrays(text_offsets, ids.view(np.int32))
 
-    def _look_up(self, segments: list[str]) -> pa.Array:
-        known = self._packed_ids
-        if self._held_bytes > self._max_bytes:
-            known.clear()
-            self._held_bytes = 0
-        new = list(filterfalse(known.__contains__, segments))
-        packed = [array("i", ids).tobytes() for ids in self._encode_segments(new)]
-        known.update(zip(new, packed, strict=True))
-        self._held_bytes += _ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, packed))
-        return pa.array(list(map(known.__getitem__, segments)), pa.binary())
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        if self._segments.nbytes + self._packed_ids.nbytes > self._max_bytes:
+            self._forget_from((len(self._segments) + 1) // 2)
+        slots = _slots_of(segments)
+        entries = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._segments.take(entries), segments))
+        if len(new):
+            entries[new] = self._slots[slots[new]] = self._add(segments.take(new))
+        return self._packed_ids.take(entries)
+
+    def _add(self, segments: pa.Array) -> np.ndarray:
+        ids, first = self._encode_segments(segments), len(self._segments)
+        offsets = ids.offsets.to_numpy() * _ID_BYTES
+        packed = sliced_bytes(ids.values.to_numpy(), offsets, pa.binary())
+        self._segments = pa.concat_arrays([self._segments, segments])
+        self._packed_ids = pa.concat_arrays([self._packed_ids, packed])
+        return np.arange(first, len(self._segments))
+
+    def _forget_from(self, entry: int) -> None:
+        self._segments, self._packed_ids = self._segments[:entry], self._packed_ids[:entry]
+        self._slots[self._slots >= entry] = 0
+
+
+def _slots_of(segments: pa.Array) -> np.ndarray:
+    data, starts = raw_bytes(segments)
+    places = ranges(np.zeros(len(segments), int), np.diff(starts))
+    sums = np.add.reduceat(data * _MULTIPLIERS.take(places & len(_MULTIPLIERS) - 1), starts[:-1])
+    return (sums >> 64 - _SLOT_BITS).view(np.int64)

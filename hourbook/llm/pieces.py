@@ -55,7 +55,7 @@ class PieceModel:
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             is_apart[pair] = False
         self._is_apart = is_apart.ravel()
-        self._memo = SegmentMemo(self._may_cut, lambda segments: map(self.merge, segments))
+        self._memo = SegmentMemo(self._may_cut, self._merge_each)
 
     def __reduce__(self):
         return PieceModel, (self._content,)
@@ -108,6 +108,9 @@ class PieceModel:
                 ids += [self._byte_ids[byte] for byte in symbol.encode()]
         return ids
 
+    def _merge_each(self, segments: pa.Array) -> pa.ListArray:
+        return pa.array(map(self.merge, as_strings(segments)), pa.list_(pa.int32()))
+
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         return self._is_apart[data[:-1].astype(np.uint16) << 8 | data[1:]]
 

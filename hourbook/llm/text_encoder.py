@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-import os
 import string
-from collections.abc import Iterator
+from array import array
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hourbook.llm.batches import as_strings
+from hourbook.llm.batches import as_strings, offsets_of, raw_bytes
 from hourbook.llm.memo import SegmentMemo
 from hourbook.llm.words import WHITE_SPACE
 
-# The library keeps about a kilobyte per encoded text until its ids have been taken.
-_ENCODED_AT_ONCE = 1024
+# The library is fastest on texts of about so many words.
+_SEGMENTS_AT_ONCE = 128
+_TRIAL_CHARACTERS = 1_000
 
 
 def _members(chosen: bytes) -> bytes:
@@ -35,17 +38,16 @@ class TextEncoder:
 
     With `by_word`, texts are cut where white space or a stop follows a word, and the library sees
     each distinct segment once. That is right for tokenizers that split by the pattern of GPT-2 or
-    CLIP. To expose any other, the first text of each batch is also encoded whole.
+    CLIP. To expose any other, a passage of each batch is first tried both cut and uncut.
     """
 
     def __init__(self, definition: str, by_word: bool):
-        # Spark gives each task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._arguments = (definition, by_word)
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._memo = SegmentMemo(_follows_word, self._encode_each) if by_word else None
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(tokenizer.encode, add_special_tokens=False)
+        self._memo = SegmentMemo(_follows_word, self._encode_segments) if by_word else None
 
     def __reduce__(self):
         return TextEncoder, self._arguments
@@ -53,20 +55,35 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self._memo is None:
-            return self._encode_whole(texts)
-        ids = self._memo.encode(texts)
-        if not ids[:1].equals(self._encode_whole(texts[:1])):
+            ids = [self._encode(text).ids for text in as_strings(texts)]
+            return pa.array(ids, pa.list_(pa.int32()))
+        self._try_cutting(texts[0].as_py()[:_TRIAL_CHARACTERS].encode())
+        return self._memo.encode(texts)
+
+    def _try_cutting(self, trial: bytes) -> None:
+        cuts = np.flatnonzero(_follows_word(np.frombuffer(trial, np.uint8))) + 1
+        segments = (trial[a:b].decode() for a, b in pairwise([0, *cuts.tolist(), len(trial)]))
+        apart = [token for segment in segments for token in self._encode(segment).ids]
+        if apart != self._encode(trial.decode()).ids:
             raise ValueError("this tokenizer looks across words; pass by_word=False")
-        return ids
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        return pa.array(self._encode_each(as_strings(texts)), pa.list_(pa.int32()))
-
-    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        """Run segments together where they could be cut again, and part their ids by position."""
+        data, starts = raw_bytes(segments)
+        opens_run = np.append(True, ~_follows_word(data)[starts[1:-1] - 1])
+        opens_run[::_SEGMENTS_AT_ONCE] = True
+        text, places = data.tobytes().decode(), offsets_of(pc.utf8_length(segments).to_numpy())
+
+        run_starts, run_ends = places[:-1][opens_run], places[1:][np.roll(opens_run, -1)]
+        ids, token_places, sizes = array("i"), array("i"), []
+        for start, end in zip(run_starts.tolist(), run_ends.tolist()):
+            run = self._encode(text[start:end])
+            ids.fromlist(run.ids)
+            token_places.fromlist([place for place, _ in run.offsets])
+            sizes.append(len(run))
+        # A token of white space alone may be said to start where its run ends.
+        in_text = np.minimum(run_starts.repeat(sizes) + token_places, run_ends.repeat(sizes) - 1)
+        return pa.ListArray.from_arrays(in_text.searchsorted(places), np.array(ids))
 
 
 def _follows_word(data: np.ndarray) -> np.ndarray:

@@ -36,13 +36,15 @@ def test_the_memo_encodes_a_segment_once_until_it_is_full():
     asked = []
 
     def lengths(segments):
-        asked.extend(segments)
-        return [[len(segment)] for segment in segments]
+        asked.extend(segments.to_pylist())
+        return pa.array([[len(each)] for each in segments.to_pylist()], pa.list_(pa.int32()))
 
     texts = pa.array(["a bb bb", "", "a"])
-    for max_bytes, times in ((10_000, 1), (1, 2)):
+    for max_bytes, asked_again in ((10_000, []), (1, [" bb"])):
         asked.clear()
         memo = SegmentMemo(lambda data: data[1:] == ord(" "), lengths, max_bytes)
         assert memo.encode(texts).to_pylist() == [[1, 3, 3], [], [1]]
         assert memo.encode(texts).to_pylist() == [[1, 3, 3], [], [1]]
-        assert asked == ["a", " bb"] * times
+        assert asked == ["a", " bb", *asked_again]
+        # A zero byte at the end changes no slot, so these collide with each other and with "a".
+        assert memo.encode(pa.array(["a\0", "a\0\0", "a"])).to_pylist() == [[2], [3], [1]]
