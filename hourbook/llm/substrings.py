@@ -52,9 +52,6 @@ _RESULT = (
 class Sizing:
     """How the work is cut up. It decides memory and traffic, never the result.
 
-    Every block sends a piece to every shard. Pieces stay well filled while the product of the two
-    sizes is some fifty times the corpus, about 5 TB by default; raise both for a larger one.
-
     Attributes:
         block_bytes: Text in a block. A task needs about 25 times as much memory.
         shard_counters: The most counters, of a byte each, in a shard of the sketch.
@@ -68,6 +65,16 @@ class Sizing:
     counters_per_byte: float = 1.0
     depth: int = 2
 
+    @classmethod
+    def for_corpus(cls, text_bytes: int) -> Sizing:
+        """The defaults up to 2 TB of text, and beyond that sizes that grow as its square root.
+
+        Every block sends a piece to every shard, and this keeps some twenty counters in a piece.
+        At 100 TB, a block has 30 MB and a task needs about 750 MB.
+        """
+        growth = max(math.sqrt(text_bytes / 2e12), 1)
+        return cls(int(cls.block_bytes * growth), int(cls.shard_counters * growth))
+
 
 def remove_repeats(
     docs: DataFrame,
@@ -75,7 +82,7 @@ def remove_repeats(
     doc_id: str = "doc_id",
     text: str = "text",
     window_words: int = 35,
-    sizing: Sizing = Sizing(),
+    sizing: Sizing | None = None,
 ) -> DataFrame:
     """Cut from `text` each word in a window whose words also start anywhere else in the corpus.
 
@@ -94,7 +101,12 @@ def remove_repeats(
     names = [f"column{at}" for at in range(len(docs.columns))]
     text_name = names[docs.columns.index(text)]
     rows = docs.select("*", F.xxhash64(doc_id, text)).toDF(*names, "spread")
-    rows, total_bytes = _spreadable(rows, text_name, sizing.block_bytes)
+    total_bytes, repeated_bytes = _weigh(rows, text_name)
+    sizing = sizing or Sizing.for_corpus(total_bytes)
+    if repeated_bytes > sizing.block_bytes:
+        # Only a number can part rows that are equal in id and text, and it must not change again.
+        numbered = rows.withColumn("spread", F.xxhash64(F.monotonically_increasing_id()))
+        rows = write_out(numbered, "numbered-documents")
 
     tasks = min(max(total_bytes // _MIN_TASK_BYTES, core_count(docs)), shuffle_partitions(docs))
 
@@ -114,16 +126,12 @@ def remove_repeats(
     return cut.withColumns({text: cut[name]["text"], **counts}).drop(name)
 
 
-def _spreadable(rows: DataFrame, text: str, block_bytes: int) -> tuple[DataFrame, int]:
-    """The rows with a `spread` that overfills no block, and the size of all their texts."""
+def _weigh(rows: DataFrame, text: str) -> tuple[int, int]:
+    """The bytes of all texts, and the most that are in the repeats of any one row."""
     size = F.octet_length(or_empty(text)) + 1
     alike = rows.groupBy("spread").agg(F.sum(size).alias("all"), F.max(size).alias("one"))
     total, repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
-    if total and repeated > block_bytes:
-        # Only a number can part rows that are equal in id and text, and it must not change again.
-        numbered = rows.withColumn("spread", F.xxhash64(F.monotonically_increasing_id()))
-        rows = write_out(numbered, "numbered-documents")
-    return rows, total or 0
+    return total or 0, repeated or 0
 
 
 def _run(rows: DataFrame, steps: _Steps, tasks: int) -> DataFrame:

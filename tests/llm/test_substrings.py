@@ -80,6 +80,14 @@ def test_the_result_is_exact_however_the_work_is_cut(spark, sizing):
         assert row["n_removed"] or row["text"] == texts[number]
 
 
+@pytest.mark.parametrize("text_bytes", [10**9, 10**12, 10**14, 10**15])
+def test_a_block_sends_far_fewer_pieces_than_it_has_windows(text_bytes):
+    sizing = Sizing.for_corpus(text_bytes)
+    shards = sizing.depth * text_bytes * sizing.counters_per_byte / sizing.shard_counters
+    assert sizing.block_bytes / 6 > 10 * shards
+    assert sizing.shard_counters < 2**32
+
+
 def test_every_occurrence_goes_and_the_rest_keeps_its_layout(spark):
     texts = [" Début:\n x  y\tz\n\nfin ", "x y z", "p q r, p q r, p", "X y z", "x y", "z"]
     docs = with_clashes(numbered(spark, texts), "n_words", "spread", "column0", "asker")
