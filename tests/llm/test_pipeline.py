@@ -9,7 +9,8 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from hourbook.llm.corpus import PIECE_MODEL, read_table, tokenizer_path
-from hourbook.sources.scratch import write_out
+from hourbook.sources.files import Files
+from hourbook.sources.scratch import new_folder, write_out
 from tests.llm.support import (
     AWKWARD_TEXTS,
     DOCUMENTS,
@@ -86,3 +87,12 @@ def test_odd_rows_are_mixed_and_repeated_ones_share_a_draw(spark):
 @pytest.mark.parametrize("name", STAGES)
 def test_no_rows_give_none(spark, name):
     assert through(spark, name, []) == []
+
+
+def test_the_command_writes_its_output_and_clears_its_working_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["corpus_pipeline.py", data_dir("sf0.001"), f"{tmp_path}/ids"])
+    shared = new_folder(spark, "any").rpartition("/")[0]
+    before = Files(spark).children(shared)
+    corpus_pipeline.main()
+    assert spark.read.parquet(f"{tmp_path}/ids").where("n_tokens = size(ids)").count() > 50
+    assert Files(spark).children(shared) == before
