@@ -48,7 +48,10 @@ def learn_rules(
     """
     in_hash_order = [F.xxhash64("doc_id"), "doc_id"]
     known = labels.select(doc_id, F.col(label).cast("int")).toDF("doc_id", "label").dropna()
-    chosen = known.groupBy("doc_id").agg((F.min("label") == 0).alias("is_poor"))
+    # Only the lowest hashes can be chosen, so the others are neither shuffled nor sorted.
+    share = 2 * max_examples / max(known.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    lowest = known.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share)
+    chosen = lowest.groupBy("doc_id").agg((F.min("label") == 0).alias("is_poor"))
     chosen = F.broadcast(chosen.orderBy(*in_hash_order).limit(max_examples))
 
     texts = docs.select(doc_id, text).toDF("doc_id", "text").join(chosen, "doc_id")
