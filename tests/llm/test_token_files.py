@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import struct
 import zlib
 from collections import Counter
@@ -92,6 +93,16 @@ def test_a_tokenizer_that_looks_across_words_is_noticed():
     assert whole.to_pylist() == [tokenizer.encode("in city").ids]
 
 
+def test_a_segment_keeps_its_own_ids_in_other_company(encoders):
+    by_word, whole = encoders
+    chance = random.Random(1)
+    parts = [*"aZ's.,1   \n\t\x85\xa0éİ中🙂\u0301\u0344\u0958\u1100\u1161", "<|endoftext|>"]
+    for _ in range(5):
+        texts = ["".join(chance.choices(parts, k=12)) for _ in range(1_000)]
+        expected = [whole.encode(text, add_special_tokens=False).ids for text in texts]
+        assert by_word.encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_files_hold_frequency_ranks_in_document_order(spark, tmp_path, ids_of):
     texts = [*AWKWARD_TEXTS, *(prose(seed, 40) for seed in range(30))]
     rows = [(100 - 7 * number, text) for number, text in enumerate(texts)]
