@@ -13,7 +13,7 @@ from hourbook.operators.chains import follow_to_top, totals_below
 from hourbook.operators.components import component_roots
 from hourbook.operators.ordered import along_groups, group_sum, last_known, next_value, running_sum
 from hourbook.operators.quantiles import median, quantile, value_ranks
-from hourbook.operators.skew import SAMPLE_SHARE, hot_keys, lookup, spread_join
+from hourbook.operators.skew import SAMPLE_SHARE, hot_keys, lookup, salted_join, spread_join
 from hourbook.session import overridden
 from tests.support import AS_IF_LARGE, assert_same_rows, columns, tuples
 
@@ -90,6 +90,14 @@ def test_spread_join_equals_a_plain_join(spark, as_if_large, how):
     assert_same_rows(spread_join(left, right, ["key"], how), left.join(right, "key", how))
 
 
+def test_a_salted_join_parts_a_hot_key_that_meets_a_small_side(spark):
+    right = columns(spark, key=[0, 0, 1], value=[1, 2, 3]).hint("merge")
+    with overridden(spark, NO_HELP_FROM_SPARK | {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        joined = salted_join(skewed(spark), right, ["key"])
+        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_001 and max(sizes) < 100_000
+
+
 def test_sliced_groups_equal_a_plain_window(spark):
     draw = random.Random(0)
     rows = columns(
