@@ -40,6 +40,7 @@ def with_computed(
             for part in slices(sum(map(byte_lengths, columns)), SLICE_BYTES):
                 values = compute(*(column[part] for column in columns))
                 yield _record_batch(values, schema).to_struct_array()
+        _release_memory()
 
     arguments = F.struct(*(or_empty(text).alias(f"text{at}") for at, text in enumerate(texts)))
     # Spark would run a deterministic function a second time for a filter on its result.
@@ -54,7 +55,8 @@ def map_batches(
     schema = _arrow_schema(fields)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(values, schema) for values in work(batches))
+        yield from (_record_batch(values, schema) for values in work(batches))
+        _release_memory()
 
     return rows.mapInArrow(mapped, fields)
 
@@ -116,6 +118,11 @@ def as_strings(texts: pa.Array) -> list[str]:
     return texts.to_numpy(zero_copy_only=False).tolist()
 
 
+def _release_memory() -> None:
+    """A worker outlives its task, and Arrow would keep what the task has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 

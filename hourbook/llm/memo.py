@@ -14,57 +14,55 @@ _ID_BYTES = 4
 _SLOT_BITS = 23
 _MULTIPLIERS = np.random.default_rng(0).integers(0, 2**64, 64, np.uint64)
 
+# Given UTF-8 bytes, tells for each but the first whether a segment starts there.
+Cutter = Callable[[np.ndarray], np.ndarray]
+# Gives the 32-bit token ids of each of some segments.
+Encoder = Callable[[pa.Array], pa.ListArray]
+
 
 class SegmentMemo:
     """Encodes texts for a tokenizer that is known never to join across certain places.
 
     Known segments and their ids lie in two Arrow arrays. A table of slots, by hash, tells where to
     look, and a segment counts as known only if it equals the one found there.
-
-    Args:
-        may_cut: Given UTF-8 bytes, tells for each but the first whether a segment starts there.
-        encode_segments: Gives the 32-bit token ids of each of some segments.
-        max_bytes: Beyond this, the memo forgets its newer half: common words come early.
+    Beyond `max_bytes` the memo forgets its newer half, as common words come early.
     """
 
-    def __init__(
-        self,
-        may_cut: Callable[[np.ndarray], np.ndarray],
-        encode_segments: Callable[[pa.Array], pa.ListArray],
-        max_bytes: int = 64 * 1024**2,
-    ):
-        self._may_cut = may_cut
-        self._encode_segments = encode_segments
+    def __init__(self, max_bytes: int = 64 * 1024**2):
         self._max_bytes = max_bytes
         # Free slots point to an empty entry, which no segment equals.
         self._slots = np.zeros(1 << _SLOT_BITS, np.int32)
         self._segments, self._packed_ids = pa.array([""]), pa.array([b""])
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+    def encode(self, texts: pa.Array, may_cut: Cutter, encoder: Encoder) -> pa.ListArray:
+        """The token ids of each text, always by the same tokenizer.
+
+        Its functions are not kept, since a cycle of references would hold the memo past its job.
+        """
         data, text_starts = raw_bytes(texts)
         is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = self._may_cut(data)
+        is_start[1:-1] = may_cut(data)
         is_start[text_starts] = True
         starts = np.flatnonzero(is_start)
         segments = sliced_bytes(data, starts, pa.string()).dictionary_encode()
 
-        ids, id_starts = raw_bytes(self._look_up(segments.dictionary).take(segments.indices))
+        packed = self._look_up(segments.dictionary, encoder)
+        ids, id_starts = raw_bytes(packed.take(segments.indices))
         text_offsets = id_starts[np.searchsorted(starts, text_starts)] // _ID_BYTES
         return pa.ListArray.from_arrays(text_offsets, ids.view(np.int32))
 
-    def _look_up(self, segments: pa.Array) -> pa.Array:
+    def _look_up(self, segments: pa.Array, encoder: Encoder) -> pa.Array:
         if self._segments.nbytes + self._packed_ids.nbytes > self._max_bytes:
             self._forget_from((len(self._segments) + 1) // 2)
         slots = _slots_of(segments)
         entries = self._slots[slots]
         new = np.flatnonzero(pc.not_equal(self._segments.take(entries), segments))
         if len(new):
-            entries[new] = self._slots[slots[new]] = self._add(segments.take(new))
+            entries[new] = self._slots[slots[new]] = self._add(segments.take(new), encoder)
         return self._packed_ids.take(entries)
 
-    def _add(self, segments: pa.Array) -> np.ndarray:
-        ids, first = self._encode_segments(segments), len(self._segments)
+    def _add(self, segments: pa.Array, encoder: Encoder) -> np.ndarray:
+        ids, first = encoder(segments), len(self._segments)
         offsets = ids.offsets.to_numpy() * _ID_BYTES
         packed = sliced_bytes(ids.values.to_numpy(), offsets, pa.binary())
         self._segments = pa.concat_arrays([self._segments, segments])

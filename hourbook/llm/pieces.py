@@ -55,7 +55,7 @@ class PieceModel:
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             is_apart[pair] = False
         self._is_apart = is_apart.ravel()
-        self._memo = SegmentMemo(self._may_cut, self._merge_each)
+        self._memo = SegmentMemo()
 
     def __reduce__(self):
         return PieceModel, (self._content,)
@@ -63,7 +63,7 @@ class PieceModel:
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, without begin or end ids."""
         normalized = [self._library.normalize(text).replace(_SPACE_MARK, " ") for text in texts]
-        return self._memo.encode(pa.array(normalized, pa.string()))
+        return self._memo.encode(pa.array(normalized, pa.string()), self._may_cut, self._merge_each)
 
     def check(self, texts: list[str], ids: pa.ListArray) -> None:
         """Raise `PieceMismatch` unless the library gives these ids for the whole texts."""

@@ -47,7 +47,7 @@ class TextEncoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._encode = partial(tokenizer.encode, add_special_tokens=False)
-        self._memo = SegmentMemo(_follows_word, self._encode_segments) if by_word else None
+        self._memo = SegmentMemo() if by_word else None
 
     def __reduce__(self):
         return TextEncoder, self._arguments
@@ -58,7 +58,7 @@ class TextEncoder:
             ids = [self._encode(text).ids for text in as_strings(texts)]
             return pa.array(ids, pa.list_(pa.int32()))
         self._try_cutting(texts[0].as_py()[:_TRIAL_CHARACTERS].encode())
-        return self._memo.encode(texts)
+        return self._memo.encode(texts, _follows_word, self._encode_segments)
 
     def _try_cutting(self, trial: bytes) -> None:
         cuts = np.flatnonzero(_follows_word(np.frombuffer(trial, np.uint8))) + 1

@@ -39,12 +39,13 @@ def test_the_memo_encodes_a_segment_once_until_it_is_full():
         asked.extend(segments.to_pylist())
         return pa.array([[len(each)] for each in segments.to_pylist()], pa.list_(pa.int32()))
 
-    texts = pa.array(["a bb bb", "", "a"])
+    def encode(*texts):
+        return memo.encode(pa.array(texts), lambda data: data[1:] == ord(" "), lengths).to_pylist()
+
     for max_bytes, asked_again in ((10_000, []), (1, [" bb"])):
         asked.clear()
-        memo = SegmentMemo(lambda data: data[1:] == ord(" "), lengths, max_bytes)
-        assert memo.encode(texts).to_pylist() == [[1, 3, 3], [], [1]]
-        assert memo.encode(texts).to_pylist() == [[1, 3, 3], [], [1]]
+        memo = SegmentMemo(max_bytes)
+        assert encode("a bb bb", "", "a") == encode("a bb bb", "", "a") == [[1, 3, 3], [], [1]]
         assert asked == ["a", " bb", *asked_again]
         # A zero byte at the end changes no slot, so these collide with each other and with "a".
-        assert memo.encode(pa.array(["a\0", "a\0\0", "a"])).to_pylist() == [[2], [3], [1]]
+        assert encode("a\0", "a\0\0", "a") == [[2], [3], [1]]
