@@ -87,24 +87,26 @@ def along_groups(
 
     The order must have no ties within a group. Null is a key value like any other.
     """
+    group = Window.partitionBy(*keys).orderBy(*order)
+    plain = {name: each.within(group) for name, each in measures.items()}
     hot = hot_keys(rows, keys)
     if hot is None:
-        group = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: each.within(group) for name, each in measures.items()})
+        return rows.withColumns(plain)
+    large, others = (rows.join(hot, is_hot_key(keys), how) for how in ("left_semi", "left_anti"))
+    return along_large_groups(large, keys, order, **measures).unionByName(others.withColumns(plain))
 
+
+def along_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """`along_groups` for groups that are known to be large: all are sliced, and none is sampled."""
+    slices = shuffle_partitions(rows) * _SLICES_PER_PARTITION
+    ranged = rows.repartitionByRange(slices, *keys, *order)
     # Written once, because both uses below must see the same range borders.
-    sliced = write_out(
-        rows.join(hot, is_hot_key(keys), "left_semi")
-        .repartitionByRange(shuffle_partitions(rows) * _SLICES_PER_PARTITION, *keys, *order)
-        .withColumn("_slice", F.spark_partition_id()),
-        "hot-groups",
-    )
-    unsliced = rows.join(hot, is_hot_key(keys), "left_anti").withColumn("_slice", F.lit(-1))
+    sliced = write_out(ranged.withColumn("_slice", F.spark_partition_id()), "hot-groups")
     one_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    partial = sliced.unionByName(unsliced).withColumns(
-        {name: each.within(one_slice) for name, each in measures.items()}
-    )
-    # There is at most one carry for each slice and one more for each hot key.
+    partial = sliced.withColumns({name: each.within(one_slice) for name, each in measures.items()})
+    # Only the first and the last group of a slice can reach beyond it and have a carry.
     carries = F.broadcast(_carries(sliced, keys, order, measures))
     joined = partial.join(carries, F.struct(*keys, "_slice") == F.col("_carry_to"), "left")
     return joined.withColumns(
@@ -133,6 +135,9 @@ def _carries(
     )
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (each.carry(F.col(name), slices).alias(name) for name, each in measures.items())
-    return summaries.select(
-        F.struct(*keys, "_slice").alias("_carry_to"), F.struct(*carried).alias("_carry")
+    carries = summaries.select(
+        F.struct(*keys, "_slice").alias("_carry_to"),
+        F.struct(*carried).alias("_carry"),
+        F.count("*").over(slices.rowsBetween(*_WHOLE_GROUP)).alias("slices"),
     )
+    return carries.where("slices > 1").drop("slices")

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from hourbook.operators.chains import follow_to_top, totals_below
 from hourbook.operators.components import component_roots
-from hourbook.operators.ordered import along_groups, group_sum, last_known, next_value, running_sum
+from hourbook.operators.ordered import (
+    along_groups,
+    along_large_groups,
+    group_sum,
+    last_known,
+    next_value,
+    running_sum,
+)
 from hourbook.operators.quantiles import median, quantile, value_ranks
 from hourbook.operators.skew import SAMPLE_SHARE, hot_keys, lookup, salted_join, spread_join
 from hourbook.session import overridden
@@ -109,8 +116,8 @@ def test_sliced_groups_equal_a_plain_window(spark):
         note=draw.choices([None, "x", "y"], [40, 1, 1], k=500),
     )
 
-    def measured():
-        return along_groups(
+    def measured(along=along_groups):
+        return along(
             rows,
             ["key"],
             ["day", "line"],
@@ -121,6 +128,7 @@ def test_sliced_groups_equal_a_plain_window(spark):
         ).toArrow()
 
     plain = measured()
+    assert_same_rows(measured(along_large_groups), plain)
     with overridden(spark, AS_IF_LARGE):
         assert hot_keys(rows, ["key"]).count() == 2
         assert_same_rows(measured(), plain)
