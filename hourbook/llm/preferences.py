@@ -9,11 +9,11 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.llm.columns import let, or_empty, unused_name, with_fields_of
-from hourbook.operators.ordered import along_groups, running_sum
+from hourbook.operators.ordered import along_large_groups, group_min, group_sum, running_sum
 from hourbook.operators.sizes import reusable
 from hourbook.sources.scratch import write_out
 
@@ -87,22 +87,25 @@ def format_preferences(
     A pair too long for one row may come in several, cut at the same turns on both sides. Then
     `parted_by` names its key column and that of the part numbers, from 0. Each text and mask is to
     be joined over the parts, while `n_prompt_turns` and `status` are those of the whole pair.
+    A null part number is 0. Rows for the same part count once, by the one whose sides part first.
 
     A null conversation has no turns, and null turns are skipped. A null text is empty, and a null
     role is the template's `unknown_role`. Texts are never cut. There is a row for each row given,
     so repeated rows stay and no rows give none.
     """
     sides = _record(chosen=template.settled(chosen), rejected=template.settled(rejected))
-    place, told = unused_name(), unused_name()
+    place, told, forks = unused_name(), unused_name(), None
     if parted_by:
-        own_place = _record(pair=F.struct(parted_by[0]), part=F.col(parted_by[1]))
-        parts = pairs.select(own_place.alias("place"), sides.alias("sides"))
-        forks = reusable(_forks_across_parts(parts, template), "forks").toDF(place, told)
-        pairs = pairs.join(forks, own_place == F.col(place), "left")
+        pair, part = F.struct(parted_by[0]), F.zeroifnull(parted_by[1])
+        parts = pairs.select(pair, part, sides).toDF("pair", "part", "sides")
+        forks = _forks_across_parts(parts, template)
+    if forks is not None:
+        is_own = _record(pair=pair, part=part) == F.col(place)
+        pairs = pairs.join(forks.toDF(place, told), is_own, "left")
 
     def formatted(sides: Column) -> Column:
         own = let(_common_prefix(sides), lambda shared: _own_fork(sides, shared, template))
-        fork = F.coalesce(told, own) if parted_by else own
+        fork = own if forks is None else F.coalesce(told, own)
         return let(let(fork, lambda fork: _stretches(sides, fork, template)), _fields)
 
     return with_fields_of(pairs, sides, formatted).drop(place, told)
@@ -129,7 +132,7 @@ def gather_turns(rows: DataFrame, max_turns: int = 1_000) -> DataFrame:
     if overlong.isEmpty():
         return gathered(turns, F.lit(0))
     many = turns.join(overlong, "key", "left_semi").distinct()
-    numbered = along_groups(many, ["key"], ["turn"], place=running_sum(F.lit(1)))
+    numbered = along_large_groups(many, ["key"], ["turn"], place=running_sum(F.lit(1)))
     whole = gathered(turns.join(overlong, "key", "left_anti"), F.lit(0))
     return whole.union(gathered(numbered, F.expr(f"(place - 1) div {max_turns}")))
 
@@ -155,23 +158,39 @@ def _own_fork(sides: Column, shared: Column, template: ChatTemplate) -> Column:
     return _fork(shared, shared, sides["chosen"] == sides["rejected"], replies)
 
 
-def _forks_across_parts(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    """The `place` and fork of each row of the pairs that have several. Their texts stay behind."""
-    sides, shared = F.col("sides"), F.col("shared")
-    later_parts = parts.where("place.part > 0").selectExpr("place.pair AS long_pair")
-    long_pairs = reusable(later_parts.distinct(), "long-pairs")
-    outlines = parts.join(long_pairs, F.expr("place.pair = long_pair"), "left_semi").select(
-        "place",
-        _common_prefix(sides).alias("shared"),
-        (sides["chosen"] == sides["rejected"]).alias("is_equal"),
-        *(sides[side]["role"].alias(side) for side in _SIDES),
+def _forks_across_parts(parts: DataFrame, template: ChatTemplate) -> DataFrame | None:
+    """The place and fork of each part of the pairs that have several, or None if no pair has."""
+    long_pairs = reusable(parts.where("part > 0").select("pair").distinct(), "long-pairs")
+    if long_pairs.isEmpty():
+        return None
+    outlines = _outlines(parts.join(long_pairs, "pair", "left_semi"), template)
+    unequal_part = F.when(~F.col("is_equal"), F.col("part"))
+    located = along_large_groups(outlines, ["pair"], ["part"], fork_part=group_min(unequal_part))
+
+    shared = F.when(F.col("part") > F.col("fork_part"), 0).otherwise(F.col("shared"))
+    replying = {side: group_sum((F.col(f"{side}_end") > shared).cast("int")) for side in _SIDES}
+    summed = along_large_groups(located, ["pair"], ["part"], prompt=group_sum(shared), **replying)
+    replies = [F.col(side) > 0 for side in _SIDES]
+    fork = _fork(shared, F.col("prompt"), F.isnull("fork_part"), replies)
+    return summed.select(F.struct("pair", "part"), fork)
+
+
+def _outlines(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each part once and without texts: its `shared` turns, and where each side's replies end."""
+    sides = F.col("sides")
+
+    def replies_end(side: str) -> Column:
+        roles = sides[side]["role"]
+        from_last = F.array_position(F.reverse(roles), template.trained_role)
+        return F.when(from_last > 0, F.size(roles) + 1 - from_last).otherwise(0)
+
+    outline = _record(
+        shared=_common_prefix(sides),
+        is_equal=sides["chosen"] == sides["rejected"],
+        **{f"{side}_end": replies_end(side) for side in _SIDES},
     )
-    pair = Window.partitionBy("place.pair")
-    earlier = pair.orderBy("place.part").rowsBetween(Window.unboundedPreceding, -1)
-    in_prompt = F.when(~F.every("is_equal").over(earlier), 0).otherwise(shared)
-    replies = [F.some(_replies_after(F.col(side), shared, template)).over(pair) for side in _SIDES]
-    fork = _fork(shared, F.sum(shared).over(pair), F.every("is_equal").over(pair), replies)
-    return outlines.withColumn("shared", in_prompt).select("place", fork.alias("fork"))
+    first = parts.groupBy("pair", "part").agg(F.min(outline).alias("outline"))
+    return first.select("pair", "part", "outline.*")
 
 
 def _stretches(sides: Column, fork: Column, template: ChatTemplate) -> Column:

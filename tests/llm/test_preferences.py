@@ -6,10 +6,11 @@ import random
 from os.path import commonprefix
 
 import pyarrow as pa
+import pytest
 
 from hourbook.llm.preferences import ChatTemplate, format_preferences, gather_turns
 from tests.llm.support import by_id, plan_of, with_clashes
-from tests.support import columns
+from tests.support import columns, tuples
 
 TURNS = pa.list_(pa.struct({"role": "string", "text": "string"}))
 ASK, GOOD, POOR = ("user", "2+2?"), ("assistant", "4 🙂"), ("assistant", "5")
@@ -145,3 +146,26 @@ def test_a_conversation_in_parts_gives_what_it_would_in_one_row(spark, as_if_lar
         (4, 29, "no_reply"),
         (5, 1, "ok"),
     }
+
+
+def test_repeated_parts_stay_but_count_once(spark):
+    first, second = ([ASK, GOOD], [ASK, GOOD]), ([ASK, GOOD], [ASK, POOR])
+    numbers = "array(NULL, 0, 1, 1, 1)[int(number)] AS part"
+    parts = pair_frame(spark, [first] * 2 + [second] * 3).selectExpr("*", "7 AS key", numbers)
+    found = format_preferences(with_clashes(parts, "pair", "sides"), parted_by=("key", "part"))
+    assert tuples(found.select("number", "n_prompt_turns", "status", "rejected_completion")) == [
+        (number, 3, "ok", rendered([POOR] * (number > 1))) for number in range(5)
+    ]
+
+
+def test_a_long_conversation_never_leaves_the_jvm(spark, as_if_large, monkeypatch):
+    rows = spark.range(3_000).selectExpr(
+        "1 AS conv_id", "id AS turn", "'user' AS role", "string(id) AS text"
+    )
+    with monkeypatch.context() as patch:
+        for way_out in ("collect", "toArrow", "toPandas"):
+            patch.setattr(type(rows), way_out, lambda _: pytest.fail("rows were gathered"))
+        parts = gather_turns(rows, 100).selectExpr("*", "turns AS chosen", "turns AS rejected")
+        found = format_preferences(parts, parted_by=("conv_id", "part"))
+    assert tuples(found.select("part", "n_prompt_turns")) == [(part, 3_000) for part in range(30)]
+    assert not any(word in plan_of(found) for word in ("Python", "Arrow", "RDD"))
