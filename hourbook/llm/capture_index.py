@@ -21,6 +21,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourbook.llm.batches import Columns, each_row, in_chunks, map_batches
 from hourbook.llm.storage import NewFile, RangeReader
@@ -33,6 +34,7 @@ MAX_PARTS = 50_000
 
 _PARTS = "first_key string, last_key string, blocks string, directory string, directory_size long"
 _VISITS = "file string, offset long, length long, low string, high string"
+_FOUND = "file string, offset long, number long, line string"
 
 
 class CaptureIndex:
@@ -52,11 +54,17 @@ class CaptureIndex:
         ordered = lines.toDF("line").repartitionByRange(parts, "line").sortWithinPartitions("line")
         self._parts.write(map_batches(ordered, _PARTS, partial(_write, self.folder, block_lines)))
 
-    def search(self, ranges: DataFrame) -> DataFrame:
-        """Each `line` whose key lies in any of the ranges from `low` up to `high`, once."""
-        visits = self.blocks_for(ranges).repartition(shuffle_partitions(ranges), "file", "offset")
-        by_block = visits.sortWithinPartitions("file", "offset")
-        return map_batches(by_block, "line string", partial(_read, self.folder))
+    def search(self, ranges: DataFrame, *, may_overlap: bool = True) -> DataFrame:
+        """Each `line` whose key lies in any of the ranges from `low` up to `high`, once.
+
+        Where any two ranges are equal or apart, `may_overlap=False` saves a shuffle of the lines.
+        """
+        # Any number of absent keys can fall in one block, so it is read once per asking task.
+        visits = self.blocks_for(ranges).withColumn("asker", F.spark_partition_id())
+        dealt = visits.repartition(shuffle_partitions(ranges), "file", "offset", "asker")
+        by_block = dealt.drop("asker").sortWithinPartitions("file", "offset")
+        found = map_batches(by_block, _FOUND, partial(_read, self.folder))
+        return (found.distinct() if may_overlap else found).select("line")
 
     def blocks_for(self, ranges: DataFrame) -> DataFrame:
         """The `file`, `offset` and `length` of each block that overlaps a range, and that range."""
@@ -107,13 +115,14 @@ def _overlapping(entries: Sequence[Sequence], low: str, high: str) -> Sequence[S
 
 def _read(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     with RangeReader(folder) as reader:
-        for place, visits in groupby(each_row(batches), key=itemgetter(0, 1, 2)):
-            lines = gzip.decompress(reader.read(*place)).decode().split("\n")[:-1]
+        for (file, offset, length), visits in groupby(each_row(batches), key=itemgetter(0, 1, 2)):
+            lines = gzip.decompress(reader.read(file, offset, length)).decode().split("\n")[:-1]
             keys, is_found = list(map(_key_of, lines)), bytearray(len(lines))
             for *_, low, high in visits:
                 start, stop = bisect_left(keys, low), bisect_left(keys, high)
                 is_found[start:stop] = b"\1" * (stop - start)
-            yield [list(compress(lines, is_found))]
+            if found := list(compress(enumerate(lines), is_found)):
+                yield [[file] * len(found), [offset] * len(found), *zip(*found)]
 
 
 def _key_of(line: str) -> str:

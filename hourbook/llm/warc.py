@@ -84,7 +84,8 @@ class WebArchive:
         Columns: `url_key`, `timestamp`, `page_id`, `url`, `digest`, the record's `file`, `offset`
         and `length`, and for a revisit those three of its response, as `original`.
         """
-        lines = self.index.search(wanted.select(F.inline(key_ranges(url, match))))
+        ranges = wanted.select(F.inline(key_ranges(url, match)))
+        lines = self.index.search(ranges, may_overlap=match != "exact")
         parts = F.split("line", " ", 3)
         capture = F.from_json(parts[2], _CAPTURE).alias("capture")
         entries = lines.select(parts[0].alias("url_key"), parts[1].alias("timestamp"), capture)

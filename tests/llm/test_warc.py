@@ -21,6 +21,7 @@ from hourbook.llm.queries import archived_pages
 from hourbook.llm.storage import NewFile
 from hourbook.llm.urls import key_ranges, url_key
 from hourbook.llm.warc import WebArchive
+from hourbook.session import overridden
 from tests.llm.support import given_rows, with_clashes
 from tests.support import columns, data_dir, tuples
 
@@ -115,6 +116,15 @@ def test_lookups_give_each_capture_once(spark, crawl, match, urls, expected):
     assert sorted(row.page_id for row in found.collect()) == list(expected)
 
 
+@pytest.mark.parametrize(("match", "expected"), [("exact", [99]), ("prefix", [9, 94, 99])])
+def test_many_lookups_in_one_block_give_each_capture_once(spark, crawl, match, expected):
+    absent = [f"example.org/p/95/{number}" for number in range(5_000)]
+    ends = ["example.org/p/9" if match == "prefix" else "example.org/p/90", "example.org/p/99"]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = crawl[0].find(columns(spark, url=absent + ends), match=match)
+        assert sorted(row.page_id for row in found.collect()) == expected
+
+
 def test_a_lookup_reads_only_the_blocks_that_can_hold_its_key(spark, crawl):
     def blocks(url):
         ranges = columns(spark, url=[url]).select(F.inline(key_ranges("url", "exact")))
