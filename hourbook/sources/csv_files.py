@@ -11,7 +11,9 @@ The few records that straddle a border are put together and parsed at the end.
 
 from __future__ import annotations
 
+import bz2
 import codecs
+import gzip
 import io
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -32,7 +34,7 @@ from hourbook.session import overridden
 from hourbook.shipping import ship_library
 from hourbook.sources import csv_records
 from hourbook.sources.csv_records import MISSING_COLUMN, UNCLOSED_QUOTE, CsvFault, Stretch
-from hourbook.sources.files import FileStatus, literal_path
+from hourbook.sources.files import FileStatus, arrow_file_system, literal_path
 from hourbook.sources.layouts import Layout
 from hourbook.sources.scratch import write_out
 
@@ -49,6 +51,8 @@ _NOTES = {
 _OUTLINE = "file string, start long, header array<string>, ends_in_quotes array<boolean>"
 # Stands for the split of the records that were put together from fragments.
 _REJOINED = -1
+_UNPACKERS = {"gz": gzip.open, "bz2": bz2.open}
+_CHUNK_BYTES = 1024**2
 
 # Spark sizes splits by the cores that it has, and executors may come or go between the two passes.
 _SPLIT_COUNT = "spark.sql.files.minPartitionNum"
@@ -109,20 +113,28 @@ def read_csv_files(
     return CsvContent(rows, faults.toDF("file", "fault", "detail"), set(absent))
 
 
-def parse_whole_files(texts: DataFrame, layout: Layout) -> DataFrame:
-    """The layout's columns as text, from a stream of whole files. A broken one fails its batch."""
-    ship_library(texts.sparkSession)
+def parse_arriving_files(files: DataFrame, layout: Layout) -> DataFrame:
+    """The layout's columns as text, from a stream of binary files. A broken one fails its batch.
+
+    Spark hands over a file that fits a partition. A task reads a larger one itself, a chunk at a
+    time, for which PyArrow must be able to reach it.
+    """
+    ship_library(files.sparkSession)
+    fits = F.col("length") <= files.sparkSession._jconf.filesMaxPartitionBytes()
+    handed, named = files.where(fits).select("path", "content"), files.where(~fits).select("path")
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (file, _), content in _chunks(batches):
-            chunks = map(b"".join, iter(partial(io.BytesIO(content).readlines, 1024**2), []))
+        for path, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            file = path.as_py()
+            chunks = _file_chunks(file, content.as_buffer())
             try:
                 for rows in _parse_split(layout, file, 0, chunks, _UNSPLIT):
                     yield rows.filter(rows["note"].is_null()).select(layout.names)
             except CsvFault as fault:
                 raise ValueError(complaint(layout, file, *fault.args)) from None
 
-    return _lines(texts).mapInArrow(parse, ", ".join(f"{name} string" for name in layout.names))
+    arrived = handed.unionByName(named, allowMissingColumns=True)
+    return arrived.mapInArrow(parse, ", ".join(f"{name} string" for name in layout.names))
 
 
 def complaint(layout: Layout, file: str, fault: str, detail: str) -> str:
@@ -177,6 +189,21 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int]
             previous = split
 
 
+def _file_chunks(file: str, content: pa.Buffer | None) -> Iterator[bytes]:
+    """Runs of lines of a whole file, from its `content` if that is at hand."""
+    if content is None:
+        folder, _, name = file.rpartition("/")
+        system, place = arrow_file_system(folder)
+        source = system.open_input_stream(f"{place}/{name}", compression=None)
+    else:
+        source = pa.BufferReader(content)
+    unpacked = _UNPACKERS.get(file.rpartition(".")[2].lower(), io.BufferedReader)
+    with source, unpacked(source) as stream:
+        for number, lines in enumerate(iter(partial(stream.readlines, _CHUNK_BYTES), [])):
+            chunk = b"".join(lines).removesuffix(b"\n") + b"\n"
+            yield chunk if number else chunk.removeprefix(codecs.BOM_UTF8)
+
+
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, start), chunks in groupby(_chunks(batches), key=itemgetter(0)):
         header, beginning, states = None, b"", [False, True]

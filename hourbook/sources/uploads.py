@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from hourbook.functions.numbers import leading_decimal, leading_integer
 from hourbook.functions.text import null_if_missing
-from hourbook.sources.csv_files import complaint, parse_whole_files, read_csv_files
+from hourbook.sources.csv_files import complaint, parse_arriving_files, read_csv_files
 from hourbook.sources.csv_records import MISSING_COLUMN
 from hourbook.sources.files import Files, FileStatus, base_name, child, literal_path
 from hourbook.sources.layouts import Field, Layout
@@ -27,6 +27,7 @@ from hourbook.sources.parquet_files import paths_by_columns
 from hourbook.sources.tables import MARKER, VERSION_NAME, Table, stack
 
 _FORMAT_OF_SUFFIX = {".parquet": "parquet", ".csv": "csv", ".csv.gz": "csv", ".csv.bz2": "csv"}
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 class UploadError(ValueError):
@@ -68,8 +69,8 @@ class Upload:
     def stream(self, reader: DataStreamReader) -> DataFrame:
         """The present files and all later ones, which must be of the same format.
 
-        Parquet files must all have the same columns. A CSV file is checked when it is taken up, and
-        is held whole by one task meanwhile.
+        Parquet files must all have the same columns. A CSV file is checked when it is taken up, by
+        one task and in bounded memory.
         """
         pattern = literal_path(self._path)
         if not self._files.status(self._path).is_folder:
@@ -77,8 +78,8 @@ class Upload:
             folder, slash, name = pattern.rpartition("/")
             pattern = f"{folder}{slash}{{{name}}}"
         if "parquet" not in self._files_of:
-            texts = reader.text(pattern, wholetext=True, recursiveFileLookup=True)
-            return conform(parse_whole_files(texts, self.layout), self.layout)
+            files = reader.load(pattern, "binaryFile", _BINARY_FILE, recursiveFileLookup=True)
+            return conform(parse_arriving_files(files, self.layout), self.layout)
         columns, *others = self._parquet_paths()
         if others or "csv" in self._files_of:
             raise UploadError(f"the files in {self._path} differ in format or columns")

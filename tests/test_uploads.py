@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import io
@@ -13,6 +14,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from hourbook import Policy
@@ -267,3 +269,36 @@ def test_one_large_csv_is_parsed_once_and_by_many_tasks(spark, tmp_path, layout)
     assert len(rows.inputFiles()) > 4
     assert not any(name.endswith(".csv") for name in made.inputFiles())
     assert_same_rows(rows, table)
+
+
+@pytest.fixture(params=["handed over", "read in chunks"])
+def streamed(request, spark, tmp_path):
+    """Streams some files. To be read in chunks they must be too large for Spark to hand over."""
+    limits = ("spark.sql.files.maxPartitionBytes", "spark.sql.sources.binaryFile.maxLength")
+    landing = tmp_path / "June [late] 100%"
+    landing.mkdir()
+
+    def stream(contents):
+        for name, content in contents.items():
+            (landing / name).write_bytes(content)
+        writer = read_arrivals(spark, landing, MENTORS).writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/rows", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+        return spark.read.parquet(f"{tmp_path}/rows")
+
+    with overridden(spark, {} if request.param == "handed over" else dict.fromkeys(limits, "700")):
+        yield stream
+
+
+def test_a_stream_keeps_every_character_of_plain_and_packed_files(streamed):
+    rows = [*awkward_rows(), ("a cell longer than a chunk\n" * 50_000, None, "last")]
+    content = b"\xef\xbb\xbf" + csv_bytes([HEADERS, *rows], cycle(["\r\n", "\n"])).rstrip()
+    packed = {"b.csv.gz": gzip.compress(content), "c.csv.bz2": bz2.compress(content)}
+    found = streamed({"50% + more.csv": content, "d.csv": ",".join(HEADERS).encode(), **packed})
+    assert_same_rows(found, without_markers(rows * 3))
+
+
+def test_a_stream_fails_by_the_name_of_a_broken_file(streamed):
+    # The last record is corrupted on purpose.
+    records = [",".join(HEADERS).encode(), *[b"a,b,c"] * 300, b'a,b,"c']
+    with pytest.raises(StreamingQueryException, match="spoilt.csv: unclosed quote"):
+        streamed({"spoilt.csv": b"\n".join(records)})
