@@ -67,15 +67,14 @@ class PieceModel:
 
     def check(self, texts: list[str], ids: pa.ListArray) -> None:
         """Raise `PieceMismatch` unless the library gives these ids for the whole texts."""
-        expected = pa.array(self._library.encode(texts, num_threads=1), ids.type)
-        if not ids.equals(expected):
-            text = next(text for text, own, other in zip(texts, ids, expected) if own != other)
-            raise PieceMismatch(f"the library encodes this text otherwise: {text!r:.200}")
+        expected = self._library.encode_as_numpy(texts, num_threads=1)
+        for text, own, other in zip(texts, _each_list(ids), expected, strict=True):
+            if own.tobytes() != other.tobytes():
+                raise PieceMismatch(f"the library encodes this text otherwise: {text!r:.200}")
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text that each list of ids spells."""
-        values, offsets = ids.values.to_numpy(), ids.offsets.to_numpy()
-        return [self._library.decode(values[a:b].tolist()) for a, b in pairwise(offsets)]
+        return list(map(self._library.decode, _each_list(ids)))
 
     def merge(self, segment: str) -> list[int]:
         """The ids of normalized text, in time n log n."""
@@ -161,6 +160,12 @@ def decode_pieces(rows: DataFrame, model_path: str, *, ids: str = "ids") -> Data
     return rows.withColumn("decoded", decoded(known))
 
 
+def _each_list(ids: pa.ListArray) -> list[np.ndarray]:
+    """A view of each list, which spares a Python object for each id."""
+    values = ids.values.to_numpy()
+    return [values[start:end] for start, end in pairwise(ids.offsets.to_pylist())]
+
+
 def _broadcast_model(rows: DataFrame, model_path: str) -> Broadcast:
     """One copy per worker, as large as the model's file, whose memo lasts from task to task."""
     ship_library(rows.sparkSession)
