@@ -3,7 +3,8 @@
 A text starts as single characters. An agenda holds the adjacent pairs of symbols that spell a
 piece, best score first and leftmost among equals, and pairs are merged until it is empty (Kudo and
 Richardson, "SentencePiece", EMNLP 2018). No merge crosses two characters that stand side by side
-in no piece, so texts are cut there, and a worker merges each distinct segment only once.
+in no piece, so texts are cut there, and a worker merges each distinct segment only once. Short
+segments are merged side by side in `Agendas`, and the others one by one with a heap.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hourbook.llm.batches import Columns, as_strings, slices, with_computed
+from hourbook.llm.agendas import Agendas
+from hourbook.llm.batches import Columns, as_strings, byte_lengths, slices, with_computed
 from hourbook.llm.memo import SegmentMemo
 from hourbook.shipping import ship_library
 
 # How pieces spell a space. Plain spaces make for smaller and faster strings, so it is turned back.
 _SPACE_MARK = "▁"
 _DECODED_AT_ONCE = 500_000
+_BYTES_MERGED_AT_ONCE = 256 * 1024
+_SHORT_CHARACTERS = 48
 
 
 class PieceMismatch(RuntimeError):
@@ -55,6 +59,7 @@ class PieceModel:
         for pair in {pair for piece in self._ids for pair in pairwise(piece.encode())}:
             is_apart[pair] = False
         self._is_apart = is_apart.ravel()
+        self._agendas = Agendas(self._ids, self._costs)
         self._memo = SegmentMemo()
 
     def __reduce__(self):
@@ -108,7 +113,18 @@ class PieceModel:
         return ids
 
     def _merge_each(self, segments: pa.Array) -> pa.ListArray:
-        return pa.array(map(self.merge, as_strings(segments)), pa.list_(pa.int32()))
+        parts = slices(byte_lengths(segments), _BYTES_MERGED_AT_ONCE)
+        return pa.concat_arrays([self._merge_some(segments[part]) for part in parts])
+
+    def _merge_some(self, segments: pa.Array) -> pa.ListArray:
+        characters = self._agendas.characters(segments)
+        offsets = characters.offsets.to_numpy()
+        needs_bytes = np.minimum.reduceat(characters.values.to_numpy(), offsets[:-1]) < 0
+        by_heap = needs_bytes | (np.diff(offsets) > _SHORT_CHARACTERS)
+        together = self._agendas.merge(characters.filter(~by_heap))
+        singly = pa.array(map(self.merge, as_strings(segments.filter(by_heap))), together.type)
+        places = np.where(by_heap, len(together) + np.cumsum(by_heap), np.cumsum(~by_heap)) - 1
+        return pa.concat_arrays([together, singly]).take(places)
 
     def _may_cut(self, data: np.ndarray) -> np.ndarray:
         return self._is_apart[data[:-1].astype(np.uint16) << 8 | data[1:]]

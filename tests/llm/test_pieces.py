@@ -52,6 +52,14 @@ def test_pairs_of_equal_score_merge_from_the_left(model, library):
     assert model.encode(texts).to_pylist() == library.encode(texts)
 
 
+def test_arrays_and_heap_merge_every_piece_and_pairs_of_them_alike(model, library):
+    pieces = [library.decode([number]) for number in range(library.get_piece_size())]
+    texts = [*pieces, *map(str.__add__, pieces, reversed(pieces)), *("=" * n for n in range(70))]
+    expected = library.encode(texts)
+    assert model.encode(texts).to_pylist() == expected
+    assert [model.merge(library.normalize(text).replace("▁", " ")) for text in texts] == expected
+
+
 def test_the_check_names_a_text_that_differs(model):
     ids = pa.array([*model.encode(["right"]).to_pylist(), [5]], pa.list_(pa.int32()))
     with pytest.raises(PieceMismatch, match="wrong"):
