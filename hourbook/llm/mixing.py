@@ -1,8 +1,9 @@
 """Sampling a corpus so that its tokens meet target weights on several margins at once.
 
-Spark adds up the tokens of all documents per cell, such as a source, language and topic. That small
-table is raked to the targets, and each document is then drawn with the probability of its cell.
-Texts are never shuffled, so a source that holds most of them is no hot key.
+Spark adds up the tokens of all documents per cell, such as a source, language and topic. The cells
+that occur are raked to the targets, and each document is then drawn with the probability of its
+cell. Texts are shuffled only if the cells are too many to broadcast, and then by a plain join, in
+which adaptive execution splits a cell that holds most of them.
 """
 
 from __future__ import annotations
@@ -15,17 +16,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from hourbook.llm.columns import unused_name
-from hourbook.llm.raking import rake, share_out
-from hourbook.sources.scratch import scratch_scope, write_out
+from hourbook.llm.raking import join_levels, rake, rake_rows, share_out, share_out_rows
+from hourbook.sources.scratch import write_out, write_result
 
 log = logging.getLogger(__name__)
 
-# The most combinations of levels that targets may name. It bounds what is gathered and broadcast.
-MAX_CELLS = 1 << 21
+# Up to so many bytes of cells are raked in memory, and broadcast. More get the same by joins.
+GATHERED_BYTES = 128 * 1024**2
+BROADCAST_BYTES = 32 * 1024**2
 _DRAW_BITS = 53
 
 # Weights by level. None stands for the pool of null and of every level that is not named.
@@ -36,11 +38,13 @@ Weights = Mapping[Hashable, float]
 class Tempered:
     """Weights that flatten a margin: each level's tokens in the corpus, to the power `exponent`.
 
-    The largest `max_levels` are fitted one by one. All others share a pool and their summed weight.
+    Every level is fitted to a goal of its own, however many there are. So is null.
     """
 
     exponent: float = 0.7
-    max_levels: int = 127
+
+
+Targets = Mapping[str, Weights | Tempered]
 
 
 class LevelFit(NamedTuple):
@@ -55,12 +59,26 @@ class LevelFit(NamedTuple):
 
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated sampling probabilities. `fit` tells how well they meet the goals."""
+    """Calibrated sampling probabilities.
+
+    `cells` has a row for each cell that occurs: its `tokens` and `probability`, and for the n-th
+    margin its `level_n` and that level's `goal_n`.
+    """
 
-    levels: Mapping[str, Sequence[Hashable]]
-    cells: np.ndarray
-    probabilities: np.ndarray
-    fit: Sequence[LevelFit]
+    targets: Targets
+    cells: DataFrame
+    is_broadcast: bool
+
+    @property
+    def probabilities(self) -> np.ndarray:
+        """Gather the probabilities of all cells."""
+        ordered = self.cells.orderBy(*_numbered("level", self.targets))
+        return ordered.select("probability").toArrow()[0].to_numpy()
+
+    @property
+    def fit(self) -> list[LevelFit]:
+        """Gather how well each level that occurs meets its goal."""
+        return [self._named(m, row) for m in self.targets for row in self._fit_of(m).collect()]
 
     def draw(
         self, docs: DataFrame, *, key: Sequence[str] = ("doc_id", "text"), seed: int = 0
@@ -71,23 +89,41 @@ class Mixture:
         any retry and in any layout, and rows that are equal in those columns share one draw.
         """
         cell, probability = unused_name(), unused_name()
-        table = pa.table({cell: self.cells, probability: self.probabilities})
-        fitted = F.broadcast(docs.sparkSession.createDataFrame(table))
+        # As structs compare, null levels match each other.
+        levels = F.struct(*_numbered("level", self.targets))
+        table = self.cells.select(levels, "probability").toDF(cell, probability)
+        fitted = F.broadcast(table) if self.is_broadcast else table.hint("merge")
         chance = F.coalesce(probability, F.lit(0.0))
         uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 64 - _DRAW_BITS)
         return (
-            docs.join(fitted, _cell_of(self.levels) == F.col(cell), "left")
+            docs.join(fitted, F.struct(*_levels_of(self.targets)) == F.col(cell), "left")
             .withColumns({"probability": chance, "sampled": uniform < chance * 2**_DRAW_BITS})
             .drop(cell, probability)
         )
 
+    def _fit_of(self, margin: str) -> DataFrame:
+        at = list(self.targets).index(margin)
+        return self.cells.groupBy(f"level_{at}").agg(
+            F.sum("tokens").alias("available"),
+            F.max(f"goal_{at}").alias("goal"),
+            F.sum(F.col("tokens") * F.col("probability")).alias("expected"),
+        )
+
+    def _named(self, margin: str, fit: Row) -> LevelFit:
+        target = self.targets[margin]
+        level = fit[0] if isinstance(target, Tempered) else _names(target)[fit[0]]
+        return LevelFit(margin, level, *fit[1:])
+
+    def _warn_of_misses(self) -> None:
+        for margin in self.targets:
+            missed = self._fit_of(margin).where("abs(expected - goal) > 0.01 * goal")
+            if count := missed.count():
+                example = self._named(margin, missed.first())
+                log.warning("targets conflict: %d levels miss their goal, as %s", count, example)
+
 
 def calibrate(
-    docs: DataFrame,
-    targets: Mapping[str, Weights | Tempered],
-    *,
-    tokens: str = "n_tokens",
-    budget_share: float = 0.6,
+    docs: DataFrame, targets: Targets, *, tokens: str = "n_tokens", budget_share: float = 0.6
 ) -> Mixture:
     """Probabilities for a sample of `budget_share` of all tokens, with the target on each margin.
 
@@ -95,76 +131,113 @@ def calibrate(
     a level with too few tokens is taken whole and the others make up for it. If margins conflict,
     the first comes closest and a warning is logged.
 
-    Null and unnamed levels are pooled, with weight 0 unless one is given for None. A null or
-    negative token count is 0, and such a row still gets its cell's probability. Every row counts,
-    repeated or very long. No rows give a mixture that draws nothing. Other columns are not read.
+    Where weights are given by name, null and unnamed levels are pooled, with weight 0 unless one is
+    given for None. A null or negative token count is 0, and such a row still gets its cell's
+    probability. Every row counts, repeated or very long. No rows give a mixture that draws nothing.
+    Other columns are not read. The mixture's cells are stored in the shared folder.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("a mixture needs a margin, and a budget above 0 and at most 1")
-    weights, cells, available = _tokens_by_cell(docs, targets, tokens)
-    levels = {margin: _levels(own) for margin, own in weights.items()}
-    places = np.unravel_index(cells, [len(names) for names in levels.values()])
-    wanted = [np.array([weights[m].get(name, 0) for name in levels[m]], float) for m in levels]
-
-    is_wanted = np.all([own[place] > 0 for own, place in zip(wanted, places)], axis=0)
+    for target in targets.values():
+        if not isinstance(target, Tempered) and not all(0 <= w < math.inf for w in target.values()):
+            raise ValueError(f"weights must be finite and not negative: {target}")
+    spark = docs.sparkSession
+
+    def fitted() -> DataFrame:
+        amount = F.greatest(F.col(tokens).cast("long"), F.lit(0)).alias("tokens")
+        by_cell = docs.select(*_levels_of(targets), amount).groupBy(*_numbered("level", targets))
+        counted = write_out(by_cell.agg(F.sum("tokens").cast("double").alias("tokens")), "cells")
+        if _bytes_of(counted, targets) > GATHERED_BYTES:
+            return _fit_by_joins(counted, targets, budget_share)
+        return spark.createDataFrame(_fit_in_memory(counted.toArrow(), targets, budget_share))
+
+    cells = write_result(spark, fitted, "mixture")
+    mixture = Mixture(dict(targets), cells, _bytes_of(cells, targets) <= BROADCAST_BYTES)
+    mixture._warn_of_misses()
+    return mixture
+
+
+def _fit_in_memory(cells: pa.Table, targets: Targets, budget_share: float) -> pa.Table:
+    """Add to the cells their levels' goals and their `probability`."""
+    levels = _numbered("level", targets)
+    cells = cells.sort_by([(level, "ascending") for level in levels])
+    available = cells["tokens"].to_numpy()
+    places, weights = [], []
+    for level, target in zip(levels, targets.values()):
+        if isinstance(target, Tempered):
+            coded = cells[level].combine_chunks().dictionary_encode(null_encoding="encode")
+            places.append(coded.indices.to_numpy().astype(np.intp))
+            weights.append(np.bincount(places[-1], available, 1) ** float(target.exponent))
+        else:
+            places.append(cells[level].to_numpy())
+            weights.append(np.array(_listed_weights(target)))
+
+    is_wanted = np.all([own[place] > 0 for own, place in zip(weights, places)], axis=0)
     usable = available * is_wanted
     budget = min(budget_share * available.sum(), usable.sum())
     goals = [
         share_out(budget, own, np.bincount(place, usable, len(own)))
-        for own, place in zip(wanted, places)
+        for own, place in zip(weights, places)
     ]
-    probabilities = rake(usable, places, goals) * is_wanted
-
-    fit = []
-    for (margin, names), place, goal in zip(levels.items(), places, goals):
-        held = np.bincount(place, available, len(names)).tolist()
-        expected = np.bincount(place, available * probabilities, len(names)).tolist()
-        fit += [LevelFit(margin, *row) for row in zip(names, held, goal.tolist(), expected)]
-    if missed := [level for level in fit if abs(level.expected - level.goal) > 0.01 * level.goal]:
-        log.warning("targets conflict: %d levels miss their goal, as %s", len(missed), missed[0])
-    return Mixture(levels, cells, probabilities, fit)
-
-
-def _tokens_by_cell(
-    docs: DataFrame, targets: Mapping[str, Weights | Tempered], tokens: str
-) -> tuple[dict[str, Weights], np.ndarray, np.ndarray]:
-    """In one pass over the documents: each margin's weights, the cells in use, and their tokens."""
-    total = unused_name()
-    amount = F.sum(F.greatest(F.col(tokens).cast("long"), F.lit(0))).alias(total)
-    with scratch_scope(docs.sparkSession):
-        counted = write_out(docs.groupBy(*targets).agg(amount), "tokens-by-level")
-        weights = {
-            margin: _weights(counted.select(margin, total).toDF("level", "tokens"), target)
-            for margin, target in targets.items()
-        }
-        levels = {margin: _levels(own) for margin, own in weights.items()}
-        if math.prod(map(len, levels.values())) > MAX_CELLS:
-            raise ValueError(f"the targets name more than {MAX_CELLS} combinations of levels")
-        by_cell = counted.groupBy(_cell_of(levels).alias("cell")).sum(total).toArrow()
-    cells, available = by_cell.sort_by("cell").columns
-    return weights, cells.to_numpy(), available.to_numpy().astype(float)
-
-
-def _weights(counted: DataFrame, target: Weights | Tempered) -> Weights:
-    if not isinstance(target, Tempered):
-        if not all(0 <= weight < math.inf for weight in target.values()):
-            raise ValueError(f"weights must be finite and not negative: {target}")
-        return target
-    sizes = counted.groupBy("level").agg(F.pow(F.sum("tokens"), target.exponent).alias("weight"))
-    largest = sizes.dropna().orderBy(F.desc("weight"), "level").limit(target.max_levels)
-    named = dict(largest.collect())
-    is_pooled = F.isnull("level") | ~F.col("level").isin(*named)
-    return {None: sizes.where(is_pooled).agg(F.sum("weight")).first()[0] or 0, **named}
+    for name, goal, place in zip(_numbered("goal", targets), goals, places):
+        cells = cells.append_column(name, pa.array(goal[place], pa.float64()))
+    return cells.append_column("probability", pa.array(rake(usable, places, goals) * is_wanted))
+
+
+def _fit_by_joins(cells: DataFrame, targets: Targets, budget_share: float) -> DataFrame:
+    """`_fit_in_memory` for any number of cells and levels. Only totals are gathered."""
+    levels, weights, goals = (_numbered(kind, targets) for kind in ("level", "weight", "goal"))
+    weighted = cells
+    for level, weight, target in zip(levels, weights, targets.values()):
+        if isinstance(target, Tempered):
+            value = F.pow(F.sum("tokens"), float(target.exponent))
+        else:
+            value = F.lit(_listed_weights(target))[F.col(level)]
+        weighted = join_levels(weighted, cells.groupBy(level).agg(value.alias(weight)), level)
+
+    is_wanted = F.array_min(F.array(*weights)) > 0
+    usable = F.when(is_wanted, F.col("tokens")).otherwise(0.0)
+    aimed = weighted = write_out(weighted.withColumn("usable", usable), "weighted-cells")
+    total, usable_total = weighted.agg(F.sum("tokens"), F.sum("usable")).first()
+    budget = min(budget_share * total, usable_total)
+    for level, weight, goal in zip(levels, weights, goals):
+        sizes = F.max(weight).alias("weight"), F.sum("usable").alias("available")
+        own = write_out(weighted.groupBy(level).agg(*sizes), "levels")
+        share = share_out_rows(budget, own).alias(goal)
+        aimed = join_levels(aimed, own.select(level, share), level)
+
+    raked = rake_rows(write_out(aimed, "aimed-cells"), "usable", levels, goals)
+    probability = F.when(is_wanted, F.col("probability")).otherwise(0.0)
+    return raked.select(*cells.columns, *goals, probability.alias("probability"))
+
+
+def _bytes_of(cells: DataFrame, targets: Targets) -> int:
+    """About what the fitted cells take in memory, which their compressed files do not tell."""
+    names = (F.col(level).cast("string") for level in _numbered("level", targets))
+    size = F.octet_length(F.concat_ws("", *names)) + 16 * (len(targets) + 1)
+    return cells.agg(F.sum(size)).first()[0] or 0
+
+
+def _numbered(kind: str, targets: Targets) -> list[str]:
+    return [f"{kind}_{at}" for at in range(len(targets))]
+
+
+def _names(weights: Weights) -> list[Hashable]:
+    return [None, *(level for level in weights if level is not None)]
 
 
-def _levels(weights: Weights) -> list[Hashable]:
-    return [None, *(level for level in weights if level is not None)]
+def _listed_weights(weights: Weights) -> list[float]:
+    return [float(weights.get(name, 0)) for name in _names(weights)]
 
 
-def _cell_of(levels: Mapping[str, Sequence[Hashable]]) -> Column:
-    """A row's place in the table of all combinations of levels, where each margin's pool is 0."""
-    cell = F.lit(0).cast("long")
-    for margin, (_, *named) in levels.items():
-        place = F.zeroifnull(F.array_position(F.lit(named), F.col(margin))) if named else 0
-        cell = cell * (len(named) + 1) + place
-    return cell
+def _levels_of(targets: Targets) -> list[Column]:
+    """A row's level in each margin: its value or, among named weights, its place in `_names`."""
+    levels = []
+    for name, (margin, target) in zip(_numbered("level", targets), targets.items()):
+        level = F.col(margin)
+        if not isinstance(target, Tempered):
+            _, *named = _names(target)
+            level = F.zeroifnull(F.array_position(F.lit(named), level)) if named else F.lit(0)
+            level = level.cast("int")
+        levels.append(level.alias(name))
+    return levels

@@ -2,14 +2,27 @@
 
 A cell is one combination of levels, such as a source, a language and a topic. Its probability is
 the product of one factor per level, cut off at 1. The margins take turns to scale their factors so
-that each level's expected tokens meet its goal.
+that each level's expected tokens meet its goal. The functions that end in `_rows` do the same on
+DataFrames, for cells that are too many to gather.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hourbook.llm.columns import unused_name
+from hourbook.sources.scratch import Passes
+
+_TOLERANCE = 1e-9
+_MAX_ROUNDS = 1000
+# A draw cannot tell a probability this small from 0.
+_LOG_OF_NOTHING = math.log(2**-53)
 
 
 def share_out(budget: float, weights: np.ndarray, available: np.ndarray) -> np.ndarray:
@@ -23,32 +36,124 @@ def share_out(budget: float, weights: np.ndarray, available: np.ndarray) -> np.n
     return np.where(is_whole, available, 0.0)
 
 
+def share_out_rows(budget: float, levels: DataFrame) -> Column:
+    """`share_out` for levels with a `weight` and what is `available`: the goal of each row."""
+    weight, available, rate = F.col("weight"), F.col("available"), 0.0
+    while True:
+        is_whole = available < rate * weight
+        sums = F.sum(F.when(is_whole, available).otherwise(0)), F.sum(F.when(~is_whole, weight))
+        given, open_weight = levels.agg(*sums).first()
+        if not open_weight or (budget - given) / open_weight <= rate:
+            return F.least(available, rate * weight)
+        rate = (budget - given) / open_weight
+
+
 def rake(
     tokens: np.ndarray,
     levels: Sequence[np.ndarray],
     goals: Sequence[np.ndarray],
     *,
-    tolerance: float = 1e-9,
-    max_rounds: int = 1000,
+    tolerance: float = _TOLERANCE,
+    max_rounds: int = _MAX_ROUNDS,
 ) -> np.ndarray:
     """Each cell's probability, given its `tokens`, its level in each margin and the levels' goals.
 
-    If the goals cannot all be met, those of the first margin, which is fitted last, come closest.
+    If the goals cannot all be met, those of the first margin are: in the end it is fitted alone.
+    Rounds end once all goals are met, or once the only cells that move stay at 1 or at 0.
     """
     # In logarithms, the factors of goals that conflict can drift apart without overflowing.
     log_product = np.zeros(len(tokens))
-    for _ in range(max_rounds):
-        largest_step = 0.0
-        for level, goal in reversed(list(zip(levels, goals))):
-            expected = np.bincount(level, tokens * _cut_off(log_product), len(goal))
-            is_fitted = (expected > 0) & (goal > 0)
-            steps = np.log(np.where(is_fitted, goal, 1)) - np.log(np.where(is_fitted, expected, 1))
-            log_product += steps[level]
-            largest_step = max(largest_step, np.abs(steps).max())
-        if largest_step < tolerance:
-            break
+    margins = list(zip(levels, goals))
+    for turns in (margins[::-1], margins[:1]):
+        for _ in range(max_rounds):
+            before, largest_miss = log_product.copy(), 0.0
+            for level, goal in turns:
+                steps, misses = _steps(tokens, log_product, level, goal)
+                log_product += steps[level]
+                largest_miss = max(largest_miss, np.abs(misses).max())
+            rise = np.where(before > 0, 0, log_product - before)
+            fall = np.where(before < _LOG_OF_NOTHING, 0, before - log_product)
+            if min(largest_miss, np.maximum(rise, fall).max(initial=0)) < tolerance:
+                break
     return _cut_off(log_product)
 
 
+def rake_rows(
+    cells: DataFrame,
+    tokens: str,
+    levels: Sequence[str],
+    goals: Sequence[str],
+    *,
+    tolerance: float = _TOLERANCE,
+    max_rounds: int = _MAX_ROUNDS,
+) -> DataFrame:
+    """`rake` for cells with their tokens, levels and levels' goals in columns. Adds `probability`.
+
+    Each turn of a margin is one pass over the cells, which are written to the shared folder.
+    """
+    passes = Passes(cells.withColumn("log_product", F.lit(0.0)), "raking")
+    margins = [(level, goal, unused_name()) for level, goal in zip(levels, goals)]
+    before, log_product = F.col("before"), F.col("log_product")
+    rise = F.when(before > 0, 0).otherwise(log_product - before)
+    fall = F.when(before < _LOG_OF_NOTHING, 0).otherwise(before - log_product)
+    for turns in (margins[::-1], margins[:1]):
+        gaps = F.array_max(F.array(*(miss for *_, miss in turns))), F.greatest(rise, fall)
+        largest = [F.zeroifnull(F.max(gap)) for gap in gaps]
+        for _ in range(max_rounds):
+            passes.state = passes.state.withColumn("before", log_product)
+            for margin in turns:
+                passes.advance(partial(_stepped_rows, tokens, *margin))
+            if min(passes.state.agg(*largest).first()) < tolerance:
+                break
+    return passes.state.select(*cells.columns, _cut_off_rows().alias("probability"))
+
+
+def join_levels(cells: DataFrame, levels: DataFrame, level: str) -> DataFrame:
+    """Add to each cell the other columns of its row in `levels`. Null is a level like any other."""
+    key = unused_name()
+    matches = F.col(level).eqNullSafe(F.col(key))
+    return cells.join(levels.withColumnRenamed(level, key), matches, "left").drop(key)
+
+
+def _steps(
+    tokens: np.ndarray, log_product: np.ndarray, level: np.ndarray, goal: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """In logarithms: by how much to scale each level's factor, and by how much it misses its goal.
+
+    Cells that are cut off do not follow their factor, so a small level that is taken almost whole
+    would only creep to its goal if it were scaled by its miss. Its other cells make up all of the
+    miss instead, but go down only as far as those stay cut off. No step passes the goal.
+    """
+    is_cut, kept = log_product > 0, tokens * _cut_off(log_product)
+    fixed, free = (np.bincount(level, kept * part, len(goal)) for part in (is_cut, ~is_cut))
+    slack = np.full(len(goal), np.inf)
+    np.minimum.at(slack, level[is_cut], log_product[is_cut])
+    is_fitted = (fixed + free > 0) & (goal > 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        misses = np.log(goal) - np.log(fixed + free)
+        needed = np.where((goal > fixed) & (free > 0), np.log(goal - fixed) - np.log(free), -np.inf)
+    steps = np.maximum(needed, -slack)
+    steps = np.where(misses < 0, np.minimum(steps, misses), np.maximum(steps, misses))
+    return np.where(is_fitted, steps, 0), np.where(is_fitted, misses, 0)
+
+
+def _stepped_rows(tokens: str, level: str, goal: str, miss: str, cells: DataFrame) -> DataFrame:
+    """The cells after one margin's `_steps`, with the size of their level's miss as `miss`."""
+    is_cut, kept = F.col("log_product") > 0, F.col(tokens) * _cut_off_rows()
+    fixed, free = (F.sum(F.when(part, kept).otherwise(0)) for part in (is_cut, ~is_cut))
+    slack = F.min(F.when(is_cut, F.col("log_product")))
+    # The logarithm of 0 or less is null, which `least` and `greatest` pass over.
+    missed = F.log(F.max(goal)) - F.log(fixed + free)
+    step = F.greatest(F.log(F.max(goal) - fixed) - F.log(free), -slack)
+    step = F.when(missed < 0, F.least(step, missed)).when(missed >= 0, F.greatest(step, missed))
+    steps = cells.groupBy(level).agg(F.zeroifnull(step).alias("step"), F.abs(missed).alias(miss))
+    stepped = join_levels(cells.drop(miss), steps, level)
+    return stepped.withColumn("log_product", F.col("log_product") + F.col("step")).drop("step")
+
+
 def _cut_off(log_product: np.ndarray) -> np.ndarray:
     return np.exp(np.minimum(log_product, 0))
+
+
+def _cut_off_rows() -> Column:
+    return F.exp(F.least("log_product", F.lit(0.0)))

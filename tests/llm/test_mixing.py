@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
+from hourbook.llm import mixing
 from hourbook.llm.mixing import Tempered, calibrate
 from hourbook.llm.queries import mixture_draws
 from hourbook.llm.raking import rake, share_out
@@ -30,6 +31,17 @@ ROWS_AND_COLUMNS = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
 SCHEMA = pa.schema({"doc_id": "int64", "source": "string", "lang": "string", "n_tokens": "int64"})
 
 
+@pytest.fixture(params=["in memory", "by joins"])
+def either_way(request, monkeypatch):
+    if request.param == "by joins":
+        gather_nothing(monkeypatch)
+
+
+def gather_nothing(monkeypatch):
+    monkeypatch.setattr(mixing, "GATHERED_BYTES", 0)
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", 0)
+
+
 def corpus(spark, rows):
     return spark.createDataFrame(
         pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in rows], SCHEMA)
@@ -57,6 +69,24 @@ def test_other_cells_make_up_for_one_that_is_taken_whole():
     assert rake(tokens, ROWS_AND_COLUMNS, goals) == approx([130 / 900, 0.7, 0.7, 1])
 
 
+def test_a_level_that_is_taken_almost_whole_reaches_its_goal():
+    tokens, wanted = np.array([1e5, 10, 1e6, 1e6]), np.array([1, 0.8, 0.6, 0.2])
+    goals = [np.bincount(level, tokens * wanted) for level in ROWS_AND_COLUMNS]
+    assert rake(tokens, ROWS_AND_COLUMNS, goals) == approx(wanted, rel=1e-4)
+
+
+def test_every_level_of_the_first_margin_is_met_though_another_conflicts():
+    chance = np.random.default_rng(0)
+    sources = np.repeat(np.arange(2000), 4)
+    levels = [sources, chance.choice(3, len(sources), p=[0.8, 0.1, 0.1])]
+    tokens = np.ceil(1e8 / (sources + 50) * chance.random(len(sources)))
+    sizes = [np.bincount(level, tokens) for level in levels]
+    goals = [share_out(0.6 * tokens.sum(), size**0.5, size) for size in sizes]
+    kept = tokens * rake(tokens, levels, goals)
+    assert np.bincount(levels[0], kept) == approx(goals[0])
+    assert np.bincount(levels[1], kept) != approx(goals[1])
+
+
 def test_a_level_that_is_short_gives_all_it_has():
     goals = share_out(90, np.array([1.0, 1, 2, 0]), np.array([10.0, 25, 500, 500]))
     assert goals == approx([10, 25, 55, 0])
@@ -98,11 +128,51 @@ def test_nulls_unnamed_levels_and_repeated_rows(spark):
 
     assert probabilities({"a": 1, "absent": 1}) == approx({"a": 0.5, None: 0, "z": 0})
     assert probabilities({"a": 1, None: 2}) == approx({"a": 1 / 6, None: 0.5, "z": 0.5})
-    one_named = Tempered(exponent=0, max_levels=1)
-    assert probabilities(one_named) == approx({"a": 1 / 6, None: 0.5, "z": 0.5})
+    assert probabilities(Tempered(exponent=0)) == approx({"a": 1 / 6, None: 1, "z": 1 / 3})
+
+
+def test_each_of_thousands_of_unequal_sources_meets_its_own_goal(spark, caplog):
+    chance = random.Random(2)
+    sources = [None, *(f"source {rank}" for rank in range(2, 3001))]
+    cells = [(rank, source) for rank, source in enumerate(sources, 20) for _ in range(12)]
+    rows = [
+        (at, source, f"lang {chance.randrange(150)}", chance.randint(1, 1_000_000 // rank))
+        for at, (rank, source) in enumerate(cells)
+    ]
+    docs = corpus(spark, rows)
+    mixture = calibrate(docs, {"source": Tempered(), "lang": Tempered()})
+    found = [{**row, "all": 1} for row in mixture.draw(docs, key=["doc_id"]).toArrow().to_pylist()]
+
+    assert len(found) == len(rows) and any(row["probability"] == 1 for row in found)
+    for margin in ("source", "lang"):
+        held = tokens_by(found, margin, "all")
+        sizes = np.array(list(held.values()), float)
+        goals = dict(zip(held, share_out(0.6 * sizes.sum(), sizes**0.7, sizes)))
+        assert tokens_by(found, margin, "probability") == approx(goals)
+    assert len(mixture.fit) == 3000 + 150 and "conflict" not in caplog.text
+
+
+def test_cells_too_many_to_gather_get_the_same_probabilities(spark, as_if_large, monkeypatch):
+    sources = [None, *(f"source {rank}" for rank in range(2, 3001))]
+    cells = [
+        (source, lang, (share + rank % 3) * 10_000 // rank)
+        for rank, source in enumerate(sources, 1)
+        for lang, share in [("en", 50), ("de", 30), (None, 20), ("unwanted", 10)]
+    ]
+    docs = corpus(spark, [(at, *cell) for at, cell in enumerate([*cells, ("empty", "en", 0)])])
+    targets = {"source": Tempered(), "lang": {"en": 51, "de": 31, None: 21.1, "unwanted": 0}}
+
+    def drawn():
+        found = by_id(calibrate(docs, targets).draw(docs, key=["doc_id"]))
+        return [[found[at][name] for at in sorted(found)] for name in ("probability", "sampled")]
+
+    probabilities, sampled = drawn()
+    assert len(sampled) == len(cells) + 1 and {0, 1} < set(probabilities)
+    gather_nothing(monkeypatch)
+    assert drawn() == [approx(probabilities), sampled]
 
 
-def test_the_first_of_conflicting_margins_wins_with_a_warning(spark, caplog):
+def test_the_first_of_conflicting_margins_wins_with_a_warning(spark, caplog, either_way):
     docs = corpus(spark, [(1, "a", "en", 100), (2, "b", "de", 100)])
     targets = {"source": {"a": 3, "b": 1}, "lang": {"en": 1, "de": 1}}
     mixture = calibrate(docs, targets, budget_share=0.2)
