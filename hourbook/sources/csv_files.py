@@ -7,6 +7,9 @@ and tasks parse them strictly, each file by its own header. The result is stored
 A split may start inside a quoted cell. So if any file is large enough to be split, a quick first
 pass tells for each split how it would end in either case, and these answers are chained per file.
 The few records that straddle a border are put together and parsed at the end.
+
+A stream takes the same steps inside its own plan, so that it can still aggregate the rows. There
+the chained answers move each border to the start of a record, and tasks read between the borders.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ import gzip
 import io
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -30,13 +34,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hourbook.session import overridden
+from hourbook.operators.sizes import core_count, shuffle_partitions
+from hourbook.session import is_local, overridden
 from hourbook.shipping import ship_library
 from hourbook.sources import csv_records
 from hourbook.sources.csv_records import MISSING_COLUMN, UNCLOSED_QUOTE, CsvFault, Stretch
 from hourbook.sources.files import FileStatus, arrow_file_system, literal_path
 from hourbook.sources.layouts import Layout
 from hourbook.sources.scratch import write_out
+from hourbook.sources.tables import stack
 
 # Beside the records, tasks leave notes: one of these three, or the kind of a fault.
 _HEADER, _FRAGMENT, _ABSENT = "header", "fragment", "absent"
@@ -49,6 +55,11 @@ _NOTES = {
     "fragment": pa.binary(),
 }
 _OUTLINE = "file string, start long, header array<string>, ends_in_quotes array<boolean>"
+_RANGE = {"path": pa.string(), "start": pa.int64(), "stop": pa.int64()}
+_RANGE_OUTLINE = pa.schema(
+    _RANGE | {"ends_in_quotes": pa.list_(pa.bool_()), "record_end": pa.int64()}
+)
+_RECORD_RANGE = pa.schema(_RANGE | {"header": pa.list_(pa.string())})
 # Stands for the split of the records that were put together from fragments.
 _REJOINED = -1
 _UNPACKERS = {"gz": gzip.open, "bz2": bz2.open}
@@ -116,25 +127,22 @@ def read_csv_files(
 def parse_arriving_files(files: DataFrame, layout: Layout) -> DataFrame:
     """The layout's columns as text, from a stream of binary files. A broken one fails its batch.
 
-    Spark hands over a file that fits a partition. A task reads a larger one itself, a chunk at a
-    time, for which PyArrow must be able to reach it.
+    Spark hands over a file that fits a partition. A larger one is shared among tasks, which read
+    their parts themselves, a chunk at a time, for which PyArrow must be able to reach it. A packed
+    file is unpacked from its start, and so by one task.
     """
     ship_library(files.sparkSession)
-    fits = F.col("length") <= files.sparkSession._jconf.filesMaxPartitionBytes()
-    handed, named = files.where(fits).select("path", "content"), files.where(~fits).select("path")
-
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for path, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
-            file = path.as_py()
-            chunks = _file_chunks(file, content.as_buffer())
-            try:
-                for rows in _parse_split(layout, file, 0, chunks, _UNSPLIT):
-                    yield rows.filter(rows["note"].is_null()).select(layout.names)
-            except CsvFault as fault:
-                raise ValueError(complaint(layout, file, *fault.args)) from None
-
-    arrived = handed.unionByName(named, allowMissingColumns=True)
-    return arrived.mapInArrow(parse, ", ".join(f"{name} string" for name in layout.names))
+    split_bytes = files.sparkSession._jconf.filesMaxPartitionBytes()
+    fits = F.col("length") <= split_bytes
+    is_packed = F.lower(F.substring_index("path", ".", -1)).isin(*_UNPACKERS)
+    parts = [
+        files.where(fits).select("path", "content"),
+        files.where(~fits & is_packed).select("path"),
+        _record_ranges(files.where(~fits & ~is_packed), layout, split_bytes),
+    ]
+    arrived = stack(parts).select("content", "path", "start", "stop", "header")
+    columns = ", ".join(f"{name} string" for name in layout.names)
+    return arrived.mapInArrow(partial(_parse_arrived, layout), columns)
 
 
 def complaint(layout: Layout, file: str, fault: str, detail: str) -> str:
@@ -144,6 +152,84 @@ def complaint(layout: Layout, file: str, fault: str, detail: str) -> str:
     return f"upload {layout.name} has a broken file, {file}: {fault.replace('_', ' ')}, {detail}"
 
 
+@contextmanager
+def _complaining(layout: Layout, file: str) -> Iterator[None]:
+    try:
+        yield
+    except CsvFault as fault:
+        raise ValueError(complaint(layout, file, *fault.args)) from None
+
+
+def _record_ranges(files: DataFrame, layout: Layout, split_bytes: int) -> DataFrame:
+    """Cut files into ranges of whole records. Only a row per split is shuffled, never its text."""
+    tasks = max(core_count(files), 0 if is_local(files.sparkSession) else shuffle_partitions(files))
+    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes))
+    splits = files.select("path", "length", F.explode(starts).alias("start"))
+    stop = F.least(F.col("start") + split_bytes, "length").alias("stop")
+    return (
+        splits.select("path", "start", stop)
+        .repartition(tasks)
+        .mapInArrow(_outline_ranges, from_arrow_schema(_RANGE_OUTLINE))
+        .repartition("path")
+        .mapInArrow(partial(_align_ranges, layout), from_arrow_schema(_RECORD_RANGE))
+        .repartition(tasks)
+    )
+
+
+def _outline_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each split how it ends in either case, and where a record open at its start ends."""
+    for split in _rows_of(batches):
+        states, record_end = [False, True], None
+        for place, chunk in _range_chunks(split["path"], split["start"], split["stop"]):
+            states = [csv_records.ends_in_quotes(chunk, state) for state in states]
+            if record_end is None and (end := csv_records.end_of_open_record(chunk)):
+                record_end = place + end
+        outline = {**split, "ends_in_quotes": states, "record_end": record_end}
+        yield pa.RecordBatch.from_pylist([outline], _RANGE_OUTLINE)
+
+
+def _align_ranges(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each file's ranges of whole records, with its header for those that come after that."""
+    outlines = sorted(_rows_of(batches), key=itemgetter("path", "start"))
+    for file, splits in groupby(outlines, key=itemgetter("path")):
+        borders, in_quotes = set(), False
+        for split in splits:
+            borders.add(split["record_end"] if in_quotes else split["start"])
+            in_quotes, size = split["ends_in_quotes"][in_quotes], split["stop"]
+        ranges, header = [], None
+        for start, stop in pairwise(sorted({*borders, size} - {None})):
+            ranges.append({"path": file, "start": start, "stop": stop, "header": header})
+            with _complaining(layout, file):
+                header = header or _first_record(file, start, stop)
+        yield pa.RecordBatch.from_pylist(ranges, _RECORD_RANGE)
+
+
+def _first_record(file: str, start: int, stop: int) -> list[str] | None:
+    chunks = map(itemgetter(1), _range_chunks(file, start, stop))
+    for kind, content in csv_records.stretches(chunks, False):
+        if kind is Stretch.WHOLE and (record := csv_records.header_in(content)):
+            return record
+    return None
+
+
+def _parse_arrived(layout: Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for content, *part in chain.from_iterable(zip(*batch.columns) for batch in batches):
+        file, start, stop, header = (value.as_py() for value in part)
+        if start is None:
+            chunks = _file_chunks(file, content.as_buffer())
+        else:
+            # Under the header, a range of whole records reads like a file of its own.
+            heading = [csv_records.as_record(header)] if header else []
+            chunks = chain(heading, map(itemgetter(1), _range_chunks(file, start, stop)))
+        with _complaining(layout, file):
+            for rows in _parse_split(layout, file, 0, chunks, _UNSPLIT):
+                yield rows.filter(rows["note"].is_null()).select(layout.names)
+
+
+def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return chain.from_iterable(batch.to_pylist() for batch in batches)
+
+
 def _lines(text: DataFrame) -> DataFrame:
     line = F.concat("value", F.lit("\n")).cast("binary")
     return text.select("_metadata.file_path", "_metadata.file_block_start", line)
@@ -191,12 +277,7 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int]
 
 def _file_chunks(file: str, content: pa.Buffer | None) -> Iterator[bytes]:
     """Runs of lines of a whole file, from its `content` if that is at hand."""
-    if content is None:
-        folder, _, name = file.rpartition("/")
-        system, place = arrow_file_system(folder)
-        source = system.open_input_stream(f"{place}/{name}", compression=None)
-    else:
-        source = pa.BufferReader(content)
+    source = _opened(file) if content is None else pa.BufferReader(content)
     unpacked = _UNPACKERS.get(file.rpartition(".")[2].lower(), io.BufferedReader)
     with source, unpacked(source) as stream:
         for number, lines in enumerate(iter(partial(stream.readlines, _CHUNK_BYTES), [])):
@@ -204,6 +285,26 @@ def _file_chunks(file: str, content: pa.Buffer | None) -> Iterator[bytes]:
             yield chunk if number else chunk.removeprefix(codecs.BOM_UTF8)
 
 
+def _range_chunks(file: str, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
+    """Runs of the lines that begin within a range of bytes, each with its place in the file."""
+    with io.BufferedReader(_opened(file)) as stream:
+        if start:
+            stream.seek(start - 1)
+            stream.readline(stop - start + 1)
+        while (place := stream.tell()) < stop:
+            if not (chunk := stream.read(min(_CHUNK_BYTES, stop - place))):
+                return
+            if not chunk.endswith(b"\n"):
+                chunk += stream.readline().removesuffix(b"\n") + b"\n"
+            yield place, chunk if place else chunk.removeprefix(codecs.BOM_UTF8)
+
+
+def _opened(file: str) -> pa.NativeFile:
+    folder, _, name = file.rpartition("/")
+    system, place = arrow_file_system(folder)
+    return system.open_input_file(f"{place}/{name}")
+
+
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for (file, start), chunks in groupby(_chunks(batches), key=itemgetter(0)):
         header, beginning, states = None, b"", [False, True]

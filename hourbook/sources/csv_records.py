@@ -43,7 +43,7 @@ class Stretch(Enum):
 
 def ends_in_quotes(chunk: bytes, starts_in_quotes: bool) -> bool:
     """Whether a quoted cell is open after these lines."""
-    start = _end_of_open_record(chunk) if starts_in_quotes else 0
+    start = end_of_open_record(chunk) if starts_in_quotes else 0
     return start is None or _RECORDS.match(chunk, start).end() < len(chunk)
 
 
@@ -51,7 +51,7 @@ def stretches(chunks: Iterable[bytes], in_quotes: bool) -> Iterator[tuple[Stretc
     """Regroup chunks of lines so that they part between records only."""
     kind, held = Stretch.CONTINUED if in_quotes else Stretch.WHOLE, bytearray()
     for chunk in chunks:
-        start = _end_of_open_record(chunk) if in_quotes else 0
+        start = end_of_open_record(chunk) if in_quotes else 0
         held += chunk[:start]
         if len(held) > _MAX_RECORD_BYTES:
             raise unclosed_quote(held)
@@ -99,6 +99,14 @@ def columns_of(records: list[list[str]], width: int) -> list[tuple[str, ...]]:
     return list(zip(*records))
 
 
-def _end_of_open_record(chunk: bytes) -> int | None:
+def as_record(cells: list[str]) -> bytes:
+    """The record that has these cells."""
+    line = io.StringIO(newline="")
+    csv.writer(line, quoting=csv.QUOTE_ALL).writerow(cells)
+    return line.getvalue().encode()
+
+
+def end_of_open_record(chunk: bytes) -> int | None:
+    """Where the record ends in whose quoted cell these lines start, if it ends within them."""
     rest = _REST_OF_RECORD.match(chunk)
     return rest.end() if rest else None

@@ -69,8 +69,8 @@ class Upload:
     def stream(self, reader: DataStreamReader) -> DataFrame:
         """The present files and all later ones, which must be of the same format.
 
-        Parquet files must all have the same columns. A CSV file is checked when it is taken up, by
-        one task and in bounded memory.
+        Parquet files must all have the same columns. A CSV file is checked when it is taken up, in
+        bounded memory, and by many tasks if it is large and not packed.
         """
         pattern = literal_path(self._path)
         if not self._files.status(self._path).is_folder:

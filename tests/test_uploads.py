@@ -302,3 +302,19 @@ def test_a_stream_fails_by_the_name_of_a_broken_file(streamed):
     records = [",".join(HEADERS).encode(), *[b"a,b,c"] * 300, b'a,b,"c']
     with pytest.raises(StreamingQueryException, match="spoilt.csv: unclosed quote"):
         streamed({"spoilt.csv": b"\n".join(records)})
+
+
+@pytest.mark.parametrize("blank_lines", [0, 2000])
+def test_a_stream_shares_one_large_csv_among_tasks(spark, tmp_path, blank_lines):
+    # Made up for the test: a cell over several splits, whose lines look like records.
+    rows = [*awkward_rows(), ("a,b,c\n" * 500, "long", "cell"), *awkward_rows()]
+    content = csv_bytes([HEADERS, *rows], cycle(["\r\n", "\n"]))
+    (tmp_path / "month.csv").write_bytes(b"\n" * blank_lines + content)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        stream = read_arrivals(spark, tmp_path / "month.csv", MENTORS)
+        writer = stream.withColumn("task", F.spark_partition_id()).writeStream
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+        writer.start(f"{tmp_path}/rows").awaitTermination()
+    found = spark.read.parquet(f"{tmp_path}/rows")
+    assert_same_rows(found.drop("task"), without_markers(rows))
+    assert max(count for _, count in found.groupBy("task").count().collect()) < 0.7 * len(rows)
