@@ -19,6 +19,7 @@ import codecs
 import gzip
 import io
 import threading
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -45,7 +46,7 @@ from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 
 # Beside the records, tasks leave notes: one of these three, or the kind of a fault.
-_HEADER, _FRAGMENT, _ABSENT = "header", "fragment", "absent"
+_NO_FAULTS = _HEADER, _FRAGMENT, _ABSENT = "header", "fragment", "absent"
 _NOTES = {
     "file": pa.string(),
     "note": pa.string(),
@@ -99,6 +100,14 @@ class _Splits(NamedTuple):
 _UNSPLIT = _Splits(None, {0: None}, False)
 
 
+class _Parsed(NamedTuple):
+    """The stored records and notes, the number of notes of each kind, and the absent columns."""
+
+    stored: DataFrame
+    notes: Counter[str]
+    absent: set[str]
+
+
 def read_csv_files(
     spark: SparkSession, files: Sequence[FileStatus], layout: Layout, folder: str | None = None
 ) -> CsvContent:
@@ -112,16 +121,16 @@ def read_csv_files(
     else:
         parsed = _parsed_in_splits(text, layout)
 
-    notes = parsed.where("note IS NOT NULL").select("file", "note", "detail")
-    tallies = notes.where(notes["note"].isin(_HEADER, _ABSENT)).groupBy("detail").count()
-    absent = dict(tallies.collect())
-    faults = notes.where(~notes["note"].isin(_HEADER, _FRAGMENT, _ABSENT))
-    if absent.pop(None, 0) < len(files):
+    notes = parsed.stored.where("note IS NOT NULL").select("file", "note", "detail")
+    # Every fault has a detail, and asking for one lets Parquet skip the pages that hold none.
+    is_fault = notes["detail"].isNotNull() & ~notes["note"].isin(*_NO_FAULTS)
+    faults = notes.where(is_fault) if parsed.notes.keys() - _NO_FAULTS else notes.limit(0)
+    if parsed.notes[_HEADER] + parsed.notes[MISSING_COLUMN] != len(files):
         listed = spark.createDataFrame(pa.table({"file": [file.path for file in files]}))
         lacking = (F.lit(MISSING_COLUMN), F.lit(layout.lacking_in([])))
         faults = faults.union(listed.join(notes, "file", "left_anti").select("file", *lacking))
-    rows = parsed.where("note IS NULL").select("file", *layout.names)
-    return CsvContent(rows, faults.toDF("file", "fault", "detail"), set(absent))
+    rows = parsed.stored.where("note IS NULL").select("file", *layout.names)
+    return CsvContent(rows, faults.toDF("file", "fault", "detail"), parsed.absent)
 
 
 def parse_arriving_files(files: DataFrame, layout: Layout) -> DataFrame:
@@ -235,12 +244,18 @@ def _lines(text: DataFrame) -> DataFrame:
     return text.select("_metadata.file_path", "_metadata.file_block_start", line)
 
 
-def _parsed(lines: DataFrame, layout: Layout, splits: Broadcast) -> DataFrame:
+def _parsed(lines: DataFrame, layout: Layout, splits: Broadcast) -> _Parsed:
     parse = partial(_parse, layout, splits)
-    return write_out(lines.mapInArrow(parse, from_arrow_schema(_schema(layout))), "parsed-csv")
+    stored = write_out(lines.mapInArrow(parse, from_arrow_schema(_schema(layout))), "parsed-csv")
+    detail = F.when(stored["note"] == _ABSENT, stored["detail"])
+    tallies = stored.where("note IS NOT NULL").groupBy("note", detail).count().collect()
+    notes = Counter()
+    for note, _, count in tallies:
+        notes[note] += count
+    return _Parsed(stored, notes, {name for note, name, _ in tallies if note == _ABSENT})
 
 
-def _parsed_in_splits(text: DataFrame, layout: Layout) -> DataFrame:
+def _parsed_in_splits(text: DataFrame, layout: Layout) -> _Parsed:
     spark = text.sparkSession
     count = spark.conf.get(_SPLIT_COUNT, None) or str(spark.sparkContext.defaultParallelism)
     with _splitting, overridden(spark, {_SPLIT_COUNT: count}):
@@ -253,11 +268,12 @@ def _parsed_in_splits(text: DataFrame, layout: Layout) -> DataFrame:
     if all(start is None for file in splits.value.values() for start in file.open_records.values()):
         return parsed
 
-    fragments = parsed.where(parsed["note"] == _FRAGMENT).groupBy("file", "record")
+    fragments = parsed.stored.where(F.col("note") == _FRAGMENT).groupBy("file", "record")
     records = fragments.agg(F.expr("listagg(fragment) WITHIN GROUP (ORDER BY place) AS line"))
     quoted_file = F.replace("file", F.lit("%"), F.lit("%25"))
     rejoined = records.select(quoted_file, F.lit(_REJOINED).cast("long"), "line")
-    return parsed.union(_parsed(rejoined, layout, splits))
+    rest = _parsed(rejoined, layout, splits)
+    return _Parsed(parsed.stored.union(rest.stored), parsed.notes + rest.notes, parsed.absent)
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import itertools
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -125,6 +126,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert found == wanted, f"extra {list(found - wanted)[:3]}, lacking {list(wanted - found)[:3]}"
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of some work read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, work))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -148,6 +154,20 @@ def stopping_at(table: str, *, after: int = 0, once_stored: bool = False) -> Ite
         yield
 
 
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    numbers = {number for job in jobs for number in job.stageIds}
+    return [inner.statusStore().lastStageAttempt(number) for number in numbers]
+
+
 def _described(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
