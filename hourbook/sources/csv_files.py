Read the CSV files of ingest_export_files in one pass

Symptom: Once any CSV file was large enough to be split, all CSV text was read twice.
Evidence: On 2.5M export rows, a first scan read 2,277,064 lines (200 MB) only to learn which splits begin inside a quoted cell. The parse then read the same lines again.
Fix: Parse each split as if it began with a record, under the header in the file's first bytes, and work out its quote state in the same pass. Only splits that prove to be misread are dropped and parsed again, by a scan of their files alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 665 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.18 GB, longest task 23 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3196 -> 2743 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.04 -> 19.70 GB, longest task 23 -> 25 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 671 -> 603 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 3.28 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -4,12 +4,13 @@ Spark's own reader takes a file with line breaks in its cells in one task, knows
 file, and lets an open quote swallow the rest. Here Spark reads the files as lines, split as usual,
 and tasks parse them strictly, each file by its own header. The result is stored once as Parquet.
 
-A split may start inside a quoted cell. So if any file is large enough to be split, a quick first
-pass tells for each split how it would end in either case, and these answers are chained per file.
-The few records that straddle a border are put together and parsed at the end.
+A split may start inside a quoted cell, but few do. So each is parsed as if it began with a record,
+and its task also tells how it would end in either case. These answers are chained per file, and
+only the splits that prove to be misread are parsed again. The few records that straddle a border
+are put together and parsed at the end.
 
-A stream takes the same steps inside its own plan, so that it can still aggregate the rows. There
-the chained answers move each border to the start of a record, and tasks read between the borders.
+A stream cannot take rows back, so it chains the answers first, inside its own plan. They move each
+border to the start of a record, and tasks read between the borders.
 """
 
 from __future__ import annotations
@@ -18,13 +19,16 @@ import bz2
 import codecs
 import gzip
 import io
+import json
 import threading
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import Counter, deque
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby, pairwise
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -40,22 +44,23 @@ from hourbook.session import is_local, overridden
 from hourbook.shipping import ship_library
 from hourbook.sources import csv_records
 from hourbook.sources.csv_records import MISSING_COLUMN, UNCLOSED_QUOTE, CsvFault, Stretch
-from hourbook.sources.files import FileStatus, arrow_file_system, literal_path
+from hourbook.sources.files import Files, FileStatus, arrow_file_system, literal_path
 from hourbook.sources.layouts import Layout
 from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 
-# Beside the records, tasks leave notes: one of these three, or the kind of a fault.
-_NO_FAULTS = _HEADER, _FRAGMENT, _ABSENT = "header", "fragment", "absent"
+# Beside the records, tasks leave notes: one of these four, or the kind of a fault.
+_HEADER, _FRAGMENT, _ABSENT, _OUTLINE = "header", "fragment", "absent", "outline"
+_NO_FAULTS = (_HEADER, _FRAGMENT, _ABSENT, _OUTLINE)
 _NOTES = {
     "file": pa.string(),
+    "split": pa.int64(),
     "note": pa.string(),
     "detail": pa.string(),
     "record": pa.int64(),
     "place": pa.int64(),
     "fragment": pa.binary(),
 }
-_OUTLINE = "file string, start long, header array<string>, ends_in_quotes array<boolean>"
 _RANGE = {"path": pa.string(), "start": pa.int64(), "stop": pa.int64()}
 _RANGE_OUTLINE = pa.schema(
     _RANGE | {"ends_in_quotes": pa.list_(pa.bool_()), "record_end": pa.int64()}
@@ -65,8 +70,10 @@ _RECORD_RANGE = pa.schema(_RANGE | {"header": pa.list_(pa.string())})
 _REJOINED = -1
 _UNPACKERS = {"gz": gzip.open, "bz2": bz2.open}
 _CHUNK_BYTES = 1024**2
+_HEADER_BYTES = 16 * 1024
+_HEADER_THREADS = 16
 
-# Spark sizes splits by the cores that it has, and executors may come or go between the two passes.
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 _SPLIT_COUNT = "spark.sql.files.minPartitionNum"
 _splitting = threading.Lock()
 
@@ -100,12 +107,34 @@ class _Splits(NamedTuple):
 _UNSPLIT = _Splits(None, {0: None}, False)
 
 
+@dataclass
+class _Outline:
+    """What a task saw of one of a file's several splits.
+
+    Attributes:
+        header: The first record, in a file's first split.
+        ends_in_quotes: Whether it does if it starts outside quotes, and if it starts inside.
+        is_parsed: Whether a later split read as sound records under the likely header.
+    """
+
+    file: str
+    start: int
+    length: int
+    header: list[str] | None = None
+    ends_in_quotes: Sequence[bool] = (False, True)
+    is_parsed: bool = False
+
+
 class _Parsed(NamedTuple):
-    """The stored records and notes, the number of notes of each kind, and the absent columns."""
+    """The stored records and notes, the number of notes of each kind, and what they tell."""
 
     stored: DataFrame
     notes: Counter[str]
     absent: set[str]
+    outlines: list[_Outline]
+
+    def including(self, more: _Parsed) -> _Parsed:
+        return self._replace(stored=self.stored.union(more.stored), notes=self.notes + more.notes)
 
 
 def read_csv_files(
@@ -114,12 +143,9 @@ def read_csv_files(
     """Parse and check all records of the files. Name their `folder` if it holds no others."""
     ship_library(spark)
     paths = [folder] if folder else [file.path for file in files]
-    text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
-    never_split = min(spark._jconf.filesMaxPartitionBytes(), spark._jconf.filesOpenCostInBytes())
-    if all(file.size <= never_split for file in files):
-        parsed = _parsed(_lines(text), layout, spark.sparkContext.broadcast({}))
-    else:
-        parsed = _parsed_in_splits(text, layout)
+    headers = _likely_headers(spark, files)
+    parse = partial(_parse, layout, spark.sparkContext.broadcast(headers))
+    parsed = _corrected(_parsed(_lines(spark, paths), layout, parse), layout, headers)
 
     notes = parsed.stored.where("note IS NOT NULL").select("file", "note", "detail")
     # Every fault has a detail, and asking for one lets Parquet skip the pages that hold none.
@@ -239,52 +265,111 @@ def _rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return chain.from_iterable(batch.to_pylist() for batch in batches)
 
 
-def _lines(text: DataFrame) -> DataFrame:
-    line = F.concat("value", F.lit("\n")).cast("binary")
-    return text.select("_metadata.file_path", "_metadata.file_block_start", line)
+def _likely_headers(spark: SparkSession, files: Sequence[FileStatus]) -> dict[str, list[str]]:
+    """The headers of the files that Spark may split, as far as their first bytes tell."""
+    count = int(spark.conf.get(_SPLIT_COUNT, None) or spark.sparkContext.defaultParallelism)
+    share = max(sum(file.size for file in files) // count, spark._jconf.filesOpenCostInBytes())
+    never_split = min(share, spark._jconf.filesMaxPartitionBytes())
+    paths = [file.path for file in files if file.size > never_split]
+    read = partial(Files(spark).read_start, size=_HEADER_BYTES)
+
+    def header_of(path: str) -> list[str]:
+        return _header_or_nothing(read(path).removeprefix(codecs.BOM_UTF8)) or []
+
+    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
+        return dict(zip(paths, pool.map(header_of, paths)))
 
 
-def _parsed(lines: DataFrame, layout: Layout, splits: Broadcast) -> _Parsed:
-    parse = partial(_parse, layout, splits)
+def _lines(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """Each line with its file, its split's `start` and, unless that is all the file, its length."""
+    text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
+    return text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("start"),
+        F.nullif("_metadata.file_block_length", "_metadata.file_size").alias("length"),
+        F.concat("value", F.lit("\n")).cast("binary").alias("line"),
+    )
+
+
+def _parsed(lines: DataFrame, layout: Layout, parse: Callable) -> _Parsed:
     stored = write_out(lines.mapInArrow(parse, from_arrow_schema(_schema(layout))), "parsed-csv")
-    detail = F.when(stored["note"] == _ABSENT, stored["detail"])
+    detail = F.when(stored["note"].isin(_ABSENT, _OUTLINE), stored["detail"])
+    # About one row per split at most, which is less than Spark itself keeps to plan the scan.
     tallies = stored.where("note IS NOT NULL").groupBy("note", detail).count().collect()
     notes = Counter()
     for note, _, count in tallies:
         notes[note] += count
-    return _Parsed(stored, notes, {name for note, name, _ in tallies if note == _ABSENT})
-
-
-def _parsed_in_splits(text: DataFrame, layout: Layout) -> _Parsed:
-    spark = text.sparkSession
-    count = spark.conf.get(_SPLIT_COUNT, None) or str(spark.sparkContext.defaultParallelism)
-    with _splitting, overridden(spark, {_SPLIT_COUNT: count}):
-        shared = text.where("_metadata.file_block_length < _metadata.file_size")
-        # One row per split, which is less than Spark itself keeps to plan the scan.
-        outlines = _lines(shared).mapInArrow(_outline, _OUTLINE).collect()
-        by_file = groupby(sorted(outlines, key=itemgetter(0, 1)), key=itemgetter(0))
-        splits = spark.sparkContext.broadcast({file: _chained(list(own)) for file, own in by_file})
-        parsed = _parsed(_lines(text), layout, splits)
-    if all(start is None for file in splits.value.values() for start in file.open_records.values()):
+    absent = {name for note, name, _ in tallies if note == _ABSENT}
+    outlines = (_Outline(**json.loads(text)) for note, text, _ in tallies if note == _OUTLINE)
+    return _Parsed(stored, notes, absent, sorted(outlines, key=attrgetter("file", "start")))
+
+
+def _corrected(parsed: _Parsed, layout: Layout, headers: Mapping[str, list[str]]) -> _Parsed:
+    """Replace what was made of misread splits, and add the records that straddle a border."""
+    misread, splits = [], {}
+    for file, own in groupby(parsed.outlines, key=attrgetter("file")):
+        known = _chained(outlines := list(own))
+        if wrong := [split for split in outlines if _is_misread(split, known, headers.get(file))]:
+            open_records = {split.start: known.open_records[split.start] for split in wrong}
+            splits[file] = known._replace(open_records={_REJOINED: None, **open_records})
+            misread += wrong
+    if not misread:
         return parsed
 
-    fragments = parsed.stored.where(F.col("note") == _FRAGMENT).groupBy("file", "record")
+    spark = parsed.stored.sparkSession
+    parse = partial(_parse_named, layout, spark.sparkContext.broadcast(splits))
+    names = [f"{split.file}:{split.start}" for split in misread]
+    kept = parsed.stored.where(~F.concat_ws(":", "file", "split").isin(names))
+    split_bytes = max(split.length for split in parsed.outlines)
+    again = _parsed_again(spark, misread, split_bytes, layout, parse)
+    parsed = parsed._replace(stored=kept).including(again)
+    if not parsed.notes[_FRAGMENT]:
+        return parsed
+    return parsed.including(_parsed(_rejoined(parsed.stored), layout, parse))
+
+
+def _is_misread(split: _Outline, known: _Splits, likely_header: list[str] | None) -> bool:
+    is_as_assumed = known.open_records[split.start] is None and known.header == likely_header
+    return known.ends_in_quotes or not (split.start == 0 or (split.is_parsed and is_as_assumed))
+
+
+def _parsed_again(
+    spark: SparkSession, splits: list[_Outline], split_bytes: int, layout: Layout, parse: Callable
+) -> _Parsed:
+    lines = _lines(spark, {split.file for split in splits})
+    lines = lines.where(lines["start"].isin({split.start for split in splits}))
+    # Spark sizes splits by all that it reads, and these files must be cut as they were before.
+    with _splitting, overridden(spark, {_SPLIT_BYTES: str(split_bytes), _SPLIT_COUNT: "1"}):
+        parsed = _parsed(lines, layout, parse)
+    place = attrgetter("file", "start", "length")
+    if set(map(place, parsed.outlines)) != set(map(place, splits)):
+        raise RuntimeError(f"the files of upload {layout.name} changed while they were read")
+    return parsed
+
+
+def _rejoined(stored: DataFrame) -> DataFrame:
+    """The records that were left in fragments, in the form of `_lines`."""
+    fragments = stored.where(F.col("note") == _FRAGMENT).groupBy("file", "record")
     records = fragments.agg(F.expr("listagg(fragment) WITHIN GROUP (ORDER BY place) AS line"))
     quoted_file = F.replace("file", F.lit("%"), F.lit("%25"))
-    rejoined = records.select(quoted_file, F.lit(_REJOINED).cast("long"), "line")
-    rest = _parsed(rejoined, layout, splits)
-    return _Parsed(parsed.stored.union(rest.stored), parsed.notes + rest.notes, parsed.absent)
+    start, length = F.lit(_REJOINED).cast("long"), F.lit(None).cast("long")
+    return records.select(quoted_file, start, length, "line")
+
 
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[bytes]]]:
+    for split, chunks in groupby(_chunks(batches), key=itemgetter(0)):
+        yield split, map(itemgetter(1), chunks)
 
-def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], bytes]]:
-    """Runs of lines of one split, each with its file and the split's start."""
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """Runs of lines of one split, each with its file and the split's start and length."""
     previous = None
     for batch in batches:
-        files, starts, lines = batch.columns
+        files, starts, lengths, lines = batch.columns
         ends = (pc.run_end_encode(column).run_ends.to_pylist() for column in (files, starts))
         for first, stop in pairwise(sorted({0, *chain(*ends)})):
             file = unquote(files[first].as_py()).replace(":///", ":/", 1)
-            split = file, starts[first].as_py()
+            split = file, starts[first].as_py(), lengths[first].as_py()
             chunk = b"".join(lines[first:stop].to_numpy(zero_copy_only=False))
             opens_file = split != previous and split[1] == 0
             yield split, chunk.removeprefix(codecs.BOM_UTF8) if opens_file else chunk
@@ -321,18 +406,22 @@ def _opened(file: str) -> pa.NativeFile:
     return system.open_input_file(f"{place}/{name}")
 
 
-def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for (file, start), chunks in groupby(_chunks(batches), key=itemgetter(0)):
-        header, beginning, states = None, b"", [False, True]
-        for _, chunk in chunks:
-            states = [csv_records.ends_in_quotes(chunk, state) for state in states]
-            if start == 0 and header is None:
-                beginning += chunk
-                header = _header_or_nothing(beginning)
-        names = pa.array([header], pa.list_(pa.string()))
-        yield pa.record_batch(
-            {"file": [file], "start": [start], "header": names, "ends_in_quotes": [states]}
-        )
+def _outlined(chunks: Iterable[bytes], outline: _Outline) -> Iterator[bytes]:
+    """Pass on a split's chunks, and fill in its outline on the way."""
+    beginning = b""
+    for chunk in chunks:
+        states = outline.ends_in_quotes
+        after = {state: csv_records.ends_in_quotes(chunk, state) for state in set(states)}
+        outline.ends_in_quotes = [after[state] for state in states]
+        if outline.start == 0 and outline.header is None:
+            beginning += chunk
+            outline.header = _header_or_nothing(beginning)
+        yield chunk
+
+
+def _outline_note(layout: Layout, outline: _Outline) -> pa.RecordBatch:
+    detail = json.dumps(vars(outline))
+    return _batch(layout, outline.file, outline.start, note=[_OUTLINE], detail=[detail])
 
 
 def _header_or_nothing(beginning: bytes) -> list[str] | None:
@@ -343,8 +432,8 @@ def _header_or_nothing(beginning: bytes) -> list[str] | None:
         return []
 
 
-def _chained(outlines: Sequence) -> _Splits:
-    open_records, began = {_REJOINED: None}, None
+def _chained(outlines: Sequence[_Outline]) -> _Splits:
+    open_records, began = {}, None
     for split in outlines:
         open_records[split.start] = began
         # Records that follow each other across borders are simply put together as one piece.
@@ -356,30 +445,66 @@ def _chained(outlines: Sequence) -> _Splits:
 
 
 def _parse(
+    layout: Layout, headers: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Parse every split as if it began with a record, and outline those that share a file."""
+    for (file, start, length), chunks in _by_split(batches):
+        if length is None:
+            yield from _parse_or_note(layout, file, start, chunks, _UNSPLIT)
+            continue
+        outline = _Outline(file, start, length)
+        chunks = _outlined(chunks, outline)
+        assumed = _Splits(headers.value.get(file, []), {start: None}, False)
+        if start == 0:
+            yield from _parse_or_note(layout, file, start, chunks, assumed)
+        else:
+            # A fault or an endless record may be due to the assumption, so it is judged later.
+            with suppress(CsvFault):
+                yield from _parse_split(layout, file, start, chunks, assumed, _CHUNK_BYTES)
+                outline.is_parsed = True
+        # The outline also needs the chunks after a fault.
+        deque(chunks, maxlen=0)
+        yield _outline_note(layout, outline)
+
+
+def _parse_named(
     layout: Layout, splits: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for (file, start), chunks in groupby(_chunks(batches), key=itemgetter(0)):
-        own = splits.value.get(file, _UNSPLIT)
-        try:
-            yield from _parse_split(layout, file, start, map(itemgetter(1), chunks), own)
-        except CsvFault as fault:
-            yield _batch(layout, file, note=[fault.args[0]], detail=[fault.args[1]])
+    """Parse only the splits of which `splits` tells how they begin."""
+    for (file, start, length), chunks in _by_split(batches):
+        if start in splits.value[file].open_records:
+            yield from _parse_or_note(layout, file, start, chunks, splits.value[file])
+            yield _outline_note(layout, _Outline(file, start, length))
 
 
-def _parse_split(
+def _parse_or_note(
     layout: Layout, file: str, start: int, chunks: Iterable[bytes], splits: _Splits
+) -> Iterator[pa.RecordBatch]:
+    try:
+        yield from _parse_split(layout, file, start, chunks, splits)
+    except CsvFault as fault:
+        yield _batch(layout, file, start, note=[fault.args[0]], detail=[fault.args[1]])
+
+
+def _parse_split(
+    layout: Layout,
+    file: str,
+    start: int,
+    chunks: Iterable[bytes],
+    splits: _Splits,
+    max_record_bytes: int = csv_records.MAX_RECORD_BYTES,
 ) -> Iterator[pa.RecordBatch]:
     if splits.ends_in_quotes:
         raise CsvFault(UNCLOSED_QUOTE, "still open at the end of the file")
     header, began = splits.header if start else None, splits.open_records[start]
-    for kind, content in csv_records.stretches(chunks, began is not None):
+    for kind, content in csv_records.stretches(chunks, began is not None, max_record_bytes):
         if kind is Stretch.BEGUN and splits == _UNSPLIT:
             raise csv_records.unclosed_quote(content)
         if kind is not Stretch.WHOLE:
             # A split may end one such record and begin another, in that order.
             record, order = start if began is None else began, 2 * start + (kind is Stretch.BEGUN)
             place = {"record": [record], "place": [order]}
-            yield _batch(layout, file, note=[_FRAGMENT], fragment=[content], **place)
+            yield _batch(layout, file, start, note=[_FRAGMENT], fragment=[content], **place)
             continue
         records = csv_records.records_in(content)
         if records and header is None:
@@ -388,23 +513,23 @@ def _parse_split(
         if records:
             columns = csv_records.columns_of(records, len(header))
             found = {name: columns[at] for name, at in layout.places_in(header).items()}
-            yield _batch(layout, file, note=[None] * len(records), **found)
+            yield _batch(layout, file, start, note=[None] * len(records), **found)
 
 
 def _header_notes(layout: Layout, file: str, header: list[str]) -> pa.RecordBatch:
     if lacking := layout.lacking_in(header):
         raise CsvFault(MISSING_COLUMN, lacking)
     absent = layout.without(*layout.places_in(header)).names
-    return _batch(layout, file, note=[_HEADER, *[_ABSENT] * len(absent)], detail=[None, *absent])
+    return _batch(layout, file, 0, note=[_HEADER, *[_ABSENT] * len(absent)], detail=[None, *absent])
 
 
 def _schema(layout: Layout) -> pa.Schema:
     return pa.schema(_NOTES | dict.fromkeys(layout.names, pa.string()))
 
 
-def _batch(layout: Layout, file: str, **columns: Sequence) -> pa.RecordBatch:
+def _batch(layout: Layout, file: str, start: int, **columns: Sequence) -> pa.RecordBatch:
     """Rows of `_schema`, null in the columns that are not given."""
     size, schema = len(columns["note"]), _schema(layout)
-    columns["file"] = pa.repeat(file, size)
+    columns |= {"file": pa.repeat(file, size), "split": pa.repeat(start, size)}
     arrays = [pa.array(columns.get(each.name, pa.nulls(size)), each.type) for each in schema]
     return pa.record_batch(arrays, schema)

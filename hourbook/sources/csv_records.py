@@ -20,7 +20,7 @@ MISSING_COLUMN = "missing_column"
 NOT_UTF8 = "not_utf8"
 
 # A quote that is still open after so much text is reported rather than followed to the file's end.
-_MAX_RECORD_BYTES = 512 * 1024**2
+MAX_RECORD_BYTES = 512 * 1024**2
 
 _TO_CLOSING_QUOTE = rb'(?:[^"]++|"")*+"'
 _TO_RECORD_END = rb'(?:[^"\n]++|(?<![^,\r\n])"%b|(?<=[^,\r\n])")*+\n' % _TO_CLOSING_QUOTE
@@ -47,13 +47,15 @@ def ends_in_quotes(chunk: bytes, starts_in_quotes: bool) -> bool:
     return start is None or _RECORDS.match(chunk, start).end() < len(chunk)
 
 
-def stretches(chunks: Iterable[bytes], in_quotes: bool) -> Iterator[tuple[Stretch, bytes]]:
+def stretches(
+    chunks: Iterable[bytes], in_quotes: bool, max_record_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[tuple[Stretch, bytes]]:
     """Regroup chunks of lines so that they part between records only."""
     kind, held = Stretch.CONTINUED if in_quotes else Stretch.WHOLE, bytearray()
     for chunk in chunks:
         start = end_of_open_record(chunk) if in_quotes else 0
         held += chunk[:start]
-        if len(held) > _MAX_RECORD_BYTES:
+        if len(held) > max_record_bytes:
             raise unclosed_quote(held)
         if start is not None:
             end = _RECORDS.match(chunk, start).end()
@@ -77,7 +79,7 @@ def header_in(chunk: bytes) -> list[str] | None:
 
 def records_in(content: bytes) -> list[list[str]]:
     """The cells of some whole records. Blank lines are skipped."""
-    csv.field_size_limit(_MAX_RECORD_BYTES)
+    csv.field_size_limit(MAX_RECORD_BYTES)
     try:
         text = content.decode()
     except UnicodeDecodeError as error:

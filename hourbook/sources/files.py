@@ -93,6 +93,12 @@ class Files:
             stream.seek(offset)
             return bytes(stream.readAllBytes())
 
+    def read_start(self, path: str, size: int) -> bytes:
+        """The first `size` bytes of a file, or all if it has fewer."""
+        system, target = self._locate(path)
+        with closing(system.open(target)) as stream:
+            return bytes(stream.readNBytes(size))
+
     def create(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         system, target = self._locate(path)

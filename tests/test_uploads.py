@@ -29,7 +29,16 @@ from hourbook.sources.sheets import Sheet
 from hourbook.sources.tables import AppendTable, KeyedTable
 from hourbook.sources.uploads import UploadError, read_upload
 from hourbook.wording import MISSING_MARKERS
-from tests.support import arrow_table, assert_same_rows, at, data_dir, frame, sheet_lines, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    data_dir,
+    frame,
+    rows_read,
+    sheet_lines,
+    tuples,
+)
 
 HEADERS = ["Mentor", "Regional Manager", "Mentor Status"]
 
@@ -271,6 +280,37 @@ def test_one_large_csv_is_parsed_once_and_by_many_tasks(spark, tmp_path, layout)
     assert_same_rows(rows, table)
 
 
+@pytest.mark.parametrize("cell_lines", [1, 300])
+def test_a_split_file_is_read_again_only_for_a_cell_on_a_border(spark, tmp_path, cell_lines):
+    plain = [(f"mentor {number}", "a, b", None) for number in range(60_000)]
+    long = [(("x" * 2_000 + "\n") * cell_lines, "long", "cell")]
+    write_csv(tmp_path / "plain.csv", [HEADERS, *plain])
+    write_csv(tmp_path / "long.csv", [HEADERS, *long])
+    found = []
+    # In small pages, looking up the notes between the parsed records reads few of those.
+    sizes = {"spark.sql.files.openCostInBytes": "200k", "parquet.page.row.count.limit": "100"}
+    with overridden(spark, {**sizes, "spark.sql.files.minPartitionNum": "8"}):
+        read = rows_read(spark, lambda: found.append(read_upload(spark, tmp_path, MENTORS)))
+    assert len(plain) < read < 1.2 * len(plain)
+    assert_same_rows(found[0], without_markers(plain + long))
+
+
+@pytest.mark.parametrize("name", ["a.csv", "a.csv.bz2"])
+@pytest.mark.parametrize("note_length", [4, 20_000])
+def test_lines_of_a_cell_are_never_kept_as_records(spark, tmp_path, name, note_length):
+    # Made up for the test: a cell over several splits, whose lines look like records.
+    cell = "".join(f"{number},a,b,c\n" for number in range(30_000))
+    rows = [(None, "", "NA"), ("a", "b", "c")] * 3_000
+    rows = [*rows, (cell, "long", "cell"), *rows]
+    records = [["n" * note_length, *HEADERS], *([None, *row] for row in rows)]
+    content = csv_bytes(records, cycle(["\n"]))
+    (tmp_path / name).write_bytes(bz2.compress(content, 1) if name.endswith("bz2") else content)
+    sizes = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.maxPartitionNum": "8"}
+    with overridden(spark, sizes):
+        found = read_upload(spark, tmp_path, MENTORS)
+    assert_same_rows(found, without_markers(rows))
+
+
 @pytest.fixture(params=["handed over", "read in chunks"])
 def streamed(request, spark, tmp_path):
     """Streams some files. To be read in chunks they must be too large for Spark to hand over."""
