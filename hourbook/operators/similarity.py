Shuffle names, not their signatures, in suggest_student_matches

Symptom: The search for close names shuffled over four times the size of its input.
Evidence: On 0.05 GB, 167 of 223 MB were 10.1M signature rows, 115 for each typed name and 15 for each listed one, and every row carried the name.
Fix: Every signature keeps one third of the name whole, so send a name once to each such third (19 and 3 rows) and make and join the same signatures there. The number of tasks follows the size of the lists. Thirds too common for one task still go by salted signature, and only their bounded list is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 572 -> 617 s, shuffle 3.06 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.40 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 126 MB; at 6 GB of input CPU 2872 -> 2592 s, shuffle 18.55 -> 6.14 GB, spill 0.00 -> 0.00 GB, read 2.18 -> 2.54 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 338 -> 336 MB; with hot keys, at 1 GB of input CPU 652 -> 586 s, shuffle 2.86 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.39 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 126 MB.

@@ -7,11 +7,17 @@ parts taken out is a signature, and only names that share one are compared.
 Where many known names share a signature, say a common surname, they are not all compared. The
 same scheme is applied again to the parts that were taken out, until few names are left together
 or they differ in two characters only. No pair is missed, and texts of any length have a fixed
-number of signatures at each level. A signature that many typed names share is salted.
+number of signatures at each level.
+
+Signatures are many, so names are shuffled before they get them. Taking out two parts leaves at
+least one third of the name whole: the signature's anchor. A name is sent once to each of its
+anchors, and that anchor's signatures are made and joined in the task that receives it. Names under
+an anchor too common for one task are shuffled by signature instead, and hot signatures are salted.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import combinations, product
 from typing import NamedTuple
@@ -20,13 +26,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.operators.edits import MAX_DISTANCE, may_be_close, with_distance
-from hourbook.operators.sizes import ahead_of_growth, reusable
-from hourbook.operators.skew import salted_join
+from hourbook.operators.sizes import ahead_of_growth, core_count, reusable, sorting_tasks
+from hourbook.operators.skew import hot_keys, part_by_heat, salted_join
+from hourbook.session import overridden
 from hourbook.sources.scratch import write_out
 from hourbook.sources.tables import stack
 
 _PARTS = 6
 _SAMPLED_PER_CROWD = 20
+# From part to part. The middle comes last, as only it can shift against both ends of a name.
+_THIRDS = ((0, 2), (4, 6), (2, 4))
+# Without this, Spark shuffles rows laid out by anchor again to join them on signature and anchor.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 class _Cut(NamedTuple):
@@ -40,6 +51,15 @@ class _Cut(NamedTuple):
     b_growth: int
 
 
+class _Anchor(NamedTuple):
+    """A third to keep, how much later it starts in the typed name, and how much longer that is."""
+
+    third_from: int
+    third_to: int
+    shift: int
+    growth: int
+
+
 def _cuts() -> Iterator[_Cut]:
     for first, second in combinations(range(_PARTS), 2):
         end = second + 1
@@ -67,12 +87,11 @@ def close_pairs(typed: DataFrame, known: DataFrame, crowd: int = 1_000) -> DataF
     candidates = []
     while True:
         crowded = write_out(_crowded(known, crowd), "crowded-signatures")
-        typed, known = _signatures(typed, _TYPED_CUTS), _signatures(known, _KNOWN_CUTS)
         if crowded.isEmpty():
             candidates.append(_sharing_a_signature(typed, known))
             break
-        uncrowded = known.join(crowded, "signature", "left_anti")
-        candidates.append(_sharing_a_signature(typed, uncrowded))
+        candidates.append(_sharing_a_signature(typed, known, crowded))
+        typed, known = _all_signatures(typed, _TYPED_CUTS), _all_signatures(known, _KNOWN_CUTS)
         typed, known = (
             write_out(names.join(crowded, "signature", "left_semi").distinct(), "crowded-names")
             for names in (typed, known)
@@ -81,25 +100,69 @@ def close_pairs(typed: DataFrame, known: DataFrame, crowd: int = 1_000) -> DataF
             break
 
     pairs = stack(candidates).where(may_be_close("typed", "known")).distinct()
-    return with_distance(pairs, "typed", "known")
+    with overridden(pairs.sparkSession, _JOIN_IN_PLACE):
+        return write_out(with_distance(pairs, "typed", "known"), "close-pairs")
 
 
 def _whole_names(names: DataFrame) -> DataFrame:
+    """Names of which nothing is cut yet. A null `rest` stands for the name, to be shuffled once."""
     names = reusable(names.toDF("name"), "names")
-    return names.selectExpr("name", "0L AS signature", "name AS rest")
+    return names.selectExpr("name", "0L AS signature", "string(NULL) AS rest")
+
+
+def _by_anchor(cuts: Sequence[_Cut]) -> dict[_Anchor, list[_Cut]]:
+    cuts_of = defaultdict(list)
+    for cut in cuts:
+        taken = {*range(cut.a_from, cut.a_to), *range(cut.b_from, cut.b_to)}
+        start, stop = next(third for third in _THIRDS if taken.isdisjoint(range(*third)))
+        shift = cut.a_growth * (cut.a_from < start) + cut.b_growth * (cut.b_from < start)
+        cuts_of[_Anchor(start, stop, shift, cut.a_growth + cut.b_growth)].append(cut)
+    return cuts_of
+
+
+def _anchored(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+    """Each name once per `anchor`, a hash of the third, with the number of its `cut_group`."""
+    anchors = ", ".join(str((number, *anchor)) for number, anchor in enumerate(_by_anchor(cuts)))
+    third = "substr(text, third_start + shift + 1, third_end - third_start)"
+    return (
+        names.selectExpr("*", "coalesce(rest, name) AS text")
+        .selectExpr("*", "length(text) AS own_length")
+        .selectExpr("*", f"inline(array({anchors})) AS (cut_group, {', '.join(_Anchor._fields)})")
+        .selectExpr("*", "own_length - growth AS known_length")
+        .where("known_length >= 0")
+        .selectExpr(
+            "*",
+            f"int(known_length * third_from DIV {_PARTS}) AS third_start",
+            f"int(known_length * third_to DIV {_PARTS}) AS third_end",
+        )
+        .selectExpr(
+            *names.columns,
+            "cut_group",
+            f"hash(signature, known_length, third_from, {third}) AS anchor",
+        )
+    )
+
+
+def _dealt_anchors(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+    return _anchored(ahead_of_growth(names, len(cuts), F.xxhash64("name")), cuts)
+
+
+def _all_signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+    return _signatures(_dealt_anchors(names, cuts), cuts).drop("anchor")
 
 
-def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
+def _signatures(anchored: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
     """Per cut: the `signature` extended by what the cut leaves of `rest`, and what it takes out."""
-    cut_rows = ", ".join(str(tuple(cut)) for cut in cuts)
+    groups = (", ".join(str(tuple(cut)) for cut in group) for group in _by_anchor(cuts).values())
+    cut_rows = ", ".join(f"array({group})" for group in groups)
     head, tail = "left(rest, a_start)", "substr(rest, b_end + 1)"
     middle = "substr(rest, a_end + 1, b_start - a_end)"
     span_a = "substr(rest, a_start + 1, a_end - a_start)"
     span_b = "substr(rest, b_start + 1, b_end - b_start)"
     return (
-        ahead_of_growth(names, len(cuts), F.xxhash64("name"))
+        anchored.withColumn("rest", F.coalesce("rest", "name"))
         .selectExpr("*", "length(rest) AS own_length")
-        .selectExpr("*", f"inline(array({cut_rows})) AS ({', '.join(_Cut._fields)})")
+        .selectExpr("*", f"inline(array({cut_rows})[cut_group]) AS ({', '.join(_Cut._fields)})")
         .selectExpr("*", "own_length - a_growth - b_growth AS known_length")
         .selectExpr(
             "*",
@@ -111,6 +174,7 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
         .where("known_length >= 0 AND a_end >= a_start AND b_end >= b_start")
         .selectExpr(
             "name",
+            "anchor",
             f"xxhash64(signature, known_length, {head}, {middle}, {tail}) AS signature",
             f"{span_a} || {span_b} AS rest",
         )
@@ -120,7 +184,7 @@ def _signatures(names: DataFrame, cuts: Sequence[_Cut]) -> DataFrame:
 def _crowded(known: DataFrame, crowd: int) -> DataFrame:
     """The next level's signatures that can be refined and, by a sample, need to be."""
     share = min(_SAMPLED_PER_CROWD / crowd, 1.0)
-    signatures = _signatures(known.sample(share, seed=0), _KNOWN_CUTS)
+    signatures = _all_signatures(known.sample(share, seed=0), _KNOWN_CUTS)
     sizes = (
         signatures.where(F.length("rest") > MAX_DISTANCE)
         .groupBy("signature")
@@ -129,8 +193,28 @@ def _crowded(known: DataFrame, crowd: int) -> DataFrame:
     return sizes.where(sizes["names"] > crowd * share).select("signature")
 
 
-def _sharing_a_signature(typed: DataFrame, known: DataFrame) -> DataFrame:
-    # Spark's size estimates ignore the rows that `inline` adds, so it must not choose a broadcast.
-    known = known.selectExpr("signature", "name AS known").hint("merge")
-    typed = typed.selectExpr("signature", "name AS typed")
-    return salted_join(typed, known, ["signature"]).drop("signature")
+def _sharing_a_signature(
+    typed: DataFrame, known: DataFrame, crowded: DataFrame | None = None
+) -> DataFrame:
+    """The `typed` and `known` names that share a signature other than the `crowded` ones."""
+    sides = (typed, _TYPED_CUTS), (known, _KNOWN_CUTS)
+    tasks = max(sum(sorting_tasks(names, len(cuts)) for names, cuts in sides), core_count(typed))
+    hot = hot_keys(stack(_anchored(*side) for side in sides), ["anchor"], tasks)
+    hot_typed, typed = part_by_heat(_dealt_anchors(typed, _TYPED_CUTS), hot, ["anchor"])
+    hot_known, known = part_by_heat(_dealt_anchors(known, _KNOWN_CUTS), hot, ["anchor"])
+
+    def of_typed(anchored: DataFrame) -> DataFrame:
+        return _signatures(anchored, _TYPED_CUTS).selectExpr("signature", "anchor", "name AS typed")
+
+    def of_known(anchored: DataFrame) -> DataFrame:
+        rows = _signatures(anchored, _KNOWN_CUTS).selectExpr("signature", "anchor", "name AS known")
+        if crowded is not None:
+            rows = rows.join(crowded, "signature", "left_anti")
+        # Spark's estimates ignore the rows that `inline` adds, so it must not choose a broadcast.
+        return rows.hint("merge")
+
+    typed, known = typed.repartition(tasks, "anchor"), known.repartition(tasks, "anchor")
+    in_place = of_typed(typed).join(of_known(known), ["signature", "anchor"])
+    hot_typed, hot_known = of_typed(hot_typed).drop("anchor"), of_known(hot_known).drop("anchor")
+    spread = salted_join(hot_typed, hot_known, ["signature"])
+    return stack(pairs.select("typed", "known") for pairs in (in_place, spread))

@@ -14,6 +14,8 @@ _MIN_TASK_BYTES = 512 * 1024
 _MIN_SPEED_UP = 3
 # Spark can split a Parquet file only between row groups, which writers make up to this size.
 _ROW_GROUP_BYTES = 128 * 1024**2
+# So much of a compressed file of narrow rows takes some tens of MB to sort.
+_SORTED_TASK_BYTES = 4 * 1024**2
 # Spark sizes an input that it knows nothing about as the largest possible.
 _MAX_TASKS = 1_000_000
 
@@ -47,6 +49,11 @@ def ahead_of_growth(rows: DataFrame, factor: int, by: Column) -> DataFrame:
     return rows.repartition(max(tasks, core_count(rows)), by)
 
 
+def sorting_tasks(rows: DataFrame, factor: int) -> int:
+    """Enough tasks to sort the rows once they have become `factor` times as many."""
+    return min(_estimated_bytes(rows) * factor // _SORTED_TASK_BYTES + 1, _MAX_TASKS)
+
+
 def by_folder(rows: DataFrame, *columns: str) -> DataFrame:
     """Lay rows out for a write partitioned by `columns`: few files, and no overloaded task."""
     if is_small(rows):

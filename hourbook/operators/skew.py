@@ -28,13 +28,14 @@ _HOT_FROM_PARTITIONS = 0.5
 _SLICES_PER_PARTITION = 8
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame | None:
     """The keys that would overload a task, or None without any.
 
     Returns at most `MAX_HOT_KEYS` rows, marked for broadcast: `_hot_key`, a struct of the key
-    columns, and `_slices`, the number of parts to cut the key into.
+    columns, and `_slices`, the number of parts to cut the key into. If the caller deals the
+    rows over its own number of `tasks`, they are judged by that, however small they seem.
     """
-    if is_small(rows):
+    if tasks is None and is_small(rows):
         return None
     spark = rows.sparkSession
     share = float(spark.conf.get(*SAMPLE_SHARE))
@@ -49,7 +50,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
 
     sampled, *key_counts = top["count"].to_pylist()
-    per_partition = sampled / shuffle_partitions(rows)
+    per_partition = sampled / (tasks or shuffle_partitions(rows))
     slices = [
         math.ceil(count / per_partition * _SLICES_PER_PARTITION)
         for count in key_counts
@@ -66,6 +67,16 @@ def is_hot_key(keys: Sequence[str]) -> Column:
     return F.struct(*keys) == F.col("_hot_key")
 
 
+def part_by_heat(
+    rows: DataFrame, hot: DataFrame | None, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is among the `hot_keys`, and the others."""
+    if hot is None:
+        return rows.limit(0), rows
+    is_hot = is_hot_key(keys)
+    return rows.join(hot, is_hot, "left_semi"), rows.join(hot, is_hot, "left_anti")
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,

@@ -131,6 +131,11 @@ def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
     return sum(stage.inputRecords() for stage in _stages_of(spark, work))
 
 
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the tasks of some work wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 

@@ -50,6 +50,12 @@ def test_only_keys_that_would_overload_a_task_are_hot(spark):
         assert hot_keys(skewed(spark, 3_000), ["key"]) is None
 
 
+def test_keys_of_small_rows_are_judged_by_a_given_number_of_tasks(spark):
+    assert hot_keys(skewed(spark), ["key"]) is None
+    assert hot_keys(skewed(spark), ["key"], tasks=1) is None
+    assert [key for key, _ in tuples(hot_keys(skewed(spark), ["key"], tasks=4))] == [{"key": 0}]
+
+
 def test_no_task_gets_a_whole_hot_key(spark):
     unique = spark.range(300_000).selectExpr("id AS key", "id AS value")
     numbered = skewed(spark).withColumn("place", F.monotonically_increasing_id())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import string
 from itertools import product
 
 import pytest
@@ -10,7 +11,10 @@ import pytest
 from hourbook.definitions import definition
 from hourbook.operators.similarity import close_pairs
 from hourbook.quality import queries
-from tests.support import columns, data_dir, run_sql, tuples
+from hourbook.quality.names import suggest_student_matches
+from hourbook.session import overridden
+from hourbook.sources.layouts import EXPORT, MASTER
+from tests.support import columns, data_dir, frame, rows_shuffled, run_sql, tuples
 
 
 def within(one: str, other: str, edits: int) -> bool:
@@ -52,6 +56,41 @@ def test_no_pair_is_missed_however_deep_signatures_are_refined(spark, crowd):
     assert tuples(pairs) == all_close_pairs(typed, known)
 
 
+def test_names_are_shuffled_by_anchor_rather_than_by_signature(spark):
+    draw = random.Random(0)
+    listed = sorted({"".join(draw.choices(string.ascii_lowercase, k=18)) for _ in range(1_000)})
+    typed, known = columns(spark, name=[name[1:] for name in listed]), columns(spark, name=listed)
+    found = []
+    shuffled = rows_shuffled(spark, lambda: found.extend(tuples(close_pairs(typed, known))))
+    assert found == sorted((name[1:], name, 1) for name in listed)
+    # A typed and a known name have 22 anchors between them, and 130 signatures.
+    assert 22 * len(listed) <= shuffled < 35 * len(listed)
+
+
+@pytest.mark.parametrize("crowd", [5, 1_000])
+def test_no_pair_is_missed_where_many_names_share_an_anchor(spark, as_if_large, crowd):
+    draw = random.Random(0)
+    letters = "abcdé"
+    known = {"".join(draw.choices(letters, k=draw.randrange(14))) for _ in range(150)}
+    known |= {"ada " + "".join(draw.choices(letters, k=8)) for _ in range(150)}
+    typed = {misspelt(draw, name, letters) for name in sorted(known)}
+    frames = (columns(spark, name=sorted(each)) for each in (typed, known))
+    with overridden(spark, {"spark.sql.shuffle.partitions": "40"}):
+        assert tuples(close_pairs(*frames, crowd)) == all_close_pairs(typed, known)
+
+
+def test_suggestions_among_null_blank_and_repeated_rows(spark, any_size):
+    typed = [("Ada", "Asch"), ("Ada", None), (None, None), (" ", " "), ("Bo", "Bich"), ("Cy", "Do")]
+    listed = [("2", "Ada Ash"), ("10", "ada ash "), (None, "Bo Birch"), ("3", None), ("4", " ")]
+    export, master = frame(spark, EXPORT, typed * 2), frame(spark, MASTER, listed * 2)
+    assert tuples(suggest_student_matches(export, master)) == [
+        (" ", "", "4", 1, 1),
+        ("ada asch", "ada ash", "10", 1, 1),
+        ("bo bich", "bo birch", None, 1, 1),
+        ("cy do", None, None, None, 0),
+    ]
+
+
 @pytest.mark.parametrize("month", ["typical", "hostile_dir", "empty_dir"])
 def test_suggestions_are_the_nearest_listed_names(spark, request, month):
     folder = data_dir("sf0.001") if month == "typical" else request.getfixturevalue(month)
